@@ -1,0 +1,85 @@
+"""A made-up catalog and traffic of any size, for trying the jobs out and for load tests.
+
+Every random choice is a hash of the seed and the row's number, so the data does not depend on how it is
+partitioned, and a retried task makes the same rows again.
+"""
+
+from collections.abc import Mapping
+from datetime import datetime
+from itertools import accumulate
+
+from pyspark.sql import DataFrame, SparkSession
+
+# Catalog categories, and the percentage of traffic that each device, source and event type gets.
+CATEGORIES = (
+    "Electronics",
+    "Clothing",
+    "Home & Garden",
+    "Sports & Outdoors",
+    "Books",
+    "Beauty",
+    "Toys & Games",
+    "Food & Grocery",
+    "Automotive",
+    "Health",
+)
+DEVICE_MIX = {"desktop": 50, "mobile": 30, "tablet": 20}
+SOURCE_MIX = {"direct": 20, "email": 20, "paid_search": 30, "organic": 20, "social": 10}
+TYPE_MIX = {"page_view": 40, "product_view": 30, "add_to_cart": 20, "purchase": 10}
+
+# Each user favours one shelf of consecutive products, and stays on it for this percentage of hits.
+SHELF_SIZE = 20
+LOYALTY = 95
+
+
+def _draw(seed: int, purpose: str, keys: str, choices: int) -> str:
+    return f"pmod(xxhash64({seed}L, '{purpose}', {keys}), {choices})"
+
+
+def _pick(seed: int, purpose: str, keys: str, mix: Mapping[str, int]) -> str:
+    draw = _draw(seed, purpose, keys, sum(mix.values()))
+    branches = (f"WHEN {draw} < {limit} THEN {label!r}" for label, limit in zip(mix, accumulate(mix.values())))
+    return f"CASE {' '.join(branches)} END"
+
+
+def generate_products(spark: SparkSession, products: int = 200, seed: int = 42) -> DataFrame:
+    """Products numbered from 1, with the categories in rotation and prices from 5.00 to 199.99."""
+    return spark.range(1, products + 1).selectExpr(
+        "id AS product_id",
+        "concat('Product ', id) AS product_name",
+        f"array{CATEGORIES}[int((id - 1) % {len(CATEGORIES)})] AS category",
+        f"CAST((500 + {_draw(seed, 'price', 'id', 19_500)}) * 0.01 AS DECIMAL(8, 2)) AS price",
+    )
+
+
+def generate_bursts(
+    spark: SparkSession, until: datetime, bursts: int = 6000, users: int = 1000, days: int = 30, seed: int = 42
+) -> DataFrame:
+    """Bursts of activity in the `days` before `until`: who, when, on what, from where and for 5 to 12 hits."""
+    seconds_back = _draw(seed, "start", "id", days * 86_400)
+    return spark.range(bursts).selectExpr(
+        "id AS burst_id",
+        f"1 + {_draw(seed, 'user', 'id', users)} AS user_id",
+        f"TIMESTAMP_NTZ '{until.isoformat()}' - INTERVAL 1 SECOND * {seconds_back} AS started_at",
+        f"5 + {_draw(seed, 'hits', 'id', 8)} AS hits",
+        f"{_pick(seed, 'device', 'id', DEVICE_MIX)} AS device",
+        f"{_pick(seed, 'source', 'id', SOURCE_MIX)} AS traffic_source",
+        f"CAST((100 + {_draw(seed, 'factor', 'id', 200)}) * 0.01 AS DECIMAL(3, 2)) AS price_factor",
+    )
+
+
+def generate_hits(bursts: DataFrame, products: int = 200, seed: int = 42) -> DataFrame:
+    """The tracker hits of `bursts`, about a minute apart, mostly on the user's favourite shelf."""
+    shelf_size = min(SHELF_SIZE, products)
+    hit = "burst_id, nth"
+    on_shelf = f"{_draw(seed, 'shelf', 'user_id', products // shelf_size)} * {shelf_size} + {_draw(seed, 'near', hit, shelf_size)}"
+    return bursts.selectExpr("*", "explode(sequence(0L, hits - 1)) AS nth").selectExpr(
+        "burst_id * 100 + nth AS hit_id",
+        "user_id",
+        f"started_at + INTERVAL 1 SECOND * (nth * (10 + {_draw(seed, 'pace', hit, 110)})) AS event_timestamp",
+        f"{_pick(seed, 'type', hit, TYPE_MIX)} AS event_type",
+        f"1 + IF({_draw(seed, 'loyal', hit, 100)} < {LOYALTY}, {on_shelf}, {_draw(seed, 'far', hit, products)}) AS product_id_raw",
+        "device",
+        "traffic_source",
+        "price_factor",
+    )
