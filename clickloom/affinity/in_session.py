@@ -42,7 +42,9 @@ def viewed_then_bought(events: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES
     viewed = products.where("first_view IS NOT NULL").selectExpr(
         *SESSION, "product_id AS viewed_product", "first_view", "last_purchase IS NULL AS passed_over"
     )
-    bought = products.where("last_purchase IS NOT NULL").selectExpr(*SESSION, "product_id AS bought_product", "last_purchase")
+    bought = products.where("last_purchase IS NOT NULL").selectExpr(
+        *SESSION, "product_id AS bought_product", "last_purchase"
+    )
     viewings = materialize(viewed.groupBy("viewed_product").count())
     return (
         tiled_join(viewed, bought, SESSION)
@@ -54,7 +56,9 @@ def viewed_then_bought(events: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES
     )
 
 
-def browsing_flow(events: DataFrame, steps: tuple[str, ...] = ("product_view",), gap_minutes: int = DEFAULT_GAP_MINUTES) -> DataFrame:
+def browsing_flow(
+    events: DataFrame, steps: tuple[str, ...] = ("product_view",), gap_minutes: int = DEFAULT_GAP_MINUTES
+) -> DataFrame:
     """Edges `(source, target, weight)`: how often a session went from one product straight on to another."""
     product = F.when(F.col("event_type").isin(*steps), F.col("product_id"))
     return (
@@ -67,4 +71,6 @@ def browsing_flow(events: DataFrame, steps: tuple[str, ...] = ("product_view",),
 
 def product_pagerank(events: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES) -> DataFrame:
     """Products ranked by how much browsing flows to them from other products."""
-    return page_rank(materialize(browsing_flow(events, gap_minutes=gap_minutes))).withColumnRenamed("node", "product_id")
+    return page_rank(materialize(browsing_flow(events, gap_minutes=gap_minutes))).withColumnRenamed(
+        "node", "product_id"
+    )

@@ -1,6 +1,6 @@
 """Table-to-table jobs that write product pairs."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom import schemas
@@ -24,30 +24,29 @@ def build_product_pairs(spark: SparkSession, source: str, output: str) -> JobRes
     return JobResult(pairs.orderBy(F.desc("lift"), "product_a", "product_b"))
 
 
-def update_pair_counts(spark: SparkSession, event_store: str, counts: str, output: str | None = None) -> JobResult:
-    """Bring stored pair counts up to date with an event store, then replace the `output` pair table, if given.
+def update_product_pairs(spark: SparkSession, source: str, deliveries: str, state: str, output: str) -> JobResult:
+    """Adjust the pair counts stored under `state` for late deliveries, and replace the pair table from them.
 
-    The first run counts every pair. Later runs pair only the interactions that came or went, and record the
-    store's version with the adjusted counts, so that nothing is counted twice. Lift depends on the number of
-    all users, which is why the pair table itself is always written anew.
+    The first run counts the pairs of `source`. After that only interactions that came or went are paired. Lift
+    depends on the number of all users, which is why the pair table itself is always written anew.
     """
-    require_apart(spark, [event_store], [counts, *filter(None, [output])])
-    store = EventStore(spark, event_store)
-    table = KeyedTable(spark, counts, PAIR_COUNTS, key=lift.PAIR)
-    version = store.loaded_version()
-    if 0 < table.position < version:
-        compared = materialize(lift.compare_interactions(store.events(table.position), store.events(version)))
-        table.add_counts(lift.pair_count_adjustments(compared), position=version)
-        touched = compared.where("exists")
-    else:
-        touched = materialize(lift.interactions(store.events(version)))
-        if table.version == 0:
-            table.overwrite(lift.pair_counts(touched), position=version)
-    result = replace_table(lift.with_lift(table.read(), touched), output) if output else table.read()
-    return reported("update-pairs", result, event_version=version)
-
-
-def build_related_products(spark: SparkSession, source: str, output: str, count: int = 10, min_users: int = 3) -> JobResult:
+    require_apart(spark, [source, deliveries], [state, output])
+    store = EventStore(read_table(spark, source, schemas.EVENTS), f"{state}/deliveries")
+    counts = KeyedTable(spark, f"{state}/pair_counts", PAIR_COUNTS, key=lift.PAIR)
+
+    def build(events: DataFrame) -> DataFrame:
+        return lift.pair_counts(materialize(lift.interactions(events)))
+
+    since, until = store.advance(counts, read_table(spark, deliveries, schemas.DELIVERIES), build)
+    compared = materialize(lift.compare_interactions(store.events(since), store.events(until)))
+    counts.add_counts(lift.pair_count_adjustments(compared), position=until)
+    pairs = replace_table(lift.with_lift(counts.read(), compared.where("exists")), output)
+    return reported("update-pairs", pairs, event_version=until)
+
+
+def build_related_products(
+    spark: SparkSession, source: str, output: str, count: int = 10, min_users: int = 3
+) -> JobResult:
     """Replace the lookup table of each product's most related products, for product pages."""
     require_apart(spark, [source], [output])
     related = related_products(read_table(spark, source, schemas.EVENTS), count, min_users)

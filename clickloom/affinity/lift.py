@@ -18,7 +18,12 @@ PAIR = ("product_a", "category_a", "product_b", "category_b")
 _INTERACTION = ("user_id", "product_id", "category")
 # A product seen under two categories pairs separately under each, but never with itself.
 _VARIANT = "struct(product_id, category)"
-_AS_PAIR = ("a.product_id AS product_a", "a.category AS category_a", "b.product_id AS product_b", "b.category AS category_b")
+_AS_PAIR = (
+    "a.product_id AS product_a",
+    "a.category AS category_a",
+    "b.product_id AS product_b",
+    "b.category AS category_b",
+)
 
 
 def interactions(events: DataFrame, steps: tuple[str, ...] = PRODUCT_STEPS) -> DataFrame:
@@ -79,7 +84,9 @@ def compare_interactions(before: DataFrame, after: DataFrame) -> DataFrame:
     """The interactions of either of two event tables, marked by whether they `existed` and whether they `exist`."""
     old = product_events(before).selectExpr(*_INTERACTION, "false AS is_new")
     new = product_events(after).selectExpr(*_INTERACTION, "true AS is_new")
-    return old.union(new).groupBy(*_INTERACTION).agg(F.expr("any(NOT is_new) AS existed"), F.expr("any(is_new) AS exists"))
+    return old.union(new).groupBy(*_INTERACTION).agg(
+        F.expr("any(NOT is_new) AS existed"), F.expr("any(is_new) AS exists")
+    )
 
 
 def pair_count_adjustments(compared: DataFrame) -> DataFrame:
@@ -94,7 +101,12 @@ def category_lift(events: DataFrame) -> DataFrame:
     known = product_events(events).where("user_id IS NOT NULL AND category IS NOT NULL")
     scored = basket_lift(materialize(known.select("user_id", "category").distinct()), ["user_id"], "category")
     return scored.selectExpr(
-        "a AS category_a", "b AS category_b", "baskets_a AS users_a", "baskets_b AS users_b", "baskets AS common_users", "lift"
+        "a AS category_a",
+        "b AS category_b",
+        "baskets_a AS users_a",
+        "baskets_b AS users_b",
+        "baskets AS common_users",
+        "lift",
     )
 
 

@@ -75,22 +75,31 @@ def neighbour_candidates(
     )
 
 
-def recommend_from_neighbours(events: DataFrame, count: int = 10) -> DataFrame:
-    """Each user's `count` best untouched products, scored by users shared with the products they touched."""
-    candidates = neighbour_candidates(user_baskets(events))
+def best_per_user(candidates: DataFrame, count: int) -> DataFrame:
+    """Each user's `count` products with the highest `score`, numbered in `rec_rank`; the lower id wins a tie."""
     best = top_per_group(candidates, ["user_id"], [F.desc("score"), "product_id"], count, "rec_rank")
     return best.select("user_id", "rec_rank", "product_id", "score")
 
 
+def recommend_from_neighbours(events: DataFrame, count: int = 10) -> DataFrame:
+    """Each user's `count` best untouched products, scored by users shared with the products they touched."""
+    return best_per_user(neighbour_candidates(user_baskets(events)), count)
+
+
 def purchase_bundles(events: DataFrame, min_buyers: int = 3, max_size: int = 4) -> DataFrame:
     """Sets of two to `max_size` products that at least `min_buyers` users bought all of, with their lift."""
     baskets = user_baskets(events, ("purchase",))
     buyers = _user_count(baskets)
     levels = []
     for size, sets in enumerate(frequent_sets(baskets, "user_id", "product_id", min_buyers, max_size), start=2):
-        members = (f"{f'item_{place}' if place <= size else 'bigint(NULL)'} AS product_{place}" for place in range(1, max_size + 1))
+        members = (
+            f"{f'item_{place}' if place <= size else 'bigint(NULL)'} AS product_{place}"
+            for place in range(1, max_size + 1)
+        )
         lift = ratio(["baskets", *[buyers] * (size - 1)], [f"support_{place}" for place in range(1, size + 1)])
-        levels.append(sets.withColumn("lift", lift).selectExpr(*members, f"{size} AS set_size", "baskets AS buyers", "lift"))
+        levels.append(
+            sets.withColumn("lift", lift).selectExpr(*members, f"{size} AS set_size", "baskets AS buyers", "lift")
+        )
     return reduce(DataFrame.union, levels)
 
 

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.affinity import in_session, jobs, lift, neighbours, similarity
-from clickloom.ingest.queries import store_with_late_events
 from clickloom.plans.scratch import materialize, scratch_path
-from clickloom.sources.shop import EVENTS
+from clickloom.sources.shop import DELIVERIES, EVENTS
 
 
 def user_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,9 +29,8 @@ def product_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def updated_product_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product pair table after its stored counts have caught up with the late deliveries."""
-    counts = scratch_path(spark, "pair-counts")
-    store = store_with_late_events(spark, data_dir, lambda store: jobs.update_pair_counts(spark, store, counts))
-    return jobs.update_pair_counts(spark, store, counts, scratch_path(spark, "pairs")).table
+    outputs = scratch_path(spark, "pair-counts"), scratch_path(spark, "pairs")
+    return jobs.update_product_pairs(spark, EVENTS.path(data_dir), DELIVERIES.path(data_dir), *outputs).table
 
 
 def category_lift(spark: SparkSession, data_dir: str) -> DataFrame:

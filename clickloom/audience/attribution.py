@@ -82,7 +82,12 @@ def _chain(sessions: DataFrame) -> tuple[DataFrame, DataFrame]:
             F.expr("sum(IF(before IS NULL, arrivals, 0)) AS entries"),
             F.expr("sum(wins) / sum(arrivals) AS win"),
         )
-        .select("*", "here.traffic_source", (F.col("entries") / journeys).alias("entry"), F.monotonically_increasing_id().alias("channel"))
+        .select(
+            "*",
+            "here.traffic_source",
+            (F.col("entries") / journeys).alias("entry"),
+            F.monotonically_increasing_id().alias("channel"),
+        )
     )
     moves = (
         steps.join(channels.selectExpr("here AS before", "channel AS source", "sessions"), "before")
@@ -108,7 +113,9 @@ def _conversions_through_sparse(channels: DataFrame, moves: DataFrame) -> DataFr
 
     def times(left: DataFrame, right: DataFrame) -> DataFrame:
         onward = right.selectExpr("source AS via", "target", "chance AS onward")
-        return left.withColumnRenamed("target", "via").join(onward, "via").selectExpr("source", "target", "chance * onward AS chance")
+        return left.withColumnRenamed("target", "via").join(onward, "via").selectExpr(
+            "source", "target", "chance * onward AS chance"
+        )
 
     def summed(terms: DataFrame) -> DataFrame:
         totals = terms.groupBy("source", "target").agg(F.expr("sum(chance) AS chance"))

@@ -70,13 +70,25 @@ def cohort_retention(events: DataFrame) -> DataFrame:
     lifetime = Window.partitionBy("user_id").orderBy("week")
     cohort = ["cohort_week", "first_source"]
     weeks = (
-        user_weeks.withColumns({"cohort_week": F.first("week").over(lifetime), "first_source": F.first("source").over(lifetime)})
+        user_weeks.withColumns(
+            {"cohort_week": F.first("week").over(lifetime), "first_source": F.first("source").over(lifetime)}
+        )
         .groupBy(*cohort, F.expr("int(datediff(week, cohort_week) DIV 7) AS weeks_since"))
-        .agg(F.expr("count(*) AS active_users"), F.expr("count_if(bought) AS buyers"), money_total("revenue").alias("revenue"))
+        .agg(
+            F.expr("count(*) AS active_users"),
+            F.expr("count_if(bought) AS buyers"),
+            money_total("revenue").alias("revenue"),
+        )
     )
     first_week_users = F.first("active_users").over(Window.partitionBy(*cohort).orderBy("weeks_since"))
     return weeks.withColumn("cohort_users", first_week_users).selectExpr(
-        *cohort, "weeks_since", "cohort_users", "active_users", "buyers", "revenue", "active_users / cohort_users AS retention"
+        *cohort,
+        "weeks_since",
+        "cohort_users",
+        "active_users",
+        "buyers",
+        "revenue",
+        "active_users / cohort_users AS retention",
     )
 
 
@@ -110,7 +122,7 @@ def rolling_active_users(events: DataFrame, spans: tuple[int, ...] = (1, 7, 28))
 def find_robots(
     events: DataFrame, minute_limit: int = 20, session_limit: int = 100, gap_minutes: int = DEFAULT_GAP_MINUTES
 ) -> DataFrame:
-    """Users who reach `minute_limit` events in a clock minute (`rate`), `session_limit` in a session (`size`), or `both`."""
+    """Users with `minute_limit` events in a clock minute (`rate`), `session_limit` in a session (`size`) or both."""
     timed = timed_user_events(events)
     minutes = (
         each_event_once(timed, "user_id", "event_timestamp")

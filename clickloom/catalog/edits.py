@@ -40,9 +40,19 @@ def product_history(products: DataFrame, changes: DataFrame) -> DataFrame:
     Edits that change nothing open no version. A null bound means since the beginning, or still in force.
     """
     product, in_time = ["product_id"], ["changed_at"]
-    compared = with_previous(listing_timeline(products, changes).withColumn("state", F.struct("listing")), product, in_time, "state", "before")
+    compared = with_previous(
+        listing_timeline(products, changes).withColumn("state", F.struct("listing")),
+        product,
+        in_time,
+        "state",
+        "before",
+    )
     effective = compared.where("listing IS DISTINCT FROM before.listing").selectExpr(
-        "product_id", "changed_at", "listing", "int(listing IS NOT NULL) AS opens", "before.listing IS NOT NULL AS closes"
+        "product_id",
+        "changed_at",
+        "listing",
+        "int(listing IS NOT NULL) AS opens",
+        "before.listing IS NOT NULL AS closes",
     )
     numbered = with_running_total(effective, product, in_time, "opens", "opened")
     # An edit is the start of the version that it opens, and the end of the one that it closes.

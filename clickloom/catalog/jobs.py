@@ -29,7 +29,11 @@ def apply_product_changes(spark: SparkSession, catalog: str, changes: str, outpu
     )
     table.upsert(
         newer.selectExpr(
-            "product_id", "listing.*", "change_id AS last_change_id", "changed_at AS last_changed_at", "listing IS NOT NULL AS listed"
+            "product_id",
+            "listing.*",
+            "change_id AS last_change_id",
+            "changed_at AS last_changed_at",
+            "listing IS NOT NULL AS listed",
         )
     )
     return JobResult(table.read().where("listed").drop("last_changed_at", "listed"))

@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.clock import week_start
-from clickloom.functions.events import PRODUCT_STEPS, each_event_once, each_purchase_once, money_total, product_events, step_counts
+from clickloom.functions.events import (
+    PRODUCT_STEPS,
+    each_event_once,
+    each_purchase_once,
+    money_total,
+    product_events,
+    step_counts,
+)
 from clickloom.operators.joins import null_safe_join
 from clickloom.operators.ordered import with_row_number
 from clickloom.plans.scratch import materialize
@@ -70,7 +77,9 @@ def abandoned_carts(
     )
     # An abandoned product's next purchase is in a later session, so one row per session is enough to find it.
     later_sessions = (
-        Window.partitionBy("user_id", "product_id").orderBy(F.desc("session_no")).rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy("user_id", "product_id").orderBy(F.desc("session_no")).rowsBetween(
+            Window.unboundedPreceding, -1
+        )
     )
     abandoned = trade.withColumn("next_purchase_at", F.min("first_purchase_at").over(later_sessions)).where(
         "last_cart IS NOT NULL AND (last_purchase IS NULL OR last_purchase < last_cart)"
@@ -93,7 +102,9 @@ def heavy_hitters(events: DataFrame, one_in: int = 1000) -> DataFrame:
     counts less than any product in it, so only the products in the at most `one_in` heavy buckets can qualify,
     and only they are counted in the second pass. No heavy product is missed.
     """
-    rows = events.where("product_id IS NOT NULL").selectExpr("product_id", f"pmod(xxhash64(product_id), {64 * one_in}) AS bucket")
+    rows = events.where("product_id IS NOT NULL").selectExpr(
+        "product_id", f"pmod(xxhash64(product_id), {64 * one_in}) AS bucket"
+    )
     buckets = materialize(rows.groupBy("bucket").count())
     total = buckets.selectExpr("coalesce(sum(count), 0)").first()[0]
     return (

@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 
 from clickloom import schemas
-from clickloom.functions.events import STEPS
+from clickloom.functions.events import STEPS, event_date
 from clickloom.funnels import visits
 from clickloom.ingest.store import EventStore
 from clickloom.plans.running import JobResult, reported
@@ -27,23 +27,19 @@ def build_funnel(spark: SparkSession, source: str, output: str) -> JobResult:
     return JobResult(visits.in_funnel_order(written))
 
 
-def update_daily_funnel(spark: SparkSession, event_store: str, output: str) -> JobResult:
-    """Bring a funnel table by day up to date with an event store, restating only the dates that changed.
+def update_daily_funnel(spark: SparkSession, source: str, deliveries: str, output: str) -> JobResult:
+    """Bring the funnel by day under `output` up to date with late deliveries, restating only the dates they touch.
 
-    The first run builds the table. A corrected event restates both the date it left and the one it moved to.
+    The first run stores the funnel of `source`, split by date. A corrected event restates both the date that it
+    left and the one that it moved to.
     """
-    store = EventStore(spark, event_store)
-    table = KeyedTable(spark, output, DAILY_FUNNEL, key=["event_date"], partition_by=["event_date"])
-    version = store.loaded_version()
-    if table.version == 0:
-        table.overwrite(visits.daily_funnel(store.events(version)), position=version)
-    elif table.position < version:
-        touched = materialize(store.changed_events(table.position, version).select("event_date").distinct())
-        # The filter also lets Spark prune the store's date folders by the join (dynamic partition pruning).
-        dates = touched.where("event_date >= DATE '0001-01-01'")
-        restated = visits.daily_funnel(store.events(version).join(dates, "event_date", "semi"))
-        table.upsert(restated, delete=dates, position=version)
-    return reported("update-daily-funnel", table.read(), event_version=version)
+    require_apart(spark, [source, deliveries], [output])
+    store = EventStore(read_table(spark, source, schemas.EVENTS), f"{output}/deliveries")
+    table = KeyedTable(spark, f"{output}/funnel", DAILY_FUNNEL, key=["event_date"], partition_by=["event_date"])
+    since, until = store.advance(table, read_table(spark, deliveries, schemas.DELIVERIES), visits.daily_funnel)
+    dates = materialize(store.changed_events(since, until).select(event_date()).dropna().distinct())
+    table.upsert(visits.daily_funnel(store.events(until, among=dates)), delete=dates, position=until)
+    return reported("update-daily-funnel", table.read(), event_version=until, dates_restated=dates.count())
 
 
 def sample_funnel(spark: SparkSession, source: str, sample_output: str, one_in: int = 10, seed: int = 0) -> JobResult:

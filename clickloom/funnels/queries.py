@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.funnels import jobs, sessions, visits
-from clickloom.ingest.queries import store_with_late_events
 from clickloom.plans.scratch import scratch_path
 from clickloom.sessions.cutting import timed_sessions
-from clickloom.sources.shop import EVENTS
+from clickloom.sources.shop import DELIVERIES, EVENTS
 
 
 def visit_steps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,8 +31,7 @@ def segment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def updated_daily_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored funnel by day after catching up with the late deliveries."""
     output = scratch_path(spark, "daily-funnel")
-    store = store_with_late_events(spark, data_dir, lambda store: jobs.update_daily_funnel(spark, store, output))
-    return jobs.update_daily_funnel(spark, store, output).table
+    return jobs.update_daily_funnel(spark, EVENTS.path(data_dir), DELIVERIES.path(data_dir), output).table
 
 
 def conversion_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from clickloom.functions.clock import elapsed_seconds
 from clickloom.functions.events import SEGMENT, STEP_COUNTS, STEPS, each_event_once, timed_user_events
 from clickloom.funnels.visits import funnel_rates
 from clickloom.sessions import cutting
-from clickloom.sessions.cutting import DEFAULT_GAP_MINUTES, EVENT_ORDER, SESSION, SLOT
+from clickloom.sessions.cutting import DEFAULT_GAP_MINUTES, SESSION
 
 
 def session_funnel(sessions: DataFrame) -> DataFrame:
@@ -24,22 +24,23 @@ def ordered_funnel(
     """Sessions that take the steps in order, and the mean seconds from each step to the next, per segment.
 
     A session reaches a step at its first event of that type after it reached the step before. A slot cannot
-    know how far its session had come, but there are only as many cases as steps: each slot offers the events
-    that it would match in any of them, and the session is matched over those few.
+    know which step its session is waiting for, but there are only as many cases as steps. So each slot works out
+    its progress for every case, and a session only has to go through its slots, never through its events.
     """
     orders = range(len(steps))
+    times = (", ".join(f"min(IF(advances_{s}_{i}, event_timestamp, NULL))" for i in orders[s:]) for s in orders)
+    progress = F.expr(f"array({', '.join(f'array({case})' for case in times)}) AS progress")
     slots = cutting.session_slots(
-        _with_slot_matches(events, steps, gap_minutes),
-        gap_minutes,
-        cutting.first_touch(),
-        *(F.expr(f"min(array({', '.join(f'match_{s}_{i}' for s in range(i + 1))})) AS offers_{i}") for i in orders),
+        _with_advances(events, steps, gap_minutes), gap_minutes, cutting.first_touch(), progress
     )
-    for i in orders:
-        offers = f"filter(offers_{i}, offer -> offer > reached_{i - 1})" if i else "offers_0"
-        slots = slots.withColumn(f"reached_{i}", F.expr(f"min(array_min({offers}))").over(Window.partitionBy(*SESSION)))
-    sessions = slots.groupBy(*SESSION).agg(
-        F.expr("min(first_touch) AS first_touch"),
-        *(F.expr(f"min(reached_{i}.event_timestamp) AS at_{i}") for i in orders),
+    reached = f"""aggregate(
+        sort_array(collect_list(struct(slot, progress))),
+        CAST(array() AS ARRAY<TIMESTAMP_NTZ>),
+        (done, next) -> IF(size(done) = {len(steps)}, done, done || array_compact(next.progress[size(done)])))"""
+    sessions = (
+        slots.groupBy(*SESSION)
+        .agg(F.expr("min(first_touch) AS first_touch"), F.expr(f"{reached} AS reached"))
+        .selectExpr("first_touch", *(f"get(reached, {i}) AS at_{i}" for i in orders))
     )
     totals = sessions.groupBy(*(f"first_touch.{name}" for name in SEGMENT)).agg(
         F.expr("count(*) AS total_sessions"),
@@ -55,16 +56,19 @@ def ordered_funnel(
     )
 
 
-def _with_slot_matches(events: DataFrame, steps: Sequence[str], gap_minutes: int) -> DataFrame:
-    """Add `match_<s>_<i>`: where the event's slot reaches step i, if the session enters it awaiting step s."""
+def _with_advances(events: DataFrame, steps: Sequence[str], gap_minutes: int) -> DataFrame:
+    """Add `advances_<s>_<i>`: the event is of step i, and steps s to i - 1 came before it in its slot, in order."""
     distinct = each_event_once(timed_user_events(events), "user_id", "event_timestamp", "event_type", *SEGMENT)
-    rows = cutting.with_slot(distinct, gap_minutes).withColumn("place", F.expr(EVENT_ORDER))
-    for i, step in enumerate(steps):
-        follows = [f"place > match_{awaited}_{i - 1}" for awaited in range(i)] + ["true"]
+    is_step = [F.expr(f"event_type = {step!r}") for step in steps]
+    earlier = cutting.within_slot().rowsBetween(Window.unboundedPreceding, -1)
+    rows = cutting.with_slot(distinct, gap_minutes).withColumns(
+        {f"advances_{s}_{s}": hit for s, hit in enumerate(is_step)}
+    )
+    for distance in range(1, len(steps)):
         rows = rows.withColumns(
             {
-                f"match_{awaited}_{i}": F.expr(f"min(IF(event_type = {step!r} AND {test}, place, NULL))").over(Window.partitionBy(*SLOT))
-                for awaited, test in enumerate(follows)
+                f"advances_{s}_{i}": is_step[i] & F.max(f"advances_{s}_{i - 1}").over(earlier)
+                for s, i in enumerate(range(distance, len(steps)))
             }
         )
     return rows

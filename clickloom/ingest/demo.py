@@ -72,13 +72,15 @@ def generate_hits(bursts: DataFrame, products: int = 200, seed: int = 42) -> Dat
     """The tracker hits of `bursts`, about a minute apart, mostly on the user's favourite shelf."""
     shelf_size = min(SHELF_SIZE, products)
     hit = "burst_id, nth"
-    on_shelf = f"{_draw(seed, 'shelf', 'user_id', products // shelf_size)} * {shelf_size} + {_draw(seed, 'near', hit, shelf_size)}"
+    shelf = _draw(seed, "shelf", "user_id", products // shelf_size)
+    on_shelf = f"{shelf} * {shelf_size} + {_draw(seed, 'near', hit, shelf_size)}"
+    anywhere = _draw(seed, "far", hit, products)
     return bursts.selectExpr("*", "explode(sequence(0L, hits - 1)) AS nth").selectExpr(
         "burst_id * 100 + nth AS hit_id",
         "user_id",
         f"started_at + INTERVAL 1 SECOND * (nth * (10 + {_draw(seed, 'pace', hit, 110)})) AS event_timestamp",
         f"{_pick(seed, 'type', hit, TYPE_MIX)} AS event_type",
-        f"1 + IF({_draw(seed, 'loyal', hit, 100)} < {LOYALTY}, {on_shelf}, {_draw(seed, 'far', hit, products)}) AS product_id_raw",
+        f"1 + IF({_draw(seed, 'loyal', hit, 100)} < {LOYALTY}, {on_shelf}, {anywhere}) AS product_id_raw",
         "device",
         "traffic_source",
         "price_factor",

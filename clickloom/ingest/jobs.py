@@ -11,6 +11,7 @@ from clickloom.ingest.hits import enrich_hits, event_uuid
 from clickloom.ingest.store import EventStore
 from clickloom.plans.running import JobResult, reported, side_by_side
 from clickloom.plans.scratch import materialize
+from clickloom.sources.keyed import KeyedTable
 from clickloom.sources.tables import read_table, replace_table, require_apart
 
 _BY_DATE = ["event_date"]
@@ -61,13 +62,13 @@ def load_lines(spark: SparkSession, source: str, events_output: str, quarantine_
     """
     require_apart(spark, [source], [events_output, quarantine_output])
     parsed = materialize(lines.parse_lines(read_table(spark, source, schemas.LINES)))
-    ledger = materialize(lines.mark_duplicates(parsed))
-    side_by_side(
+    accepted = lines.first_deliveries(parsed).select("*", event_date())
+    loaded, _ = side_by_side(
         spark,
-        lambda: replace_table(lines.accepted_events(ledger).select("*", event_date()), events_output, _BY_DATE),
-        lambda: replace_table(lines.bad_lines(ledger), quarantine_output),
+        lambda: replace_table(accepted, events_output, _BY_DATE),
+        lambda: replace_table(lines.bad_lines(parsed), quarantine_output),
     )
-    return JobResult(ledger.select("line_id", "status", *schemas.EVENTS.names))
+    return JobResult(lines.account_for_lines(parsed, loaded))
 
 
 def report_quality(spark: SparkSession, source: str, catalog: str, output: str) -> JobResult:
@@ -94,11 +95,16 @@ def curate(spark: SparkSession, source: str, catalog: str, events_output: str, q
     return JobResult(rejected.unionByName(clean.drop("event_date"), allowMissingColumns=True))
 
 
-def merge_deliveries(spark: SparkSession, source: str, deliveries: str, event_store: str) -> JobResult:
-    """Upsert late and corrected events into an event store, which starts from `source` on the first run."""
-    require_apart(spark, [source, deliveries], [event_store])
-    store = EventStore(spark, event_store)
+def merge_deliveries(spark: SparkSession, source: str, deliveries: str, output: str) -> JobResult:
+    """Upsert late and corrected events into the event table stored under `output`; the newest delivery wins.
+
+    The first run stores each event of `source` once as the starting table.
+    """
+    require_apart(spark, [source, deliveries], [output])
     late = read_table(spark, deliveries, schemas.DELIVERIES)
-    store.load(read_table(spark, source, schemas.EVENTS))
-    store.merge(late)
-    return reported("merge-deliveries", store.with_merge_actions(), event_version=store.loaded_version())
+    start = KeyedTable(spark, f"{output}/start", schemas.EVENTS, key=["event_id"])
+    if start.version == 0:
+        start.overwrite(read_table(spark, source, schemas.EVENTS).distinct())
+    store = EventStore(start.read(), f"{output}/deliveries")
+    version = store.merge(late)
+    return reported("merge-deliveries", store.with_merge_actions(), event_version=version)

@@ -17,83 +17,82 @@ _NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)([-\d][-+.\deE]*+)'
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """`lines` with a `status` and the event columns, which are null unless the status is `ok`.
+    """`lines` with a `status`. A line that is `ok` has the event columns in place of its payload.
 
     `malformed`: the payload is not exactly one standard JSON object, or repeats a top-level name.
     `bad_value`: an event field has the wrong JSON type, or does not fit its column unchanged.
     `missing_id`: the event id is absent, null or empty. Unknown fields are ignored.
     """
     typed = _read_objects(lines).withColumns({field.name: _typed(field) for field in EVENTS})
-    unusable = " OR ".join(f"({name} IS NULL AND NOT is_variant_null(_json.{name}) AND _json.{name} IS NOT NULL)" for name in EVENTS.names)
-    status = F.expr(
-        f"""CASE WHEN _well_formed IS NOT TRUE THEN 'malformed'
-                 WHEN _unreadable_field OR {unusable} THEN 'bad_value'
-                 WHEN coalesce(event_id, '') = '' THEN 'missing_id'
-                 ELSE 'ok' END"""
+    unusable = (
+        f"({name} IS NULL AND array_contains(_names, '{name}') AND NOT is_variant_null(_json.{name}))"
+        for name in EVENTS.names
+    )
+    status = f"""CASE WHEN _well_formed IS NOT TRUE THEN 'malformed'
+                      WHEN {" OR ".join(unusable)} THEN 'bad_value'
+                      WHEN coalesce(event_id, '') = '' THEN 'missing_id'
+                      ELSE 'ok' END"""
+    return typed.withColumn("status", F.expr(status)).selectExpr(
+        "line_id",
+        "file_name",
+        "received_at",
+        "status",
+        "IF(status = 'ok', NULL, payload) AS payload",
+        *(f"IF(status = 'ok', {name}, NULL) AS {name}" for name in EVENTS.names),
     )
-    return typed.withColumn("status", status).select(*lines.columns, "status", *_values_if_ok())
 
 
-def mark_duplicates(parsed: DataFrame) -> DataFrame:
-    """Give status `duplicate` to valid lines whose event id is on an earlier valid line."""
-    repeated = (
-        parsed.where("status = 'ok'")
-        .groupBy("event_id")
-        .agg(F.expr("min(line_id) AS line_id"))
-        .selectExpr("line_id", "true AS _is_first")
-    )
-    # Joining on the line number, not the event id, keeps a flood of one event from piling up in one task.
-    status = F.expr("IF(status = 'ok' AND _is_first IS NULL, 'duplicate', status)")
-    others = [name for name in parsed.columns if name not in EVENTS.names]
-    return parsed.join(repeated, "line_id", "left").withColumn("status", status).select(*others, *_values_if_ok())
+def valid_events(parsed: DataFrame) -> DataFrame:
+    """The event on every valid line, with its `line_id`."""
+    return parsed.where("status = 'ok'").select(*EVENTS.names, "line_id")
 
 
-def accepted_events(parsed: DataFrame) -> DataFrame:
-    """The events on accepted lines."""
-    return parsed.where("status = 'ok'").select(*EVENTS.names)
+def first_deliveries(parsed: DataFrame) -> DataFrame:
+    """`valid_events` with each event id once, from the line with the lowest number."""
+    first = F.expr(f"min_by(struct({', '.join(EVENTS.names[1:])}, line_id), line_id) AS first")
+    return valid_events(parsed).groupBy("event_id").agg(first).select("event_id", "first.*")
 
 
 def bad_lines(parsed: DataFrame) -> DataFrame:
     """The lines to quarantine, with all that is needed to repair and resend them."""
-    return parsed.where("status NOT IN ('ok', 'duplicate')").selectExpr(
+    return parsed.where("status != 'ok'").selectExpr(
         "line_id", "file_name", "received_at", "payload", "status AS reason"
     )
 
 
-def _values_if_ok() -> list[Column]:
-    return [F.expr(f"IF(status = 'ok', {name}, NULL) AS {name}") for name in EVENTS.names]
+def account_for_lines(parsed: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Each line's status and the event `loaded` from it. A valid line that was not loaded is a `duplicate`."""
+    status = "IF(status = 'ok' AND event_id IS NULL, 'duplicate', status) AS status"
+    return parsed.select("line_id", "status").join(loaded, "line_id", "left").selectExpr(
+        "line_id", status, *EVENTS.names
+    )
 
 
 def _read_objects(lines: DataFrame) -> DataFrame:
-    # The payload is parsed as the first of two array elements. The second is the payload's own hash, which it
-    # cannot contain, so the array has this shape only if the payload is one JSON value and nothing more.
+    # The payload is parsed as the first element of an array whose second holds the payload's own hash, which it
+    # cannot contain. The seal is found in its place only if the payload is one JSON value and nothing more.
     seal = "string(xxhash64(payload))"
-    sealed = F.expr(f"""concat('{{"values":[', payload, '],"seal":"', {seal}, '"}}')""")
+    sealed = F.expr(f"""concat('[', payload, ',{{"seal":"', {seal}, '"}}]')""")
     fields = ", ".join(f"{name}: VARIANT" for name in EVENTS.names)
-    layout = f"values ARRAY<STRUCT<{fields}>>, seal STRING, failed STRING"
-    options = {**_STANDARD_JSON, "columnNameOfCorruptRecord": "failed"}
-    read = lines.withColumns({"_read": F.from_json(sealed, layout, options), "_names": F.json_object_keys("payload")})
-    return read.withColumns(
-        {
-            "_json": F.expr("get(_read.values, 0)"),
-            "_well_formed": F.expr(
-                f"_read.seal = {seal} AND array_size(_read.values) = 1"
-                " AND array_size(_names) = array_size(array_distinct(_names))"
-            ),
-            "_unreadable_field": F.expr("_read.failed IS NOT NULL"),
-        }
+    read = F.from_json(sealed, f"ARRAY<STRUCT<{fields}, seal: STRING>>", _STANDARD_JSON)
+    # A valid value that no variant can hold derails that reading, so a line that fails is checked for syntax alone.
+    skimmed = F.from_json(sealed, "ARRAY<STRUCT<seal: STRING>>", _STANDARD_JSON)
+    is_one_value = F.coalesce(F.expr("get(_read, 1).seal"), F.get(skimmed, 1)["seal"]) == F.expr(seal)
+    names_differ = F.expr("array_size(_names) = array_size(array_distinct(_names))")
+    return lines.withColumns({"_read": read, "_names": F.json_object_keys("payload")}).withColumns(
+        {"_json": F.expr("get(_read, 0)"), "_well_formed": is_one_value & names_differ}
     )
 
 
 def _typed(field: StructField) -> Column:
     """The field's value if it has the right form for its column, else null."""
     value = f"_json.{field.name}"
-    kind = f"schema_of_variant({value})"
     if isinstance(field.dataType, DecimalType):
         return _exact_decimal(field.name, field.dataType)
     if isinstance(field.dataType, LongType):
-        return F.expr(f"IF({kind} = 'BIGINT', try_cast({value} AS BIGINT), NULL)")
-    text = f"IF({kind} = 'STRING', try_cast({value} AS STRING), NULL)"
+        return F.expr(f"IF(schema_of_variant({value}) = 'BIGINT', try_cast({value} AS BIGINT), NULL)")
+    # Of all JSON values only a string can be cast to bytes, and that is much quicker than asking for its type.
+    text = f"string(try_cast({value} AS BINARY))"
     if isinstance(field.dataType, StringType):
         return F.expr(text)
     return F.expr(f"try_cast(regexp_substr({text}, r'{_TIMESTAMP_FORM}') AS TIMESTAMP_NTZ)")

@@ -1,13 +1,10 @@
 """Ingestion results, each from a shop's data folder. What a job writes goes to scratch space."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.ingest import jobs
 from clickloom.ingest.hits import enrich_hits
 from clickloom.ingest.quality import profile_events
-from clickloom.ingest.store import EventStore
 from clickloom.plans.scratch import scratch_path
 from clickloom.sources.shop import DELIVERIES, EVENTS, HITS, LINES, PRODUCTS
 
@@ -36,7 +33,9 @@ def event_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many event rows break each quality rule."""
-    return jobs.report_quality(spark, EVENTS.path(data_dir), PRODUCTS.path(data_dir), scratch_path(spark, "quality")).table
+    return jobs.report_quality(
+        spark, EVENTS.path(data_dir), PRODUCTS.path(data_dir), scratch_path(spark, "quality")
+    ).table
 
 
 def curated_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,18 +46,5 @@ def curated_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merged_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored event table after the late deliveries, with what the merge did to each event."""
-    store = scratch_path(spark, "event-store")
-    return jobs.merge_deliveries(spark, EVENTS.path(data_dir), DELIVERIES.path(data_dir), store).table
-
-
-def store_with_late_events(spark: SparkSession, data_dir: str, before_merge: Callable[[str], object]) -> str:
-    """The path of a new event store that has been loaded, shown to `before_merge`, and given the late deliveries.
-
-    This is a day in the life of a derived table: `before_merge` builds it, and the caller then catches it up.
-    """
-    path = scratch_path(spark, "event-store")
-    store = EventStore(spark, path)
-    store.load(EVENTS.read(spark, data_dir))
-    before_merge(path)
-    store.merge(DELIVERIES.read(spark, data_dir))
-    return path
+    output = scratch_path(spark, "events")
+    return jobs.merge_deliveries(spark, EVENTS.path(data_dir), DELIVERIES.path(data_dir), output).table

@@ -1,74 +1,85 @@
 """The current version of every event, as late and corrected deliveries come in."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.events import event_date
 from clickloom.schemas import EVENTS, schema_of
 from clickloom.sources.keyed import KeyedTable
 
-_CONTENT = f"struct({', '.join(EVENTS.names)})"
-# `delivery_id` is null on a row as loaded. `loaded` keeps that row once a delivery has replaced it.
-_STORED = schema_of(EVENTS, delivery_id="long").add("loaded", EVENTS).add("event_date", "date")
+_DETAILS = EVENTS.names[1:]
+_DELIVERED = schema_of(EVENTS, delivery_id="long")
 
 
 def newest_deliveries(deliveries: DataFrame) -> DataFrame:
-    """`delivery_id` and the event columns of each event's delivery with the highest number."""
-    newest = F.expr(f"max(struct(delivery_id, {_CONTENT} AS event)) AS newest")
-    return deliveries.groupBy("event_id").agg(newest).selectExpr(
-        "newest.delivery_id", "event_id", *(f"newest.event.{name}" for name in EVENTS.names[1:])
-    )
-
-
-def current_events(events: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """`events` with deliveries applied, without storing anything. Undelivered events keep their repeats."""
-    newest = newest_deliveries(deliveries).drop("delivery_id")
-    return events.join(newest, "event_id", "anti").unionByName(newest)
+    """The event columns and `delivery_id` of each event's delivery with the highest number."""
+    newest = F.expr(f"max_by(struct({', '.join(_DETAILS)}, delivery_id), delivery_id) AS newest")
+    return deliveries.groupBy("event_id").agg(newest).select("event_id", "newest.*")
 
 
 class EventStore:
-    """A table with one row per event, split by date, that tells derived tables what changed.
+    """A starting table of events with the deliveries merged into it so far, which are kept at `path`.
 
-    Every load and merge makes a numbered version. A derived table remembers the version that it reflects, and
-    catches up from `changed_events`.
+    A merge writes only the delivered rows: the starting table is neither read nor rewritten, and must stay as it
+    is. It is version 0, and every merge makes a further one. A derived table records the version that it
+    reflects, and so can catch up after any number of merges.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, _STORED, key=["event_id"], partition_by=["event_date"])
+    def __init__(self, start: DataFrame, path: str):
+        self._start = start
+        self._delivered = KeyedTable(start.sparkSession, path, _DELIVERED, key=["event_id"])
 
-    def load(self, events: DataFrame) -> None:
-        """Store each of `events` once as the starting table. A store that has one is left as it is."""
-        if self._table.version == 0:
-            distinct = events.select(*EVENTS.names).distinct()
-            self._table.overwrite(distinct.select("*", F.expr("NULL AS delivery_id"), F.expr("NULL AS loaded"), event_date()))
+    def merge(self, deliveries: DataFrame) -> int:
+        """Take in the deliveries that are newer than those stored, whatever their order. Returns the new version."""
+        stored = self._delivered.read().selectExpr("event_id", "delivery_id AS stored_id")
+        offered = newest_deliveries(deliveries).join(stored, "event_id", "left")
+        self._delivered.upsert(offered.where("stored_id IS NULL OR delivery_id > stored_id"))
+        return self._delivered.version
 
-    def merge(self, deliveries: DataFrame) -> None:
-        """Apply the deliveries that are newer than what is stored, so that order and repeats do not matter."""
-        stored = self._table.read(self.loaded_version()).selectExpr(
-            "event_id", "delivery_id AS applied_id", f"IF(delivery_id IS NULL, {_CONTENT}, loaded) AS loaded"
-        )
-        winners = newest_deliveries(deliveries).join(stored, "event_id", "left")
-        self._table.upsert(winners.where("applied_id IS NULL OR delivery_id > applied_id").select("*", event_date()))
+    def events(self, version: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The events, now or at a version. Those never redelivered keep any repeats that the starting table has.
 
-    def loaded_version(self) -> int:
-        """The newest version; an error if the store has no starting table yet."""
-        version = self._table.version
-        if version == 0:
-            raise FileNotFoundError(f"No events have been loaded into {self._table.path}")
-        return version
+        `among` narrows them to the values of its columns, such as `user_id` or `event_date`, before any shuffle.
+        """
+        delivered = self._delivered.read(version)
 
-    def events(self, version: int | None = None) -> DataFrame:
-        """The event columns and `event_date`, now or at an earlier version."""
-        return self._table.read(version).drop("delivery_id", "loaded")
+        def narrowed(rows: DataFrame) -> DataFrame:
+            if among is not None:
+                rows = rows.select("*", event_date()).join(among, among.columns, "semi")
+            return rows.selectExpr(*EVENTS.names)
+
+        return narrowed(self._start).join(delivered, "event_id", "anti").union(narrowed(delivered))
 
     def changed_events(self, since: int, until: int) -> DataFrame:
         """The old and the new row of every event that differs between two versions. Mere resends are left out."""
-        keys = self._table.changed_keys(since)
-        old, new = (self.events(version).join(keys, "event_id", "semi") for version in (since, until))
-        return old.union(new).groupBy(*old.columns).count().where("count = 1").drop("count")
+        ids = self._delivered.changed_keys(since)
+        old = self.events(since, among=ids).distinct()
+        new = self._delivered.read(until).join(ids, "event_id", "semi").drop("delivery_id")
+        return old.union(new).groupBy(*EVENTS.names).count().where("count = 1").drop("count")
 
     def with_merge_actions(self) -> DataFrame:
-        """The events, each marked `inserted`, `updated` or `unchanged` against the starting table."""
-        action = f"""CASE WHEN delivery_id IS NULL OR loaded <=> {_CONTENT} THEN 'unchanged'
-                          WHEN loaded IS NULL THEN 'inserted' ELSE 'updated' END AS merge_action"""
-        return self._table.read().selectExpr(*EVENTS.names, action)
+        """The events, each marked `inserted`, `updated` or `unchanged` against a starting table without repeats."""
+        details = f"struct({', '.join(_DETAILS)})"
+        loaded = self._start.selectExpr("event_id", f"{details} AS loaded")
+        delivered = self._delivered.read().selectExpr("event_id", f"{details} AS delivered")
+        action = "CASE WHEN loaded IS NULL THEN 'inserted' WHEN delivered != loaded THEN 'updated' ELSE 'unchanged' END"
+        return (
+            loaded.join(delivered, "event_id", "full")
+            .selectExpr("event_id", "coalesce(delivered, loaded) AS event", f"{action} AS merge_action")
+            .select("event_id", "event.*", "merge_action")
+        )
+
+    def advance(
+        self, derived: KeyedTable, deliveries: DataFrame, build: Callable[[DataFrame], DataFrame]
+    ) -> tuple[int, int]:
+        """Merge `deliveries`, having first filled the `derived` table with `build(events)` if it is new.
+
+        Returns the version that the table reflects and the one that it must catch up with, in a single write that
+        has the latter as its position. Each step commits on its own, so a stopped run can simply be repeated.
+        """
+        if derived.version == 0:
+            version = self._delivered.version
+            derived.overwrite(build(self.events(version)), position=version)
+        return derived.position, self.merge(deliveries)

@@ -37,11 +37,15 @@ def predict_from_price(training: DataFrame, rows: DataFrame) -> DataFrame:
 
     model = Pipeline(
         stages=[
-            FeatureHasher(inputCols=_CONTEXT, categoricalCols=["day_part"], outputCol="features", numFeatures=_FEATURES),
+            FeatureHasher(
+                inputCols=_CONTEXT, categoricalCols=["day_part"], outputCol="features", numFeatures=_FEATURES
+            ),
             LinearRegression(regParam=_SHRINKAGE, standardization=False, solver="normal"),
         ]
     ).fit(paid.withColumn("label", F.expr(clipped("multiple"))))
-    return model.transform(rows).selectExpr(*rows.columns, f"list_price * {clipped('prediction')} AS challenger_prediction")
+    return model.transform(rows).selectExpr(
+        *rows.columns, f"list_price * {clipped('prediction')} AS challenger_prediction"
+    )
 
 
 def challenge_baseline(purchases: DataFrame, products: DataFrame, test_from: date) -> DataFrame:
@@ -60,7 +64,9 @@ def challenge_baseline(purchases: DataFrame, products: DataFrame, test_from: dat
         )
     )
     training, test = rows.where("NOT is_test"), rows.where("is_test").distinct()
-    baseline, challenged = side_by_side(rows.sparkSession, lambda: ridge.fit(training), lambda: predict_from_price(training, test))
+    baseline, challenged = side_by_side(
+        rows.sparkSession, lambda: ridge.fit(training), lambda: predict_from_price(training, test)
+    )
     return baseline.predict(challenged).selectExpr(
         "event_id", "revenue", "predicted_revenue AS baseline_prediction", "challenger_prediction"
     )

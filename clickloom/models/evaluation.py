@@ -43,7 +43,7 @@ def _rmse() -> Column:
 def _solve(stats: DataFrame, model_key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Each model's line, and the rows of `stats` with their model's line and their category's weight."""
     lines = materialize(ridge.solve_lines(stats, model_key))
-    return lines, null_safe_join(stats, lines, model_key).withColumn("weight", ridge.category_weight())
+    return lines, ridge.with_weights(null_safe_join(stats, lines, model_key))
 
 
 def search_alpha(
@@ -57,7 +57,7 @@ def search_alpha(
     stats = materialize(
         rows.withColumn("fold", F.expr(f"explode(sequence({_NO_FOLD}, {folds - 1}))"))
         .groupBy("fold", held_out, "category")
-        .agg(*ridge.moments())
+        .agg(*ridge.moments(rows))
         .withColumn("alpha_exponent", F.explode(F.lit(list(exponents))))
         .withColumn("alpha", F.expr("pow(10, alpha_exponent)"))
     )
@@ -72,27 +72,28 @@ def search_alpha(
     if best is None:
         return scores.withColumn("is_best", F.lit(False)), None
     is_best = F.col("alpha_exponent") == best.alpha_exponent
-    return scores.withColumn("is_best", is_best), ridge.fit_moments(stats.where(is_best).where(f"fold = {_NO_FOLD}"))
+    winner, _ = ridge.fit_moments(stats.where(is_best).where(f"fold = {_NO_FOLD}"))
+    return scores.withColumn("is_best", is_best), winner
 
 
 def fit_segments(training: DataFrame, min_rows: int = 10, alpha: float = DEFAULT_ALPHA) -> tuple[DataFrame, DataFrame]:
     """A model for each source and device with `min_rows` rows: how it compares with the global one, and its terms."""
     both = materialize(
         training.groupingSets([[*SEGMENT, "category"], ["category"]], *SEGMENT, "category").agg(
-            F.expr("grouping_id() > 0 AS pooled"), *ridge.moments(), ridge.penalty(alpha)
+            F.expr("grouping_id() > 0 AS pooled"), *ridge.moments(training), ridge.penalty(alpha)
         )
     )
     lines, fitted = _solve(both, ["pooled", *SEGMENT])
-    solution = ("intercept", "slope", "weight")
+    solution = ("level", "slope", "weight")
     pooled = fitted.where("pooled").select("category", *solution)
-    own = fitted.where("NOT pooled").withColumns({"own_error": ridge.squared_error(), "own_intercept": F.col("intercept")})
+    own = fitted.where("NOT pooled").withColumn("own_error", ridge.squared_error())
     comparison = materialize(
         null_safe_join(own.drop(*solution), pooled, ["category"])
         .groupBy(*SEGMENT)
         .agg(
             F.expr("sum(n) AS training_rows"),
             F.expr("count(*) AS category_levels"),
-            F.expr("max(own_intercept) AS intercept"),
+            F.expr("max(intercept) AS intercept"),
             F.expr("sqrt(sum(own_error) / sum(n)) AS segment_rmse"),
             _rmse().alias("global_rmse"),
         )
@@ -101,7 +102,9 @@ def fit_segments(training: DataFrame, min_rows: int = 10, alpha: float = DEFAULT
     line_terms = lines.where("NOT pooled").selectExpr(
         *SEGMENT, "stack(2, 'intercept', intercept, 'product_id', slope) AS (term, weight)"
     )
-    terms = own.selectExpr(*SEGMENT, "'category' AS term", "category", "weight").unionByName(line_terms, allowMissingColumns=True)
+    terms = own.selectExpr(*SEGMENT, "'category' AS term", "category", "weight").unionByName(
+        line_terms, allowMissingColumns=True
+    )
     return comparison, null_safe_join(terms, comparison, SEGMENT, "semi")
 
 
@@ -112,7 +115,9 @@ def monitor_drift(rows: DataFrame, frozen_on: date, alpha: float = DEFAULT_ALPHA
     category for the week to look like the training rows.
     """
     week = F.when(F.col("event_timestamp") >= midnight(frozen_on), week_start("event_timestamp"))
-    stats = materialize(rows.groupBy(week.alias("week_start"), "category").agg(*ridge.moments(), ridge.penalty(alpha)))
+    stats = materialize(
+        rows.groupBy(week.alias("week_start"), "category").agg(*ridge.moments(rows), ridge.penalty(alpha))
+    )
     training, later = stats.where("week_start IS NULL"), stats.where("week_start IS NOT NULL")
     lines, fitted = _solve(training, ["alpha"])
     trained_share = F.col("n") / training.selectExpr("sum(n)").scalar()

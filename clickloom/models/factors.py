@@ -7,64 +7,70 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.affinity.in_session import browsing_flow
-from clickloom.affinity.neighbours import neighbour_candidates
+from clickloom.affinity.neighbours import best_per_user, neighbour_candidates
 from clickloom.functions.clock import midnight
 from clickloom.functions.events import PRODUCT_STEPS, each_event_once, product_events
-from clickloom.operators.ordered import repeat_rows, top_per_group, with_row_number
+from clickloom.operators.ordered import repeat_rows, with_row_number
 from clickloom.plans.running import side_by_side
 from clickloom.plans.scratch import materialize
 
 # How much interest one event of each type shows.
 INTEREST = {"product_view": 1, "add_to_cart": 2, "purchase": 4}
 
-_CELLS_PER_BLOCK = 2_000_000
+# How much more a cell with confidence 1 counts than an empty cell.
+_CONFIDENCE_SCALE = 10.0
+# A matrix is cut into at most one block per core, and no block gets fewer cells than this.
+_MIN_CELLS_PER_BLOCK = 20_000
 
 
-def factorize(cells: DataFrame, rank: int, iterations: int, seed: int) -> tuple[DataFrame, DataFrame]:
+def factorize(cells: DataFrame, rank: int, iterations: int, penalty: float, seed: int) -> tuple[DataFrame, DataFrame]:
     """`(row, vector)` and `(column, vector)` for a materialized sparse matrix `(row, column, confidence)`.
 
-    MLlib takes 32-bit ids, so rows and columns are numbered first. The vectors stay distributed throughout.
+    MLlib takes 32-bit ids, so rows and columns are numbered first, and there can be 2^31 - 1 of each.
     """
 
     def numbered(axis: str) -> DataFrame:
         return materialize(with_row_number(cells.select(axis).distinct(), [], [axis], f"{axis}_no"))
 
+    def keyed(factors: DataFrame, numbers: DataFrame, axis: str) -> DataFrame:
+        return materialize(factors.toDF(f"{axis}_no", "vector").join(numbers, f"{axis}_no").select(axis, "vector"))
+
     spark = cells.sparkSession
     rows, columns, size = side_by_side(spark, lambda: numbered("row"), lambda: numbered("column"), cells.count)
     if size == 0:
         nothing = "CAST(NULL AS ARRAY<FLOAT>) AS vector"
         return rows.selectExpr("row", nothing), columns.selectExpr("column", nothing)
-    blocks = max(min(spark.sparkContext.defaultParallelism, size // 20_000 + 1), size // _CELLS_PER_BLOCK)
-    model = ALS(
+    als = ALS(
         userCol="row_no",
         itemCol="column_no",
         ratingCol="confidence",
         implicitPrefs=True,
+        alpha=_CONFIDENCE_SCALE,
         rank=rank,
         maxIter=iterations,
-        alpha=10.0,
-        regParam=0.1,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
+        regParam=penalty,
         seed=seed,
-    ).fit(cells.join(rows, "row").join(columns, "column"))
-
-    def keyed(factors: DataFrame, numbers: DataFrame, axis: str) -> DataFrame:
-        return materialize(factors.toDF(f"{axis}_no", "vector").join(numbers, f"{axis}_no").select(axis, "vector"))
-
+    ).setNumBlocks(min(spark.sparkContext.defaultParallelism, size // _MIN_CELLS_PER_BLOCK + 1))
+    model = als.fit(cells.join(rows, "row").join(columns, "column"))
     row_vectors, column_vectors = side_by_side(
         spark, lambda: keyed(model.userFactors, rows, "row"), lambda: keyed(model.itemFactors, columns, "column")
     )
     return row_vectors, column_vectors
 
 
+def _dot(left: str, right: str) -> str:
+    return f"aggregate(zip_with({left}, {right}, (a, b) -> double(a) * b), 0D, (total, term) -> total + term)"
+
+
 def learn_recommendations(
-    events: DataFrame, until: date, count: int = 10, rank: int = 32, iterations: int = 6, seed: int = 7
+    events: DataFrame, until: date, count: int = 10, rank: int = 32, iterations: int = 5, seed: int = 7
 ) -> DataFrame:
     """`count` products new to each user, learned from the product events before `until`.
 
     Scoring every user against every product would be a cross join. Instead each user gets a short list, from the
-    neighbours of their products and topped up with popular ones, which the learned tastes then put in order.
+    neighbours of their products and topped up with popular ones. A product's score is the user's learned taste
+    for it plus its closeness to their products: the factors catch broad tastes, and the neighbours the niches
+    that a few dozen factors cannot tell apart in a large catalog.
     """
     seen = product_events(events).where("user_id IS NOT NULL").where(F.col("event_timestamp") < midnight(until))
     interest = f"CASE event_type {' '.join(f'WHEN {step!r} THEN {value}' for step, value in INTEREST.items())} END"
@@ -75,53 +81,53 @@ def learn_recommendations(
     )
     (tastes, traits), shortlist = side_by_side(
         events.sparkSession,
-        lambda: factorize(feedback.toDF("row", "column", "confidence"), rank, iterations, seed),
+        lambda: factorize(feedback.toDF("row", "column", "confidence"), rank, iterations, penalty=1.0, seed=seed),
         lambda: materialize(_shortlist(feedback.drop("confidence"), count)),
     )
     scored = (
         shortlist.join(traits.toDF("product_id", "traits"), "product_id")
         .join(tastes.toDF("user_id", "tastes"), "user_id")
-        .selectExpr("user_id", "product_id", "aggregate(zip_with(tastes, traits, (a, b) -> a * b), 0D, (sum, x) -> sum + x) AS score")
+        .selectExpr("user_id", "product_id", f"closeness + {_dot('tastes', 'traits')} AS score")
     )
-    best = top_per_group(scored, ["user_id"], [F.desc("score"), "product_id"], count, "rec_rank")
-    return best.select("user_id", "rec_rank", "product_id", "score")
+    return best_per_user(scored, count)
 
 
 def _shortlist(baskets: DataFrame, count: int) -> DataFrame:
-    """At least `count` untouched products per user, as far as there are that many."""
+    """At least `count` untouched products per user, as far as there are that many, with their `closeness`."""
     pair = ["user_id", "product_id"]
-    related = neighbour_candidates(baskets, "common_users / sqrt(double(audience) * partner_audience)")
-    near = materialize(top_per_group(related, ["user_id"], [F.desc("score"), "product_id"], 2 * count, "place").select(*pair))
+    related = neighbour_candidates(baskets, strength="common_users / sqrt(double(audience) * partner_audience)")
+    near = materialize(best_per_user(related, 2 * count).selectExpr(*pair, "score AS closeness"))
+    listed = near.unionByName(baskets, allowMissingColumns=True)
     # Whatever a user owns, the `owned + count` most popular products hold `count` that they do not.
-    short = (
-        baskets.selectExpr("user_id", "true AS owned")
-        .union(near.selectExpr("user_id", "false"))
-        .groupBy("user_id")
-        .agg(F.expr(f"count_if(owned) + {count} AS depth"), F.expr("count_if(NOT owned) AS found"))
-        .where(f"found < {count}")
-    )
+    depth = F.expr(f"count_if(closeness IS NULL) + {count} AS depth")
+    short = listed.groupBy("user_id").agg(depth, F.expr("count(closeness) AS found")).where(f"found < {count}")
     chart = with_row_number(baskets.groupBy("product_id").count(), [], [F.desc("count"), "product_id"], "place")
-    popular = repeat_rows(short, "depth", "below").join(materialize(chart), F.expr("place = below + 1")).select(*pair)
-    return near.union(popular.join(baskets.union(near), pair, "anti"))
+    popular = repeat_rows(short, "depth", "above").join(materialize(chart), F.expr("place = above + 1"))
+    return near.union(popular.join(listed, pair, "anti").selectExpr(*pair, "0D"))
 
 
 def embed_products(events: DataFrame, dimensions: int = 32, iterations: int = 6, seed: int = 7) -> DataFrame:
-    """A unit vector per product that was browsed next to another; a dot product of two is their cosine.
+    """A unit vector per product that was browsed next to another; the dot product of two is their cosine.
 
-    The matrix of products touched one after the other in a session is factorized, so products browsed in the same
-    company end up close. Unlike Word2Vec in MLlib, this needs neither whole sessions as rows nor the catalog's
-    vectors on one machine. `context_events` tells how much evidence a vector rests on.
+    The matrix of products touched one after the other in a session is factorized, and a product's row and column
+    vectors are added, so products browsed together or in the same company end up close. Unlike MLlib's Word2Vec,
+    this needs neither whole sessions as rows nor the catalog's vectors on one machine. `context_events` tells how
+    much evidence a vector rests on.
     """
-    steps = browsing_flow(events, PRODUCT_STEPS)
     contexts = materialize(
-        steps.selectExpr("stack(2, source, target, target, source) AS (row, column)", "weight")
+        browsing_flow(events, PRODUCT_STEPS)
+        .selectExpr("stack(2, source, target, target, source) AS (row, column)", "weight")
         .groupBy("row", "column")
         .agg(F.expr("sum(weight) AS weight"), F.expr("log1p(sum(weight)) AS confidence"))
     )
-    vectors, _ = factorize(contexts.drop("weight"), dimensions, iterations, seed)
-    evidence = contexts.groupBy("row").agg(F.expr("sum(weight) AS context_events"))
+    as_row, as_column = factorize(contexts.drop("weight"), dimensions, iterations, penalty=2.0, seed=seed)
+    unit_length = "transform(vector, x -> float(coalesce(try_divide(x, length), 0))) AS embedding"
     return (
-        vectors.withColumn("length", F.expr("sqrt(aggregate(vector, 0D, (sum, x) -> sum + x * x))"))
-        .join(evidence, "row")
-        .selectExpr("row AS product_id", "context_events", "transform(vector, x -> float(coalesce(try_divide(x, length), 0))) AS embedding")
+        contexts.groupBy(F.expr("row AS product_id"))
+        .agg(F.expr("sum(weight) AS context_events"))
+        .join(as_row.toDF("product_id", "as_row"), "product_id")
+        .join(as_column.toDF("product_id", "as_column"), "product_id")
+        .withColumn("vector", F.expr("zip_with(as_row, as_column, (a, b) -> a + b)"))
+        .withColumn("length", F.expr(f"sqrt({_dot('vector', 'vector')})"))
+        .selectExpr("product_id", "context_events", unit_length)
     )

@@ -14,7 +14,9 @@ from clickloom.plans.running import JobResult, reported, side_by_side
 from clickloom.plans.scratch import materialize
 from clickloom.sources.tables import empty_table, read_table, replace_table, require_apart
 
-_COMPARISON = schemas.schema_of(version="string", training_rows="long", test_rows="long", rmse="double", mae="double", r2="double")
+_COMPARISON = schemas.schema_of(
+    version="string", training_rows="long", test_rows="long", rmse="double", mae="double", r2="double"
+)
 
 
 def train(
@@ -87,7 +89,12 @@ def compare_versions(
 
 
 def tune(
-    spark: SparkSession, source: str, model_store: str, version: str, model_name: str = DEFAULT_MODEL_NAME, folds: int = 5
+    spark: SparkSession,
+    source: str,
+    model_store: str,
+    version: str,
+    model_name: str = DEFAULT_MODEL_NAME,
+    folds: int = 5,
 ) -> JobResult:
     """Choose the model's penalty by cross-validation over days, and store the refitted winner as a new version."""
     store = ModelStore(spark, model_store)
@@ -102,6 +109,8 @@ def tune(
 def train_segments(spark: SparkSession, source: str, weights_output: str, min_rows: int = 10) -> JobResult:
     """Fit a model per source and device, replace the table of their weights, and compare each with the global model."""
     require_apart(spark, [source], [weights_output])
-    comparison, terms = evaluation.fit_segments(ridge.training_rows(read_table(spark, source, schemas.EVENTS)), min_rows)
+    comparison, terms = evaluation.fit_segments(
+        ridge.training_rows(read_table(spark, source, schemas.EVENTS)), min_rows
+    )
     replace_table(terms, weights_output)
     return JobResult(comparison)

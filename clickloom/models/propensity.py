@@ -43,7 +43,9 @@ def predict_conversion(sessions: DataFrame, score_from: date) -> DataFrame:
             (F.col("session_start") >= midnight(score_from)).alias("to_score"),
         )
     )
-    patterns = materialize(rows.where("NOT to_score").groupBy(*SEGMENT, *_HISTORY, F.expr("double(converted) AS label")).count())
+    patterns = materialize(
+        rows.where("NOT to_score").groupBy(*SEGMENT, *_HISTORY, F.expr("double(converted) AS label")).count()
+    )
     size, outcomes = patterns.selectExpr("sum(count)", "count(DISTINCT label)").first()
     upcoming = rows.where("to_score")
     if outcomes < 2:
@@ -79,7 +81,9 @@ def predict_return(events: DataFrame, today: date, horizon_days: int = 7) -> Dat
     present = _activity_before(days, today, horizon_days)
     users, returners = past.selectExpr("count(*)", "count_if(returned)").first()
     if 0 < returners < users:
-        model = LogisticRegression(regParam=1e-3 + 1 / users, maxIter=30, tol=1e-4).fit(past.withColumn("label", F.expr("double(returned)")))
+        model = LogisticRegression(regParam=1e-3 + 1 / users, maxIter=30, tol=1e-4).fit(
+            past.withColumn("label", F.expr("double(returned)"))
+        )
         present, chance = model.transform(present), _chance()
     else:
         chance = F.lit((returners + 1) / (users + 2))

@@ -18,7 +18,9 @@ HELD_OUT_FROM = date(2025, 3, 31)
 
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product, category and revenue of the purchases that the amount model is fitted on."""
-    return ridge.training_rows(EVENTS.read(spark, data_dir)).selectExpr("product_id", "category", "double(revenue) AS revenue")
+    return ridge.training_rows(EVENTS.read(spark, data_dir)).selectExpr(
+        "product_id", "category", "double(revenue) AS revenue"
+    )
 
 
 def encoded_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +76,9 @@ def catalog_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def version_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """An early and a retrained version of the amount model, tested on the held-out purchases."""
-    return jobs.compare_versions(spark, EVENTS.path(data_dir), scratch_path(spark, "models"), FROZEN_ON, HELD_OUT_FROM).table
+    return jobs.compare_versions(
+        spark, EVENTS.path(data_dir), scratch_path(spark, "models"), FROZEN_ON, HELD_OUT_FROM
+    ).table
 
 
 def alpha_search(spark: SparkSession, data_dir: str) -> DataFrame:

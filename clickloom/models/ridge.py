@@ -21,7 +21,9 @@ from clickloom.operators.ordered import with_row_number
 from clickloom.plans.scratch import materialize
 
 DEFAULT_ALPHA = 1.0
-USABLE = "product_id IS NOT NULL AND revenue IS NOT NULL"
+
+_USABLE = "product_id IS NOT NULL AND revenue IS NOT NULL"
+_ORIGIN_STEP = 1_000_000
 
 
 class NoTrainingRowsError(ValueError):
@@ -39,17 +41,13 @@ class RidgeModel:
     slope: float
     weights: DataFrame
 
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """Add `intercept`, `slope` and the `weight` of the row's category, which is null if it is unseen."""
-        weighted = null_safe_join(rows, self.weights, ["category"], "left")
-        return weighted.withColumns({"intercept": F.lit(self.intercept), "slope": F.lit(self.slope)})
-
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `known_category` and `predicted_revenue`; an unseen category weighs 0. `rows` may be a stream."""
-        return self.attach(rows).selectExpr(
+        weighted = null_safe_join(rows, self.weights.withColumnRenamed("weight", "_weight"), ["category"], "left")
+        return weighted.selectExpr(
             *rows.columns,
-            "weight IS NOT NULL AS known_category",
-            "intercept + slope * product_id + coalesce(weight, 0) AS predicted_revenue",
+            "_weight IS NOT NULL AS known_category",
+            f"{self.intercept!r}D + {self.slope!r}D * product_id + coalesce(_weight, 0) AS predicted_revenue",
         )
 
     def terms(self) -> DataFrame:
@@ -69,7 +67,7 @@ class RidgeModel:
 
 def training_rows(events: DataFrame) -> DataFrame:
     """The purchases that have a product and revenue."""
-    return events.where(f"event_type = 'purchase' AND {USABLE}")
+    return events.where(f"event_type = 'purchase' AND {_USABLE}")
 
 
 def encode_features(training: DataFrame) -> DataFrame:
@@ -90,13 +88,16 @@ def encode_features(training: DataFrame) -> DataFrame:
     )
 
 
-def moments() -> list[Column]:
-    """Aggregates over training rows that hold all that fitting and squared errors need.
+def moments(rows: DataFrame) -> list[Column]:
+    """Aggregates over groups of the training `rows` that hold all that fitting and squared errors need.
 
-    They are centred, so product ids in the trillions cost no precision.
+    Product ids are measured from an `origin` near one of them, so that ids in the trillions cost no precision.
     """
-    x, y = "double(product_id)", "double(revenue)"
+    example = rows.select("product_id").dropna().first()
+    origin = int(example[0] / _ORIGIN_STEP) * _ORIGIN_STEP if example else 0
+    x, y = f"(double(product_id) - {origin}D)", "double(revenue)"
     return [
+        F.expr(f"{origin}D AS origin"),
         F.expr("count(*) AS n"),
         F.expr(f"avg({x}) AS mean_x"),
         F.expr("double(sum(revenue)) / count(*) AS mean_y"),
@@ -106,8 +107,15 @@ def moments() -> list[Column]:
     ]
 
 
+def penalty(alpha: float) -> Column:
+    """The column `alpha` that goes with `moments`."""
+    if not alpha > 0:
+        raise ValueError(f"The penalty must be positive, got {alpha}")
+    return F.lit(float(alpha)).alias("alpha")
+
+
 def solve_lines(stats: DataFrame, model_key: Sequence[str]) -> DataFrame:
-    """`intercept` and `slope` per `model_key`, from one row of `moments` and `alpha` per model and category."""
+    """Each model's `intercept`, `slope` and `level` at the origin, from `moments` and `alpha` per category."""
     pulled = stats.withColumn("pull", F.expr("alpha * n / (n + alpha)"))
     centres = pulled.groupBy(*model_key).agg(
         F.expr("sum(pull * mean_x) / sum(pull) AS centre_x"), F.expr("sum(pull * mean_y) / sum(pull) AS centre_y")
@@ -116,42 +124,36 @@ def solve_lines(stats: DataFrame, model_key: Sequence[str]) -> DataFrame:
     variation = "sum(sxx + pull * pow(mean_x - centre_x, 2))"
     return (
         null_safe_join(pulled, centres, model_key)
-        .groupBy(*model_key, "centre_x", "centre_y")
+        .groupBy(*model_key, "origin", "centre_x", "centre_y")
         .agg(F.expr(f"{covariation} / (max(alpha) + {variation}) AS slope"))
-        .selectExpr(*model_key, "centre_y - slope * centre_x AS intercept", "slope")
+        .selectExpr(*model_key, "slope", "centre_y - slope * centre_x AS level", "level - slope * origin AS intercept")
     )
 
 
-def category_weight() -> Column:
-    """The category's weight, on a row that has its training `moments`, `alpha`, `intercept` and `slope`."""
-    return F.expr("n / (n + alpha) * (mean_y - intercept - slope * mean_x)")
+def with_weights(solved: DataFrame) -> DataFrame:
+    """Add the category's `weight` to rows that have its training `moments`, `alpha` and their model's line."""
+    return solved.withColumn("weight", F.expr("n / (n + alpha) * (mean_y - level - slope * mean_x)"))
 
 
 def squared_error() -> Column:
-    """The summed squared error of the rows behind a row of `moments`, under its `intercept`, `slope` and `weight`."""
+    """The summed squared error of the rows behind a row of `moments`, under the line and `weight` on that row."""
     scatter = "greatest(syy - 2 * slope * sxy + slope * slope * sxx, 0)"
-    return F.expr(f"{scatter} + n * pow(mean_y - intercept - slope * mean_x - coalesce(weight, 0), 2)")
+    return F.expr(f"{scatter} + n * pow(mean_y - level - slope * mean_x - coalesce(weight, 0), 2)")
 
 
-def penalty(alpha: float) -> Column:
-    """The column `alpha` that goes with `moments`."""
-    if not alpha > 0:
-        raise ValueError(f"The penalty must be positive, got {alpha}")
-    return F.lit(float(alpha)).alias("alpha")
-
-
-def fit_moments(stats: DataFrame) -> RidgeModel:
-    """The model for materialized rows of `moments` and one `alpha`, a row per category."""
+def fit_moments(stats: DataFrame) -> tuple[RidgeModel, DataFrame]:
+    """The model for materialized `moments` and one `alpha` per category, and those rows with its line and weights."""
     line = solve_lines(stats, ["alpha"]).first()
     if line is None:
         raise NoTrainingRowsError
-    solved = stats.withColumns({"intercept": F.lit(line.intercept), "slope": F.lit(line.slope)})
-    return RidgeModel(line.intercept, line.slope, solved.select("category", category_weight().alias("weight")))
+    fitted = with_weights(stats.withColumns({"level": F.lit(line.level), "slope": F.lit(line.slope)}))
+    return RidgeModel(line.intercept, line.slope, fitted.select("category", "weight")), fitted
 
 
 def fit(training: DataFrame, alpha: float = DEFAULT_ALPHA) -> RidgeModel:
     """Fit the model on `training_rows` in one pass."""
-    return fit_moments(materialize(training.groupBy("category").agg(*moments(), penalty(alpha))))
+    model, _ = fit_moments(materialize(training.groupBy("category").agg(*moments(training), penalty(alpha))))
+    return model
 
 
 def fit_and_report(events: DataFrame, alpha: float = DEFAULT_ALPHA) -> tuple[RidgeModel, DataFrame]:
@@ -159,23 +161,16 @@ def fit_and_report(events: DataFrame, alpha: float = DEFAULT_ALPHA) -> tuple[Rid
 
     The row has `training_rows`, `rejected_rows`, `category_levels` and `r2`, which is null for constant revenue.
     """
-    extremes = (F.expr("min(revenue) AS least_y"), F.expr("max(revenue) AS greatest_y"))
-    groups = materialize(
-        events.where("event_type = 'purchase'")
-        .groupBy(F.expr(f"{USABLE} AS usable"), "category")
-        .agg(*moments(), *extremes, penalty(alpha))
-    )
-    stats = groups.where("usable")
-    model = fit_moments(stats)
+    purchases = events.where("event_type = 'purchase'").withColumn("usable", F.expr(_USABLE))
+    extremes = F.expr("min(revenue) AS least_y"), F.expr("max(revenue) AS greatest_y")
+    groups = materialize(purchases.groupBy("usable", "category").agg(*moments(purchases), *extremes, penalty(alpha)))
+    model, fitted = fit_moments(groups.where("usable"))
     rejected = groups.selectExpr("sum(IF(usable, 0, n))").scalar()
+    overall_y = fitted.selectExpr("sum(n * mean_y) / sum(n)").scalar()
     deviation = F.expr("IF(min(least_y) < max(greatest_y), sum(syy + n * pow(mean_y - overall_y, 2)), NULL)")
-    report = (
-        model.attach(stats)
-        .withColumn("overall_y", stats.selectExpr("sum(n * mean_y) / sum(n)").scalar())
-        .agg(
-            F.expr("sum(n) AS training_rows"),
-            F.expr("count(*) AS category_levels"),
-            (1 - F.sum(squared_error()) / deviation).alias("r2"),
-        )
+    report = fitted.withColumn("overall_y", overall_y).agg(
+        F.expr("sum(n) AS training_rows"),
+        F.expr("count(*) AS category_levels"),
+        (1 - F.sum(squared_error()) / deviation).alias("r2"),
     )
     return model, report.select("training_rows", rejected.alias("rejected_rows"), "category_levels", "r2")

@@ -26,7 +26,11 @@ def user_activity(events: DataFrame) -> DataFrame:
     return (
         each_event_once(known, "user_id", "event_date", "event_type", "revenue")
         .groupBy("user_id")
-        .agg(F.expr("count(DISTINCT event_date) AS active_days"), *step_counts(PRODUCT_STEPS), money_total("revenue").alias("revenue"))
+        .agg(
+            F.expr("count(DISTINCT event_date) AS active_days"),
+            *step_counts(PRODUCT_STEPS),
+            money_total("revenue").alias("revenue"),
+        )
     )
 
 
@@ -49,7 +53,9 @@ def segment_users(events: DataFrame, segments: int = 5, unsettled_share: float =
             break
         centres, clusters = better, regrouped
     by_size = [cluster.cluster for cluster in sorted(clusters, key=lambda cluster: -cluster.size)]
-    return points.select(*users.columns, F.array_position(F.lit(by_size), _nearest(centres)).cast("int").alias("segment"))
+    return points.select(
+        *users.columns, F.array_position(F.lit(by_size), _nearest(centres)).cast("int").alias("segment")
+    )
 
 
 def _standardise(users: DataFrame) -> tuple[DataFrame, int]:
@@ -67,7 +73,9 @@ def _mean() -> Column:
 
 
 def _band_centres(points: DataFrame, size: int, bands: int) -> _Centres:
-    ranked = with_row_number(points.selectExpr("user_id", *_AXES, f"{' + '.join(_AXES)} AS level"), [], ["level", "user_id"], "place")
+    ranked = with_row_number(
+        points.selectExpr("user_id", *_AXES, f"{' + '.join(_AXES)} AS level"), [], ["level", "user_id"], "place"
+    )
     small, extra = divmod(size, bands)
     band = " + ".join(f"int(place > {band * small + min(band, extra)})" for band in range(bands))
     return [row.mean for row in sorted(ranked.groupBy(F.expr(band)).agg(_mean()).collect())]

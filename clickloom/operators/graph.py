@@ -24,15 +24,18 @@ def both_ways(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """`(node, component)` for every node on an undirected edge; the component is its lowest node.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the member of its
-    neighbourhood with the least hash. The graph shrinks by a constant factor per pass whatever its shape,
-    so even one long chain takes a logarithmic number of passes.
+    Randomised contraction (after Bögeholz, Brand and Todor, 2020): every node merges into the node with the least
+    hash within two hops. The graph shrinks by a constant factor per pass whatever its shape, so even one long
+    chain takes a logarithmic number of passes.
     """
     merges = []
     for attempt in count():
-        chosen = f"IF(xxhash64({attempt}, source) < xxhash64({attempt}, target), source, target)"
-        root = F.expr(f"min_by({chosen}, xxhash64({attempt}, {chosen})) AS root")
-        merge = materialize(both_ways(edges).groupBy(F.expr("source AS node")).agg(root))
+        links = both_ways(edges)
+        least = F.expr(f"min_by(root, xxhash64({attempt}, root)) AS root")
+        nearby = materialize(
+            links.selectExpr("source", "stack(2, source, target) AS root").groupBy("source").agg(least)
+        )
+        merge = materialize(links.join(nearby, "source").groupBy(F.expr("target AS node")).agg(least))
         merges.append(merge)
         contracted = _relabel(_relabel(edges, merge, "source"), merge, "target").where("source != target")
         edges = materialize(
@@ -42,8 +45,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if edges.isEmpty():
             break
     roots = merges.pop()
-    while merges:
-        roots = materialize(_relabel(merges.pop(), roots, "root"))
+    for merge in reversed(merges):
+        roots = _relabel(merge, roots, "root")
+    roots = materialize(roots)
     lowest = materialize(roots.groupBy("root").agg(F.expr("min(node) AS component")))
     return roots.join(lowest, "root").select("node", "component")
 

@@ -9,51 +9,51 @@ window over one summary row per chunk works out what each chunk inherits from th
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickloom.operators.joins import null_safe_join
 from clickloom.plans.scratch import materialize
 
 Order = Sequence[str | Column]
 
-_CHUNK = ("_group", "_chunk")
 # The most copies of one row that a task makes in one go.
 _COPIES_PER_BLOCK = 50_000
 
 
-def _chunked(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
-    # Range bounds come from a sample, so chunk numbers are only stable once they are written down.
-    ranged = rows.repartitionByRange(*group, *order)
-    group_key = F.struct(*group) if group else F.lit(0)
-    return materialize(ranged.withColumns({"_group": group_key, "_chunk": F.spark_partition_id()}))
+class _Chunks:
+    """Rows cut into even chunks along `group` and `order`."""
 
+    def __init__(self, rows: DataFrame, group: Sequence[str], order: Order):
+        # Range bounds come from a sample, so chunk numbers are only stable once they are written down.
+        ranged = rows.repartitionByRange(*group, *order).withColumn("_chunk", F.spark_partition_id())
+        self.rows = materialize(ranged if group else ranged.withColumn("_all", F.lit(0)))
+        self._group = list(group) or ["_all"]
+        self._key = [*self._group, "_chunk"]
+        self.window = Window.partitionBy(*self._key).orderBy(*order)
 
-def _earlier(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+    def combine(self, name: str, local: Column, summary: Column, carry: Column, result: str) -> DataFrame:
+        """The rows with `name`, the `result` of their `_local` value and of what their chunk has `_inherited`.
 
-
-def _earlier_chunks() -> WindowSpec:
-    return _earlier(Window.partitionBy("_group").orderBy("_chunk"))
-
-
-def _inherit(rows: DataFrame, summaries: DataFrame, inherited: Column) -> DataFrame:
-    # Only a group that runs over from the chunk before inherits anything: at most one row per chunk.
-    carried = summaries.select(*_CHUNK, inherited.alias("_inherited")).where("_inherited IS NOT NULL")
-    return rows.join(carried, list(_CHUNK), "left")
+        `summary` aggregates a group's rows in one chunk, and `carry` the `summary` of its earlier chunks. Only a
+        group that runs over from the chunk before inherits anything, so that join has at most one row per chunk.
+        """
+        rows = self.rows.withColumn("_local", local)
+        if len(self.rows.inputFiles()) <= 1:
+            return rows.withColumnRenamed("_local", name).drop("_all", "_chunk")
+        earlier = Window.partitionBy(*self._group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+        summaries = self.rows.groupBy(*self._key).agg(summary.alias("summary"))
+        carried = summaries.select(*self._key, carry.over(earlier).alias("_inherited")).where("_inherited IS NOT NULL")
+        joined = null_safe_join(rows, carried, self._key, "left")
+        return joined.withColumn(name, F.expr(result)).drop("_all", "_chunk", "_local", "_inherited")
 
 
 def with_running_total(rows: DataFrame, group: Sequence[str], order: Order, amount: str, name: str) -> DataFrame:
     """Add `name`: the sum of the non-null expression `amount` over the group, up to and including the row."""
-    chunked = _chunked(rows, group, order)
+    chunks = _Chunks(rows, group, order)
     total = F.expr(f"sum({amount})")
-    so_far = Window.partitionBy(*_CHUNK).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    summaries = chunked.groupBy(*_CHUNK).agg(total.alias("_total"))
-    local = chunked.withColumn(name, total.over(so_far))
-    return (
-        _inherit(local, summaries, F.sum("_total").over(_earlier_chunks()))
-        .withColumn(name, F.expr(f"{name} + coalesce(_inherited, 0)"))
-        .drop(*_CHUNK, "_inherited")
-    )
+    so_far = total.over(chunks.window.rowsBetween(Window.unboundedPreceding, 0))
+    return chunks.combine(name, so_far, total, F.sum("summary"), "_local + coalesce(_inherited, 0)")
 
 
 def with_row_number(rows: DataFrame, group: Sequence[str], order: Order, name: str) -> DataFrame:
@@ -66,18 +66,10 @@ def with_previous(
 ) -> DataFrame:
     """Add `name`: the nearest non-null `value` among the rows that come before the row in its group."""
     direction = [F.desc(column) if descending else F.asc(column) for column in order]
-    chunked = _chunked(rows, group, direction)
-    final_value = (F.min_by if descending else F.max_by)(
-        value, F.when(F.col(value).isNotNull(), F.struct(*order))
-    )
-    summaries = chunked.groupBy(*_CHUNK).agg(final_value.alias(value))
-    nearest = F.last(value, ignorenulls=True)
-    local = chunked.withColumn(name, nearest.over(_earlier(Window.partitionBy(*_CHUNK).orderBy(*direction))))
-    return (
-        _inherit(local, summaries, nearest.over(_earlier_chunks()))
-        .withColumn(name, F.coalesce(name, "_inherited"))
-        .drop(*_CHUNK, "_inherited")
-    )
+    chunks = _Chunks(rows, group, direction)
+    nearest = F.last(value, ignorenulls=True).over(chunks.window.rowsBetween(Window.unboundedPreceding, -1))
+    final = (F.min_by if descending else F.max_by)(value, F.when(F.col(value).isNotNull(), F.struct(*order)))
+    return chunks.combine(name, nearest, final, F.last("summary", ignorenulls=True), "coalesce(_local, _inherited)")
 
 
 def as_of_join(

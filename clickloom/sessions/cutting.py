@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from clickloom.functions.clock import clock_minutes_between, clock_seconds_between, period_number
 from clickloom.functions.events import STEP_COUNTS, step_counts, timed_user_events
 from clickloom.operators.ordered import repeat_rows, with_running_total
+from clickloom.plans.scratch import materialize
 
 DEFAULT_GAP_MINUTES = 30
 SLOT = ["user_id", "slot"]
@@ -34,11 +35,16 @@ def session_id() -> Column:
     return F.expr("concat(user_id, '-', session_no) AS session_id")
 
 
-def with_slot(events: DataFrame, gap_minutes: int) -> DataFrame:
-    """Add `slot`. Events of one user in one slot always belong to the same session."""
+def slot_of(timestamp: str, gap_minutes: int) -> Column:
+    """The number of a timestamp's slot. Events of one user in one slot always belong to the same session."""
     if gap_minutes < 0:
         raise ValueError(f"The inactivity limit must not be negative, got {gap_minutes}")
-    return events.withColumn("slot", period_number("event_timestamp", min(gap_minutes + 1, _LONGEST_SLOT_MINUTES)))
+    return period_number(timestamp, min(gap_minutes + 1, _LONGEST_SLOT_MINUTES))
+
+
+def with_slot(events: DataFrame, gap_minutes: int) -> DataFrame:
+    """Add each event's `slot`."""
+    return events.withColumn("slot", slot_of("event_timestamp", gap_minutes))
 
 
 def within_slot() -> WindowSpec:
@@ -150,33 +156,36 @@ def sessionize(events: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES) -> Dat
     Events without a time sort last. The first of them continues the user's last session, and each further
     one is a session of its own, since nothing shows that it belongs with the event before.
     """
-    events = events.select(*_INPUT)
-    untimed = number_untimed(events)
-    continuing = untimed.where("untimed_no = 1").select(*_INPUT)
-    slots = summarize_slots(timed_user_events(events).union(continuing), gap_minutes, *span_measures())
+    slots, untimed = split_by_timing(events.select(*_INPUT), gap_minutes, *span_measures())
+    continuing = summarize_slots(untimed.where("untimed_no = 1"), gap_minutes, *span_measures())
     solitary = (
-        place_untimed(untimed, events, gap_minutes)
+        place_untimed(untimed.where("untimed_no + copies > 2"), slots, gap_minutes)
         .where("untimed_no > 1")
         .groupBy(*SESSION)
         .agg(*_bounds(), *span_measures())
     )
-    spans = merge_into_sessions(slots, gap_minutes).unionByName(solitary)
+    spans = merge_into_sessions(slots.union(continuing), gap_minutes).unionByName(solitary)
     return describe_sessions(spans, session_id(), "user_id")
 
 
-def number_untimed(events: DataFrame) -> DataFrame:
-    """Users' distinct events without a time, with their `copies` and the first copy's place, `untimed_no`."""
-    untimed = events.where("user_id IS NOT NULL AND event_timestamp IS NULL")
-    counted = untimed.groupBy(*events.columns).agg(F.expr("count(*) AS copies"))
-    numbered = with_running_total(counted, ["user_id"], ["event_id"], "copies", "untimed_no")
-    return numbered.withColumn("untimed_no", F.expr("untimed_no - copies + 1"))
+def split_by_timing(events: DataFrame, gap_minutes: int, *measures: Column) -> tuple[DataFrame, DataFrame]:
+    """From one pass over known users' events: the slots of those with a time, and those without.
+
+    The latter come once each, with their `copies` and, in `untimed_no`, the first copy's place among the user's.
+    """
+    untimed_event = F.when(F.col("event_timestamp").isNull(), F.struct(*events.columns)).alias("untimed")
+    known = with_slot(events.where("user_id IS NOT NULL"), gap_minutes)
+    groups = materialize(known.groupBy(*SLOT, untimed_event).agg(*_bounds(), *measures))
+    untimed = groups.where("slot IS NULL").selectExpr("untimed.*", "total_events AS copies")
+    numbered = with_running_total(untimed, ["user_id"], ["event_id"], "copies", "untimed_no")
+    slots = groups.where("slot IS NOT NULL").drop("untimed")
+    return slots, numbered.withColumn("untimed_no", F.expr("untimed_no - copies + 1"))
 
 
-def place_untimed(untimed: DataFrame, events: DataFrame, gap_minutes: int) -> DataFrame:
-    """One row per copy of numbered untimed events, with `session_no` and the user's `last_timed` session."""
-    slots = summarize_slots(timed_user_events(events), gap_minutes).join(untimed, "user_id", "semi")
+def place_untimed(untimed: DataFrame, slots: DataFrame, gap_minutes: int) -> DataFrame:
+    """One row per copy of the events without a time, with `session_no` and the user's `last_timed` session."""
     last_sessions = (
-        number_sessions(slots, gap_minutes)
+        number_sessions(slots.join(untimed, "user_id", "semi"), gap_minutes)
         .groupBy(*SESSION)
         .agg(F.expr("sum(total_events) AS total_events"), F.expr("max(session_end) AS session_end"))
         .groupBy("user_id")

@@ -1,10 +1,10 @@
 """Table-to-table jobs that build and maintain the session table."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from clickloom import schemas
 from clickloom.functions.events import STEP_COUNTS
-from clickloom.ingest.store import EventStore, current_events
+from clickloom.ingest.store import EventStore, newest_deliveries
 from clickloom.plans.running import JobResult, reported
 from clickloom.plans.scratch import materialize
 from clickloom.sessions.cutting import DEFAULT_GAP_MINUTES, sessionize
@@ -39,24 +39,24 @@ def build_sessions(
 
 
 def update_sessions(
-    spark: SparkSession, event_store: str, output: str, inactivity_minutes: int = DEFAULT_GAP_MINUTES
+    spark: SparkSession, source: str, deliveries: str, output: str, inactivity_minutes: int = DEFAULT_GAP_MINUTES
 ) -> JobResult:
-    """Bring a session table up to date with an event store, redoing only users whose events changed.
+    """Bring the session table under `output` up to date with late deliveries, redoing only the users they affect.
 
-    The first run builds the table. Each write records the version of the store that it reflects, so the job
-    can be repeated, or skipped for several merges. Use one inactivity limit for the life of a table.
+    The first run stores the sessions of the distinct events of `source`. Later runs take the same source and
+    inactivity limit, and any deliveries, new or seen before.
     """
-    store = EventStore(spark, event_store)
-    table = KeyedTable(spark, output, SESSIONS, key=["user_id"])
-    version = store.loaded_version()
-    if table.version == 0:
-        table.overwrite(sessionize(store.events(version), inactivity_minutes), position=version)
-    elif table.position < version:
-        touched = store.changed_events(table.position, version).where("user_id IS NOT NULL")
-        users = materialize(touched.select("user_id").distinct())
-        histories = store.events(version).join(users, "user_id", "semi")
-        table.upsert(sessionize(histories, inactivity_minutes), delete=users, position=version)
-    return reported("update-sessions", table.read(), event_version=version)
+    require_apart(spark, [source, deliveries], [output])
+    store = EventStore(read_table(spark, source, schemas.EVENTS), f"{output}/deliveries")
+    table = KeyedTable(spark, f"{output}/sessions", SESSIONS, key=["user_id"])
+
+    def build(events: DataFrame) -> DataFrame:
+        return sessionize(events.drop("product_id", "category").distinct(), inactivity_minutes)
+
+    since, until = store.advance(table, read_table(spark, deliveries, schemas.DELIVERIES), build)
+    users = materialize(store.changed_events(since, until).select("user_id").dropna().distinct())
+    table.upsert(build(store.events(until, among=users)), delete=users, position=until)
+    return reported("update-sessions", table.read(), event_version=until, users_redone=users.count())
 
 
 def map_session_ids(
@@ -64,6 +64,6 @@ def map_session_ids(
 ) -> JobResult:
     """Write how session ids change once late deliveries apply, so that tables keyed by them can follow."""
     require_apart(spark, [source, deliveries], [output])
-    before = read_table(spark, source, schemas.EVENTS)
-    after = current_events(before, read_table(spark, deliveries, schemas.DELIVERIES))
-    return JobResult(replace_table(remap_session_ids(before, after, inactivity_minutes), output))
+    events = read_table(spark, source, schemas.EVENTS)
+    corrections = newest_deliveries(read_table(spark, deliveries, schemas.DELIVERIES))
+    return JobResult(replace_table(remap_session_ids(events, corrections, inactivity_minutes), output))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.events import each_event_once, timed_user_events
 from clickloom.operators.ordered import repeat_rows
+from clickloom.plans.scratch import materialize
 from clickloom.sessions import cutting
 from clickloom.sessions.cutting import DEFAULT_GAP_MINUTES, SESSION, SLOT
 
@@ -19,9 +20,10 @@ def label_events(events: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES) -> D
     Sessions are those of `sessionize`. `prev_event_ts` is the user's previous timestamp, even across sessions.
     """
     columns = [*events.columns, "session_no", "event_position", "prev_event_ts"]
-    timed = _label_timed(events, gap_minutes).select(*columns)
-    untimed = _label_untimed(events, gap_minutes).select(*columns)
-    return timed.union(untimed).select(
+    slots, untimed = cutting.split_by_timing(events, gap_minutes)
+    with_time = _label_timed(events, slots, gap_minutes).select(*columns)
+    without_time = _label_untimed(untimed, slots, gap_minutes).select(*columns)
+    return with_time.union(without_time).select(
         cutting.session_id(),
         "event_position",
         *events.columns,
@@ -30,17 +32,16 @@ def label_events(events: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES) -> D
     )
 
 
-def _label_timed(events: DataFrame, gap_minutes: int) -> DataFrame:
-    slots = cutting.session_slots(events, gap_minutes).select(
-        *SLOT, "session_no", "previous_end", F.sum("total_events").over(cutting.earlier_slots()).alias("earlier")
-    )
+def _label_timed(events: DataFrame, slots: DataFrame, gap_minutes: int) -> DataFrame:
+    earlier = F.sum("total_events").over(cutting.earlier_slots()).alias("earlier")
+    offsets = cutting.number_sessions(slots, gap_minutes).select(*SLOT, "session_no", "previous_end", earlier)
     # Copies travel as one row, so that a flood of one redelivered event cannot swamp its slot.
     counted = timed_user_events(events).groupBy(*events.columns).agg(F.expr("count(*) AS copies"))
     in_slot = cutting.within_slot()
     placed = cutting.with_slot(counted, gap_minutes).withColumns(
         {"so_far": F.sum("copies").over(in_slot), "previous_in_slot": F.lag("event_timestamp").over(in_slot)}
     )
-    first_copies = placed.join(slots, SLOT).selectExpr(
+    first_copies = placed.join(offsets, SLOT).selectExpr(
         *events.columns,
         "session_no",
         "copies",
@@ -55,8 +56,8 @@ def _label_timed(events: DataFrame, gap_minutes: int) -> DataFrame:
     )
 
 
-def _label_untimed(events: DataFrame, gap_minutes: int) -> DataFrame:
-    return cutting.place_untimed(cutting.number_untimed(events), events, gap_minutes).withColumns(
+def _label_untimed(untimed: DataFrame, slots: DataFrame, gap_minutes: int) -> DataFrame:
+    return cutting.place_untimed(untimed, slots, gap_minutes).withColumns(
         {
             "event_position": F.expr("IF(untimed_no = 1, coalesce(last_timed.total_events, 0), 0) + 1"),
             "prev_event_ts": F.expr("IF(untimed_no = 1, last_timed.session_end, NULL)"),
@@ -112,20 +113,36 @@ def per_session_product(events: DataFrame, kept: DataFrame, gap_minutes: int, **
     )
 
 
-def remap_session_ids(before: DataFrame, after: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES) -> DataFrame:
-    """How many events moved from each session of `before` to each session of `after`.
+def remap_session_ids(events: DataFrame, corrections: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES) -> DataFrame:
+    """How many events move from each session to each other when `corrections`, one per event id, apply.
 
-    A side is null for events that are absent there, or lack a user or a time.
+    A side is null for events that are absent there, or lack a user or a time. Events are shuffled once, to
+    count them by the slot that they leave and the slot that they enter; both cuts are made from those counts.
     """
-
-    def memberships(events: DataFrame, side: str) -> DataFrame:
-        rows = each_event_once(cutting.with_slot(timed_user_events(events), gap_minutes), *SLOT)
-        numbered = cutting.with_session_no(rows, events, gap_minutes)
-        return numbered.select("event_id", cutting.session_id().alias(f"{side}_session_id"))
+    placing = ("user_id", "event_timestamp")
+    place = f"struct({', '.join(placing)})"
+    old = events.groupBy("event_id").agg(*(F.expr(f"max({name}) AS {name}") for name in placing))
+    both = (
+        old.selectExpr("event_id", f"{place} AS old")
+        .join(corrections.selectExpr("event_id", f"{place} AS new"), "event_id", "full")
+        .withColumn("new", F.coalesce("new", "old"))
+    )
+    keys, bounds = [], []
+    for side in ("old", "new"):
+        time = f"{side}.event_timestamp"
+        keys += [F.expr(f"{side}.user_id AS {side}_user"), cutting.slot_of(time, gap_minutes).alias(f"{side}_slot")]
+        bounds += [F.expr(f"min({time}) AS {side}_start"), F.expr(f"max({time}) AS {side}_end")]
+    moves = materialize(both.groupBy(*keys).agg(F.expr("count(*) AS events"), *bounds))
+
+    def session_ids(side: str) -> DataFrame:
+        ends = moves.selectExpr(f"{side}_user AS user_id", f"stack(2, {side}_start, {side}_end) AS event_timestamp")
+        slots = cutting.session_slots(ends, gap_minutes).select(*SLOT, cutting.session_id())
+        return slots.toDF(f"{side}_user", f"{side}_slot", f"{side}_session_id")
 
     return (
-        memberships(before, "old")
-        .join(memberships(after, "new"), "event_id", "full")
+        moves.join(session_ids("old"), ["old_user", "old_slot"], "left")
+        .join(session_ids("new"), ["new_user", "new_slot"], "left")
+        .where("coalesce(old_session_id, new_session_id) IS NOT NULL")
         .groupBy("old_session_id", "new_session_id")
-        .agg(F.expr("count(*) AS event_count"))
+        .agg(F.expr("sum(events) AS event_count"))
     )

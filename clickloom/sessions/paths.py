@@ -99,7 +99,9 @@ def _route_identities(pieces: DataFrame, piece_steps: int) -> DataFrame:
         .withColumn("in_opening", F.expr(in_opening))
         .groupBy(*SESSION)
         .agg(
-            _concatenated("IF(in_opening > 0, struct(before, left(letters, in_opening) AS letters), NULL)").alias("opening"),
+            _concatenated(
+                "IF(in_opening > 0, struct(before, left(letters, in_opening) AS letters), NULL)"
+            ).alias("opening"),
             F.expr(f"bit_xor(IF(in_opening < length(letters), {later_steps}, 0L)) AS remainder"),
         )
     )

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.ingest.queries import store_with_late_events
 from clickloom.plans.scratch import scratch_path
 from clickloom.sessions import jobs, paths, reports
 from clickloom.sessions.cutting import sessionize, timed_sessions
@@ -33,13 +32,14 @@ def stored_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def updated_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored session table after catching up with the late deliveries."""
     output = scratch_path(spark, "sessions")
-    store = store_with_late_events(spark, data_dir, lambda store: jobs.update_sessions(spark, store, output))
-    return jobs.update_sessions(spark, store, output).table
+    return jobs.update_sessions(spark, EVENTS.path(data_dir), DELIVERIES.path(data_dir), output).table
 
 
 def session_id_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the late deliveries move events between session ids."""
-    return jobs.map_session_ids(spark, EVENTS.path(data_dir), DELIVERIES.path(data_dir), scratch_path(spark, "remap")).table
+    return jobs.map_session_ids(
+        spark, EVENTS.path(data_dir), DELIVERIES.path(data_dir), scratch_path(spark, "remap")
+    ).table
 
 
 def event_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,7 +78,9 @@ def daily_kpis(sessions: DataFrame) -> DataFrame:
     by_duration = Window.partitionBy(*group).orderBy("duration_seconds")
     whole_group = by_duration.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        histogram.withColumns({"up_to": F.sum("sessions").over(by_duration), "size": F.sum("sessions").over(whole_group)})
+        histogram.withColumns(
+            {"up_to": F.sum("sessions").over(by_duration), "size": F.sum("sessions").over(whole_group)}
+        )
         .groupBy(*group)
         .agg(
             *(F.expr(f"sum({name}) AS {name}") for name in totals),

@@ -16,7 +16,9 @@ from clickloom.streaming.runner import Feed, append_batch, first_seen, read_appe
 
 _SEGMENT = schema_of(**dict.fromkeys(SEGMENT, "string"))
 _VISIT_COUNTS = schema_of(_SEGMENT, visits="long", **{f"{step}_visits": "long" for step in STEPS})
-_FUNNEL = schema_of(_SEGMENT, step="string", sessions="long", conversion_rate="double", drop_off_pct="double", step_order="integer")
+_FUNNEL = schema_of(
+    _SEGMENT, step="string", sessions="long", conversion_rate="double", drop_off_pct="double", step_order="integer"
+)
 _HOURLY_USERS = schema_of(hour_start="timestamp_ntz", product_id="long", users="long")
 _TRENDING = schema_of(hour_start="timestamp_ntz", product_rank="integer", product_id="long", users="long")
 _TOUCHES = schema_of(user_id="long", product_id="long", batch_id="long")
@@ -34,13 +36,17 @@ def funnel(spark: SparkSession, feed: Feed, output: str) -> JobResult:
     def update(new: DataFrame, batch_id: int) -> None:
         if batch_id > counts.position:
             reached = (F.expr(f"count_if(milestone = '{step}') AS {step}_visits") for step in STEPS)
-            counts.add_counts(new.groupBy(*SEGMENT).agg(F.expr("count_if(milestone = 'visit') AS visits"), *reached), batch_id)
+            counts.add_counts(
+                new.groupBy(*SEGMENT).agg(F.expr("count_if(milestone = 'visit') AS visits"), *reached), batch_id
+            )
         rates.overwrite(funnel_rates(counts.read()), batch_id)
 
     return JobResult(feed.apply_batches(milestones, output, rates, update))
 
 
-def revenue_windows(spark: SparkSession, feed: Feed, output: str, length_minutes: int = 60, step_minutes: int = 15) -> JobResult:
+def revenue_windows(
+    spark: SparkSession, feed: Feed, output: str, length_minutes: int = 60, step_minutes: int = 15
+) -> JobResult:
     """Keep events, purchases and revenue per source in sliding `windows`, counting each event once."""
     window = F.window("event_timestamp", f"{length_minutes} minutes", f"{step_minutes} minutes")
     totals = (
@@ -49,11 +55,17 @@ def revenue_windows(spark: SparkSession, feed: Feed, output: str, length_minutes
         .select("event_id", "event_timestamp", "traffic_source", "event_type", "revenue")
         .dropDuplicates(["event_id"])
         .groupBy(window, "traffic_source")
-        .agg(F.expr("count(*) AS total_events"), *step_counts(("purchase",)), money_total("revenue", "event_type = 'purchase'").alias("revenue"))
+        .agg(
+            F.expr("count(*) AS total_events"),
+            *step_counts(("purchase",)),
+            money_total("revenue", "event_type = 'purchase'").alias("revenue"),
+        )
         .selectExpr("window.start AS window_start", "window.end AS window_end", "* EXCEPT (window)")
     )
     table = KeyedTable(spark, f"{output}/windows", totals.schema, key=["window_start", "traffic_source"])
-    return JobResult(feed.apply_batches(totals, output, table, lambda changed, batch_id: table.upsert(changed, position=batch_id)))
+    return JobResult(
+        feed.apply_batches(totals, output, table, lambda changed, batch_id: table.upsert(changed, position=batch_id))
+    )
 
 
 def trending_products(spark: SparkSession, feed: Feed, output: str, count: int = 10) -> JobResult:

@@ -23,7 +23,7 @@ def ingest_lines(spark: SparkSession, feed: Feed, output: str) -> JobResult:
     def store(parsed: DataFrame, batch_id: int) -> None:
         side_by_side(
             spark,
-            lambda: append_batch(lines.accepted_events(parsed), f"{output}/events", batch_id),
+            lambda: append_batch(lines.valid_events(parsed), f"{output}/events", batch_id),
             lambda: append_batch(lines.bad_lines(parsed), f"{output}/quarantine", batch_id),
         )
         audit.add_counts(parsed.groupBy(*audit.key).agg(F.expr("count(*) AS line_count")), batch_id)

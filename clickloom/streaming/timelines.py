@@ -33,7 +33,12 @@ _SESSION_SPANS = schema_of(
 _CART = ["user_id", "product_id"]
 _PURCHASES = schema_of(user_id="long", product_id="long", purchased_at="timestamp_ntz")
 _OUTCOMES = schema_of(
-    event_id="string", user_id="long", product_id="long", carted_at="timestamp_ntz", purchased_at="timestamp_ntz", outcome="string"
+    event_id="string",
+    user_id="long",
+    product_id="long",
+    carted_at="timestamp_ntz",
+    purchased_at="timestamp_ntz",
+    outcome="string",
 )
 
 
@@ -44,7 +49,9 @@ def _time_range(events: DataFrame, margin_minutes: int) -> tuple[Column, Column]
     return F.lit(first).cast("timestamp_ntz") - F.expr(margin), F.lit(last).cast("timestamp_ntz") + F.expr(margin)
 
 
-def sessions(spark: SparkSession, feed: Feed, output: str, inactivity_minutes: int = cutting.DEFAULT_GAP_MINUTES) -> JobResult:
+def sessions(
+    spark: SparkSession, feed: Feed, output: str, inactivity_minutes: int = cutting.DEFAULT_GAP_MINUTES
+) -> JobResult:
     """Keep the `sessions` table current, open sessions included. A late event can lengthen a session or join two."""
     table = KeyedTable(spark, f"{output}/sessions", _SESSION_SPANS, key=["user_id", "session_start"])
     first_touch = F.expr(
@@ -77,7 +84,9 @@ def cart_outcomes(spark: SparkSession, feed: Feed, output: str, wait_minutes: in
         earliest, latest = _time_range(events, wait_minutes)
         bought = events.where("event_type = 'purchase'").selectExpr(*_CART, "event_timestamp AS purchased_at")
         append_batch(bought, purchase_log, batch_id)
-        added = events.where("event_type = 'add_to_cart'").selectExpr("event_id", *_CART, "event_timestamp AS carted_at")
+        added = events.where("event_type = 'add_to_cart'").selectExpr(
+            "event_id", *_CART, "event_timestamp AS carted_at"
+        )
         stored = table.read().where(F.col("carted_at").between(earliest, latest))
         reopened = stored.join(bought.select(*_CART).distinct(), _CART, "semi")
         carts = materialize(added.union(reopened.select(*added.columns)).distinct())
@@ -85,7 +94,9 @@ def cart_outcomes(spark: SparkSession, feed: Feed, output: str, wait_minutes: in
         purchases = logged.join(carts.select(*_CART).distinct(), _CART, "semi").distinct()
         in_time = f"next.purchased_at <= carted_at + INTERVAL {wait_minutes} MINUTES"
         outcomes = as_of_join(carts, purchases, _CART, "carted_at", "purchased_at", "next", forward=True).selectExpr(
-            "*", f"IF({in_time}, next.purchased_at, NULL) AS purchased_at", f"IF({in_time}, 'purchased', 'abandoned') AS outcome"
+            "*",
+            f"IF({in_time}, next.purchased_at, NULL) AS purchased_at",
+            f"IF({in_time}, 'purchased', 'abandoned') AS outcome",
         )
         table.upsert(outcomes, position=batch_id)
 
