@@ -37,7 +37,9 @@ def _same(a, b, tolerance: float) -> bool:
     return a == b
 
 
-def assert_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence], tolerance: float = 1e-9):
+def assert_rows(
+    actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence], tolerance: float = 1e-9
+):
     """The same rows in any order, with floats equal within a tolerance."""
     got, wanted = (
         sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=_order)
