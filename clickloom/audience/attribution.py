@@ -4,20 +4,17 @@ A session's channel is its first event's source. A user's sessions form journeys
 session that has a purchase; the last one may end without.
 """
 
-import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.events import SEGMENT, each_purchase_once, money_total
+from clickloom.operators.chains import passage_chances
 from clickloom.plans.scratch import materialize
-from clickloom.schemas import schema_of
 from clickloom.sessions.cutting import DEFAULT_GAP_MINUTES, timed_sessions
-from clickloom.sources.tables import small_table
 
-# The most channels whose move matrix (at most 1,000 x 1,000 numbers) is inverted in memory.
-DENSE_CHANNELS = 1000
-# Walks less likely than this no longer alter a sum of doubles that starts at 1.
-_NEGLIGIBLE = 1e-16
+# How many of the busiest channels the chain is reduced to before it is solved in memory.
+DEFAULT_HUBS = 500
+_START, _WON = -2, -1
 
 
 def rule_based_attribution(events: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES) -> DataFrame:
@@ -45,94 +42,49 @@ def rule_based_attribution(events: DataFrame, gap_minutes: int = DEFAULT_GAP_MIN
     )
 
 
-def markov_attribution(sessions: DataFrame, dense_channels: int = DENSE_CHANNELS) -> DataFrame:
+def markov_attribution(sessions: DataFrame, hubs: int = DEFAULT_HUBS) -> DataFrame:
     """Per channel, the share of conversions lost if journeys could not pass through it, and its share of credit.
 
-    Journeys are pooled into a first-order chain. With N the expected number of visits from one channel to
-    another, removing channel c loses exactly the conversions that pass through it: the chance of reaching c,
-    which is (start . N)[c] / N[c, c], times the chance of converting from c. One solution serves every channel.
+    Journeys are pooled into a first-order chain. Removing a channel loses exactly the conversions that pass
+    through it, so one solution of the chain serves every channel. Both figures are null without conversions.
     """
     channels, moves = _chain(sessions)
-    solve = _conversions_through_dense if channels.count() <= dense_channels else _conversions_through_sparse
-    passing = channels.join(solve(channels, moves), "channel")
-    overall = passing.selectExpr("sum(entry * converts)").scalar()
-    all_losses = passing.selectExpr("sum(reached * converts)").scalar()
-    lost = F.expr("reached * converts")
-    return passing.select(
-        "traffic_source",
+    busiest = channels.orderBy(F.desc("sessions"), "state").limit(hubs).select("state")
+    passing = materialize(passage_chances(moves, _START, _WON, busiest))
+    converting = passing.where(f"state = {_START}").select("chance").scalar()
+    all_losses = passing.where(f"state NOT IN ({_START}, {_WON})").selectExpr("sum(chance)").scalar()
+    return channels.join(passing, "state").select(
+        "here.traffic_source",
         "sessions",
-        F.try_divide(lost, overall).alias("removal_effect"),
-        F.try_divide(lost, all_losses).alias("credit_share"),
+        F.try_divide("chance", converting).alias("removal_effect"),
+        F.try_divide("chance", all_losses).alias("credit_share"),
     )
 
 
 def _chain(sessions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Numbered channels with their chances of starting (`entry`) and winning a journey, and moves between them."""
+    """Channels with their `state` number, and the chances of the moves between states. Other moves are lost."""
     in_order = Window.partitionBy("user_id").orderBy("session_no")
+    # Wrapped in a struct, the null channel differs from having no session before, and joins like any other.
     steps = materialize(
         sessions.withColumn("before", F.lag(F.expr("IF(converted, NULL, struct(traffic_source))")).over(in_order))
         .groupBy("before", F.expr("struct(traffic_source) AS here"))
         .agg(F.expr("count(*) AS arrivals"), F.expr("count_if(converted) AS wins"))
     )
-    journeys = steps.where("before IS NULL").selectExpr("sum(arrivals)").scalar()
     channels = materialize(
         steps.groupBy("here")
         .agg(
             F.expr("sum(arrivals) AS sessions"),
             F.expr("sum(IF(before IS NULL, arrivals, 0)) AS entries"),
-            F.expr("sum(wins) / sum(arrivals) AS win"),
-        )
-        .select(
-            "*",
-            "here.traffic_source",
-            (F.col("entries") / journeys).alias("entry"),
-            F.monotonically_increasing_id().alias("channel"),
+            F.expr("sum(wins) AS wins"),
         )
+        .withColumn("state", F.monotonically_increasing_id())
     )
-    moves = (
-        steps.join(channels.selectExpr("here AS before", "channel AS source", "sessions"), "before")
-        .join(channels.selectExpr("here", "channel AS target"), "here")
+    between_channels = (
+        steps.join(channels.selectExpr("here AS before", "state AS source", "sessions"), "before")
+        .join(channels.selectExpr("here", "state AS target"), "here")
         .selectExpr("source", "target", "arrivals / sessions AS chance")
     )
-    return channels, moves
-
-
-def _conversions_through_dense(channels: DataFrame, moves: DataFrame) -> DataFrame:
-    states = channels.select("channel", "entry", "win").toArrow().sort_by("channel")
-    ids, entry, win = (column.to_numpy() for column in states.columns)
-    source, target, chance = (column.to_numpy() for column in moves.toArrow().columns)
-    system = np.eye(len(ids))
-    system[np.searchsorted(ids, source), np.searchsorted(ids, target)] -= chance
-    visits = np.linalg.inv(system)
-    solved = zip(ids.tolist(), (entry @ visits / np.diag(visits)).tolist(), (visits @ win).tolist())
-    return small_table(channels.sparkSession, solved, schema_of(channel="long", reached="double", converts="double"))
-
-
-def _conversions_through_sparse(channels: DataFrame, moves: DataFrame) -> DataFrame:
-    """The same by joins: N = (I + T)(I + T^2)(I + T^4)..., doubling the length of the walks covered each time."""
-
-    def times(left: DataFrame, right: DataFrame) -> DataFrame:
-        onward = right.selectExpr("source AS via", "target", "chance AS onward")
-        return left.withColumnRenamed("target", "via").join(onward, "via").selectExpr(
-            "source", "target", "chance * onward AS chance"
-        )
-
-    def summed(terms: DataFrame) -> DataFrame:
-        totals = terms.groupBy("source", "target").agg(F.expr("sum(chance) AS chance"))
-        return materialize(totals.where(f"chance > {_NEGLIGIBLE}"))
-
-    visits = channels.selectExpr("channel AS source", "channel AS target", "1D AS chance")
-    walks = materialize(moves)
-    while not walks.isEmpty():
-        visits, walks = summed(visits.union(times(visits, walks))), summed(times(walks, walks))
-    reached = (
-        visits.join(channels.selectExpr("channel AS source", "entry"), "source")
-        .groupBy(F.expr("target AS channel"))
-        .agg(F.expr("sum(entry * chance) / sum(IF(source = target, chance, 0)) AS reached"))
-    )
-    converts = (
-        visits.join(channels.selectExpr("channel AS target", "win"), "target")
-        .groupBy(F.expr("source AS channel"))
-        .agg(F.expr("sum(chance * win) AS converts"))
+    in_and_out = channels.withColumn("journeys", channels.selectExpr("sum(entries)").scalar()).selectExpr(
+        f"stack(2, {_START}L, state, entries / journeys, state, {_WON}L, wins / sessions)"
     )
-    return materialize(reached.join(converts, "channel"))
+    return channels, materialize(between_channels.union(in_and_out).where("chance > 0"))

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.clock import period_number, week_start
-from clickloom.functions.events import each_event_once, each_purchase_once, event_date, money_total, timed_user_events
+from clickloom.functions.events import each_purchase_once, event_date, money_total, timed_user_events
 from clickloom.sessions import cutting
-from clickloom.sessions.cutting import DEFAULT_GAP_MINUTES, SESSION
+from clickloom.sessions.cutting import DEFAULT_GAP_MINUTES, SESSION, SLOT
 
 
 def user_profiles(events: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES) -> DataFrame:
@@ -125,13 +125,19 @@ def find_robots(
     """Users with `minute_limit` events in a clock minute (`rate`), `session_limit` in a session (`size`) or both."""
     timed = timed_user_events(events)
     minutes = (
-        each_event_once(timed, "user_id", "event_timestamp")
-        .groupBy("user_id", period_number("event_timestamp"))
-        .agg(F.expr("min(event_timestamp) AS event_timestamp"), F.expr("count(*) AS events"))
+        cutting.slotted_once(events, gap_minutes)
+        .groupBy(*SLOT, period_number("event_timestamp"))
+        .agg(F.expr("min(event_timestamp) AS at"), F.expr("count(*) AS events"))
+    )
+    slots = minutes.groupBy(*SLOT).agg(
+        F.expr("min(at) AS session_start"),
+        F.expr("max(at) AS session_end"),
+        F.expr("sum(events) AS events"),
+        F.expr("max(events) AS peak"),
     )
     too_fast, too_long = f"peak_minute_events >= {minute_limit}", f"largest_session_events >= {session_limit}"
     flagged = (
-        cutting.session_slots(minutes, gap_minutes, F.expr("sum(events) AS events"), F.expr("max(events) AS peak"))
+        cutting.number_sessions(slots, gap_minutes)
         .groupBy(*SESSION)
         .agg(F.expr("sum(events) AS events"), F.expr("max(peak) AS peak"))
         .groupBy("user_id")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.clock import elapsed_seconds
-from clickloom.functions.events import SEGMENT, STEP_COUNTS, STEPS, each_event_once, timed_user_events
+from clickloom.functions.events import SEGMENT, STEP_COUNTS, STEPS
 from clickloom.funnels.visits import funnel_rates
 from clickloom.sessions import cutting
 from clickloom.sessions.cutting import DEFAULT_GAP_MINUTES, SESSION
@@ -58,12 +58,10 @@ def ordered_funnel(
 
 def _with_advances(events: DataFrame, steps: Sequence[str], gap_minutes: int) -> DataFrame:
     """Add `advances_<s>_<i>`: the event is of step i, and steps s to i - 1 came before it in its slot, in order."""
-    distinct = each_event_once(timed_user_events(events), "user_id", "event_timestamp", "event_type", *SEGMENT)
     is_step = [F.expr(f"event_type = {step!r}") for step in steps]
     earlier = cutting.within_slot().rowsBetween(Window.unboundedPreceding, -1)
-    rows = cutting.with_slot(distinct, gap_minutes).withColumns(
-        {f"advances_{s}_{s}": hit for s, hit in enumerate(is_step)}
-    )
+    rows = cutting.slotted_once(events, gap_minutes, "event_type", *SEGMENT)
+    rows = rows.withColumns({f"advances_{s}_{s}": hit for s, hit in enumerate(is_step)})
     for distance in range(1, len(steps)):
         rows = rows.withColumns(
             {

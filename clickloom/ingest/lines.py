@@ -107,6 +107,8 @@ def _exact_decimal(name: str, target: DecimalType) -> Column:
     trailing_zeros = f"length({digits}) - length(trim(TRAILING '0' FROM {digits}))"
     exponent = f"coalesce(try_cast(regexp_extract({literal}, '[eE](.+)') AS DOUBLE), 0)"
     unrounded = f"{digits} RLIKE '^0+$' OR {fraction} - ({trailing_zeros}) - {exponent} <= {target.scale}"
-    kind = f"schema_of_variant({value})"
-    fits = f"{kind} RLIKE r'^(BIGINT|DECIMAL\\(\\d+,[0-{target.scale}]\\))' OR ({kind} = 'DOUBLE' AND ({unrounded}))"
-    return F.expr(f"IF({fits}, try_cast({value} AS {column_type}), NULL)")
+    kind, converted = f"schema_of_variant({value})", f"try_cast({value} AS {column_type})"
+    return F.expr(
+        f"""CASE WHEN {kind} RLIKE '^(BIGINT|DECIMAL.[0-9]+,[0-{target.scale}].)$' THEN {converted}
+                 WHEN {kind} = 'DOUBLE' THEN IF({unrounded}, {converted}, NULL) END"""
+    )

@@ -61,6 +61,13 @@ def with_row_number(rows: DataFrame, group: Sequence[str], order: Order, name: s
     return with_running_total(rows, group, order, "1", name)
 
 
+def number_copies(rows: DataFrame, group: Sequence[str], order: Order, name: str) -> DataFrame:
+    """`with_row_number` for rows that may be repeated any number of times. Copies get consecutive numbers."""
+    counted = rows.groupBy(*rows.columns).agg(F.expr("count(*) AS _copies"))
+    repeated = repeat_rows(with_running_total(counted, group, order, "_copies", "_up_to"), "_copies", "_copy")
+    return repeated.selectExpr(*rows.columns, f"_up_to - _copy AS {name}")
+
+
 def with_previous(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], value: str, name: str, descending: bool = False
 ) -> DataFrame:
@@ -111,5 +118,5 @@ def repeat_rows(rows: DataFrame, times: str, name: str, block: int = _COPIES_PER
     blocks = rows.withColumn("_from", F.expr(f"explode(sequence(0L, {times} - 1, {block}))"))
     numbers = F.expr(f"explode(sequence(_from, least(_from + {block}, {times}) - 1))")
     # A fixed task count, because adaptive coalescing would go by the blocks' tiny size before they unfold.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
     return blocks.repartition(tasks, *blocks.columns).withColumn(name, numbers).drop("_from")

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.clock import clock_minutes_between, clock_seconds_between, period_number
 from clickloom.functions.events import STEP_COUNTS, step_counts, timed_user_events
-from clickloom.operators.ordered import repeat_rows, with_running_total
+from clickloom.operators.ordered import number_copies
+from clickloom.operators.skew import crowded
 from clickloom.plans.scratch import materialize
 
 DEFAULT_GAP_MINUTES = 30
@@ -26,6 +27,8 @@ SESSION = ["user_id", "session_no"]
 EVENT_ORDER = "struct(event_timestamp, event_id)"
 
 _LONGEST_SLOT_MINUTES = 10
+# Events without a time come after all others.
+_UNTIMED_SLOT = 2**63 - 1
 _COUNTS = ("total_events", *STEP_COUNTS.values())
 _INPUT = ("user_id", "event_timestamp", "event_id", "event_type", "device", "traffic_source", "revenue")
 
@@ -36,10 +39,10 @@ def session_id() -> Column:
 
 
 def slot_of(timestamp: str, gap_minutes: int) -> Column:
-    """The number of a timestamp's slot. Events of one user in one slot always belong to the same session."""
+    """The number of a timestamp's slot. A user's timed events in one slot always belong to the same session."""
     if gap_minutes < 0:
         raise ValueError(f"The inactivity limit must not be negative, got {gap_minutes}")
-    return period_number(timestamp, min(gap_minutes + 1, _LONGEST_SLOT_MINUTES))
+    return F.coalesce(period_number(timestamp, min(gap_minutes + 1, _LONGEST_SLOT_MINUTES)), F.lit(_UNTIMED_SLOT))
 
 
 def with_slot(events: DataFrame, gap_minutes: int) -> DataFrame:
@@ -83,26 +86,30 @@ def summarize_slots(events: DataFrame, gap_minutes: int, *measures: Column) -> D
     return with_slot(events, gap_minutes).groupBy(*SLOT).agg(*_bounds(), *measures)
 
 
-def with_idle_time(spans: DataFrame) -> DataFrame:
-    """Add `previous_end` and `idle_minutes`: the user's last activity before the span, and the pause since."""
-    earlier = _timeline().rowsBetween(Window.unboundedPreceding, -1)
-    return spans.withColumn("previous_end", F.max("session_end").over(earlier)).withColumn(
-        "idle_minutes", clock_minutes_between("previous_end", "session_start")
-    )
+def with_idle_time(spans: DataFrame, *ties: str) -> DataFrame:
+    """Add `previous_end` and `idle_minutes`: the user's last activity before the span, and the pause since.
+
+    Both are null on a user's first span, and after a span without a time. `ties` order the spans without one.
+    """
+    timeline = _timeline(*ties)
+    latest = F.max("session_end").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+    previous_end = F.when(F.lag("session_end").over(timeline).isNotNull(), latest) if ties else latest
+    idle_minutes = clock_minutes_between("previous_end", "session_start")
+    return spans.withColumn("previous_end", previous_end).withColumn("idle_minutes", idle_minutes)
 
 
-def session_number(gap_minutes: int) -> Column:
+def session_number(gap_minutes: int, *ties: str) -> Column:
     """The number, from 1, of the user's session that a span with its idle time belongs to."""
-    return F.expr(f"count_if(previous_end IS NULL OR idle_minutes > {gap_minutes})").over(_timeline())
+    return F.expr(f"count_if(previous_end IS NULL OR idle_minutes > {gap_minutes})").over(_timeline(*ties))
 
 
-def _timeline() -> WindowSpec:
-    return Window.partitionBy("user_id").orderBy(F.asc_nulls_last("session_start"))
+def _timeline(*ties: str) -> WindowSpec:
+    return Window.partitionBy("user_id").orderBy(F.asc_nulls_last("session_start"), *ties)
 
 
-def number_sessions(spans: DataFrame, gap_minutes: int) -> DataFrame:
+def number_sessions(spans: DataFrame, gap_minutes: int, *ties: str) -> DataFrame:
     """Add `session_no` and the idle time to spans, which may overlap."""
-    return with_idle_time(spans).withColumn("session_no", session_number(gap_minutes))
+    return with_idle_time(spans, *ties).withColumn("session_no", session_number(gap_minutes, *ties))
 
 
 def session_slots(events: DataFrame, gap_minutes: int, *measures: Column) -> DataFrame:
@@ -115,10 +122,10 @@ def with_session_no(slot_rows: DataFrame, events: DataFrame, gap_minutes: int) -
     return slot_rows.join(session_slots(events, gap_minutes).select(*SLOT, "session_no"), SLOT)
 
 
-def merge_into_sessions(spans: DataFrame, gap_minutes: int) -> DataFrame:
+def merge_into_sessions(spans: DataFrame, gap_minutes: int, *ties: str) -> DataFrame:
     """One span per user and `session_no`, merged from the spans that no gap separates."""
     return (
-        number_sessions(spans, gap_minutes)
+        number_sessions(spans, gap_minutes, *ties)
         .groupBy(*SESSION)
         .agg(
             F.expr("min(session_start) AS session_start"),
@@ -156,43 +163,57 @@ def sessionize(events: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES) -> Dat
     Events without a time sort last. The first of them continues the user's last session, and each further
     one is a session of its own, since nothing shows that it belongs with the event before.
     """
-    slots, untimed = split_by_timing(events.select(*_INPUT), gap_minutes, *span_measures())
-    continuing = summarize_slots(untimed.where("untimed_no = 1"), gap_minutes, *span_measures())
+    known = events.select(*_INPUT).where("user_id IS NOT NULL")
+    swamped = crowded(known.where("event_timestamp IS NULL"), "user_id")
+    spans = _cut(known, gap_minutes) if swamped is None else _cut_around(known, swamped, gap_minutes)
+    return describe_sessions(spans, session_id(), "user_id")
+
+
+def _cut(events: DataFrame, gap_minutes: int) -> DataFrame:
+    """Sessions as spans. Each row without a time takes its place in the user's timeline as a span of its own."""
+    untimed_id = F.expr("IF(event_timestamp IS NULL, event_id, NULL) AS untimed_id")
+    groups = with_slot(events, gap_minutes).groupBy(*SLOT, untimed_id).agg(*_bounds(), *span_measures())
+    spans = groups.withColumn("copies", F.expr("IF(session_start IS NULL, total_events, 1)")).selectExpr(
+        "user_id",
+        "untimed_id",
+        "explode(sequence(1, copies)) AS copy",
+        "session_start",
+        "session_end",
+        "first_touch",
+        "IF(copies = 1, session_revenue, CAST(session_revenue / copies AS DECIMAL(20, 2))) AS session_revenue",
+        *(f"{name} DIV copies AS {name}" for name in _COUNTS),
+    )
+    return merge_into_sessions(spans, gap_minutes, "untimed_id", "copy")
+
+
+def _cut_around(events: DataFrame, swamped: Column, gap_minutes: int) -> DataFrame:
+    """`_cut` when the `swamped` users have more rows without a time than one task should order.
+
+    All but the first of those rows are sessions of their own, so they only need numbering after the others.
+    """
+    set_aside = swamped & F.col("event_timestamp").isNull()
+    ranked = materialize(number_copies(events.where(set_aside), ["user_id"], ["event_id"], "place"))
+    others = events.where(~set_aside).union(ranked.where("place = 1").drop("place"))
+    sessions = materialize(_cut(others, gap_minutes))
+    last = materialize(sessions.where(swamped).groupBy("user_id").agg(F.expr("max(session_no) AS last_no")))
     solitary = (
-        place_untimed(untimed.where("untimed_no + copies > 2"), slots, gap_minutes)
-        .where("untimed_no > 1")
-        .groupBy(*SESSION)
+        ranked.where("place > 1")
+        .join(last, "user_id")
+        .groupBy("user_id", F.expr("last_no + place - 1 AS session_no"))
         .agg(*_bounds(), *span_measures())
     )
-    spans = merge_into_sessions(slots.union(continuing), gap_minutes).unionByName(solitary)
-    return describe_sessions(spans, session_id(), "user_id")
+    return sessions.unionByName(solitary)
 
 
-def split_by_timing(events: DataFrame, gap_minutes: int, *measures: Column) -> tuple[DataFrame, DataFrame]:
-    """From one pass over known users' events: the slots of those with a time, and those without.
+def slotted_once(events: DataFrame, gap_minutes: int, *columns: str) -> DataFrame:
+    """The id, user, time, `columns` and `slot` of users' timed events, once each, arranged by `within_slot`.
 
-    The latter come once each, with their `copies` and, in `untimed_no`, the first copy's place among the user's.
+    Copies are neighbours in that order, so dropping them takes no shuffle beyond the one by slot. Only a flood
+    of copies, which would swamp its slot, is collapsed beforehand.
     """
-    untimed_event = F.when(F.col("event_timestamp").isNull(), F.struct(*events.columns)).alias("untimed")
-    known = with_slot(events.where("user_id IS NOT NULL"), gap_minutes)
-    groups = materialize(known.groupBy(*SLOT, untimed_event).agg(*_bounds(), *measures))
-    untimed = groups.where("slot IS NULL").selectExpr("untimed.*", "total_events AS copies")
-    numbered = with_running_total(untimed, ["user_id"], ["event_id"], "copies", "untimed_no")
-    slots = groups.where("slot IS NOT NULL").drop("untimed")
-    return slots, numbered.withColumn("untimed_no", F.expr("untimed_no - copies + 1"))
-
-
-def place_untimed(untimed: DataFrame, slots: DataFrame, gap_minutes: int) -> DataFrame:
-    """One row per copy of the events without a time, with `session_no` and the user's `last_timed` session."""
-    last_sessions = (
-        number_sessions(slots.join(untimed, "user_id", "semi"), gap_minutes)
-        .groupBy(*SESSION)
-        .agg(F.expr("sum(total_events) AS total_events"), F.expr("max(session_end) AS session_end"))
-        .groupBy("user_id")
-        .agg(F.expr("max(struct(session_no, total_events, session_end)) AS last_timed"))
-    )
-    return (
-        repeat_rows(untimed.join(last_sessions, "user_id", "left"), "copies", "copy")
-        .withColumn("untimed_no", F.expr("untimed_no + copy"))
-        .withColumn("session_no", F.expr("coalesce(last_timed.session_no, 1) + untimed_no - 1"))
-    )
+    rows = timed_user_events(events).select("event_id", "user_id", "event_timestamp", *columns)
+    flooded = crowded(rows, "user_id", "event_timestamp")
+    if flooded is not None:
+        rows = rows.where(~flooded).union(rows.where(flooded).distinct())
+    compared = with_slot(rows, gap_minutes).withColumn("previous_id", F.lag("event_id").over(within_slot()))
+    return compared.where("previous_id IS DISTINCT FROM event_id").drop("previous_id")

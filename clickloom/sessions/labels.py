@@ -7,8 +7,9 @@ worked out on the slot summaries, and joined back on the same key that the event
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.functions.events import each_event_once, timed_user_events
-from clickloom.operators.ordered import repeat_rows
+from clickloom.functions.events import timed_user_events
+from clickloom.operators.ordered import number_copies, with_previous
+from clickloom.operators.skew import crowded
 from clickloom.plans.scratch import materialize
 from clickloom.sessions import cutting
 from clickloom.sessions.cutting import DEFAULT_GAP_MINUTES, SESSION, SLOT
@@ -19,50 +20,37 @@ def label_events(events: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES) -> D
 
     Sessions are those of `sessionize`. `prev_event_ts` is the user's previous timestamp, even across sessions.
     """
-    columns = [*events.columns, "session_no", "event_position", "prev_event_ts"]
-    slots, untimed = cutting.split_by_timing(events, gap_minutes)
-    with_time = _label_timed(events, slots, gap_minutes).select(*columns)
-    without_time = _label_untimed(untimed, slots, gap_minutes).select(*columns)
-    return with_time.union(without_time).select(
-        cutting.session_id(),
-        "event_position",
-        *events.columns,
-        "prev_event_ts",
-        F.expr("IF(event_position = 1, 1, 0) AS is_new_session"),
-    )
-
-
-def _label_timed(events: DataFrame, slots: DataFrame, gap_minutes: int) -> DataFrame:
+    known = events.where("user_id IS NOT NULL")
+    slots = cutting.number_sessions(cutting.summarize_slots(known, gap_minutes), gap_minutes)
     earlier = F.sum("total_events").over(cutting.earlier_slots()).alias("earlier")
-    offsets = cutting.number_sessions(slots, gap_minutes).select(*SLOT, "session_no", "previous_end", earlier)
-    # Copies travel as one row, so that a flood of one redelivered event cannot swamp its slot.
-    counted = timed_user_events(events).groupBy(*events.columns).agg(F.expr("count(*) AS copies"))
-    in_slot = cutting.within_slot()
-    placed = cutting.with_slot(counted, gap_minutes).withColumns(
-        {"so_far": F.sum("copies").over(in_slot), "previous_in_slot": F.lag("event_timestamp").over(in_slot)}
-    )
-    first_copies = placed.join(offsets, SLOT).selectExpr(
-        *events.columns,
-        "session_no",
-        "copies",
-        "coalesce(earlier, 0) + so_far - copies + 1 AS event_position",
-        "coalesce(previous_in_slot, previous_end) AS prev_event_ts",
-    )
-    return repeat_rows(first_copies, "copies", "copy").withColumns(
-        {
-            "event_position": F.expr("event_position + copy"),
-            "prev_event_ts": F.expr("IF(copy = 0, prev_event_ts, event_timestamp)"),
-        }
+    placed = _place_in_slot(cutting.with_slot(known, gap_minutes))
+    solitary = "event_timestamp IS NULL AND place > 1"
+    labels = {
+        "session_no": F.expr(f"session_no + IF({solitary}, place - 1, 0)"),
+        "event_position": F.expr(f"IF({solitary}, 1, coalesce(earlier, 0) + place)"),
+        "prev_event_ts": F.expr(f"IF({solitary}, NULL, coalesce(previous_in_slot, previous_end))"),
+    }
+    is_new_session = F.expr("IF(event_position = 1, 1, 0) AS is_new_session")
+    return (
+        placed.join(slots.select(*SLOT, "session_no", "previous_end", earlier), SLOT)
+        .withColumns(labels)
+        .select(cutting.session_id(), "event_position", *events.columns, "prev_event_ts", is_new_session)
     )
 
 
-def _label_untimed(untimed: DataFrame, slots: DataFrame, gap_minutes: int) -> DataFrame:
-    return cutting.place_untimed(untimed, slots, gap_minutes).withColumns(
-        {
-            "event_position": F.expr("IF(untimed_no = 1, coalesce(last_timed.total_events, 0), 0) + 1"),
-            "prev_event_ts": F.expr("IF(untimed_no = 1, last_timed.session_end, NULL)"),
-        }
-    )
+def _place_in_slot(rows: DataFrame) -> DataFrame:
+    """Add each row's `place` and the time `previous_in_slot`. Crowded slots are ordered in chunks."""
+    window = cutting.within_slot()
+    in_one_task = {
+        "place": F.row_number().over(window).cast("long"),
+        "previous_in_slot": F.lag("event_timestamp").over(window),
+    }
+    too_big = crowded(rows, *SLOT)
+    if too_big is None:
+        return rows.withColumns(in_one_task)
+    numbered = number_copies(rows.where(too_big), SLOT, ["event_timestamp", "event_id"], "place")
+    in_chunks = with_previous(numbered, SLOT, ["place"], "event_timestamp", "previous_in_slot")
+    return rows.where(~too_big).withColumns(in_one_task).unionByName(in_chunks)
 
 
 def session_sequences(events: DataFrame, value: Column, gap_minutes: int = DEFAULT_GAP_MINUTES) -> DataFrame:
@@ -83,9 +71,8 @@ def session_sequences(events: DataFrame, value: Column, gap_minutes: int = DEFAU
         F.max("last_entry").over(session)["event_id"].alias("last_event_id"),
         F.min("first_touch").over(session).alias("first_touch"),
     )
-    kept = each_event_once(valued.where("value IS NOT NULL"), "user_id", "event_timestamp", "value")
     return (
-        cutting.with_slot(kept, gap_minutes)
+        cutting.slotted_once(valued.where("value IS NOT NULL"), gap_minutes, "value")
         .withColumn("previous", F.lag(F.expr(entry)).over(cutting.within_slot()))
         .join(slots, SLOT)
         .withColumns({"previous": F.coalesce("previous", "inherited"), "is_last": F.expr("event_id = last_event_id")})

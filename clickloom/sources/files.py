@@ -1,7 +1,7 @@
 """The few file operations that jobs need, on whichever file system Spark resolves a path to."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark import SparkContext
@@ -44,10 +44,19 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
+def holds(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether something in the folder matches a glob pattern."""
+    return len(_glob(spark, folder, pattern)) > 0
+
+
 def marked_folders(spark: SparkSession, parent: str, marker: str) -> Iterator[str]:
     """Names of the folders in `parent` that hold the file `marker`, in descending order."""
-    literal_parent = re.sub(r"[*?\[\]{}]", r"\\\g<0>", parent)
-    system, pattern = resolve(spark, f"{literal_parent}/*/{marker}")
-    found = system.globStatus(pattern) or []
+    found = _glob(spark, parent, f"*/{marker}")
     for index in reversed(range(len(found))):
         yield found[index].getPath().getParent().getName()
+
+
+def _glob(spark: SparkSession, folder: str, pattern: str) -> Sequence[JavaObject]:
+    literal_folder = re.sub(r"[*?\[\]{}]", r"\\\g<0>", folder)
+    system, location = resolve(spark, f"{literal_folder}/{pattern}")
+    return system.globStatus(location) or []

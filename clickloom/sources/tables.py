@@ -33,14 +33,37 @@ def replace_table(rows: DataFrame, table: str, partition_by: Sequence[str] = ())
         .partitionBy(*partition_by)
     )
     if is_path(table):
+        _require_table_or_nothing(spark, table)
         writer.save(table)
         stored = spark.read.schema(rows.schema).parquet(table)
     else:
-        writer.saveAsTable(table)
+        writer.saveAsTable(table, **_reused_location(spark, table))
         stored = spark.table(table)
     return stored.select(*rows.columns) if partition_by else stored
 
 
+def _require_table_or_nothing(spark: SparkSession, path: str) -> None:
+    """Overwriting empties a folder, so a mistyped output must not cost files that Spark did not write."""
+    occupied = files.is_file(spark, path) or files.holds(spark, path, "*")
+    if occupied and not files.holds(spark, path, "{_SUCCESS,_temporary,part-*,*=*}"):
+        raise FileExistsError(f"{path} holds something other than a table written by Spark, and is left alone")
+
+
+def _reused_location(spark: SparkSession, table: str) -> dict[str, str]:
+    """The `path` option for a table whose default folder exists without being managed by the catalog.
+
+    A run that is stopped while it writes leaves such a folder, and Spark would refuse to create the table again.
+    """
+    database, _, name = table.replace("`", "").rpartition(".")
+    home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+    folder = f"{home}/{name.lower()}"
+    managed = spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType == "MANAGED"
+    if managed or not home or not files.exists(spark, folder):
+        return {}
+    _require_table_or_nothing(spark, folder)
+    return {"path": folder}
+
+
 def for_partitioned_write(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Arrange rows so that a small partition becomes one file and a huge one is shared among tasks."""
     return rows.hint("rebalance", *partition_by) if partition_by else rows

@@ -129,9 +129,9 @@ def test_markov_attribution_equals_removing_each_channel(spark, on_every_shop):
     on_every_shop(lambda data_dir: assert_rows(audience.markov_attribution(spark, data_dir), removal_effects(data_dir)))
 
 
-@pytest.mark.parametrize("dense_channels", [0, 3])
-def test_markov_attribution_with_too_many_channels_for_one_matrix(spark, awkward_shop, dense_channels):
-    found = markov_attribution(timed_sessions(EVENTS.read(spark, awkward_shop)), dense_channels)
+@pytest.mark.parametrize("hubs", [0, 3])
+def test_markov_attribution_with_too_many_channels_for_one_matrix(spark, awkward_shop, hubs):
+    found = markov_attribution(timed_sessions(EVENTS.read(spark, awkward_shop)), hubs)
     assert_rows(found, removal_effects(awkward_shop))
 
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickloom.functions.ratios import ratio_sort_key, rounded_ratio
-from clickloom.operators import graph, ordered, pairs
+from clickloom.operators import graph, ordered, pairs, skew
 from clickloom.operators.joins import look_up
 from clickloom.schemas import schema_of
 from clickloom.sources.tables import small_table
@@ -80,6 +80,12 @@ def test_a_long_run_of_copies_is_made_by_several_tasks(spark):
     assert repeated.where("id = 3").select(F.spark_partition_id()).distinct().count() > 1
 
 
+def test_only_the_hot_key_and_its_bucket_are_crowded(spark):
+    rows = spark.range(600_000).selectExpr("id", "IF(id % 3 = 0, -1, id) AS key")
+    assert skew.crowded(rows, "id") is None
+    assert 200_000 <= rows.where(skew.crowded(rows, "key")).count() < 200_100
+
+
 def test_a_null_key_never_matches_the_key_that_it_is_scattered_to(spark):
     rows = longs(spark, [(1, None), (2, 5)], "id", "key")
     table = rows.selectExpr("coalesce(key, xxhash64(id)) AS key", "id AS found")

@@ -7,7 +7,8 @@ import pytest
 from clickloom.audience.users import find_robots
 from clickloom.funnels.sessions import ordered_funnel
 from clickloom.funnels.visits import funnel
-from clickloom.sessions import duckdb_sql, jobs
+from clickloom.operators import skew
+from clickloom.sessions import duckdb_sql, jobs, queries
 from clickloom.sessions.cutting import sessionize, summarize_slots, timed_sessions
 from clickloom.sessions.labels import label_events
 from clickloom.sessions.paths import top_paths
@@ -66,6 +67,20 @@ def test_the_job_honours_the_inactivity_limit_and_reports_what_it_wrote(spark, a
     assert [(report["total_sessions"], report["converted_sessions"])] == totals
 
 
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (queries.sessions, duckdb_sql.SESSIONS),
+        (queries.event_labels, duckdb_sql.EVENT_LABELS),
+        (queries.event_transitions, duckdb_sql.EVENT_TRANSITIONS),
+    ],
+    ids=["sessions", "labels", "transitions"],
+)
+def test_crowded_keys_take_another_way_to_the_same_result(spark, awkward_shop, monkeypatch, query, sql):
+    monkeypatch.setattr(skew, "CROWD_ROWS", 2)
+    assert_matches_sql(query(spark, awkward_shop), awkward_shop, sql)
+
+
 def test_a_negative_limit_is_refused(spark):
     with pytest.raises(ValueError, match="negative"):
         sessionize(events_frame(spark, []), -1)

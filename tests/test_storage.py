@@ -31,6 +31,22 @@ def test_replacing_by_name_or_path_leaves_no_old_partition(spark, counts, tmp_pa
         assert_rows(read_table(spark, table, COUNTS), [("b", 3)])
 
 
+def test_a_named_table_is_completed_over_what_a_stopped_run_left(spark, counts):
+    warehouse = Path(urlparse(spark.catalog.getDatabase("default").locationUri).path)
+    (warehouse / "half_written" / "_temporary").mkdir(parents=True)
+    for count in (1, 2):
+        assert_rows(replace_table(counts(("a", count)), "half_written"), [("a", count)])
+
+
+def test_a_folder_of_other_files_is_not_overwritten(counts, tmp_path):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep")
+    for path in (tmp_path, notes):
+        with pytest.raises(FileExistsError):
+            replace_table(counts(), str(path))
+    assert notes.exists()
+
+
 def test_a_schema_error_lists_every_difference(counts):
     with pytest.raises(schemas.SchemaError, match="name is missing; count is string, not bigint"):
         schemas.require_schema(counts().selectExpr("name AS count"), COUNTS, "input")
