@@ -8,7 +8,7 @@ from clickloom.affinity import lift
 from clickloom.affinity.neighbours import related_products
 from clickloom.ingest.store import EventStore
 from clickloom.plans.running import JobResult, reported
-from clickloom.plans.scratch import materialize
+from clickloom.plans.scratch import discards_scratch, materialize
 from clickloom.sources.keyed import KeyedTable
 from clickloom.sources.tables import read_table, replace_table, require_apart
 
@@ -17,6 +17,7 @@ PAIR_COUNTS = schemas.schema_of(
 )
 
 
+@discards_scratch
 def build_product_pairs(spark: SparkSession, source: str, output: str) -> JobResult:
     """Replace the table of product pairs with their co-occurrence count and lift. It reads highest lift first."""
     require_apart(spark, [source], [output])
@@ -24,6 +25,7 @@ def build_product_pairs(spark: SparkSession, source: str, output: str) -> JobRes
     return JobResult(pairs.orderBy(F.desc("lift"), "product_a", "product_b"))
 
 
+@discards_scratch
 def update_product_pairs(spark: SparkSession, source: str, deliveries: str, state: str, output: str) -> JobResult:
     """Adjust the pair counts stored under `state` for late deliveries, and replace the pair table from them.
 
@@ -44,6 +46,7 @@ def update_product_pairs(spark: SparkSession, source: str, deliveries: str, stat
     return reported("update-pairs", pairs, event_version=until)
 
 
+@discards_scratch
 def build_related_products(
     spark: SparkSession, source: str, output: str, count: int = 10, min_users: int = 3
 ) -> JobResult:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from clickloom.functions.events import PRODUCT_STEPS, product_events
 from clickloom.functions.ratios import exact_product, ratio, ratio_sort_key
 from clickloom.operators import graph
-from clickloom.operators.ordered import top_per_group
+from clickloom.operators.ordered import repeat_rows, top_per_group, with_row_number
 from clickloom.operators.pairs import frequent_sets
 from clickloom.plans.scratch import materialize
 
@@ -75,6 +75,20 @@ def neighbour_candidates(
     )
 
 
+def popular_candidates(baskets: DataFrame, count: int, users: DataFrame | None = None) -> DataFrame:
+    """`(user_id, product_id, score)` for at least the `count` most popular products that each user lacks.
+
+    Whatever a user has, the first `owned + count` places of the chart hold `count` that they do not, so nobody is
+    compared with the whole catalog. The score is the product's number of users. `users` narrows who is served.
+    """
+    audiences = baskets.groupBy("product_id").agg(F.expr("count(*) AS score"))
+    chart = materialize(with_row_number(audiences, [], [F.desc("score"), "product_id"], "place"))
+    served = baskets if users is None else baskets.join(users, "user_id", "semi")
+    depths = served.groupBy("user_id").agg(F.expr(f"count(*) + {count} AS depth"))
+    offers = repeat_rows(depths, "depth", "above").join(chart, F.expr("place = above + 1"))
+    return offers.join(served, ["user_id", "product_id"], "anti").select("user_id", "product_id", "score")
+
+
 def best_per_user(candidates: DataFrame, count: int) -> DataFrame:
     """Each user's `count` products with the highest `score`, numbered in `rec_rank`; the lower id wins a tie."""
     best = top_per_group(candidates, ["user_id"], [F.desc("score"), "product_id"], count, "rec_rank")

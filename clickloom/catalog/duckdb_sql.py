@@ -47,6 +47,41 @@ SELECT *, CASE WHEN revenue IS NULL THEN 'no_revenue'
 FROM priced
 """
 
+PRICE_CHANGE_EFFECTS = f"""
+WITH prices AS (
+    SELECT product_id, changed_at, CASE WHEN change_type = 'upsert' THEN price END AS new_price FROM {_EDITS}
+    QUALIFY new_price IS DISTINCT FROM lag(new_price) OVER (PARTITION BY product_id ORDER BY changed_at NULLS FIRST)
+),
+repricings AS (
+    SELECT *, lag(new_price) OVER life AS old_price,
+           greatest(lag(changed_at) OVER life, changed_at - INTERVAL 7 DAY) AS opens,
+           least(lead(changed_at) OVER life, changed_at + INTERVAL 7 DAY) AS closes
+    FROM prices WINDOW life AS (PARTITION BY product_id ORDER BY changed_at NULLS FIRST)
+    QUALIFY old_price <> new_price
+)
+SELECT r.product_id, changed_at, old_price, new_price,
+       count(*) FILTER (event_type = 'product_view' AND event_timestamp < changed_at) AS views_before,
+       count(*) FILTER (event_type = 'purchase' AND event_timestamp < changed_at) AS purchases_before,
+       count(*) FILTER (event_type = 'product_view' AND event_timestamp >= changed_at) AS views_after,
+       count(*) FILTER (event_type = 'purchase' AND event_timestamp >= changed_at) AS purchases_after,
+       purchases_after / nullif(views_after, 0) - purchases_before / nullif(views_before, 0) AS rate_change
+FROM repricings r
+LEFT JOIN {DISTINCT_EVENTS} e ON e.product_id = r.product_id AND event_timestamp >= opens AND event_timestamp < closes
+GROUP BY 1, 2, 3, 4
+"""
+
+ENTRY_PRODUCTS = f"""
+WITH sessions AS (
+    SELECT first(product_id ORDER BY place) AS entry, count(DISTINCT product_id) AS products,
+           coalesce(list(product_id) FILTER (event_type = 'purchase'), []) AS bought
+    FROM {timed()} WHERE {IS_PRODUCT_EVENT} GROUP BY session_id
+)
+SELECT entry AS product_id, count(*) AS sessions, count(*) FILTER (list_contains(bought, entry)) AS bought_it,
+       count(*) FILTER (len(bought) > 0) - bought_it AS bought_other,
+       count(*) FILTER (len(bought) = 0 AND products = 1) AS dead_ends, avg((len(bought) > 0)::INT) AS conversion
+FROM sessions GROUP BY 1
+"""
+
 PRODUCT_FUNNEL = f"""
 WITH touched AS (
     SELECT product_id,

@@ -1,18 +1,11 @@
 """The catalog over time: its current state and its history, from a starting list and an edit log."""
 
-from decimal import Decimal
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.events import each_event_once, product_events
-from clickloom.ingest.hits import FALLBACK_PRICE
-from clickloom.operators.ordered import as_of_join, with_previous, with_running_total
+from clickloom.operators.ordered import with_previous, with_running_total
 from clickloom.schemas import LISTING
 
-# The most that a purchase can pay, as a multiple of the list price.
-MAX_PRICE_FACTOR = Decimal("2.99")
-
 _LISTING = f"struct({', '.join(LISTING.names)})"
 
 
@@ -34,27 +27,26 @@ def listing_timeline(products: DataFrame, changes: DataFrame) -> DataFrame:
     return edits.unionByName(products.selectExpr("product_id", f"{_LISTING} AS listing"), allowMissingColumns=True)
 
 
+def _real_changes(timeline: DataFrame, value: str) -> DataFrame:
+    """The entries that alter their product's `value`, each with the value `before` it in a struct."""
+    states = timeline.withColumn("state", F.struct(value))
+    compared = with_previous(states, ["product_id"], ["changed_at"], "state", "before")
+    return compared.where(f"{value} IS DISTINCT FROM before.{value}").drop("state")
+
+
 def product_history(products: DataFrame, changes: DataFrame) -> DataFrame:
     """One row per version of a product, valid from `valid_from` until just before `valid_to`.
 
     Edits that change nothing open no version. A null bound means since the beginning, or still in force.
     """
-    product, in_time = ["product_id"], ["changed_at"]
-    compared = with_previous(
-        listing_timeline(products, changes).withColumn("state", F.struct("listing")),
-        product,
-        in_time,
-        "state",
-        "before",
-    )
-    effective = compared.where("listing IS DISTINCT FROM before.listing").selectExpr(
+    effective = _real_changes(listing_timeline(products, changes), "listing").selectExpr(
         "product_id",
         "changed_at",
         "listing",
         "int(listing IS NOT NULL) AS opens",
         "before.listing IS NOT NULL AS closes",
     )
-    numbered = with_running_total(effective, product, in_time, "opens", "opened")
+    numbered = with_running_total(effective, ["product_id"], ["changed_at"], "opens", "opened")
     # An edit is the start of the version that it opens, and the end of the one that it closes.
     ends = numbered.selectExpr(
         "product_id",
@@ -69,17 +61,11 @@ def product_history(products: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def audit_purchase_prices(events: DataFrame, products: DataFrame, changes: DataFrame) -> DataFrame:
-    """Each purchase beside the list price in force when it happened, with a verdict on its revenue."""
-    dated = product_events(events, ("purchase",)).where("event_timestamp IS NOT NULL")
-    purchases = each_event_once(dated, "product_id", "event_timestamp", "revenue")
+def price_periods(products: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each stretch from `changed_at` until `ended_at` in which a product's `price` held, with the `old_price`.
+
+    The price is null while the product is unpriced or deleted.
+    """
     prices = listing_timeline(products, changes).select("product_id", "changed_at", "listing.price")
-    price = f"coalesce(in_force.price, {FALLBACK_PRICE})"
-    return as_of_join(purchases, prices, ["product_id"], "event_timestamp", "changed_at", "in_force").selectExpr(
-        *purchases.columns,
-        "in_force.price AS list_price",
-        f"""CASE WHEN revenue IS NULL THEN 'no_revenue'
-                 WHEN revenue < {price} THEN 'below'
-                 WHEN revenue > round({MAX_PRICE_FACTOR} * {price}, 2) THEN 'above'
-                 ELSE 'ok' END AS verdict""",
-    )
+    starts = _real_changes(prices, "price").selectExpr("product_id", "changed_at", "before.price AS old_price", "price")
+    return with_previous(starts, ["product_id"], ["changed_at"], "changed_at", "ended_at", descending=True)

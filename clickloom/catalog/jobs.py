@@ -5,6 +5,7 @@ from pyspark.sql import SparkSession
 from clickloom import schemas
 from clickloom.catalog import edits
 from clickloom.plans.running import JobResult
+from clickloom.plans.scratch import discards_scratch
 from clickloom.sources.keyed import KeyedTable
 from clickloom.sources.tables import read_table, replace_table, require_apart
 
@@ -39,6 +40,7 @@ def apply_product_changes(spark: SparkSession, catalog: str, changes: str, outpu
     return JobResult(table.read().where("listed").drop("last_changed_at", "listed"))
 
 
+@discards_scratch
 def build_product_history(spark: SparkSession, catalog: str, changes: str, output: str) -> JobResult:
     """Replace the table of product versions and their validity periods."""
     require_apart(spark, [catalog, changes], [output])

@@ -1,4 +1,4 @@
-"""How products sell: reach through the funnel, weekly best sellers and abandoned carts."""
+"""How products sell: their reach, best sellers, abandoned carts, and the sessions that they begin."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from clickloom.functions.events import (
 from clickloom.operators.joins import null_safe_join
 from clickloom.operators.ordered import with_row_number
 from clickloom.plans.scratch import materialize
-from clickloom.sessions.cutting import DEFAULT_GAP_MINUTES, EVENT_ORDER, session_id
+from clickloom.sessions.cutting import DEFAULT_GAP_MINUTES, EVENT_ORDER, SESSION, session_id
 from clickloom.sessions.labels import per_session_product
 
 
@@ -76,11 +76,8 @@ def abandoned_carts(
         first_purchase_at=("min", "IF(event_type = 'purchase', event_timestamp, NULL)"),
     )
     # An abandoned product's next purchase is in a later session, so one row per session is enough to find it.
-    later_sessions = (
-        Window.partitionBy("user_id", "product_id").orderBy(F.desc("session_no")).rowsBetween(
-            Window.unboundedPreceding, -1
-        )
-    )
+    backwards = Window.partitionBy("user_id", "product_id").orderBy(F.desc("session_no"))
+    later_sessions = backwards.rowsBetween(Window.unboundedPreceding, -1)
     abandoned = trade.withColumn("next_purchase_at", F.min("first_purchase_at").over(later_sessions)).where(
         "last_cart IS NOT NULL AND (last_purchase IS NULL OR last_purchase < last_cart)"
     )
@@ -95,6 +92,31 @@ def abandoned_carts(
     )
 
 
+def entry_products(events: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES) -> DataFrame:
+    """For each product, the sessions in which it was the first product touched, and how they ended.
+
+    They either bought it, bought only other products, or bought nothing; `dead_ends` are those among the last
+    that touched no other product.
+    """
+    touched = per_session_product(
+        events, product_events(events), gap_minutes, first=("min", EVENT_ORDER), bought=(
+            "max", "event_type = 'purchase'"
+        )
+    )
+    sessions = touched.groupBy(*SESSION).agg(
+        F.expr("min(struct(first, product_id, bought)) AS entry"),
+        F.expr("max(bought) AS converted"),
+        F.expr("count(*) AS products"),
+    )
+    return sessions.groupBy("entry.product_id").agg(
+        F.expr("count(*) AS sessions"),
+        F.expr("count_if(entry.bought) AS bought_it"),
+        F.expr("count_if(converted AND NOT entry.bought) AS bought_other"),
+        F.expr("count_if(NOT converted AND products = 1) AS dead_ends"),
+        F.expr("count_if(converted) / count(*) AS conversion"),
+    )
+
+
 def heavy_hitters(events: DataFrame, one_in: int = 1000) -> DataFrame:
     """Products that are on at least one in `one_in` rows, found without counting the whole catalog.
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.catalog import edits, jobs, performance
+from clickloom.catalog import jobs, performance, prices
 from clickloom.plans.scratch import scratch_path
 from clickloom.sources.shop import EVENTS, PRODUCT_CHANGES, PRODUCTS
 
@@ -21,7 +21,19 @@ def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each purchase's revenue against the list price of its time."""
-    return edits.audit_purchase_prices(*(table.read(spark, data_dir) for table in (EVENTS, PRODUCTS, PRODUCT_CHANGES)))
+    inputs = (table.read(spark, data_dir) for table in (EVENTS, PRODUCTS, PRODUCT_CHANGES))
+    return prices.audit_purchase_prices(*inputs)
+
+
+def price_change_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views and purchases of a product in the week before and after each change of its price."""
+    inputs = (table.read(spark, data_dir) for table in (EVENTS, PRODUCTS, PRODUCT_CHANGES))
+    return prices.price_change_effects(*inputs)
+
+
+def entry_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products that sessions begin with, and how those sessions end."""
+    return performance.entry_products(EVENTS.read(spark, data_dir))
 
 
 def product_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,7 +85,7 @@ def curate(spark: SparkSession, source: str, catalog: str, events_output: str, q
     """
     require_apart(spark, [source, catalog], [events_output, quarantine_output])
     events, products = read_table(spark, source, schemas.EVENTS), read_table(spark, catalog, schemas.PRODUCTS)
-    curated = materialize(quality.curate_events(events, products))
+    curated = quality.curate_events(events, products)
     usable = curated.where("reject_reason IS NULL").select(*schemas.EVENTS.names, event_date())
     clean, rejected = side_by_side(
         spark,

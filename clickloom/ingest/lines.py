@@ -63,9 +63,8 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
 def account_for_lines(parsed: DataFrame, loaded: DataFrame) -> DataFrame:
     """Each line's status and the event `loaded` from it. A valid line that was not loaded is a `duplicate`."""
     status = "IF(status = 'ok' AND event_id IS NULL, 'duplicate', status) AS status"
-    return parsed.select("line_id", "status").join(loaded, "line_id", "left").selectExpr(
-        "line_id", status, *EVENTS.names
-    )
+    outcomes = parsed.select("line_id", "status").join(loaded, "line_id", "left")
+    return outcomes.selectExpr("line_id", status, *EVENTS.names)
 
 
 def _read_objects(lines: DataFrame) -> DataFrame:

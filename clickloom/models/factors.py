@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.affinity.in_session import browsing_flow
-from clickloom.affinity.neighbours import best_per_user, neighbour_candidates
+from clickloom.affinity.neighbours import best_per_user, neighbour_candidates, popular_candidates
 from clickloom.functions.clock import midnight
 from clickloom.functions.events import PRODUCT_STEPS, each_event_once, product_events
-from clickloom.operators.ordered import repeat_rows, with_row_number
+from clickloom.operators.ordered import with_row_number
 from clickloom.plans.running import side_by_side
 from clickloom.plans.scratch import materialize
 
@@ -96,14 +96,10 @@ def _shortlist(baskets: DataFrame, count: int) -> DataFrame:
     """At least `count` untouched products per user, as far as there are that many, with their `closeness`."""
     pair = ["user_id", "product_id"]
     related = neighbour_candidates(baskets, strength="common_users / sqrt(double(audience) * partner_audience)")
-    near = materialize(best_per_user(related, 2 * count).selectExpr(*pair, "score AS closeness"))
-    listed = near.unionByName(baskets, allowMissingColumns=True)
-    # Whatever a user owns, the `owned + count` most popular products hold `count` that they do not.
-    depth = F.expr(f"count_if(closeness IS NULL) + {count} AS depth")
-    short = listed.groupBy("user_id").agg(depth, F.expr("count(closeness) AS found")).where(f"found < {count}")
-    chart = with_row_number(baskets.groupBy("product_id").count(), [], [F.desc("count"), "product_id"], "place")
-    popular = repeat_rows(short, "depth", "above").join(materialize(chart), F.expr("place = above + 1"))
-    return near.union(popular.join(listed, pair, "anti").selectExpr(*pair, "0D"))
+    near = materialize(best_per_user(related, 2 * count))
+    short = baskets.select("user_id").distinct().join(near.where(f"rec_rank = {count}"), "user_id", "anti")
+    popular = popular_candidates(baskets, count, materialize(short)).join(near, pair, "anti")
+    return near.selectExpr(*pair, "score AS closeness").union(popular.selectExpr(*pair, "0D"))
 
 
 def embed_products(events: DataFrame, dimensions: int = 32, iterations: int = 6, seed: int = 7) -> DataFrame:

@@ -81,9 +81,8 @@ def predict_return(events: DataFrame, today: date, horizon_days: int = 7) -> Dat
     present = _activity_before(days, today, horizon_days)
     users, returners = past.selectExpr("count(*)", "count_if(returned)").first()
     if 0 < returners < users:
-        model = LogisticRegression(regParam=1e-3 + 1 / users, maxIter=30, tol=1e-4).fit(
-            past.withColumn("label", F.expr("double(returned)"))
-        )
+        learner = LogisticRegression(regParam=1e-3 + 1 / users, maxIter=30, tol=1e-4)
+        model = learner.fit(past.withColumn("label", F.expr("double(returned)")))
         present, chance = model.transform(present), _chance()
     else:
         chance = F.lit((returners + 1) / (users + 2))

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.functions.events import each_event_once
-from clickloom.models import challenger, evaluation, factors, jobs, propensity, ridge, segments
+from clickloom.models import backtest, challenger, evaluation, factors, jobs, propensity, ridge, segments
 from clickloom.models.store import DEFAULT_MODEL_NAME, DEFAULT_VERSION, ModelStore
 from clickloom.plans.scratch import scratch_path
 from clickloom.sessions.cutting import timed_sessions
@@ -117,6 +117,11 @@ def learned_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return factors.learn_recommendations(EVENTS.read(spark, data_dir), HELD_OUT_FROM)
 
 
+def recommender_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hits that three recommenders score in the held-out period."""
+    return backtest.backtest_recommenders(EVENTS.read(spark, data_dir), HELD_OUT_FROM)
+
+
 def product_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A vector per product, learned from the order of products within sessions."""
     return factors.embed_products(EVENTS.read(spark, data_dir))

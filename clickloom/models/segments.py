@@ -44,18 +44,10 @@ def segment_users(events: DataFrame, segments: int = 5, unsettled_share: float =
     points, size = _standardise(users)
     if size == 0:
         return users.withColumn("segment", F.lit(1))
-    centres = _band_centres(points, size, segments)
-    clusters = _assign(points, centres, centres)
-    while True:
-        better = _recentre(clusters, segments)
-        regrouped = _assign(points, better, centres)
-        if len(better) == len(clusters) == len(centres) and sum(c.moved for c in regrouped) <= unsettled_share * size:
-            break
-        centres, clusters = better, regrouped
+    centres, clusters = _settle(points, _band_centres(points, size, segments), segments, unsettled_share * size)
     by_size = [cluster.cluster for cluster in sorted(clusters, key=lambda cluster: -cluster.size)]
-    return points.select(
-        *users.columns, F.array_position(F.lit(by_size), _nearest(centres)).cast("int").alias("segment")
-    )
+    segment = F.array_position(F.lit(by_size), _nearest(centres)).cast("int")
+    return points.select(*users.columns, segment.alias("segment"))
 
 
 def _standardise(users: DataFrame) -> tuple[DataFrame, int]:
@@ -73,9 +65,8 @@ def _mean() -> Column:
 
 
 def _band_centres(points: DataFrame, size: int, bands: int) -> _Centres:
-    ranked = with_row_number(
-        points.selectExpr("user_id", *_AXES, f"{' + '.join(_AXES)} AS level"), [], ["level", "user_id"], "place"
-    )
+    levels = points.selectExpr("user_id", *_AXES, f"{' + '.join(_AXES)} AS level")
+    ranked = with_row_number(levels, [], ["level", "user_id"], "place")
     small, extra = divmod(size, bands)
     band = " + ".join(f"int(place > {band * small + min(band, extra)})" for band in range(bands))
     return [row.mean for row in sorted(ranked.groupBy(F.expr(band)).agg(_mean()).collect())]
@@ -90,27 +81,33 @@ def _nearest(centres: _Centres) -> Column:
     return F.expr(f"int(array_position({_distances(centres)}, array_min({_distances(centres)})))")
 
 
+def _settle(points: DataFrame, centres: _Centres, wanted: int, allowed_moves: float) -> tuple[_Centres, list[Row]]:
+    """Centres, and the clusters around them, such that moving to the clusters' means would change little."""
+    clusters = _assign(points, centres, previous=centres)
+    while True:
+        spare = _spare_centre(points, centres) if len(clusters) < wanted else []
+        better = [cluster.mean for cluster in clusters] + spare
+        regrouped = _assign(points, better, previous=centres)
+        complete = not spare and len(clusters) == len(centres)
+        if complete and sum(cluster.moved for cluster in regrouped) <= allowed_moves:
+            return centres, clusters
+        centres, clusters = better, regrouped
+
+
 def _assign(points: DataFrame, centres: _Centres, previous: _Centres) -> list[Row]:
     """The non-empty clusters around `centres`, in order, with how many members were elsewhere under `previous`."""
-    point = f"array({', '.join(_AXES)})"
-    clusters = (
-        points.withColumns({"cluster": _nearest(centres), "before": _nearest(previous)})
-        .groupBy("cluster")
-        .agg(
-            _mean(),
-            F.expr("count(*) AS size"),
-            F.expr("count_if(cluster != before) AS moved"),
-            F.expr(f"min({point}) != max({point}) AS divisible"),
-            F.expr(f"max(struct(array_min({_distances(centres)}) AS distance, {point} AS point)) AS outlier"),
-        )
+    assigned = points.withColumns({"cluster": _nearest(centres), "before": _nearest(previous)})
+    figures = F.expr("count(*) AS size"), F.expr("count_if(cluster != before) AS moved")
+    return sorted(assigned.groupBy("cluster").agg(_mean(), *figures).collect())
+
+
+def _spare_centre(points: DataFrame, centres: _Centres) -> _Centres:
+    """The most outlying point of any cluster whose points differ, to start a missing cluster from, if there is one."""
+    outlier = F.expr(f"max(struct(array_min({_distances(centres)}) AS distance, point)) AS outlier")
+    divisible = (
+        points.withColumn("point", F.array(*_AXES))
+        .groupBy(_nearest(centres))
+        .agg(outlier, F.expr("min(point) != max(point) AS mixed"))
+        .where("mixed")
     )
-    return sorted(clusters.collect())
-
-
-def _recentre(clusters: list[Row], wanted: int) -> _Centres:
-    """The clusters' means, plus an outlying point as a new centre if a cluster is missing and can be had."""
-    centres = [cluster.mean for cluster in clusters]
-    outliers = [cluster.outlier for cluster in clusters if cluster.divisible]
-    if len(centres) < wanted and outliers:
-        centres.append(max(outliers).point)
-    return centres
+    return [row.outlier.point for row in divisible.orderBy(F.desc("outlier")).take(1)]

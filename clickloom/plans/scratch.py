@@ -5,10 +5,11 @@ ever removed: when the application ends, or earlier at the end of a `short_lived
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
+from functools import cache, wraps
+from typing import TypeVar
 from uuid import uuid4
 
 from pyspark import SparkContext
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.sources import files
 
+_Result = TypeVar("_Result")
 _made_in_block: ContextVar[list[str] | None] = ContextVar("scratch_made_in_block", default=None)
 
 
@@ -74,3 +76,17 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
         for path in made:
             system, location = files.resolve(spark, path)
             system.delete(location, True)
+
+
+def discards_scratch(job: Callable[..., _Result]) -> Callable[..., _Result]:
+    """Run a job, whose first argument is the session, in a `short_lived_scratch` block.
+
+    For jobs that return only what they have stored, so that a long-lived application does not pile up scratch.
+    """
+
+    @wraps(job)
+    def tidy_job(spark: SparkSession, *arguments, **options) -> _Result:
+        with short_lived_scratch(spark):
+            return job(spark, *arguments, **options)
+
+    return tidy_job

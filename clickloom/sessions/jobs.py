@@ -6,7 +6,7 @@ from clickloom import schemas
 from clickloom.functions.events import STEP_COUNTS
 from clickloom.ingest.store import EventStore, newest_deliveries
 from clickloom.plans.running import JobResult, reported
-from clickloom.plans.scratch import materialize
+from clickloom.plans.scratch import discards_scratch, materialize
 from clickloom.sessions.cutting import DEFAULT_GAP_MINUTES, sessionize
 from clickloom.sessions.labels import remap_session_ids
 from clickloom.sessions.reports import summarize_sessions
@@ -28,6 +28,7 @@ SESSIONS = schemas.schema_of(
 )
 
 
+@discards_scratch
 def build_sessions(
     spark: SparkSession, source: str, output: str, inactivity_minutes: int = DEFAULT_GAP_MINUTES
 ) -> JobResult:
@@ -38,6 +39,7 @@ def build_sessions(
     return reported("sessions", sessions, **summarize_sessions(sessions).first().asDict())
 
 
+@discards_scratch
 def update_sessions(
     spark: SparkSession, source: str, deliveries: str, output: str, inactivity_minutes: int = DEFAULT_GAP_MINUTES
 ) -> JobResult:
@@ -59,6 +61,7 @@ def update_sessions(
     return reported("update-sessions", table.read(), event_version=until, users_redone=users.count())
 
 
+@discards_scratch
 def map_session_ids(
     spark: SparkSession, source: str, deliveries: str, output: str, inactivity_minutes: int = DEFAULT_GAP_MINUTES
 ) -> JobResult:

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterator, Sequence
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark import SparkContext
@@ -44,6 +45,22 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file."""
+    system, location = resolve(spark, path)
+    with closing(system.create(location)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    system, location = resolve(spark, path)
+    if not system.exists(location):
+        raise FileNotFoundError(path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def holds(spark: SparkSession, folder: str, pattern: str) -> bool:
     """Whether something in the folder matches a glob pattern."""
     return len(_glob(spark, folder, pattern)) > 0

@@ -8,6 +8,7 @@ down, and nothing is ever modified or removed, so a stopped job leaves the previ
 One job writes a table at a time. Folders older than the newest snapshot only serve reads of older versions.
 """
 
+import json
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -26,6 +27,7 @@ from clickloom.sources.tables import empty_table, for_partitioned_write
 
 NO_POSITION = -1
 
+_LAYOUT = "_layout.json"
 # Kinds of write: all rows; the rows of some keys; every change since the snapshot folded into one set.
 _SNAPSHOT, _CHANGES, _FOLDED = "snapshot", "changes", "folded"
 # Changes are merged into a new snapshot once they reach this share of the old one's size.
@@ -116,7 +118,11 @@ class KeyedTable:
             self.overwrite(self.read(), position)
 
     def _write(self, rows: DataFrame, kind: str, position: int) -> None:
-        folder = f"{self.path}/{self.version + 1:010d}_{kind}_{position}_{uuid4().hex}"
+        version = self.version + 1
+        if version == 1:
+            layout = {"schema": self.schema.jsonValue(), "key": self.key, "partition_by": self.partition_by}
+            files.write_text(self.spark, f"{self.path}/{_LAYOUT}", json.dumps(layout))
+        folder = f"{self.path}/{version:010d}_{kind}_{position}_{uuid4().hex}"
         writer = for_partitioned_write(rows, self.partition_by).write.partitionBy(*self.partition_by)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
 
@@ -149,3 +155,9 @@ class KeyedTable:
     def _newest(self, log: DataFrame) -> DataFrame:
         last_versions = log.groupBy(*self.key).agg(F.expr("max(_version) AS _version"))
         return null_safe_join(log, last_versions, [*self.key, "_version"], "semi")
+
+
+def read_keyed(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of the keyed table that a job keeps at `path`."""
+    layout = json.loads(files.read_text(spark, f"{path}/{_LAYOUT}"))
+    return KeyedTable(spark, path, StructType.fromJson(layout.pop("schema")), **layout).read()

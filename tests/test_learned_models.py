@@ -143,6 +143,10 @@ def test_recommendations_get_more_hits_than_the_best_sellers(spark, medium_shop)
         row.product_id in later[row.user_id] for row in queries.learned_recommendations(spark, medium_shop).collect()
     )
     assert hits > 1.5 * baseline
+    backtest = {row.recommender: row for row in queries.recommender_backtest(spark, medium_shop).collect()}
+    assert (backtest["popular"].users, backtest["popular"].recommendations) == (len(owned), 10 * len(owned))
+    assert (backtest["popular"].hits, backtest["learned"].hits) == (baseline, pytest.approx(hits, abs=2))
+    assert backtest["neighbours"].hits > baseline
 
 
 def test_embeddings_bring_together_products_that_later_share_a_session(spark, medium_shop):

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 
 from clickloom import schemas
 from clickloom.plans.scratch import checkpoint_dir, materialize, short_lived_scratch
-from clickloom.sources.keyed import KeyedTable
+from clickloom.sources.keyed import KeyedTable, read_keyed
 from clickloom.sources.tables import read_table, replace_table, require_apart, small_table
 from tests.comparing import assert_rows
 
@@ -66,7 +66,7 @@ def test_upserts_replace_all_rows_of_a_key_and_keep_old_versions(spark, counts,
     table.upsert(counts(("a", 6), (None, 7)), delete=counts(("b", 0), ("a", 0)), position=4)
     table.upsert(counts(("b", 8)), delete=counts((None, 0)), position=5)
     assert (table.version, table.position) == (3, 5)
-    assert_rows(table.read(), [("a", 6), ("b", 8), ("c", 5)])
+    assert_rows(read_keyed(spark, str(tmp_path)), [("a", 6), ("b", 8), ("c", 5)])
     assert_rows(table.read(version=2), [("a", 6), (None, 7), ("c", 5)])
     assert_rows(table.changed_keys(since=2), [("b",), (None,)])
 
