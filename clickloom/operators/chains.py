@@ -2,7 +2,7 @@
 
 Matrices are DataFrames of `(source, target, chance)`. Walks through the rare states are short, and are summed
 with joins. That reduces the chain to its busy states, the hubs, whose number is fixed by the caller, so their
-matrix is inverted in memory. The elimination (a Schur complement) is exact.
+matrix is solved in memory. The elimination (a Schur complement) is exact.
 """
 
 import numpy as np
@@ -78,13 +78,16 @@ def _visits(identity: DataFrame, moves: DataFrame) -> DataFrame:
 
 
 def _hub_visits(moves: DataFrame, ids: list[int]) -> DataFrame:
-    """N for distinct moves among the ascending `ids`."""
+    """N for distinct moves among the ascending `ids`, by letting walks pass through one more state at a time.
+
+    This only adds, so what cannot happen stays exactly 0. It also avoids `numpy.linalg.inv`, which in some
+    OpenBLAS builds deadlocks in a process that has forked, as one that started Spark has.
+    """
     source, target, chance = (column.to_numpy() for column in moves.toArrow().columns)
-    system = np.eye(len(ids))
-    system[np.searchsorted(ids, source), np.searchsorted(ids, target)] -= chance
-    visits = {
-        "source": np.repeat(ids, len(ids)),
-        "target": np.tile(ids, len(ids)),
-        "chance": np.linalg.inv(system).ravel(),
-    }
+    size = len(ids)
+    walks = np.zeros((size, size))
+    walks[np.searchsorted(ids, source), np.searchsorted(ids, target)] = chance
+    for via in range(size):
+        walks += np.outer(walks[:, via], walks[via]) / (1 - walks[via, via])
+    visits = {"source": np.repeat(ids, size), "target": np.tile(ids, size), "chance": (walks + np.eye(size)).ravel()}
     return materialize(moves.sparkSession.createDataFrame(pa.table(visits)))
