@@ -17,6 +17,7 @@ from clickloom.catalog import jobs as catalog
 from clickloom.funnels import jobs as funnels
 from clickloom.ingest import jobs as ingest
 from clickloom.models import jobs as models
+from clickloom.models.store import UnknownModelError
 from clickloom.plans import batches
 from clickloom.plans.running import JobResult
 from clickloom.plans.settings import open_session
@@ -128,5 +129,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     values = vars(build_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("clickloom").setLevel(logging.INFO)
-    result = _call(JOBS[values["job"]], {**values, "spark": open_session(f"clickloom {values['job']}")})
+    spark = open_session(f"clickloom {values['job']}")
+    try:
+        result = _call(JOBS[values["job"]], {**values, "spark": spark})
+    except (ValueError, FileExistsError, UnknownModelError) as refusal:
+        raise SystemExit(f"clickloom {values['job']}: {refusal}") from refusal
     print(json.dumps({"job": values["job"], **result.report}, default=str))

@@ -19,6 +19,14 @@ _VISIT_COUNTS = schema_of(_SEGMENT, visits="long", **{f"{step}_visits": "long" f
 _FUNNEL = schema_of(
     _SEGMENT, step="string", sessions="long", conversion_rate="double", drop_off_pct="double", step_order="integer"
 )
+_WINDOWS = schema_of(
+    window_start="timestamp_ntz",
+    window_end="timestamp_ntz",
+    traffic_source="string",
+    total_events="long",
+    purchases="long",
+    revenue="decimal(20,2)",
+)
 _HOURLY_USERS = schema_of(hour_start="timestamp_ntz", product_id="long", users="long")
 _TRENDING = schema_of(hour_start="timestamp_ntz", product_rank="integer", product_id="long", users="long")
 _TOUCHES = schema_of(user_id="long", product_id="long", batch_id="long")
@@ -48,24 +56,20 @@ def revenue_windows(
     spark: SparkSession, feed: Feed, output: str, length_minutes: int = 60, step_minutes: int = 15
 ) -> JobResult:
     """Keep events, purchases and revenue per source in sliding `windows`, counting each event once."""
-    window = F.window("event_timestamp", f"{length_minutes} minutes", f"{step_minutes} minutes")
-    totals = (
-        feed.read(spark, EVENTS)
-        .where("event_timestamp IS NOT NULL")
-        .select("event_id", "event_timestamp", "traffic_source", "event_type", "revenue")
-        .dropDuplicates(["event_id"])
-        .groupBy(window, "traffic_source")
-        .agg(
+    table = KeyedTable(spark, f"{output}/windows", _WINDOWS, key=["window_start", "window_end", "traffic_source"])
+    timed = feed.read(spark, EVENTS).where("event_timestamp IS NOT NULL")
+    events = first_seen(timed.select("event_id", "event_timestamp", "traffic_source", "event_type", "revenue"))
+
+    def update(new: DataFrame, batch_id: int) -> None:
+        window = F.window("event_timestamp", f"{length_minutes} minutes", f"{step_minutes} minutes")
+        totals = new.groupBy(window, "traffic_source").agg(
             F.expr("count(*) AS total_events"),
             *step_counts(("purchase",)),
             money_total("revenue", "event_type = 'purchase'").alias("revenue"),
         )
-        .selectExpr("window.start AS window_start", "window.end AS window_end", "* EXCEPT (window)")
-    )
-    table = KeyedTable(spark, f"{output}/windows", totals.schema, key=["window_start", "traffic_source"])
-    return JobResult(
-        feed.apply_batches(totals, output, table, lambda changed, batch_id: table.upsert(changed, position=batch_id))
-    )
+        table.add_counts(totals.selectExpr("window.start AS window_start", "window.end AS window_end", "*"), batch_id)
+
+    return JobResult(feed.apply_batches(events, output, table, update))
 
 
 def trending_products(spark: SparkSession, feed: Feed, output: str, count: int = 10) -> JobResult:

@@ -11,7 +11,7 @@ from clickloom.models.store import DEFAULT_MODEL_NAME, DEFAULT_VERSION, ModelSto
 from clickloom.plans.running import JobResult, side_by_side
 from clickloom.sources.keyed import KeyedTable
 from clickloom.sources.tables import read_table
-from clickloom.streaming.runner import Feed, append_batch
+from clickloom.streaming.runner import Feed, append_batch, first_seen
 
 _AUDIT = schemas.schema_of(file_name="string", status="string", line_count="long")
 
@@ -40,7 +40,7 @@ def enrich(spark: SparkSession, feed: Feed, catalog: str, output: str) -> JobRes
 
 def deduplicate(spark: SparkSession, feed: Feed, output: str) -> JobResult:
     """Append each event of an at-least-once feed to `events` once, however late a repeat comes."""
-    return JobResult(feed.append(feed.read(spark, schemas.EVENTS).dropDuplicates(["event_id"]), output, "events"))
+    return JobResult(feed.append_new(first_seen(feed.read(spark, schemas.EVENTS)), output, "events"))
 
 
 def score_carts(
@@ -53,10 +53,6 @@ def score_carts(
 ) -> JobResult:
     """Append each cart addition's expected purchase amount to `scores`, using a stored model."""
     model = ModelStore(spark, model_store).load(model_name, version)
-    carts = (
-        feed.read(spark, schemas.EVENTS)
-        .where("event_type = 'add_to_cart'")
-        .select("event_id", "user_id", "product_id", "category")
-        .dropDuplicates(["event_id"])
-    )
-    return JobResult(feed.append(model.predict(carts).drop("known_category"), output, "scores"))
+    additions = feed.read(spark, schemas.EVENTS).where("event_type = 'add_to_cart'")
+    carts = first_seen(additions.select("event_id", "user_id", "product_id", "category"))
+    return JobResult(feed.append_new(model.predict(carts).drop("known_category"), output, "scores"))

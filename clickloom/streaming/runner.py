@@ -18,7 +18,7 @@ from clickloom.plans.scratch import materialize, short_lived_scratch
 from clickloom.plans.settings import unless_configured
 from clickloom.sources import files
 from clickloom.sources.keyed import KeyedTable
-from clickloom.sources.tables import empty_table
+from clickloom.sources.tables import empty_table, require_apart
 
 _ROCKSDB = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -50,6 +50,7 @@ class Feed:
 
     def run(self, spark: SparkSession, writer: DataStreamWriter, output: str) -> None:
         """Start a stream, or resume it from its checkpoint under `output`, and wait for it to end."""
+        require_apart(spark, [self.source], [output])
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         # The number of state partitions is fixed by the first run, and the stock 200 suits hardly any cluster.
         defaults = {**_ROCKSDB, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
@@ -66,6 +67,13 @@ class Feed:
         self.run(spark, stream.writeStream.format("parquet").option("path", path).partitionBy(*partition_by), output)
         return read_appended(spark, path, stream.schema)
 
+    def append_new(self, stream: DataFrame, output: str, table: str) -> DataFrame:
+        """`append` for a stream that has been through `first_seen`, which the file sink does not accept."""
+        spark, path = stream.sparkSession, f"{output}/{table}"
+        writer = stream.writeStream.outputMode("update")
+        self.run(spark, writer.foreachBatch(lambda rows, batch_id: append_batch(rows, path, batch_id)), output)
+        return read_appended(spark, path, stream.schema)
+
     def apply_batches(
         self, stream: DataFrame, output: str, table: KeyedTable, apply: Callable[[DataFrame, int], None]
     ) -> DataFrame:
@@ -89,7 +97,7 @@ class Feed:
 
 
 def first_seen(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the micro-batch in which it first arrives. For `apply_batches`.
+    """Each distinct row of a stream once, in the micro-batch in which it first arrives.
 
     `dropDuplicates` shuffles every repeat of a hot key to one task. An aggregation combines them on the map side,
     and a row is new when all its arrivals bear one batch's time, which Spark keeps the same on a replay.

@@ -31,5 +31,5 @@ def test_every_job_explains_itself(job, capsys):
 
 
 def test_an_unknown_report_lists_the_known_ones(spark, tmp_path):
-    with pytest.raises(ValueError, match="funnels.ordered_funnel"):
-        cli.write_report(spark, "nothing", str(tmp_path), f"{tmp_path}/report")
+    with pytest.raises(SystemExit, match="funnels.ordered_funnel"):
+        cli.main(f"report --name nothing --data-dir {tmp_path} --output {tmp_path}/report".split())
