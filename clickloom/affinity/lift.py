@@ -81,12 +81,11 @@ def product_lift(events: DataFrame, steps: tuple[str, ...] = PRODUCT_STEPS) -> D
 
 
 def compare_interactions(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The interactions of either of two event tables, marked by whether they `existed` and whether they `exist`."""
+    """The interactions of either of two event tables, each marked by whether it `existed` and `exists`."""
     old = product_events(before).selectExpr(*_INTERACTION, "false AS is_new")
     new = product_events(after).selectExpr(*_INTERACTION, "true AS is_new")
-    return old.union(new).groupBy(*_INTERACTION).agg(
-        F.expr("any(NOT is_new) AS existed"), F.expr("any(is_new) AS exists")
-    )
+    marks = F.expr("any(NOT is_new) AS existed"), F.expr("any(is_new) AS exists")
+    return old.union(new).groupBy(*_INTERACTION).agg(*marks)
 
 
 def pair_count_adjustments(compared: DataFrame) -> DataFrame:

@@ -37,9 +37,8 @@ def similar_products(events: DataFrame, min_jaccard: float = 0.4, min_audience:
         .where(qualifies("users + narrow.set_aside"))
     )
     set_aside = members.where("basket_size > product.cutoff").selectExpr("product AS narrow", "user_id")
-    further = candidates.join(set_aside, "narrow").join(
-        members.selectExpr("product AS wide", "user_id"), ["wide", "user_id"], "semi"
-    )
+    wide_users = members.selectExpr("product AS wide", "user_id")
+    further = candidates.join(set_aside, "narrow").join(wide_users, ["wide", "user_id"], "semi")
     return (
         candidates.unionByName(further.selectExpr("narrow", "wide", "1L AS users"))
         .groupBy("narrow", "wide")
@@ -70,8 +69,5 @@ def _with_cutoffs(baskets: DataFrame, threshold: Decimal, min_audience: int) ->
         .groupBy("product_id", "audience")
         .agg(F.expr("min(basket_size) AS cutoff"), F.expr("audience - min(kept) AS set_aside"))
     )
-    return materialize(
-        sized.join(cutoffs, "product_id").selectExpr(
-            "user_id", "basket_size", "struct(cutoff, product_id, audience, set_aside) AS product"
-        )
-    )
+    product = "struct(cutoff, product_id, audience, set_aside) AS product"
+    return materialize(sized.join(cutoffs, "product_id").selectExpr("user_id", "basket_size", product))

@@ -41,7 +41,7 @@ def price_change_effects(events: DataFrame, products: DataFrame, changes: DataFr
     repricings = periods.where("old_price IS NOT NULL AND price IS NOT NULL")
     kinds = {"views": "product_view", "purchases": "purchase"}
     dated = product_events(events, tuple(kinds.values())).where("event_timestamp IS NOT NULL")
-    trade = each_event_once(dated.join(repricings, "product_id", "semi"), "product_id", "event_timestamp", "event_type")
+    trade = each_event_once(dated, "product_id", "event_timestamp", "event_type").join(repricings, "product_id", "semi")
     # An event comes after the change that began its price period, and before the one that ended it.
     near = f"""stack(2, 'after', period.changed_at, event_timestamp < period.changed_at + INTERVAL {days} DAYS,
                         'before', period.ended_at, event_timestamp >= period.ended_at - INTERVAL {days} DAYS)"""

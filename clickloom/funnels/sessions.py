@@ -30,15 +30,14 @@ def ordered_funnel(
     orders = range(len(steps))
     times = (", ".join(f"min(IF(advances_{s}_{i}, event_timestamp, NULL))" for i in orders[s:]) for s in orders)
     progress = F.expr(f"array({', '.join(f'array({case})' for case in times)}) AS progress")
-    slots = cutting.session_slots(
-        _with_advances(events, steps, gap_minutes), gap_minutes, cutting.first_touch(), progress
-    )
+    slots = cutting.aggregate_slots(_with_advances(events, steps, gap_minutes), cutting.first_touch(), progress)
     reached = f"""aggregate(
         sort_array(collect_list(struct(slot, progress))),
         CAST(array() AS ARRAY<TIMESTAMP_NTZ>),
         (done, next) -> IF(size(done) = {len(steps)}, done, done || array_compact(next.progress[size(done)])))"""
     sessions = (
-        slots.groupBy(*SESSION)
+        cutting.number_sessions(slots, gap_minutes)
+        .groupBy(*SESSION)
         .agg(F.expr("min(first_touch) AS first_touch"), F.expr(f"{reached} AS reached"))
         .selectExpr("first_touch", *(f"get(reached, {i}) AS at_{i}" for i in orders))
     )

@@ -1,6 +1,6 @@
 """Strict parsing of JSON event lines, with built-in expressions only.
 
-Spark's JSON reader is lenient: it reads numbers as strings, rounds decimals and ignores whatever follows the
+Spark's JSON reader is lenient: it reads numbers as strings, cuts long decimals and ignores whatever follows the
 first value. So the fields are read as variants, which remember their JSON type, and checked one by one.
 """
 

@@ -10,6 +10,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.operators.skew import salted_joiner
 from clickloom.plans.scratch import materialize
 
 # Iterations chained into one Spark plan between two scratch tables.
@@ -32,9 +33,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for attempt in count():
         links = both_ways(edges)
         least = F.expr(f"min_by(root, xxhash64({attempt}, root)) AS root")
-        nearby = materialize(
-            links.selectExpr("source", "stack(2, source, target) AS root").groupBy("source").agg(least)
-        )
+        one_hop = links.selectExpr("source", "stack(2, source, target) AS root")
+        nearby = materialize(one_hop.groupBy("source").agg(least))
         merge = materialize(links.join(nearby, "source").groupBy(F.expr("target AS node")).agg(least))
         merges.append(merge)
         contracted = _relabel(_relabel(edges, merge, "source"), merge, "target").where("source != target")
@@ -67,9 +67,11 @@ def propagate_labels(edges: DataFrame, iterations: int) -> DataFrame:
     links = both_ways(edges)
     voters = materialize(links.union(links.selectExpr("source", "source AS target").distinct()))
     labels = voters.where("source = target").selectExpr("source", "source AS label")
+    along_links = salted_joiner(voters, "source")
+    most_voted = F.expr("min(struct(-count, label)).label AS label")
     for done in range(1, iterations + 1):
-        votes = voters.join(labels, "source").groupBy("target", "label").agg(F.expr("-count(*) AS fewest"))
-        labels = votes.groupBy(F.expr("target AS source")).agg(F.expr("min(struct(fewest, label)).label AS label"))
+        votes = along_links(labels).groupBy("target", "label").count()
+        labels = votes.groupBy(F.expr("target AS source")).agg(most_voted)
         if done % _STEPS_PER_PLAN == 0 or done == iterations:
             labels = materialize(labels)
     return labels.withColumnRenamed("source", "node")
@@ -91,7 +93,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     size, dead_ends = nodes.selectExpr("greatest(count(*), 1)", "count_if(out_weight = 0)").first()
     shares = edges.join(nodes, "source").selectExpr("source", "target", "weight / out_weight AS share")
     # A link to itself that carries nothing keeps a node without incoming edges in every step's result.
-    links = materialize(shares.union(nodes.selectExpr("source", "source", "0D")))
+    along_links = salted_joiner(materialize(shares.union(nodes.selectExpr("source", "source", "0D"))), "source")
 
     scores = nodes.select("source", F.lit(1 / size).alias("score"))
     total, stranded, change = 1.0, dead_ends / size, math.inf
@@ -101,7 +103,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
         before = scores.withColumnRenamed("score", "before")
         inflow = F.expr(f"{shared!r}D + {damping!r}D * sum(share * score) AS score")
         for _ in range(_STEPS_PER_PLAN):
-            scores = links.join(scores, "source").groupBy(F.expr("target AS source")).agg(inflow)
+            scores = along_links(scores).groupBy(F.expr("target AS source")).agg(inflow)
         scores = materialize(scores)
         sums = ("score", "IF(out_weight = 0, score, 0)", "abs(score - before)")
         compared = scores.join(before, "source").join(nodes, "source")

@@ -1,5 +1,7 @@
 """Finding the keys that hold too many rows for one task, so that only those pay for special treatment."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,3 +21,18 @@ def crowded(rows: DataFrame, *keys: str) -> Column | None:
     limit = CROWD_ROWS + 2 * sum(sizes.values()) / _BUCKETS
     full = [str(number) for number, size in sizes.items() if size > limit]
     return F.expr(f"{bucket} IN ({', '.join(full)})") if full else None
+
+
+def salted_joiner(many: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that inner-joins `many` to a table with one row per `key`, spreading crowded keys over all cores.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. This is for a side
+    that has just been aggregated by the key, as in every step of a graph iteration.
+    """
+    hot = crowded(many, key)
+    if hot is None:
+        return lambda one: many.join(one, key)
+    lanes = F.when(hot, many.sparkSession.sparkContext.defaultParallelism).otherwise(1)
+    salted = many.withColumn("_lane", F.pmod(F.hash(*many.columns), lanes))
+    every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
+    return lambda one: salted.join(one.withColumn("_lane", every_lane), [key, "_lane"]).drop("_lane")

@@ -19,12 +19,25 @@ from clickloom.functions.events import STEP_COUNTS, step_counts, timed_user_even
 from clickloom.operators.ordered import number_copies
 from clickloom.operators.skew import crowded
 from clickloom.plans.scratch import materialize
+from clickloom.schemas import schema_of
 
 DEFAULT_GAP_MINUTES = 30
 SLOT = ["user_id", "slot"]
 SESSION = ["user_id", "session_no"]
 # Orders a user's timed events.
 EVENT_ORDER = "struct(event_timestamp, event_id)"
+# The published columns of a session, after its key.
+DESCRIPTION = schema_of(
+    session_start="timestamp_ntz",
+    session_end="timestamp_ntz",
+    duration_seconds="long",
+    total_events="long",
+    **dict.fromkeys(STEP_COUNTS.values(), "long"),
+    session_revenue="decimal(20,2)",
+    converted="boolean",
+    device="string",
+    traffic_source="string",
+)
 
 _LONGEST_SLOT_MINUTES = 10
 # Events without a time come after all others.
@@ -81,9 +94,14 @@ def span_measures() -> list[Column]:
     return [*step_counts(), F.expr("sum(revenue) AS session_revenue"), first_touch()]
 
 
+def aggregate_slots(slotted: DataFrame, *measures: Column) -> DataFrame:
+    """One row per user and slot of events that have their `slot`, with its bounds, its size and `measures`."""
+    return slotted.groupBy(*SLOT).agg(*_bounds(), *measures)
+
+
 def summarize_slots(events: DataFrame, gap_minutes: int, *measures: Column) -> DataFrame:
-    """One row per user and slot, with its bounds, its size and `measures`."""
-    return with_slot(events, gap_minutes).groupBy(*SLOT).agg(*_bounds(), *measures)
+    """`aggregate_slots` straight from events."""
+    return aggregate_slots(with_slot(events, gap_minutes), *measures)
 
 
 def with_idle_time(spans: DataFrame, *ties: str) -> DataFrame:

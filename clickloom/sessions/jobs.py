@@ -3,29 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom import schemas
-from clickloom.functions.events import STEP_COUNTS
 from clickloom.ingest.store import EventStore, newest_deliveries
 from clickloom.plans.running import JobResult, reported
 from clickloom.plans.scratch import discards_scratch, materialize
-from clickloom.sessions.cutting import DEFAULT_GAP_MINUTES, sessionize
+from clickloom.sessions.cutting import DEFAULT_GAP_MINUTES, DESCRIPTION, sessionize
 from clickloom.sessions.labels import remap_session_ids
 from clickloom.sessions.reports import summarize_sessions
 from clickloom.sources.keyed import KeyedTable
 from clickloom.sources.tables import read_table, replace_table, require_apart
 
-SESSIONS = schemas.schema_of(
-    session_id="string",
-    user_id="long",
-    session_start="timestamp_ntz",
-    session_end="timestamp_ntz",
-    duration_seconds="long",
-    total_events="long",
-    **dict.fromkeys(STEP_COUNTS.values(), "long"),
-    session_revenue="decimal(20,2)",
-    converted="boolean",
-    device="string",
-    traffic_source="string",
-)
+SESSIONS = schemas.schema_of(schemas.schema_of(session_id="string", user_id="long"), DESCRIPTION)
 
 
 @discards_scratch

@@ -90,6 +90,7 @@ def _route_identities(pieces: DataFrame, piece_steps: int) -> DataFrame:
     """Per session, the letters of its first `piece_steps` steps and a hash of all later (place, step) pairs."""
     placed = with_running_total(pieces, SESSION, ["slot", "piece"], "length(letters)", "steps_so_far")
     in_opening = f"int(greatest(least({piece_steps} - before, length(letters)), 0))"
+    opening_part = "IF(in_opening > 0, struct(before, left(letters, in_opening) AS letters), NULL)"
     later_steps = (
         "aggregate(sequence(in_opening + 1, length(letters)), 0L,"
         " (mixed, i) -> mixed ^ xxhash64(before + i, substr(letters, i, 1)))"
@@ -99,9 +100,7 @@ def _route_identities(pieces: DataFrame, piece_steps: int) -> DataFrame:
         .withColumn("in_opening", F.expr(in_opening))
         .groupBy(*SESSION)
         .agg(
-            _concatenated(
-                "IF(in_opening > 0, struct(before, left(letters, in_opening) AS letters), NULL)"
-            ).alias("opening"),
+            _concatenated(opening_part).alias("opening"),
             F.expr(f"bit_xor(IF(in_opening < length(letters), {later_steps}, 0L)) AS remainder"),
         )
     )

@@ -16,11 +16,12 @@ from itertools import takewhile
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickloom.operators.joins import null_safe_join
+from clickloom.plans.scratch import materialize
 from clickloom.schemas import cast_to, schema_of
 from clickloom.sources import files
 from clickloom.sources.tables import empty_table, for_partitioned_write
@@ -96,13 +97,19 @@ class KeyedTable:
         self._write(changes, _CHANGES, position)
         self._compact_if_due(position)
 
-    def add_counts(self, increments: DataFrame, position: int = NO_POSITION) -> None:
-        """Add `increments`, one row per key, to a table of counters. Keys left at all zeros disappear."""
+    def add_counts(self, increments: DataFrame, position: int = NO_POSITION, within: Column | None = None) -> None:
+        """Add `increments`, one row per key, to a table of counters. Keys left at all zeros disappear.
+
+        `within` is a condition that all their keys meet, such as a range of time, to spare reading the rest.
+        """
         counters = [name for name in self.schema.names if name not in self.key]
-        stored = self.read().selectExpr(*self.key, *(f"{name} AS _stored_{name}" for name in counters))
-        totals = null_safe_join(increments, stored, self.key, "left").selectExpr(
-            *self.key, *(f"{name} + coalesce(_stored_{name}, 0) AS {name}" for name in counters)
-        )
+        totals = cast_to(increments, self.schema)
+        if self.version > 0:
+            # Once their size is known, a few increments are broadcast and the stored rows need no shuffle.
+            added = materialize(totals)
+            stored = self.read() if within is None else self.read().where(within)
+            both = null_safe_join(stored, added.select(*self.key), self.key, "semi").union(added)
+            totals = both.groupBy(*self.key).agg(*(F.expr(f"sum({name}) AS {name}") for name in counters))
         all_zero = F.expr(" AND ".join(f"{name} = 0" for name in counters))
         self._write(cast_to(totals, self.schema).withColumn("_deleted", all_zero), _CHANGES, position)
         self._compact_if_due(position)

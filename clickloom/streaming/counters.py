@@ -12,7 +12,7 @@ from clickloom.plans.running import JobResult
 from clickloom.plans.scratch import materialize
 from clickloom.schemas import EVENTS, schema_of
 from clickloom.sources.keyed import KeyedTable
-from clickloom.streaming.runner import Feed, append_batch, first_seen, read_appended
+from clickloom.streaming.runner import Feed, append_batch, first_seen, read_appended, time_range
 
 _SEGMENT = schema_of(**dict.fromkeys(SEGMENT, "string"))
 _VISIT_COUNTS = schema_of(_SEGMENT, visits="long", **{f"{step}_visits": "long" for step in STEPS})
@@ -44,9 +44,8 @@ def funnel(spark: SparkSession, feed: Feed, output: str) -> JobResult:
     def update(new: DataFrame, batch_id: int) -> None:
         if batch_id > counts.position:
             reached = (F.expr(f"count_if(milestone = '{step}') AS {step}_visits") for step in STEPS)
-            counts.add_counts(
-                new.groupBy(*SEGMENT).agg(F.expr("count_if(milestone = 'visit') AS visits"), *reached), batch_id
-            )
+            gained = new.groupBy(*SEGMENT).agg(F.expr("count_if(milestone = 'visit') AS visits"), *reached)
+            counts.add_counts(gained, batch_id)
         rates.overwrite(funnel_rates(counts.read()), batch_id)
 
     return JobResult(feed.apply_batches(milestones, output, rates, update))
@@ -83,9 +82,10 @@ def trending_products(spark: SparkSession, feed: Feed, output: str, count: int =
     )
 
     def update(new: DataFrame, batch_id: int) -> None:
+        in_range = F.col("hour_start").between(*time_range(new, "hour_start"))
         if batch_id > audiences.position:
-            audiences.add_counts(new.groupBy(*audiences.key).agg(F.expr("count(*) AS users")), batch_id)
-        changed_hours = audiences.read().join(new.select("hour_start").distinct(), "hour_start", "semi")
+            audiences.add_counts(new.groupBy(*audiences.key).agg(F.expr("count(*) AS users")), batch_id, in_range)
+        changed_hours = audiences.read().where(in_range).join(new.select("hour_start").distinct(), "hour_start", "semi")
         leaders = top_per_group(changed_hours, ["hour_start"], [F.desc("users"), "product_id"], count, "product_rank")
         lists.upsert(leaders, position=batch_id)
 

@@ -9,7 +9,7 @@ import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -106,6 +106,13 @@ def first_seen(stream: DataFrame) -> DataFrame:
     return arrivals.agg(F.expr("min(_batch_time) = max(_batch_time) AS _is_new")).where("_is_new").drop("_is_new")
 
 
+def time_range(rows: DataFrame, column: str, margin_minutes: int = 0) -> tuple[Column, Column]:
+    """The span of a batch's times widened by a margin, as literals that let a Parquet scan skip what lies outside."""
+    margin = F.expr(f"INTERVAL {margin_minutes} MINUTES")
+    first, last = rows.selectExpr(f"string(min({column}))", f"string(max({column}))").first()
+    return F.lit(first).cast("timestamp_ntz") - margin, F.lit(last).cast("timestamp_ntz") + margin
+
+
 def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     """Add a micro-batch's rows to a Parquet table. Each batch has its own folder, so a replay doubles nothing."""
     rows.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")

@@ -5,31 +5,19 @@ goes through the same skew-proof operators as the batch jobs, where per-user sta
 whole batch into one task.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.functions.events import STEP_COUNTS, product_events, timed_user_events
+from clickloom.functions.events import product_events, timed_user_events
 from clickloom.operators.ordered import as_of_join
 from clickloom.plans.running import JobResult
 from clickloom.plans.scratch import materialize
 from clickloom.schemas import EVENTS, schema_of
 from clickloom.sessions import cutting
 from clickloom.sources.keyed import KeyedTable
-from clickloom.streaming.runner import Feed, append_batch, read_appended
+from clickloom.streaming.runner import Feed, append_batch, read_appended, time_range
 
-_SESSION_SPANS = schema_of(
-    user_id="long",
-    session_start="timestamp_ntz",
-    session_end="timestamp_ntz",
-    duration_seconds="long",
-    total_events="long",
-    **dict.fromkeys(STEP_COUNTS.values(), "long"),
-    session_revenue="decimal(20,2)",
-    converted="boolean",
-    device="string",
-    traffic_source="string",
-    first_event_id="string",
-)
+_SESSION_SPANS = schema_of(schema_of(user_id="long"), cutting.DESCRIPTION, first_event_id="string")
 _CART = ["user_id", "product_id"]
 _PURCHASES = schema_of(user_id="long", product_id="long", purchased_at="timestamp_ntz")
 _OUTCOMES = schema_of(
@@ -42,13 +30,6 @@ _OUTCOMES = schema_of(
 )
 
 
-def _time_range(events: DataFrame, margin_minutes: int) -> tuple[Column, Column]:
-    """The span of a batch's events widened by a margin, as literals that let a Parquet scan skip what lies outside."""
-    margin = f"INTERVAL {margin_minutes} MINUTES"
-    first, last = events.selectExpr("string(min(event_timestamp))", "string(max(event_timestamp))").first()
-    return F.lit(first).cast("timestamp_ntz") - F.expr(margin), F.lit(last).cast("timestamp_ntz") + F.expr(margin)
-
-
 def sessions(
     spark: SparkSession, feed: Feed, output: str, inactivity_minutes: int = cutting.DEFAULT_GAP_MINUTES
 ) -> JobResult:
@@ -59,7 +40,7 @@ def sessions(
     )
 
     def update(events: DataFrame, batch_id: int) -> None:
-        earliest, latest = _time_range(events, inactivity_minutes + 1)
+        earliest, latest = time_range(events, "event_timestamp", inactivity_minutes + 1)
         in_range = table.read().where((F.col("session_end") >= earliest) & (F.col("session_start") <= latest))
         reopened = materialize(in_range.join(events.select("user_id").distinct(), "user_id", "semi"))
         arrived = cutting.summarize_slots(events, inactivity_minutes, *cutting.span_measures()).drop("slot")
@@ -81,25 +62,28 @@ def cart_outcomes(spark: SparkSession, feed: Feed, output: str, wait_minutes: in
     purchase_log = f"{output}/purchases"
 
     def update(events: DataFrame, batch_id: int) -> None:
-        earliest, latest = _time_range(events, wait_minutes)
-        bought = events.where("event_type = 'purchase'").selectExpr(*_CART, "event_timestamp AS purchased_at")
-        append_batch(bought, purchase_log, batch_id)
-        added = events.where("event_type = 'add_to_cart'").selectExpr(
-            "event_id", *_CART, "event_timestamp AS carted_at"
+        nearby = time_range(events, "event_timestamp", wait_minutes)
+        touched = materialize(events.select(*_CART).distinct())
+        added, bought = (events.where(F.col("event_type") == step) for step in ("add_to_cart", "purchase"))
+        append_batch(bought.selectExpr(*_CART, "event_timestamp AS purchased_at"), purchase_log, batch_id)
+        logged = read_appended(spark, purchase_log, _PURCHASES).where(F.col("purchased_at").between(*nearby))
+        reopened = table.read().where(F.col("carted_at").between(*nearby)).join(touched, _CART, "semi")
+        new = added.selectExpr("event_id", *_CART, "event_timestamp AS carted_at")
+        carts = new.union(reopened.select(*new.columns)).distinct()
+        table.upsert(
+            settle_carts(carts, logged.distinct().join(touched, _CART, "semi"), wait_minutes), position=batch_id
         )
-        stored = table.read().where(F.col("carted_at").between(earliest, latest))
-        reopened = stored.join(bought.select(*_CART).distinct(), _CART, "semi")
-        carts = materialize(added.union(reopened.select(*added.columns)).distinct())
-        logged = read_appended(spark, purchase_log, _PURCHASES).where(F.col("purchased_at").between(earliest, latest))
-        purchases = logged.join(carts.select(*_CART).distinct(), _CART, "semi").distinct()
-        in_time = f"next.purchased_at <= carted_at + INTERVAL {wait_minutes} MINUTES"
-        outcomes = as_of_join(carts, purchases, _CART, "carted_at", "purchased_at", "next", forward=True).selectExpr(
-            "*",
-            f"IF({in_time}, next.purchased_at, NULL) AS purchased_at",
-            f"IF({in_time}, 'purchased', 'abandoned') AS outcome",
-        )
-        table.upsert(outcomes, position=batch_id)
 
     trade = product_events(timed_user_events(feed.read(spark, EVENTS)), ("add_to_cart", "purchase"))
     stream = trade.select("event_id", *_CART, "event_type", "event_timestamp")
     return JobResult(feed.apply_batches(stream, output, table, update))
+
+
+def settle_carts(carts: DataFrame, purchases: DataFrame, wait_minutes: int) -> DataFrame:
+    """Add the `outcome`, and the first of the user's distinct `purchases` of the product within the wait."""
+    in_time = f"next.purchased_at <= carted_at + INTERVAL {wait_minutes} MINUTES"
+    return as_of_join(carts, purchases, _CART, "carted_at", "purchased_at", "next", forward=True).selectExpr(
+        *carts.columns,
+        f"IF({in_time}, next.purchased_at, NULL) AS purchased_at",
+        f"IF({in_time}, 'purchased', 'abandoned') AS outcome",
+    )

@@ -133,7 +133,8 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     assert_rows(graph.connected_components(longs(spark, edges, "source", "target")), expected)
 
 
-def test_label_propagation_is_synchronous_and_breaks_ties_downwards(spark, rng):
+def test_label_propagation_is_synchronous_and_unaffected_by_salting(spark, rng, monkeypatch):
+    monkeypatch.setattr(skew, "CROWD_ROWS", 4)
     edges = rng.sample(list(combinations(range(40), 2)), 60)
     voters = defaultdict(set)
     for a, b in edges:
