@@ -91,10 +91,11 @@ def encode_features(training: DataFrame) -> DataFrame:
 def moments(rows: DataFrame) -> list[Column]:
     """Aggregates over groups of the training `rows` that hold all that fitting and squared errors need.
 
-    Product ids are measured from an `origin` near one of them, so that ids in the trillions cost no precision.
+    Product ids are measured from an `origin`, so that ids which are all in the trillions cost no precision. Any
+    origin gives the same model, so a glance at a few rows is enough to choose one.
     """
-    example = rows.select("product_id").dropna().first()
-    origin = int(example[0] / _ORIGIN_STEP) * _ORIGIN_STEP if example else 0
+    nearest_zero = min((row[0] for row in rows.select("product_id").dropna().take(1000)), key=abs, default=0)
+    origin = int(nearest_zero / _ORIGIN_STEP) * _ORIGIN_STEP
     x, y = f"(double(product_id) - {origin}D)", "double(revenue)"
     return [
         F.expr(f"{origin}D AS origin"),

@@ -41,14 +41,16 @@ def funnel(spark: SparkSession, feed: Feed, output: str) -> JobResult:
     milestone = F.expr(f"explode(IF(event_type IN {STEPS}, array('visit', event_type), array('visit'))) AS milestone")
     milestones = first_seen(feed.read(spark, EVENTS).select("user_id", *SEGMENT, event_date(), milestone))
 
-    def update(new: DataFrame, batch_id: int) -> None:
+    def count(new: DataFrame) -> DataFrame:
+        reached = (F.expr(f"count_if(milestone = '{step}') AS {step}_visits") for step in STEPS)
+        return new.groupBy(*SEGMENT).agg(F.expr("count_if(milestone = 'visit') AS visits"), *reached)
+
+    def update(gained: DataFrame, batch_id: int) -> None:
         if batch_id > counts.position:
-            reached = (F.expr(f"count_if(milestone = '{step}') AS {step}_visits") for step in STEPS)
-            gained = new.groupBy(*SEGMENT).agg(F.expr("count_if(milestone = 'visit') AS visits"), *reached)
             counts.add_counts(gained, batch_id)
         rates.overwrite(funnel_rates(counts.read()), batch_id)
 
-    return JobResult(feed.apply_batches(milestones, output, rates, update))
+    return JobResult(feed.apply_batches(milestones, output, rates, update, condense=count))
 
 
 def revenue_windows(
@@ -59,16 +61,16 @@ def revenue_windows(
     timed = feed.read(spark, EVENTS).where("event_timestamp IS NOT NULL")
     events = first_seen(timed.select("event_id", "event_timestamp", "traffic_source", "event_type", "revenue"))
 
-    def update(new: DataFrame, batch_id: int) -> None:
+    def count(new: DataFrame) -> DataFrame:
         window = F.window("event_timestamp", f"{length_minutes} minutes", f"{step_minutes} minutes")
         totals = new.groupBy(window, "traffic_source").agg(
             F.expr("count(*) AS total_events"),
             *step_counts(("purchase",)),
             money_total("revenue", "event_type = 'purchase'").alias("revenue"),
         )
-        table.add_counts(totals.selectExpr("window.start AS window_start", "window.end AS window_end", "*"), batch_id)
+        return totals.selectExpr("window.start AS window_start", "window.end AS window_end", "* EXCEPT (window)")
 
-    return JobResult(feed.apply_batches(events, output, table, update))
+    return JobResult(feed.apply_batches(events, output, table, table.add_counts, condense=count))
 
 
 def trending_products(spark: SparkSession, feed: Feed, output: str, count: int = 10) -> JobResult:
@@ -81,15 +83,18 @@ def trending_products(spark: SparkSession, feed: Feed, output: str, count: int =
         .select(hour_start("event_timestamp").alias("hour_start"), "product_id", "user_id")
     )
 
-    def update(new: DataFrame, batch_id: int) -> None:
-        in_range = F.col("hour_start").between(*time_range(new, "hour_start"))
+    def tally(new: DataFrame) -> DataFrame:
+        return new.groupBy(*audiences.key).agg(F.expr("count(*) AS users"))
+
+    def update(gained: DataFrame, batch_id: int) -> None:
+        in_range = F.col("hour_start").between(*time_range(gained, "hour_start"))
         if batch_id > audiences.position:
-            audiences.add_counts(new.groupBy(*audiences.key).agg(F.expr("count(*) AS users")), batch_id, in_range)
-        changed_hours = audiences.read().where(in_range).join(new.select("hour_start").distinct(), "hour_start", "semi")
-        leaders = top_per_group(changed_hours, ["hour_start"], [F.desc("users"), "product_id"], count, "product_rank")
+            audiences.add_counts(gained, batch_id, within=in_range)
+        changed = audiences.read().where(in_range).join(gained.select("hour_start").distinct(), "hour_start", "semi")
+        leaders = top_per_group(changed, ["hour_start"], [F.desc("users"), "product_id"], count, "product_rank")
         lists.upsert(leaders, position=batch_id)
 
-    return JobResult(feed.apply_batches(first_seen(touches), output, lists, update))
+    return JobResult(feed.apply_batches(first_seen(touches), output, lists, update, condense=tally))
 
 
 def pair_counts(spark: SparkSession, feed: Feed, output: str) -> JobResult:

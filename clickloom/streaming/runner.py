@@ -75,9 +75,14 @@ class Feed:
         return read_appended(spark, path, stream.schema)
 
     def apply_batches(
-        self, stream: DataFrame, output: str, table: KeyedTable, apply: Callable[[DataFrame, int], None]
+        self,
+        stream: DataFrame,
+        output: str,
+        table: KeyedTable,
+        apply: Callable[[DataFrame, int], None],
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> DataFrame:
-        """Call `apply(rows, batch_id)` on each micro-batch's new or changed rows, and return the table at the end.
+        """Call `apply(rows, batch_id)` on each micro-batch, condensed and materialized. Returns the final table.
 
         The last thing that `apply` does must be a write to `table` with the batch id as its position. A batch that
         Spark replays after a stop is skipped if that write got through.
@@ -88,7 +93,7 @@ class Feed:
             with short_lived_scratch(spark):
                 # Evaluating the batch exactly once commits its state. It is read back in the caller's session,
                 # because a stateful stream's own session has adaptive execution switched off.
-                rows = materialize(batch, reader=spark)
+                rows = materialize(condense(batch), reader=spark)
                 if batch_id > table.position:
                     apply(rows, batch_id)
 

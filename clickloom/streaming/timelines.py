@@ -39,18 +39,21 @@ def sessions(
         "struct(false AS untimed, session_start AS event_timestamp, first_event_id AS event_id, device, traffic_source)"
     )
 
-    def update(events: DataFrame, batch_id: int) -> None:
-        earliest, latest = time_range(events, "event_timestamp", inactivity_minutes + 1)
+    def into_spans(events: DataFrame) -> DataFrame:
+        return cutting.summarize_slots(events, inactivity_minutes, *cutting.span_measures()).drop("slot")
+
+    def update(arrived: DataFrame, batch_id: int) -> None:
+        ends = arrived.selectExpr("stack(2, session_start, session_end) AS at")
+        earliest, latest = time_range(ends, "at", inactivity_minutes + 1)
         in_range = table.read().where((F.col("session_end") >= earliest) & (F.col("session_start") <= latest))
-        reopened = materialize(in_range.join(events.select("user_id").distinct(), "user_id", "semi"))
-        arrived = cutting.summarize_slots(events, inactivity_minutes, *cutting.span_measures()).drop("slot")
+        reopened = materialize(in_range.join(arrived, "user_id", "semi"))
         spans = arrived.union(reopened.withColumn("first_touch", first_touch).select(*arrived.columns))
         merged = cutting.merge_into_sessions(spans, inactivity_minutes)
         rows = cutting.describe_sessions(merged, "user_id", F.expr("first_touch.event_id AS first_event_id"))
         table.upsert(rows, delete=reopened, position=batch_id)
 
     stream = timed_user_events(feed.read(spark, EVENTS)).drop("product_id", "category")
-    return JobResult(feed.apply_batches(stream, output, table, update).drop("first_event_id"))
+    return JobResult(feed.apply_batches(stream, output, table, update, condense=into_spans).drop("first_event_id"))
 
 
 def cart_outcomes(spark: SparkSession, feed: Feed, output: str, wait_minutes: int = 60) -> JobResult:
