@@ -5,15 +5,21 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Results never depend on these. They make skewed joins split wherever they occur, and trim overhead.
+# Results never depend on these.
 RECOMMENDED = {
+    # Split skewed joins wherever they occur, and hash instead of sorting when partitions turn out small.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Trim the fixed cost of a stage, which adds up over iterations and micro-batches.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
+    # Let Spark remove the checkpoints that MLlib makes once they are no longer needed.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

@@ -10,6 +10,8 @@ from tests import made_up
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    # With inputs this small, the JVM's optimizing compiler costs more time than it saves.
+    os.environ.setdefault("JAVA_TOOL_OPTIONS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
     session = open_session(
         "clickloom tests",
         {
@@ -21,6 +23,7 @@ def spark(tmp_path_factory):
             # A zone that skips an hour within the data's time span; no result may depend on it.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.buffer.pageSize": "1m",
             "spark.sql.ui.retainedExecutions": "10",
             "spark.ui.showConsoleProgress": "false",
         },
