@@ -11,7 +11,7 @@ from clickloom.ingest.hits import enrich_hits, event_uuid
 from clickloom.ingest.store import EventStore
 from clickloom.plans.running import JobResult, reported, side_by_side
 from clickloom.plans.scratch import materialize
-from clickloom.sources.keyed import KeyedTable
+from clickloom.sources.keyed import KeyedTable, read_keyed
 from clickloom.sources.tables import read_table, replace_table, require_apart
 
 _BY_DATE = ["event_date"]
@@ -108,3 +108,8 @@ def merge_deliveries(spark: SparkSession, source: str, deliveries: str, output:
     store = EventStore(start.read(), f"{output}/deliveries")
     version = store.merge(late)
     return reported("merge-deliveries", store.with_merge_actions(), event_version=version)
+
+
+def read_merged_events(spark: SparkSession, output: str) -> DataFrame:
+    """The current events of the table that `merge_deliveries` keeps under `output`."""
+    return EventStore(read_keyed(spark, f"{output}/start"), f"{output}/deliveries").events()

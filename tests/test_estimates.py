@@ -23,6 +23,11 @@ from tests.made_up import event, events_frame, read_rows, write_shop
 from tests.test_operators import exact_page_rank
 
 
+@pytest.fixture(params=["medium_shop", "awkward_shop"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 def test_reach_is_close_for_every_period(spark, on_every_shop):
     def check(data_dir):
         starts = {"day": "event_timestamp::DATE", "week": "date_trunc('week', event_timestamp)::DATE", "all": "NULL"}
@@ -63,13 +68,13 @@ def test_sketches_stay_close_for_audiences_far_larger_than_themselves(spark):
         assert row.approx_users == pytest.approx(row.total_events, rel=0.03)
 
 
-def test_session_quantiles_are_within_half_a_percent_in_rank(spark, medium_shop):
+def test_session_quantiles_are_within_half_a_percent_in_rank(spark, data_dir):
     metrics = ["duration_seconds", "total_events", "session_revenue"]
     values = defaultdict(list)
-    for device, *measured in sql_rows(medium_shop, f"SELECT device, {', '.join(metrics)} FROM {TIMED_SESSIONS}"):
+    for device, *measured in sql_rows(data_dir, f"SELECT device, {', '.join(metrics)} FROM {TIMED_SESSIONS}"):
         for metric, value in zip(metrics, measured):
             values[device, metric].append(float(value or 0))
-    found = sessions.approximate_quantiles(spark, medium_shop).collect()
+    found = sessions.approximate_quantiles(spark, data_dir).collect()
     assert_rows(
         [row[:4] for row in found], [(*key, p, len(values[key])) for key in values for p in (25, 50, 75, 90, 99)]
     )
@@ -80,12 +85,12 @@ def test_session_quantiles_are_within_half_a_percent_in_rank(spark, medium_shop)
         assert (group <= estimate).sum() >= size * (percent - 0.5) / 100 - 1
 
 
-def test_a_user_sample_holds_whole_histories_and_scales_their_funnel(spark, medium_shop, tmp_path):
-    estimate = sample_funnel(spark, EVENTS.path(medium_shop), f"{tmp_path}/sample").table
+def test_a_user_sample_holds_whole_histories_and_scales_their_funnel(spark, data_dir, tmp_path):
+    estimate = sample_funnel(spark, EVENTS.path(data_dir), f"{tmp_path}/sample").table
     sample = read_rows(tmp_path / "sample")
     users = {row[1] for row in sample}
     assert None not in users
-    assert_rows(sample, [row for row in read_rows(EVENTS.path(medium_shop)) if row[1] in users])
+    assert_rows(sample, [row for row in read_rows(EVENTS.path(data_dir)) if row[1] in users])
     scaled = f"SELECT traffic_source, device, step, 10 * sessions FROM ({FUNNEL})"
     assert_rows(estimate, sql_rows(write_shop(tmp_path / "shop", raw_events=sample), scaled))
     assert sample_users(spark.range(0, 10**6, 10).toDF("user_id")).count() == pytest.approx(10_000, rel=0.04)

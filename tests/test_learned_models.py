@@ -166,8 +166,20 @@ def test_embeddings_bring_together_products_that_later_share_a_session(spark, me
     assert np.mean(ranks) > 0.75
 
 
-def test_no_products_have_no_embeddings(spark, empty_shop):
-    assert queries.product_embeddings(spark, empty_shop).isEmpty()
+def test_every_product_browsed_next_to_another_gets_a_unit_vector(spark, on_every_shop):
+    def check(data_dir):
+        contexts = f"""
+            SELECT product, count(*) FROM (
+                SELECT unnest([product_id, prior]) AS product FROM (
+                    SELECT product_id, lag(product_id) OVER (PARTITION BY session_id ORDER BY place) AS prior
+                    FROM {timed()} WHERE {IS_PRODUCT_EVENT})
+                WHERE product_id <> prior)
+            GROUP BY 1"""
+        found = queries.product_embeddings(spark, data_dir).collect()
+        assert_rows([row[:2] for row in found], sql_rows(data_dir, contexts))
+        assert all(math.hypot(*row.embedding) == pytest.approx(1, abs=1e-5) for row in found)
+
+    on_every_shop(check)
 
 
 def assert_sound_segments(spark, data_dir):

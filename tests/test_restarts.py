@@ -15,7 +15,7 @@ from clickloom.catalog.jobs import apply_product_changes
 from clickloom.funnels import duckdb_sql as funnels_sql
 from clickloom.funnels.jobs import update_daily_funnel
 from clickloom.ingest.duckdb_sql import MERGED_EVENTS
-from clickloom.ingest.jobs import merge_deliveries
+from clickloom.ingest.jobs import merge_deliveries, read_merged_events
 from clickloom.models.duckdb_sql import TRAINING_SET
 from clickloom.plans import batches
 from clickloom.sessions import duckdb_sql as sessions_sql
@@ -64,6 +64,8 @@ def test_only_what_a_delivery_changes_is_redone_and_nothing_stale_remains(spark,
         [(n, at("2025-04-01"), *row) for n, row in enumerate([resent, moved])],
         schemas.DELIVERIES,
     )
+    merge_deliveries(spark, source, late, f"{tmp_path}/merged")
+    assert_rows(read_merged_events(spark, f"{tmp_path}/merged"), [resent, moved, rows[2]])
     sessions = update_sessions(spark, source, late, f"{tmp_path}/sessions")
     assert sessions.report["users_redone"] == 2
     assert_rows(sessions.table.select("session_id"), [("1-1",), ("3-1",), ("7-1",)])
