@@ -149,6 +149,8 @@ class _Automaton:
         left_over = 1 - per_count * self.count
         probability = (self.count + 1) / (tokens_plus_types + 1)
         self._target, self._failure = np.arange(len(self.count)), np.full(len(self.count), _ROOT)
+        if self._order == 1:
+            self._target[:] = _ROOT
         arc_keys = np.arange(len(self.count))
 
         ending_at, numbered = self.labels.copy(), self._alphabet
