@@ -25,8 +25,21 @@ from clickloom.sources import files
 
 # The split pattern of the GPT-2 family: contractions, letters, digits, other signs, and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Letters and digits assigned after Unicode 16. The regex module knows them, but to tiktoken they are still signs.
+_TOO_RECENT = regex.compile(
+    "[\u0558\u058b\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2\ua7f1\uab6c\uab6d"
+    "\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee\U00011b0a"
+    "\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f\U00012475-\U0001247f\U00012550-\U00012686"
+    "\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
+    "\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2\U0001b123-\U0001b128"
+    "\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96\U0001dfcd-\U0001dfff"
+    "\U0001e6c0-\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479"
+    "\U0003d000-\U0003fc3f]"
+)
 _SLAB_BYTES = 4 << 20
 _REMEMBERED_PAIRS = 1 << 19
+# The empty token that a piece's first token follows.
+_START = -1
 
 
 def encode_texts(
@@ -84,7 +97,7 @@ class Codec:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for every single byte")
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
-        self._tokens = {rank: token for token, rank in self._ranks.items()}
+        self._tokens = {rank: token for token, rank in self._ranks.items()} | {_START: ""}
         self._unknown = max(ranks.values()) + 1
         by_id = {rank: token for token, rank in ranks.items()}
         self._bytes = pa.array([by_id.get(rank, "\ufffd".encode()) for rank in range(self._unknown + 1)])
@@ -95,7 +108,7 @@ class Codec:
             prefixes = (self._matcher.get(token[:end], None) for end in range(len(token) - 1, 0, -1))
             self._matcher.add_word(token, (self._ranks[token], len(token), next(filter(None, prefixes), None)))
         self._matcher.make_automaton()
-        self._split = regex.compile(pattern).findall
+        self._pattern = regex.compile(pattern)
         self._compatible: dict[int, bool] = {}
         self._words = WordCache(lambda words: map(self._encode_word, words))
 
@@ -116,6 +129,11 @@ class Codec:
             ids.extend([self._ranks[piece]] if piece in self._ranks else self._backtrack(piece))
         return ids.tobytes()
 
+    def _split(self, word: str) -> list[str]:
+        if word.isascii() or not _TOO_RECENT.search(word):
+            return self._pattern.findall(word)
+        return [word[slice(*match.span())] for match in self._pattern.finditer(_TOO_RECENT.sub("\ufffd", word))]
+
     def _backtrack(self, piece: str) -> list[int]:
         longest = [None] * (len(piece) + 1)
         for last, match in self._matcher.iter(piece):
@@ -126,7 +144,7 @@ class Codec:
                 dead_end[position] = True
                 _, length, match = taken.pop()
                 position -= length
-            elif dead_end[position + match[1]] or (taken and not self._may_follow(taken[-1][0], match[0])):
+            elif dead_end[position + match[1]] or not self._may_follow(taken[-1][0] if taken else _START, match[0]):
                 match = match[2]
             else:
                 taken.append(match)
@@ -155,4 +173,4 @@ class Codec:
                 ranks[at] = rank_of(parts[at] + parts[at + 1], never)
             if at:
                 ranks[at - 1] = rank_of(parts[at - 1] + parts[at], never)
-        return parts == [left, right]
+        return parts == ([left, right] if left else [right])
