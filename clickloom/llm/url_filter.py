@@ -4,7 +4,6 @@ Features, gradients and verdicts are all SQL expressions. Filtering is a single
 without Python on the executors.
 """
 
-import json
 from collections import deque
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -37,7 +36,8 @@ class UrlModel:
 
     def block_chance(self, features: Column) -> Column:
         """The probability that a URL with these hashed n-grams should be blocked."""
-        weights = F.from_json(F.lit(json.dumps(self.weights)), "array<double>")
+        # One call to the JVM, where an array literal takes one per weight. The optimizer folds it to a constant.
+        weights = F.split(F.lit(",".join(map(repr, self.weights))), ",").cast("array<double>")
         margin = F.aggregate(
             features,
             F.expr("struct(0D AS total, 0 AS size)"),
@@ -90,10 +90,10 @@ def filter_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), t
     if unknown := {rule.verdict for rule in rules} - {"allow", "block"}:
         raise ValueError(f"A rule's verdict is allow or block, got {sorted(unknown)}")
     by_precedence = sorted(rules, key=lambda rule: (len(rule.host + rule.path), rule), reverse=True)
-    listed = json.dumps([rule._asdict() for rule in by_precedence])
+    listed = F.array(*(F.struct(*map(F.lit, rule)) for rule in by_precedence))
     host, path = F.concat(F.lit("."), "host"), F.col("path")
     fitting = F.filter(
-        F.from_json(F.lit(listed), "array<struct<verdict: string, host: string, path: string>>"),
+        listed.cast("array<struct<verdict: string, host: string, path: string>>"),
         lambda rule: host.endswith(F.concat(F.lit("."), rule.host)) & path.startswith(rule.path),
     )
     judged = _with_host_and_path(pages).withColumns(
