@@ -3,7 +3,8 @@
 Each language is a zstandard raw-content dictionary: plain sample text that the compressor may copy from.
 """
 
-from collections.abc import Mapping
+import string
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 import numpy as np
@@ -13,17 +14,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm.tasks import Columns, add_columns
-from clickloom.llm.texts import text_bytes
+from clickloom.llm.texts import WHITESPACE, folding, text_bytes
 from clickloom.operators.ordered import top_per_group
 
 UNDETERMINED = "und"
 # Texts are compressed piece by piece. A long text would otherwise serve as its own dictionary.
 _SEGMENT_BYTES = 2048
-_LEVEL = 3
+_LEVEL = 5
+# Case, digits, signs and line breaks say little about the language, and would only break up matches.
+_FOLD, _IGNORED = folding(WHITESPACE), (string.punctuation + string.digits).encode()
 
 
 def fit_dictionaries(
-    labelled: DataFrame, sample_rows: int = 256, sample_chars: int = 512, max_languages: int = 512
+    labelled: DataFrame, sample_rows: int = 1000, sample_chars: int = 256, max_languages: int = 256
 ) -> dict[str, bytes]:
     """A dictionary per language, from rows `(text, lang)`.
 
@@ -36,14 +39,31 @@ def fit_dictionaries(
     usable = labelled.selectExpr("CAST(lang AS string)", "CAST(text AS string)").dropna().where(_has_letter())
     excerpts = usable.selectExpr("lang", f"substring(text, {start}, {sample_chars}) AS excerpt").distinct()
     sample = top_per_group(excerpts, ["lang"], [F.xxhash64("excerpt"), "excerpt"], sample_rows, "rank")
-    joined = F.expr("CAST(array_join(sort_array(collect_list(struct(rank, excerpt))).excerpt, '\\n') AS binary)")
-    languages = sample.groupBy("lang").agg(joined).orderBy("lang").take(max_languages + 1)
+    in_order = F.expr("sort_array(collect_list(struct(rank, CAST(excerpt AS binary) AS excerpt))).excerpt")
+    languages = sample.groupBy("lang").agg(in_order).orderBy("lang").take(max_languages + 1)
     if len(languages) > max_languages:
         raise ValueError(f"The labels hold more than {max_languages} languages")
-    return {language: bytes(content) for language, content in languages}
+    return _most_typical({language: [_normalised(bytes(one)) for one in found] for language, found in languages})
 
 
-def identify_languages(documents: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = 0.02) -> DataFrame:
+def _most_typical(samples: Mapping[str, Sequence[bytes]]) -> dict[str, bytes]:
+    """Join the half of each language's excerpts that its other excerpts compress best, compared with all others'.
+
+    Labels are noisy, and a few foreign passages in a dictionary narrow the margin of every text in that language.
+    """
+    margins = {language: np.zeros(len(excerpts)) for language, excerpts in samples.items()}
+    for fold in (0, 1):
+        for language, excerpts in samples.items():
+            foreign = (one for other, more in samples.items() if other != language for one in more[1 - fold :: 2])
+            judge = _Classifier({"foreign": b" ".join(foreign), "own": b" ".join(excerpts[1 - fold :: 2])})
+            margins[language][fold::2] = [np.divide(*judge.sizes(excerpt)) for excerpt in excerpts[fold::2]]
+    return {
+        language: b" ".join(excerpts[at] for at in np.argsort(margins[language], kind="stable")[len(excerpts) // 2 :])
+        for language, excerpts in samples.items()
+    }
+
+
+def identify_languages(documents: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = 0.01) -> DataFrame:
     """Add `lang_pred`, `score` and `rejected` to rows with a `text`.
 
     `lang_pred` is the language under which the whole text compresses smallest, the alphabetically first if several
@@ -64,6 +84,10 @@ def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 
 
+def _normalised(text: bytes) -> bytes:
+    return text.decode(errors="replace").lower().encode().translate(_FOLD, _IGNORED)
+
+
 class _Classifier:
     def __init__(self, dictionaries: Mapping[str, bytes]):
         self._languages = sorted(dictionaries)
@@ -80,11 +104,14 @@ class _Classifier:
     def __call__(self, texts: pa.Array) -> Columns:
         return list(map(list, zip(*map(self._judge, texts.to_pylist()))))
 
+    def sizes(self, text: bytes) -> list[int]:
+        segments = [text[start : start + _SEGMENT_BYTES] for start in range(0, len(text) or 1, _SEGMENT_BYTES)]
+        return [sum(map(len, map(compressor.compress, segments))) for compressor in self._compressors]
+
     def _judge(self, text: bytes) -> tuple[str, float]:
         if not text or not self._languages:
             return UNDETERMINED, 0.0
-        segments = [text[start : start + _SEGMENT_BYTES] for start in range(0, len(text), _SEGMENT_BYTES)]
-        sizes = [sum(map(len, map(compressor.compress, segments))) for compressor in self._compressors]
+        sizes = self.sizes(_normalised(text))
         best = int(np.argmin(sizes[: len(self._languages)]))
         smallest = sizes.pop(best)
         return self._languages[best], max(0.0, 1 - smallest / min(sizes))
