@@ -1,49 +1,74 @@
 """Table-to-table jobs that write product pairs."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from clickloom import schemas
 from clickloom.affinity import lift
 from clickloom.affinity.neighbours import related_products
-from clickloom.ingest.store import EventStore
-from clickloom.plans.running import JobResult, reported
+from clickloom.ingest.store import DatedEventStore
+from clickloom.operators.joins import null_safe_join
+from clickloom.plans.running import JobResult, reported, side_by_side
 from clickloom.plans.scratch import discards_scratch, materialize
-from clickloom.sources.keyed import KeyedTable
-from clickloom.sources.tables import read_table, replace_table, require_apart
+from clickloom.sources import files
+from clickloom.sources.keyed import BY_USER, KeyedTable
+from clickloom.sources.tables import read_columns, read_table, replace_table, require_apart, table_exists
 
 PAIR_COUNTS = schemas.schema_of(
     product_a="long", category_a="string", product_b="long", category_b="string", co_occurrence_count="long"
 )
+_INTERACTIONS = schemas.schema_of(user_id="long", product_id="long", category="string", events="long")
+_AUDIENCES = schemas.schema_of(product_id="long", users="long")
 
 
 @discards_scratch
 def build_product_pairs(spark: SparkSession, source: str, output: str) -> JobResult:
-    """Replace the table of product pairs with their co-occurrence count and lift. It reads highest lift first."""
+    """Replace the table of product pairs with their co-occurrence count and lift, stored highest lift first."""
     require_apart(spark, [source], [output])
-    pairs = replace_table(lift.product_lift(read_table(spark, source, schemas.EVENTS)), output)
-    return JobResult(pairs.orderBy(F.desc("lift"), "product_a", "product_b"))
+    events = read_columns(spark, source, schemas.EVENTS, ("event_type", *lift.INTERACTION))
+    return JobResult(replace_table(lift.highest_lift_first(lift.product_lift(events)), output))
 
 
 @discards_scratch
 def update_product_pairs(spark: SparkSession, source: str, deliveries: str, state: str, output: str) -> JobResult:
     """Adjust the pair counts stored under `state` for late deliveries, and replace the pair table from them.
 
-    The first run counts the pairs of `source`. After that only interactions that came or went are paired. Lift
-    depends on the number of all users, which is why the pair table itself is always written anew.
+    The first run stores the pairs, audiences and interactions of `source`. After that only the changed events are
+    read, and only interactions that came or went are paired. Lift depends on the number of all users, which is why
+    the pair table itself is written anew whenever a delivery is new.
     """
     require_apart(spark, [source, deliveries], [state, output])
-    store = EventStore(read_table(spark, source, schemas.EVENTS), f"{state}/deliveries")
-    counts = KeyedTable(spark, f"{state}/pair_counts", PAIR_COUNTS, key=lift.PAIR)
+    store = DatedEventStore(spark, source, state)
+    counts = KeyedTable(spark, f"{state}/pair_counts", PAIR_COUNTS, lift.PAIR, counters=True)
+    audiences = KeyedTable(spark, f"{state}/audiences", _AUDIENCES, ["product_id"], counters=True)
+    touched = KeyedTable(spark, f"{state}/interactions", _INTERACTIONS, lift.INTERACTION, BY_USER, counters=True)
+    if touched.version == 0:
+        first, version = materialize(lift.interaction_events(store.events())), store.version
+        all_new = first.selectExpr("*", "false AS existed", "true AS exists")
+        side_by_side(
+            spark,
+            lambda: counts.overwrite(lift.pair_counts(first), version),
+            lambda: audiences.overwrite(lift.audience_adjustments(all_new), version),
+        )
+        touched.overwrite(first, version)
 
-    def build(events: DataFrame) -> DataFrame:
-        return lift.pair_counts(materialize(lift.interactions(events)))
+    late = read_table(spark, deliveries, schemas.DELIVERIES)
+    for changed, version in store.catch_up([counts, audiences, touched], late):
+        gained = materialize(lift.interaction_events(changed, "sign").where("events != 0"))
+        stored = null_safe_join(touched.read(where=touched.partitions_of(gained)), gained, ["user_id"], "semi")
+        compared = materialize(lift.compare_interactions(stored, gained))
+        if counts.position < version:
+            counts.add_counts(lift.pair_count_adjustments(compared), version)
+        if audiences.position < version:
+            audiences.add_counts(lift.audience_adjustments(compared), version)
+        touched.add_counts(gained, version)
 
-    since, until = store.advance(counts, read_table(spark, deliveries, schemas.DELIVERIES), build)
-    compared = materialize(lift.compare_interactions(store.events(since), store.events(until)))
-    counts.add_counts(lift.pair_count_adjustments(compared), position=until)
-    pairs = replace_table(lift.with_lift(counts.read(), compared.where("exists")), output)
-    return reported("update-pairs", pairs, event_version=until)
+    record, publication = f"{state}/_published", f"{store.version} {output}"
+    if files.read_note(spark, record) != publication or not table_exists(spark, output):
+        users = materialize(audiences.read())
+        total_users = users.where("product_id IS NULL").selectExpr("coalesce(sum(users), 0)").first()[0]
+        replace_table(lift.highest_lift_first(lift.with_lift(counts.read(), users, total_users)), output)
+        files.write_text(spark, record, publication)
+    return reported("update-pairs", read_table(spark, output), event_version=store.version)
 
 
 @discards_scratch

@@ -14,10 +14,12 @@ from clickloom.plans.running import side_by_side
 from clickloom.plans.scratch import materialize
 
 PAIR = ("product_a", "category_a", "product_b", "category_b")
+INTERACTION = ("user_id", "product_id", "category")
 
-_INTERACTION = ("user_id", "product_id", "category")
 # A product seen under two categories pairs separately under each, but never with itself.
 _VARIANT = "struct(product_id, category)"
+# With up to this many categories, pairs are made and shuffled with a number in place of the category's text.
+_NUMBERED_CATEGORIES = 256
 _AS_PAIR = (
     "a.product_id AS product_a",
     "a.category AS category_a",
@@ -28,14 +30,14 @@ _AS_PAIR = (
 
 def interactions(events: DataFrame, steps: tuple[str, ...] = PRODUCT_STEPS) -> DataFrame:
     """The distinct (user, product, category) of product events. Logged-out visitors are one null user."""
-    return product_events(events, steps).select(*_INTERACTION).distinct()
+    return product_events(events, steps).select(*INTERACTION).distinct()
 
 
 def interaction_strengths(events: DataFrame) -> DataFrame:
     """`interactions`, each with its number of events per type and the time of the latest."""
     return (
-        each_event_once(product_events(events), *_INTERACTION, "event_type", "event_timestamp")
-        .groupBy(*_INTERACTION)
+        each_event_once(product_events(events), *INTERACTION, "event_type", "event_timestamp")
+        .groupBy(*INTERACTION)
         .agg(*step_counts(PRODUCT_STEPS), F.expr("max(event_timestamp) AS last_seen"))
     )
 
@@ -52,8 +54,18 @@ def _audiences(touched: DataFrame) -> DataFrame:
 
 def pair_counts(touched: DataFrame) -> DataFrame:
     """From materialized `interactions`, the number of known users who have both of two products."""
+    known = touched.where("user_id IS NOT NULL")
+    categories = [name for name, in known.select("category").dropna().distinct().take(_NUMBERED_CATEGORIES + 1)]
+    if len(categories) > _NUMBERED_CATEGORIES:
+        return _count_pairs(known)
+    names = F.lit(categories).cast("array<string>")
+    counts = _count_pairs(known.withColumn("category", F.array_position(names, F.col("category")).cast("int")))
+    return counts.withColumns({side: F.element_at(names, F.col(side)) for side in ("category_a", "category_b")})
+
+
+def _count_pairs(known: DataFrame) -> DataFrame:
     return (
-        pairs_within(touched.where("user_id IS NOT NULL"), ["user_id"], _VARIANT)
+        pairs_within(known, ["user_id"], _VARIANT)
         .selectExpr(*_AS_PAIR)
         .where("product_a != product_b")
         .groupBy(*PAIR)
@@ -61,11 +73,8 @@ def pair_counts(touched: DataFrame) -> DataFrame:
     )
 
 
-def with_lift(counts: DataFrame, touched: DataFrame) -> DataFrame:
-    """Add `lift`, to two decimals, to the `pair_counts` of the materialized interactions `touched`."""
-    audiences, total_users = side_by_side(
-        touched.sparkSession, lambda: materialize(_audiences(touched)), touched.select("user_id").distinct().count
-    )
+def with_lift(counts: DataFrame, audiences: DataFrame, total_users: int) -> DataFrame:
+    """Add `lift`, to two decimals, to `pair_counts`, given each product's `users` and the number of all users."""
     lift = rounded_ratio(["co_occurrence_count", str(total_users)], ["users_a", "users_b"], 2)
     return (
         counts.join(audiences.toDF("product_a", "users_a"), "product_a")
@@ -74,18 +83,40 @@ def with_lift(counts: DataFrame, touched: DataFrame) -> DataFrame:
     )
 
 
+def highest_lift_first(pairs: DataFrame) -> DataFrame:
+    """Scored pairs sorted for reading."""
+    return pairs.orderBy(F.desc("lift"), "product_a", "product_b")
+
+
 def product_lift(events: DataFrame, steps: tuple[str, ...] = PRODUCT_STEPS) -> DataFrame:
     """Every two products that some user touched, with the number of such users and their lift."""
     touched = materialize(interactions(events, steps))
-    return with_lift(pair_counts(touched), touched)
+    parts = side_by_side(
+        events.sparkSession,
+        lambda: pair_counts(touched),
+        lambda: materialize(_audiences(touched)),
+        touched.select("user_id").distinct().count,
+    )
+    return with_lift(*parts)
+
+
+def interaction_events(events: DataFrame, weight: str = "1") -> DataFrame:
+    """`interactions`, each with the summed `weight` of its `events`."""
+    return product_events(events).groupBy(*INTERACTION).agg(F.expr(f"sum({weight}) AS events"))
+
+
+def compare_interactions(stored: DataFrame, gained: DataFrame) -> DataFrame:
+    """From `interaction_events` and what is added to them, whether each interaction `existed` and `exists`."""
+    both = stored.selectExpr("*", "true AS existed").union(gained.selectExpr("*", "false"))
+    return both.groupBy(*INTERACTION).agg(F.expr("any(existed) AS existed"), F.expr("sum(events) > 0 AS exists"))
 
 
-def compare_interactions(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The interactions of either of two event tables, each marked by whether it `existed` and `exists`."""
-    old = product_events(before).selectExpr(*_INTERACTION, "false AS is_new")
-    new = product_events(after).selectExpr(*_INTERACTION, "true AS is_new")
-    marks = F.expr("any(NOT is_new) AS existed"), F.expr("any(is_new) AS exists")
-    return old.union(new).groupBy(*_INTERACTION).agg(*marks)
+def audience_adjustments(compared: DataFrame) -> DataFrame:
+    """From `compare_interactions`, the `users` that each product gains. The null product counts all engaged users."""
+    change = F.expr("int(any(exists)) - int(any(existed)) AS change")
+    by_user = compared.groupingSets([["user_id", "product_id"], ["user_id"]], "user_id", "product_id").agg(change)
+    counted = by_user.where("change != 0 AND (user_id IS NOT NULL OR product_id IS NULL)")
+    return counted.groupBy("product_id").agg(F.expr("sum(change) AS users"))
 
 
 def pair_count_adjustments(compared: DataFrame) -> DataFrame:

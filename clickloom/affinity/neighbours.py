@@ -1,7 +1,7 @@
 """Products that share enough users: related lists, recommendations, bundles and groups.
 
 Everything here goes by known users and disregards categories. Because each result has a minimum number of
-common users, crawlers' baskets are never expanded into pairs; see `operators.pairs.frequent_sets`.
+common users, the 63 largest baskets need not be expanded into pairs; see `operators.pairs.frequent_sets`.
 """
 
 from functools import reduce

@@ -73,3 +73,19 @@ SELECT traffic_source, count(*) AS touches, {money("sum(worth) FILTER (opens)")}
        {money("sum(worth) FILTER (converted)")} AS last_touch_revenue, sum(worth::DOUBLE / steps) AS linear_revenue
 FROM touches GROUP BY 1
 """
+
+TIME_TO_FIRST_PURCHASE = f"""
+WITH timed AS (SELECT *, event_timestamp::DATE AS day FROM raw_events WHERE {TIMED}),
+users AS (
+    SELECT first(traffic_source ORDER BY event_timestamp, event_id) AS first_source, min(day) AS started,
+        min(day) FILTER (event_type = 'purchase') AS bought
+    FROM timed GROUP BY user_id),
+waits AS (
+    SELECT first_source, (coalesce(bought, (SELECT max(day) FROM timed)) - started)::INTEGER AS days_waited, bought
+    FROM users),
+steps AS (
+    SELECT first_source, days_waited,
+        (sum(count(*)) OVER (PARTITION BY first_source ORDER BY days_waited DESC))::BIGINT AS at_risk,
+        count(bought) AS buyers, count(*) - count(bought) AS censored
+    FROM waits GROUP BY first_source, days_waited)
+SELECT *, product(1 - buyers / at_risk) OVER (PARTITION BY first_source ORDER BY days_waited) AS survival FROM steps"""

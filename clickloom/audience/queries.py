@@ -23,6 +23,11 @@ def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.rolling_active_users(EVENTS.read(spark, data_dir))
 
 
+def time_to_first_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each source's users who have not bought yet, by days since their first visit."""
+    return users.time_to_first_purchase(EVENTS.read(spark, data_dir))
+
+
 def robots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crawlers and shared accounts, as flagged by the job that filters them out."""
     outputs = scratch_path(spark, "robots"), scratch_path(spark, "events")

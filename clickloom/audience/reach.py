@@ -34,21 +34,22 @@ def reach_by_period(sketches: DataFrame) -> DataFrame:
 
 
 def audience_overlap(events: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
-    """For every two sources, the estimated users reached by either and by both, from theta sketches."""
+    """For every two sources, the estimated users reached by either and by both, from theta sketches.
+
+    All pairs of sources are wanted, so they form one basket, whose sketches travel into its tiles.
+    """
     audiences = materialize(
         events.where("user_id IS NOT NULL AND traffic_source IS NOT NULL")
         .groupBy("traffic_source")
         .agg(F.expr(f"theta_sketch_agg(user_id, {bits}) AS users"), F.expr("0 AS shop"))
     )
     return (
-        pairs_within(audiences, ["shop"], "traffic_source")
-        .join(audiences.selectExpr("traffic_source AS a", "users AS users_a"), "a")
-        .join(audiences.selectExpr("traffic_source AS b", "users AS users_b"), "b")
+        pairs_within(audiences, ["shop"], "struct(traffic_source, users)")
         .selectExpr(
-            "a AS source_a",
-            "b AS source_b",
-            f"theta_sketch_estimate(theta_union(users_a, users_b, {bits})) AS approx_union",
-            "theta_sketch_estimate(theta_intersection(users_a, users_b)) AS approx_common",
+            "a.traffic_source AS source_a",
+            "b.traffic_source AS source_b",
+            f"theta_sketch_estimate(theta_union(a.users, b.users, {bits})) AS approx_union",
+            "theta_sketch_estimate(theta_intersection(a.users, b.users)) AS approx_common",
         )
         .withColumn("approx_common", F.least("approx_common", "approx_union"))
     )

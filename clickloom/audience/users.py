@@ -1,4 +1,4 @@
-"""Exact reports on users: lifetime profiles, cohorts, active users and robots.
+"""Exact reports on users: lifetime profiles, cohorts, active users, first purchases and robots.
 
 All of them go by the events that have a user and a time. Windows over a user see one row per day, week or
 clock slot, never the user's events.
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.clock import period_number, week_start
-from clickloom.functions.events import each_purchase_once, event_date, money_total, timed_user_events
+from clickloom.functions.events import each_event_once, each_purchase_once, event_date, money_total, timed_user_events
 from clickloom.sessions import cutting
 from clickloom.sessions.cutting import DEFAULT_GAP_MINUTES, SESSION, SLOT
 
@@ -119,13 +119,38 @@ def rolling_active_users(events: DataFrame, spans: tuple[int, ...] = (1, 7, 28))
     )
 
 
+def time_to_first_purchase(events: DataFrame) -> DataFrame:
+    """Per first-touch source, the Kaplan-Meier curve of the calendar days until a user's first purchase.
+
+    A user who has not bought is `censored` at the last date of the data. `survival` is the estimated share of users
+    who have still not bought after `days_waited`.
+    """
+    day = "CAST(event_timestamp AS DATE)"
+    users = materialize(
+        timed_user_events(events).groupBy("user_id").agg(
+            F.expr("min(struct(event_timestamp, event_id, traffic_source)).traffic_source AS first_source"),
+            F.expr(f"min({day}) AS started"),
+            F.expr(f"max({day}) AS last_seen"),
+            F.expr(f"min(IF(event_type = 'purchase', {day}, NULL)) AS bought"),
+        )
+    )
+    until = F.coalesce("bought", users.selectExpr("max(last_seen)").scalar())
+    steps = users.withColumn("days_waited", F.datediff(until, "started")).groupBy("first_source", "days_waited").agg(
+        F.expr("count(bought) AS buyers"), F.expr("count_if(bought IS NULL) AS censored")
+    )
+    source = Window.partitionBy("first_source")
+    at_risk = F.expr("sum(buyers + censored)").over(source.orderBy(F.desc("days_waited"))).alias("at_risk")
+    survival = F.product(F.expr("1 - buyers / at_risk")).over(source.orderBy("days_waited"))
+    return steps.select("first_source", "days_waited", at_risk, "buyers", "censored").withColumn("survival", survival)
+
+
 def find_robots(
     events: DataFrame, minute_limit: int = 20, session_limit: int = 100, gap_minutes: int = DEFAULT_GAP_MINUTES
 ) -> DataFrame:
     """Users with `minute_limit` events in a clock minute (`rate`), `session_limit` in a session (`size`) or both."""
     timed = timed_user_events(events)
     minutes = (
-        cutting.slotted_once(events, gap_minutes)
+        cutting.with_slot(each_event_once(timed, "user_id", "event_timestamp"), gap_minutes)
         .groupBy(*SLOT, period_number("event_timestamp"))
         .agg(F.expr("min(event_timestamp) AS at"), F.expr("count(*) AS events"))
     )

@@ -16,9 +16,10 @@ from clickloom.audience import jobs as audience
 from clickloom.catalog import jobs as catalog
 from clickloom.funnels import jobs as funnels
 from clickloom.ingest import jobs as ingest
+from clickloom.ingest import retention
 from clickloom.models import jobs as models
 from clickloom.models.store import UnknownModelError
-from clickloom.plans import batches
+from clickloom.plans import batches, releases
 from clickloom.plans.running import JobResult
 from clickloom.plans.settings import open_session
 from clickloom.sessions import jobs as sessions
@@ -52,12 +53,12 @@ def write_report(spark: SparkSession, name: str, data_dir: str, output: str) ->
 
 
 JOBS: dict[str, Callable[..., JobResult]] = {
-    "demo-data": ingest.build_demo_data,
     "build-events": ingest.build_events,
     "load-lines": ingest.load_lines,
     "check-quality": ingest.report_quality,
     "curate": ingest.curate,
     "merge-deliveries": ingest.merge_deliveries,
+    "expire-events": retention.expire_events,
     "apply-product-changes": catalog.apply_product_changes,
     "product-history": catalog.build_product_history,
     "sessions": sessions.build_sessions,
@@ -76,8 +77,11 @@ JOBS: dict[str, Callable[..., JobResult]] = {
     "compare-versions": models.compare_versions,
     "tune": models.tune,
     "train-segments": models.train_segments,
+    "history-features": models.build_history_features,
+    "forecast-demand": models.forecast_demand,
     "analytics": batches.run_analytics,
     "refresh-all": batches.refresh_all,
+    "publish-release": releases.publish_release,
     "stream-lines": events.ingest_lines,
     "stream-hits": events.enrich,
     "stream-dedup": events.deduplicate,

@@ -36,6 +36,7 @@ def _rates(units: str, events_per_step: str) -> str:
 VISIT_STEPS = _visits("raw_events")
 FUNNEL_COUNTS = f"SELECT traffic_source, device, {_TOTALS} FROM ({VISIT_STEPS}) GROUP BY ALL"
 FUNNEL = _rates(f"({VISIT_STEPS})", ", ".join(f"reached_{step}" for step in STEPS))
+UPDATED_FUNNEL = _rates(f"({_visits(CURRENT_EVENTS)})", ", ".join(f"reached_{step}" for step in STEPS))
 SESSION_FUNNEL = _rates(TIMED_SESSIONS, "page_views, product_views, add_to_carts, purchases")
 
 SEGMENT_TOTALS = f"""

@@ -3,13 +3,13 @@
 from pyspark.sql import SparkSession
 
 from clickloom import schemas
-from clickloom.functions.events import STEPS, event_date
+from clickloom.functions.events import SEGMENT, STEPS
 from clickloom.funnels import visits
-from clickloom.ingest.store import EventStore
+from clickloom.ingest.store import DatedEventStore, dates_in
 from clickloom.plans.running import JobResult, reported
-from clickloom.plans.scratch import materialize
+from clickloom.plans.scratch import discards_scratch
 from clickloom.sources.keyed import KeyedTable
-from clickloom.sources.tables import read_table, replace_table, require_apart
+from clickloom.sources.tables import read_columns, read_table, replace_table, require_apart
 
 DAILY_FUNNEL = schemas.schema_of(
     event_date="date",
@@ -21,12 +21,14 @@ DAILY_FUNNEL = schemas.schema_of(
 
 
 def build_funnel(spark: SparkSession, source: str, output: str) -> JobResult:
-    """Replace the conversion funnel table: one row per source, device and step."""
+    """Replace the conversion funnel table: one row per source, device and step, in that order."""
     require_apart(spark, [source], [output])
-    written = replace_table(visits.funnel(read_table(spark, source, schemas.EVENTS)), output)
+    events = read_columns(spark, source, schemas.EVENTS, ("user_id", "event_timestamp", "event_type", *SEGMENT))
+    written = replace_table(visits.in_funnel_order(visits.funnel(events)), output)
     return JobResult(visits.in_funnel_order(written))
 
 
+@discards_scratch
 def update_daily_funnel(spark: SparkSession, source: str, deliveries: str, output: str) -> JobResult:
     """Bring the funnel by day under `output` up to date with late deliveries, restating only the dates they touch.
 
@@ -34,12 +36,17 @@ def update_daily_funnel(spark: SparkSession, source: str, deliveries: str, outpu
     left and the one that it moved to.
     """
     require_apart(spark, [source, deliveries], [output])
-    store = EventStore(read_table(spark, source, schemas.EVENTS), f"{output}/deliveries")
-    table = KeyedTable(spark, f"{output}/funnel", DAILY_FUNNEL, key=["event_date"], partition_by=["event_date"])
-    since, until = store.advance(table, read_table(spark, deliveries, schemas.DELIVERIES), visits.daily_funnel)
-    dates = materialize(store.changed_events(since, until).select(event_date()).dropna().distinct())
-    table.upsert(visits.daily_funnel(store.events(until, among=dates)), delete=dates, position=until)
-    return reported("update-daily-funnel", table.read(), event_version=until, dates_restated=dates.count())
+    store = DatedEventStore(spark, source, output)
+    table = KeyedTable(spark, f"{output}/funnel", DAILY_FUNNEL, ["event_date"], {"event_date": "event_date"})
+    if table.version == 0:
+        table.overwrite(visits.daily_funnel(store.events()), store.version)
+    restated = set()
+    for changed, version in store.catch_up([table], read_table(spark, deliveries, schemas.DELIVERIES)):
+        dates = dates_in(changed) - {None}
+        days = changed.select("event_date").dropna().distinct()
+        table.upsert(visits.daily_funnel(store.events_on(dates, version)), delete=days, position=version)
+        restated |= dates
+    return reported("update-daily-funnel", table.read(), event_version=store.version, dates_restated=len(restated))
 
 
 def sample_funnel(spark: SparkSession, source: str, sample_output: str, one_in: int = 10, seed: int = 0) -> JobResult:

@@ -75,3 +75,9 @@ SELECT now.*,
            AS merge_action
 FROM {CURRENT_EVENTS} now LEFT JOIN {DISTINCT_EVENTS} raw ON now.event_id = raw.event_id
 """
+
+RETAINED_EVENTS = """
+SELECT event_timestamp::DATE AS event_date, event_type, product_id,
+    if(event_timestamp < '2025-03-08', 'totals', 'events') AS stored_in,
+    count(*) AS total_events, sum(revenue)::DECIMAL(20, 2) AS revenue
+FROM raw_events GROUP BY ALL"""

@@ -1,16 +1,14 @@
 """Table-to-table jobs that load, check, clean and correct events."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom import schemas
 from clickloom.functions.events import event_date
-from clickloom.ingest import demo, lines, quality
+from clickloom.ingest import lines, quality
 from clickloom.ingest.hits import enrich_hits, event_uuid
 from clickloom.ingest.store import EventStore
 from clickloom.plans.running import JobResult, reported, side_by_side
-from clickloom.plans.scratch import materialize
+from clickloom.plans.scratch import discards_scratch, materialize
 from clickloom.sources.keyed import KeyedTable, read_keyed
 from clickloom.sources.tables import read_table, replace_table, require_apart
 
@@ -26,29 +24,11 @@ def build_events(
     """
     require_apart(spark, [hits, catalog], [events_output, products_output])
     typed_hits = schemas.cast_to(read_table(spark, hits), schemas.HITS)
-    return _publish_shop(typed_hits, read_table(spark, catalog), events_output, products_output)
-
-
-def build_demo_data(
-    spark: SparkSession,
-    events_output: str,
-    products_output: str,
-    until: datetime | None = None,
-    scale: float = 1.0,
-    seed: int = 42,
-) -> JobResult:
-    """Replace the product and event tables with 30 days of made-up traffic.
-
-    Scale 1 has 200 products, 1,000 users and about 51,000 events, ending at `until` (by default now).
-    """
-    require_apart(spark, [], [events_output, products_output])
-    products, users, bursts = (max(1, int(scale * base)) for base in (200, 1000, 6000))
-    activity = demo.generate_bursts(spark, until or datetime.now(), bursts, users, seed=seed)
-    hits = demo.generate_hits(activity, products, seed)
-    return _publish_shop(hits, demo.generate_products(spark, products, seed), events_output, products_output)
+    return publish_shop(typed_hits, read_table(spark, catalog), events_output, products_output)
 
 
-def _publish_shop(hits: DataFrame, catalog: DataFrame, events_output: str, products_output: str) -> JobResult:
+def publish_shop(hits: DataFrame, catalog: DataFrame, events_output: str, products_output: str) -> JobResult:
+    """`build_events` for hits and a catalog that are given as DataFrames."""
     products = replace_table(schemas.cast_to(catalog, schemas.PRODUCTS), products_output)
     enriched = enrich_hits(hits, products).withColumn("event_id", event_uuid())
     events = replace_table(enriched.select("hit_id", *schemas.EVENTS.names), events_output)
@@ -78,6 +58,7 @@ def report_quality(spark: SparkSession, source: str, catalog: str, output: str)
     return JobResult(replace_table(quality.check_events(events, products), output))
 
 
+@discards_scratch
 def curate(spark: SparkSession, source: str, catalog: str, events_output: str, quarantine_output: str) -> JobResult:
     """Replace the clean event table, split by date, and the quarantine of unusable events.
 
@@ -85,7 +66,7 @@ def curate(spark: SparkSession, source: str, catalog: str, events_output: str, q
     """
     require_apart(spark, [source, catalog], [events_output, quarantine_output])
     events, products = read_table(spark, source, schemas.EVENTS), read_table(spark, catalog, schemas.PRODUCTS)
-    curated = quality.curate_events(events, products)
+    curated = materialize(quality.curate_events(events, products))
     usable = curated.where("reject_reason IS NULL").select(*schemas.EVENTS.names, event_date())
     clean, rejected = side_by_side(
         spark,

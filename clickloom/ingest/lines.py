@@ -4,6 +4,8 @@ Spark's JSON reader is lenient: it reads numbers as strings, cuts long decimals
 first value. So the fields are read as variants, which remember their JSON type, and checked one by one.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType, StructField
@@ -19,11 +21,12 @@ _NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)([-\d][-+.\deE]*+)'
 def parse_lines(lines: DataFrame) -> DataFrame:
     """`lines` with a `status`. A line that is `ok` has the event columns in place of its payload.
 
-    `malformed`: the payload is not exactly one standard JSON object, or repeats a top-level name.
+    `malformed`: the payload is not exactly one standard JSON object, or repeats a top-level name. Spark's JSON
+    parser also counts nesting beyond about 1,000 levels as malformed.
     `bad_value`: an event field has the wrong JSON type, or does not fit its column unchanged.
     `missing_id`: the event id is absent, null or empty. Unknown fields are ignored.
     """
-    typed = _read_objects(lines).withColumns({field.name: _typed(field) for field in EVENTS})
+    typed = _read_objects(lines, EVENTS.names).withColumns({field.name: _typed(field) for field in EVENTS})
     unusable = (
         f"({name} IS NULL AND array_contains(_names, '{name}') AND NOT is_variant_null(_json.{name}))"
         for name in EVENTS.names
@@ -42,6 +45,15 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def event_times(lines: DataFrame) -> DataFrame:
+    """`event_id`, `event_timestamp` and `received_at` of the well-formed lines that have both, whatever the rest."""
+    names = ("event_id", "event_timestamp")
+    typed = _read_objects(lines, names).withColumns({name: _typed(EVENTS[name]) for name in names})
+    usable = "_well_formed AND event_id != '' AND event_timestamp IS NOT NULL"
+    # A filter would be pushed below the parsing and repeat it; a generator is not.
+    return typed.selectExpr(f"inline(IF({usable}, array(struct(event_id, event_timestamp)), NULL))", "received_at")
+
+
 def valid_events(parsed: DataFrame) -> DataFrame:
     """The event on every valid line, with its `line_id`."""
     return parsed.where("status = 'ok'").select(*EVENTS.names, "line_id")
@@ -67,12 +79,12 @@ def account_for_lines(parsed: DataFrame, loaded: DataFrame) -> DataFrame:
     return outcomes.selectExpr("line_id", status, *EVENTS.names)
 
 
-def _read_objects(lines: DataFrame) -> DataFrame:
+def _read_objects(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     # The payload is parsed as the first element of an array whose second holds the payload's own hash, which it
     # cannot contain. The seal is found in its place only if the payload is one JSON value and nothing more.
     seal = "string(xxhash64(payload))"
     sealed = F.expr(f"""concat('[', payload, ',{{"seal":"', {seal}, '"}}]')""")
-    fields = ", ".join(f"{name}: VARIANT" for name in EVENTS.names)
+    fields = ", ".join(f"{name}: VARIANT" for name in names)
     read = F.from_json(sealed, f"ARRAY<STRUCT<{fields}, seal: STRING>>", _STANDARD_JSON)
     # A valid value that no variant can hold derails that reading, so a line that fails is checked for syntax alone.
     skimmed = F.from_json(sealed, "ARRAY<STRUCT<seal: STRING>>", _STANDARD_JSON)

@@ -1,12 +1,21 @@
 """Ingestion results, each from a shop's data folder. What a job writes goes to scratch space."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from clickloom.functions.events import event_date
 from clickloom.ingest import jobs
 from clickloom.ingest.hits import enrich_hits
+from clickloom.ingest.lateness import lateness_by_horizon
 from clickloom.ingest.quality import profile_events
+from clickloom.ingest.retention import expire_events
 from clickloom.plans.scratch import scratch_path
 from clickloom.sources.shop import DELIVERIES, EVENTS, HITS, LINES, PRODUCTS
+from clickloom.sources.tables import replace_table
+
+# The dates of two weekly runs of the retention job.
+RETENTION_RUNS = (date(2025, 3, 31), date(2025, 4, 7))
 
 
 def enriched_hits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,3 +57,15 @@ def merged_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored event table after the late deliveries, with what the merge did to each event."""
     output = scratch_path(spark, "events")
     return jobs.merge_deliveries(spark, EVENTS.path(data_dir), DELIVERIES.path(data_dir), output).table
+
+
+def retained_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events and revenue per date, type and product, from an event table and its totals after two retention runs."""
+    events, totals = scratch_path(spark, "events"), scratch_path(spark, "totals")
+    replace_table(EVENTS.read(spark, data_dir).select("*", event_date()), events, ["event_date"])
+    return [expire_events(spark, events, totals, as_of) for as_of in RETENTION_RUNS][-1].table
+
+
+def event_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines and events each horizon for dropping stream state would lose."""
+    return lateness_by_horizon(LINES.read(spark, data_dir))

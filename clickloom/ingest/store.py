@@ -1,16 +1,23 @@
 """The current version of every event, as late and corrected deliveries come in."""
 
-from collections.abc import Callable
+from collections.abc import Iterator, Sequence
+from datetime import date
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.events import event_date
+from clickloom.plans.scratch import materialize
 from clickloom.schemas import EVENTS, schema_of
-from clickloom.sources.keyed import KeyedTable
+from clickloom.sources import files
+from clickloom.sources.keyed import KeyedTable, among
+from clickloom.sources.tables import read_table, replace_table
 
 _DETAILS = EVENTS.names[1:]
 _DELIVERED = schema_of(EVENTS, delivery_id="long")
+_DATED = schema_of(EVENTS, event_date="date")
+_EVENT_DATES = schema_of(event_id="string", event_date="date")
 
 
 def newest_deliveries(deliveries: DataFrame) -> DataFrame:
@@ -31,33 +38,25 @@ class EventStore:
         self._start = start
         self._delivered = KeyedTable(start.sparkSession, path, _DELIVERED, key=["event_id"])
 
-    def merge(self, deliveries: DataFrame) -> int:
-        """Take in the deliveries that are newer than those stored, whatever their order. Returns the new version."""
-        stored = self._delivered.read().selectExpr("event_id", "delivery_id AS stored_id")
-        offered = newest_deliveries(deliveries).join(stored, "event_id", "left")
-        self._delivered.upsert(offered.where("stored_id IS NULL OR delivery_id > stored_id"))
+    @property
+    def version(self) -> int:
+        """The newest version."""
         return self._delivered.version
 
-    def events(self, version: int | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The events, now or at a version. Those never redelivered keep any repeats that the starting table has.
-
-        `among` narrows them to the values of its columns, such as `user_id` or `event_date`, before any shuffle.
-        """
-        delivered = self._delivered.read(version)
-
-        def narrowed(rows: DataFrame) -> DataFrame:
-            if among is not None:
-                rows = rows.select("*", event_date()).join(among, among.columns, "semi")
-            return rows.selectExpr(*EVENTS.names)
-
-        return narrowed(self._start).join(delivered, "event_id", "anti").union(narrowed(delivered))
-
-    def changed_events(self, since: int, until: int) -> DataFrame:
-        """The old and the new row of every event that differs between two versions. Mere resends are left out."""
-        ids = self._delivered.changed_keys(since)
-        old = self.events(since, among=ids).distinct()
-        new = self._delivered.read(until).join(ids, "event_id", "semi").drop("delivery_id")
-        return old.union(new).groupBy(*EVENTS.names).count().where("count = 1").drop("count")
+    def merge(self, deliveries: DataFrame) -> int:
+        """Take in the deliveries that are newer than those stored, whatever their order. Returns the newest version."""
+        stored = self._delivered.read().selectExpr("event_id", "delivery_id AS stored_id")
+        offered = materialize(newest_deliveries(deliveries))
+        compared = offered.join(stored.join(offered, "event_id", "semi"), "event_id", "left")
+        newer = materialize(compared.where("stored_id IS NULL OR delivery_id > stored_id")) if self.version else offered
+        if not (self.version and newer.isEmpty()):
+            self._delivered.upsert(newer)
+        return self.version
+
+    def events(self, version: int | None = None) -> DataFrame:
+        """The events, now or at a version. Those never redelivered keep any repeats that the starting table has."""
+        delivered = self._delivered.read(version).drop("delivery_id")
+        return self._start.join(delivered, "event_id", "anti").union(delivered)
 
     def with_merge_actions(self) -> DataFrame:
         """The events, each marked `inserted`, `updated` or `unchanged` against a starting table without repeats."""
@@ -71,15 +70,51 @@ class EventStore:
             .select("event_id", "event.*", "merge_action")
         )
 
-    def advance(
-        self, derived: KeyedTable, deliveries: DataFrame, build: Callable[[DataFrame], DataFrame]
-    ) -> tuple[int, int]:
-        """Merge `deliveries`, having first filled the `derived` table with `build(events)` if it is new.
 
-        Returns the version that the table reflects and the one that it must catch up with, in a single write that
-        has the latter as its position. Each step commits on its own, so a stopped run can simply be repeated.
+class DatedEventStore(EventStore):
+    """An `EventStore` for keeping derived tables current, which reads only the dates that a delivery touches.
+
+    On first use it copies the distinct events of `source` to `<path>/events`, split by date, and notes each one's
+    date in the narrow table `<path>/event_dates`. The source is not read again.
+    """
+
+    def __init__(self, spark: SparkSession, source: str, path: str):
+        copy, index = f"{path}/events", f"{path}/event_dates"
+        if not files.exists(spark, copy):
+            events = read_table(spark, source, EVENTS).distinct()
+            replace_table(events.select("*", event_date()), copy, ["event_date"])
+        self._dated = spark.read.schema(_DATED).parquet(copy)
+        if not files.exists(spark, index):
+            replace_table(self._dated.select(*_EVENT_DATES.names), index)
+        self._dates = spark.read.schema(_EVENT_DATES).parquet(index)
+        super().__init__(self._dated.drop("event_date"), f"{path}/deliveries")
+
+    def events_on(self, dates: set[date | None], version: int) -> DataFrame:
+        """The events of some dates at a version, with their `event_date`. The null date has those without a time."""
+        delivered = self._delivered.read(version).select(*EVENTS.names, event_date())
+        wanted = among("event_date", dates)
+        return self._dated.where(wanted).join(delivered, "event_id", "anti").union(delivered.where(wanted))
+
+    def changed_events(self, since: int, until: int) -> DataFrame:
+        """The old row, with `sign` -1, and the new row, with 1, of every event that differs between two versions."""
+        ids = self._delivered.changed_keys(since, until)
+        loaded = self._dated.where(among("event_date", dates_in(self._dates.join(ids, "event_id", "semi"))))
+        before, after = (self._delivered.read(version).join(ids, "event_id", "semi") for version in (since, until))
+        first_time = loaded.join(ids, "event_id", "semi").join(before, "event_id", "anti")
+        old = first_time.drop("event_date").union(before.drop("delivery_id"))
+        both = old.selectExpr("*", "-1 AS sign").union(after.selectExpr(*EVENTS.names, "1"))
+        return both.groupBy(*EVENTS.names).agg(F.expr("sum(sign) AS sign"), event_date()).where("sign != 0")
+
+    def catch_up(self, tables: Sequence[KeyedTable], deliveries: DataFrame) -> Iterator[tuple[DataFrame, int]]:
+        """Merge `deliveries`, and give the `changed_events` that derived tables have to apply, each with a version.
+
+        The caller writes to those of `tables` whose position is below that version, always in the same order and with
+        the version as the position. If a stop left the tables at different versions, that step is completed first.
         """
-        if derived.version == 0:
-            version = self._delivered.version
-            derived.overwrite(build(self.events(version)), position=version)
-        return derived.position, self.merge(deliveries)
+        for since, until in pairwise(sorted({self.merge(deliveries), *(table.position for table in tables)})):
+            yield materialize(self.changed_events(since, until)), until
+
+
+def dates_in(rows: DataFrame) -> set[date | None]:
+    """The values of `event_date`."""
+    return {day for day, in rows.select("event_date").distinct().collect()}

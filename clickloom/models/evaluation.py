@@ -1,6 +1,6 @@
 """Judging the purchase amount model: test errors, cross-validation, segment models and drift.
 
-Squared errors follow from the same moments as the fit, so each study here reads the purchases only once.
+Squared errors follow from the same moments as the fit, so each study here aggregates the purchases only once.
 """
 
 from collections.abc import Sequence
@@ -26,13 +26,13 @@ def dated_training_rows(events: DataFrame) -> DataFrame:
 
 
 def prediction_errors(model: RidgeModel, rows: DataFrame) -> DataFrame:
-    """One row: `test_rows`, `rmse`, `mae` and `r2` of the model on purchases with known revenue."""
+    """One row: `test_rows`, `rmse`, `mae` and `r2` (null for constant revenue) of the model on purchases."""
     error = "(revenue - predicted_revenue)"
     return model.predict(rows).selectExpr(
         "count(*) AS test_rows",
         f"sqrt(avg(pow({error}, 2))) AS rmse",
         f"avg(abs({error})) AS mae",
-        f"1 - try_divide(avg(pow({error}, 2)), var_pop(revenue)) AS r2",
+        f"IF(min(revenue) < max(revenue), 1 - avg(pow({error}, 2)) / var_pop(revenue), NULL) AS r2",
     )
 
 
@@ -53,11 +53,13 @@ def search_alpha(
 
     Days are dealt to the folds in rotation. With fewer than two folds in use there are no rows and no model.
     """
-    held_out = F.expr(f"fold = pmod(unix_date(CAST(event_timestamp AS DATE)), {folds}) AS held_out")
+    own_fold = F.expr(f"pmod(unix_date(CAST(event_timestamp AS DATE)), {folds}) AS own_fold")
+    in_each_trial = rows.groupBy(own_fold, "category").agg(*ridge.moments(rows)).withColumn(
+        "fold", F.expr(f"explode(sequence({_NO_FOLD}, {folds - 1}))")
+    )
+    held_out = in_each_trial.withColumn("held_out", F.expr("fold = own_fold"))
     stats = materialize(
-        rows.withColumn("fold", F.expr(f"explode(sequence({_NO_FOLD}, {folds - 1}))"))
-        .groupBy("fold", held_out, "category")
-        .agg(*ridge.moments(rows))
+        ridge.merge_moments(held_out, ["fold", "held_out", "category"])
         .withColumn("alpha_exponent", F.explode(F.lit(list(exponents))))
         .withColumn("alpha", F.expr("pow(10, alpha_exponent)"))
     )
@@ -129,7 +131,7 @@ def monitor_drift(rows: DataFrame, frozen_on: date, alpha: float = DEFAULT_ALPHA
         .agg(
             F.expr("sum(IF(weight IS NULL, n, 0)) AS unseen_rows"),
             F.expr("sum(n * mean_y) / scored_rows AS mean_actual"),
-            F.expr("sum(n * (intercept + slope * mean_x + coalesce(weight, 0))) / scored_rows AS mean_predicted"),
+            F.expr("sum(n * (level + slope * mean_x + coalesce(weight, 0))) / scored_rows AS mean_predicted"),
             _rmse().alias("rmse"),
             F.expr("sum(greatest(n / scored_rows - coalesce(trained_share, 0), 0)) AS category_shift"),
         )

@@ -1,4 +1,4 @@
-"""Jobs that train, store, compare and apply the purchase amount model."""
+"""Jobs that train, store, compare and apply the purchase amount model, and that forecast demand."""
 
 from datetime import date
 from functools import partial, reduce
@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from clickloom import schemas
 from clickloom.functions.clock import midnight
-from clickloom.models import evaluation, ridge
+from clickloom.models import demand, evaluation, history, ridge
 from clickloom.models.store import DEFAULT_MODEL_NAME, DEFAULT_VERSION, ModelStore
 from clickloom.plans.running import JobResult, reported, side_by_side
-from clickloom.plans.scratch import materialize
-from clickloom.sources.tables import empty_table, read_table, replace_table, require_apart
+from clickloom.plans.scratch import discards_scratch, materialize
+from clickloom.sources.tables import empty_table, read_columns, read_table, replace_table, require_apart
 
+_TRAINING_COLUMNS = ("event_type", "product_id", "category", "revenue")
 _COMPARISON = schemas.schema_of(
     version="string", training_rows="long", test_rows="long", rmse="double", mae="double", r2="double"
 )
@@ -30,7 +31,7 @@ def train(
     """Fit the purchase amount model on all usable purchases, report its fit, and store it as a new version."""
     store = ModelStore(spark, model_store)
     store.require_unused(model_name, version)
-    events = read_table(spark, source, schemas.EVENTS)
+    events = read_columns(spark, source, schemas.EVENTS, _TRAINING_COLUMNS)
     model, report = ridge.fit_and_report(events, alpha)
     named = report.select(F.lit(model_name).alias("model_name"), F.lit(version).alias("version"), "*")
     store.save(model, model_name, version, ridge.training_rows(events), named)
@@ -114,3 +115,19 @@ def train_segments(spark: SparkSession, source: str, weights_output: str, min_ro
     )
     replace_table(terms, weights_output)
     return JobResult(comparison)
+
+
+@discards_scratch
+def build_history_features(spark: SparkSession, source: str, output: str) -> JobResult:
+    """Replace the training table that gives each purchase its user's and product's activity up to that moment."""
+    require_apart(spark, [source], [output])
+    events = read_columns(spark, source, schemas.EVENTS, history.INPUT)
+    return JobResult(replace_table(history.purchase_histories(events), output))
+
+
+@discards_scratch
+def forecast_demand(spark: SparkSession, source: str, output: str, first_day: date) -> JobResult:
+    """Replace the table of each product's expected purchases in the week from `first_day`."""
+    require_apart(spark, [source], [output])
+    events = read_columns(spark, source, schemas.EVENTS, demand.INPUT)
+    return JobResult(replace_table(demand.forecast_demand(events, first_day), output))

@@ -102,6 +102,16 @@ def challenger_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return challenger.challenge_baseline(purchases, PRODUCTS.read(spark, data_dir), HELD_OUT_FROM)
 
 
+def history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each purchase with its user's and its product's activity in the week before."""
+    return jobs.build_history_features(spark, EVENTS.path(data_dir), scratch_path(spark, "features")).table
+
+
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's forecast and actual purchases in the first held-out week."""
+    return jobs.forecast_demand(spark, EVENTS.path(data_dir), scratch_path(spark, "forecast"), HELD_OUT_FROM).table
+
+
 def conversion_chances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each held-out session's chance of ending in a purchase."""
     return propensity.predict_conversion(timed_sessions(EVENTS.read(spark, data_dir)), HELD_OUT_FROM)

@@ -13,7 +13,7 @@ alpha * n / (n + alpha), called its `pull` here.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.operators.joins import null_safe_join
@@ -23,7 +23,6 @@ from clickloom.plans.scratch import materialize
 DEFAULT_ALPHA = 1.0
 
 _USABLE = "product_id IS NOT NULL AND revenue IS NOT NULL"
-_ORIGIN_STEP = 1_000_000
 
 
 class NoTrainingRowsError(ValueError):
@@ -91,12 +90,12 @@ def encode_features(training: DataFrame) -> DataFrame:
 def moments(rows: DataFrame) -> list[Column]:
     """Aggregates over groups of the training `rows` that hold all that fitting and squared errors need.
 
-    Product ids are measured from an `origin`, so that ids which are all in the trillions cost no precision. Any
-    origin gives the same model, so a glance at a few rows is enough to choose one.
+    Product ids are measured from an `origin`, the id nearest to zero, so that ids which are all in the trillions
+    cost no precision. Finding it takes a scan of that one column.
     """
-    nearest_zero = min((row[0] for row in rows.select("product_id").dropna().take(1000)), key=abs, default=0)
-    origin = int(nearest_zero / _ORIGIN_STEP) * _ORIGIN_STEP
-    x, y = f"(double(product_id) - {origin}D)", "double(revenue)"
+    nearest_zero = "coalesce(min_by(product_id, abs(product_id - 0.25D)), 0)"
+    origin = rows.selectExpr(nearest_zero).first()[0]
+    x, y = f"coalesce(double(try_subtract(product_id, {origin}L)), product_id - {origin}D)", "double(revenue)"
     return [
         F.expr(f"{origin}D AS origin"),
         F.expr("count(*) AS n"),
@@ -108,6 +107,18 @@ def moments(rows: DataFrame) -> list[Column]:
     ]
 
 
+def merge_moments(stats: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `moments` of the groups that rows of `moments` form when they are pooled by `keys`."""
+    pool = Window.partitionBy(*keys)
+    means = {f"pooled_{axis}": F.expr(f"sum(n * mean_{axis})").over(pool) / F.sum("n").over(pool) for axis in "xy"}
+    scatter = (
+        F.expr(f"sum(s{a}{b} + n * (mean_{a} - pooled_{a}) * (mean_{b} - pooled_{b})) AS s{a}{b}")
+        for a, b in ("xx", "xy", "yy")
+    )
+    totals = ("max(origin) AS origin", "sum(n) AS n", "max(pooled_x) AS mean_x", "max(pooled_y) AS mean_y")
+    return stats.withColumns(means).groupBy(*keys).agg(*map(F.expr, totals), *scatter)
+
+
 def penalty(alpha: float) -> Column:
     """The column `alpha` that goes with `moments`."""
     if not alpha > 0:
@@ -152,13 +163,13 @@ def fit_moments(stats: DataFrame) -> tuple[RidgeModel, DataFrame]:
 
 
 def fit(training: DataFrame, alpha: float = DEFAULT_ALPHA) -> RidgeModel:
-    """Fit the model on `training_rows` in one pass."""
+    """Fit the model on `training_rows` with one aggregation."""
     model, _ = fit_moments(materialize(training.groupBy("category").agg(*moments(training), penalty(alpha))))
     return model
 
 
 def fit_and_report(events: DataFrame, alpha: float = DEFAULT_ALPHA) -> tuple[RidgeModel, DataFrame]:
-    """The model for all usable purchases, and one row on its training, still from one pass over `events`.
+    """The model for all usable purchases, and one row on its training, still from one aggregation.
 
     The row has `training_rows`, `rejected_rows`, `category_levels` and `r2`, which is null for constant revenue.
     """

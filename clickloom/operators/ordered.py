@@ -7,7 +7,9 @@ window over one summary row per chunk works out what each chunk inherits from th
 `order` must tell a group's rows apart; an empty `group` orders the whole table.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +23,16 @@ Order = Sequence[str | Column]
 _COPIES_PER_BLOCK = 50_000
 
 
+class _Measure(NamedTuple):
+    """A row's `local` value within its chunk, a chunk's `summary`, the aggregate that can `carry` the summaries of
+    earlier chunks forward, and how to `merge` the local value with what is carried."""
+
+    local: Column
+    summary: Column
+    carry: Callable[[str], Column]
+    merge: Callable[[Column, Column], Column]
+
+
 class _Chunks:
     """Rows cut into even chunks along `group` and `order`."""
 
@@ -32,20 +44,25 @@ class _Chunks:
         self._key = [*self._group, "_chunk"]
         self.window = Window.partitionBy(*self._key).orderBy(*order)
 
-    def combine(self, name: str, local: Column, summary: Column, carry: Column, result: str) -> DataFrame:
-        """The rows with `name`, the `result` of their `_local` value and of what their chunk has `_inherited`.
+    def combine(self, **measures: _Measure) -> DataFrame:
+        """The rows with a column per measure.
 
-        `summary` aggregates a group's rows in one chunk, and `carry` the `summary` of its earlier chunks. Only a
-        group that runs over from the chunk before inherits anything, so that join has at most one row per chunk.
+        Only a group that runs over from the chunk before inherits anything, so that join has at most one row per chunk.
         """
-        rows = self.rows.withColumn("_local", local)
+        rows = self.rows.withColumns({name: measure.local for name, measure in measures.items()})
         if len(self.rows.inputFiles()) <= 1:
-            return rows.withColumnRenamed("_local", name).drop("_all", "_chunk")
+            return rows.drop("_all", "_chunk")
         earlier = Window.partitionBy(*self._group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-        summaries = self.rows.groupBy(*self._key).agg(summary.alias("summary"))
-        carried = summaries.select(*self._key, carry.over(earlier).alias("_inherited")).where("_inherited IS NOT NULL")
-        joined = null_safe_join(rows, carried, self._key, "left")
-        return joined.withColumn(name, F.expr(result)).drop("_all", "_chunk", "_local", "_inherited")
+        summaries = self.rows.groupBy(*self._key).agg(*(one.summary.alias(name) for name, one in measures.items()))
+        inherited = F.struct(*(one.carry(name).over(earlier).alias(name) for name, one in measures.items()))
+        carried = summaries.select(*self._key, F.when(F.count("*").over(earlier) > 0, inherited).alias("_inherited"))
+        joined = null_safe_join(rows, carried.where("_inherited IS NOT NULL"), self._key, "left")
+        merged = {name: one.merge(F.col(name), F.col("_inherited")[name]) for name, one in measures.items()}
+        return joined.withColumns(merged).drop("_all", "_chunk", "_inherited")
+
+
+def _plus(local: Column, inherited: Column) -> Column:
+    return F.coalesce(local + inherited, local, inherited)
 
 
 def with_running_total(rows: DataFrame, group: Sequence[str], order: Order, amount: str, name: str) -> DataFrame:
@@ -53,7 +70,19 @@ def with_running_total(rows: DataFrame, group: Sequence[str], order: Order, amou
     chunks = _Chunks(rows, group, order)
     total = F.expr(f"sum({amount})")
     so_far = total.over(chunks.window.rowsBetween(Window.unboundedPreceding, 0))
-    return chunks.combine(name, so_far, total, F.sum("summary"), "_local + coalesce(_inherited, 0)")
+    return chunks.combine(**{name: _Measure(so_far, total, F.sum, _plus)})
+
+
+def with_preceding(rows: DataFrame, group: Sequence[str], order: Order, **aggregates: tuple[str, str]) -> DataFrame:
+    """Add a column per keyword, like `spent=("sum", "revenue")`: a `sum` or `max` over the group's earlier rows."""
+    chunks = _Chunks(rows, group, order)
+    before = chunks.window.rowsBetween(Window.unboundedPreceding, -1)
+
+    def measure(kind: str, value: str) -> _Measure:
+        function, merge = {"sum": (F.sum, _plus), "max": (F.max, F.greatest)}[kind]
+        return _Measure(function(F.expr(value)).over(before), function(F.expr(value)), function, merge)
+
+    return chunks.combine(**{name: measure(*aggregate) for name, aggregate in aggregates.items()})
 
 
 def with_row_number(rows: DataFrame, group: Sequence[str], order: Order, name: str) -> DataFrame:
@@ -76,7 +105,7 @@ def with_previous(
     chunks = _Chunks(rows, group, direction)
     nearest = F.last(value, ignorenulls=True).over(chunks.window.rowsBetween(Window.unboundedPreceding, -1))
     final = (F.min_by if descending else F.max_by)(value, F.when(F.col(value).isNotNull(), F.struct(*order)))
-    return chunks.combine(name, nearest, final, F.last("summary", ignorenulls=True), "coalesce(_local, _inherited)")
+    return chunks.combine(**{name: _Measure(nearest, final, partial(F.last, ignorenulls=True), F.coalesce)})
 
 
 def as_of_join(

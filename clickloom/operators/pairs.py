@@ -1,8 +1,8 @@
 """Co-occurrence within baskets, without any task having to hold or pair a whole basket.
 
 Where every co-occurring pair is part of the answer, the work is cut into tiles of bounded size that are
-spread over the cluster. Where only frequent combinations are wanted, `frequent_sets` does not pair the
-largest baskets at all. Both are exact: no basket is capped, sampled or dropped.
+spread over the cluster. Where only frequent combinations are wanted, `frequent_sets` spares the 63
+largest baskets most of that. Both are exact: no basket is capped, sampled or dropped.
 """
 
 import math
@@ -28,14 +28,20 @@ def tiled_join(left: DataFrame, right: DataFrame, basket: Sequence[str], side: i
     sizes = sides.groupBy(*basket).agg(
         F.expr("count_if(_is_left) AS _left"), F.expr("count_if(NOT _is_left) AS _right")
     )
-    return _join_in_tiles(left, right, basket, sizes, side)
+    return _join_in_tiles(left, right, basket, sizes, side).drop("_row", "_column")
 
 
 def pairs_within(items: DataFrame, basket: Sequence[str], item: str, side: int = TILE_SIDE) -> DataFrame:
-    """`basket` with the items `a` < `b` that it holds. `items` is distinct, and should be materialized."""
+    """`basket` with the items `a` < `b` that it holds. `items` is distinct, and should be materialized.
+
+    A large basket's grid is symmetric, so only the tiles on and above its diagonal are made.
+    """
     sizes = items.groupBy(*basket).agg(F.expr("count(*) AS _left"), F.expr("count(*) AS _right"))
     left, right = (items.selectExpr(*basket, f"{item} AS {name}") for name in "ab")
-    return _join_in_tiles(left, right, basket, sizes, side).where("a < b")
+    tiles = _join_in_tiles(left, right, basket, sizes, side, "_row <= _column")
+    if "_row" not in tiles.columns:
+        return tiles.where("a < b")
+    return tiles.where("_row < _column OR a < b").selectExpr(*basket, "least(a, b) AS a", "greatest(a, b) AS b")
 
 
 def pair_count_changes(members: DataFrame, basket: str, item: str, side: int = TILE_SIDE) -> DataFrame:
@@ -59,7 +65,7 @@ def pair_count_changes(members: DataFrame, basket: str, item: str, side: int = T
 
 
 def _join_in_tiles(
-    left: DataFrame, right: DataFrame, basket: Sequence[str], sizes: DataFrame, side: int
+    left: DataFrame, right: DataFrame, basket: Sequence[str], sizes: DataFrame, side: int, wanted: str = "true"
 ) -> DataFrame:
     largest, work = sizes.selectExpr(
         "coalesce(max(greatest(_left, _right)), 0)", "coalesce(sum(double(_left + 1) * (_right + 1)), 0)"
@@ -71,14 +77,13 @@ def _join_in_tiles(
                 *basket, f"_left DIV {side} + 1 AS _rows", f"_right DIV {side} + 1 AS _columns"
             )
         )
-        left = _place(left, grids, basket, own="_row", across="_column")
-        right = _place(right, grids, basket, own="_column", across="_row")
+        left = _place(left, grids, basket, own="_row", across="_column").where(wanted)
+        right = _place(right, grids, basket, own="_column", across="_row").where(wanted)
         keys += ["_row", "_column"]
     # Tasks are sized by the join's output, which adaptive execution cannot see.
     cores = left.sparkSession.sparkContext.defaultParallelism
     tasks = min(max(cores, math.ceil(work / _ROWS_PER_TASK)), _MAX_TASKS)
-    tiles = left.repartition(tasks, *keys).join(right.repartition(tasks, *keys).hint("merge"), keys)
-    return tiles.drop("_row", "_column")
+    return left.repartition(tasks, *keys).join(right.repartition(tasks, *keys).hint("merge"), keys)
 
 
 def _place(rows: DataFrame, grids: DataFrame, basket: Sequence[str], own: str, across: str) -> DataFrame:
@@ -100,10 +105,11 @@ def frequent_sets(
     `items` is distinct, free of nulls and should be materialized. Each result has the ascending members
     `item_1`..., the number of baskets holding each of them, `support_1`..., and the set's count, `baskets`.
 
-    Sets grow one level at a time, from two frequent sets that differ in their last member. The few giant
+    Sets grow one level at a time, from two frequent sets that differ in their last member. Up to 63 giant
     baskets (crawlers, shared accounts) are not expanded: each item carries a bit per giant that holds it,
     and a set's giants are the bits common to its members. A giant only proposes sets from items that enough
-    giants share, since any other frequent set is certain to turn up in an ordinary basket.
+    giants share, since any other frequent set is certain to turn up in an ordinary basket. Further large
+    baskets are paired in tiles like ordinary ones.
     """
     marked = items.select(basket, item, _giant_bit(items, basket, side).alias("_bit"))
     supports = materialize(

@@ -10,14 +10,16 @@ CROWD_ROWS = 100_000
 _BUCKETS = 2**16
 
 
-def crowded(rows: DataFrame, *keys: str) -> Column | None:
+def crowded(rows: DataFrame, *keys: str, weight: str = "1") -> Column | None:
     """A condition on `keys` that holds for every key with far too many rows, or None if there is no such key.
 
     Rows are counted into a fixed number of hash buckets, which reads only the key columns and shuffles next to
     nothing. The condition also holds for the few ordinary keys that share a bucket with a crowded one.
+    If `rows` are already aggregates, `weight` tells how many rows each stands for.
     """
     bucket = f"pmod(xxhash64({', '.join(keys)}), {_BUCKETS})"
-    sizes = dict(rows.groupBy(F.expr(bucket)).count().where(f"count > {CROWD_ROWS}").collect())
+    counted = rows.groupBy(F.expr(bucket)).agg(F.expr(f"sum({weight}) AS size"))
+    sizes = dict(counted.where(f"size > {CROWD_ROWS}").collect())
     limit = CROWD_ROWS + 2 * sum(sizes.values()) / _BUCKETS
     full = [str(number) for number, size in sizes.items() if size > limit]
     return F.expr(f"{bucket} IN ({', '.join(full)})") if full else None

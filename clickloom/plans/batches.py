@@ -13,7 +13,7 @@ from clickloom.models.store import DEFAULT_MODEL_NAME, DEFAULT_VERSION, ModelSto
 from clickloom.plans.running import JobResult, reported, side_by_side
 from clickloom.sessions.jobs import build_sessions
 from clickloom.sources import files
-from clickloom.sources.tables import read_table, require_apart
+from clickloom.sources.tables import read_table, require_apart, require_same_source
 
 
 def run_analytics(spark: SparkSession, source: str, funnel_output: str, pairs_output: str) -> JobResult:
@@ -21,7 +21,7 @@ def run_analytics(spark: SparkSession, source: str, funnel_output: str, pairs_ou
     require_apart(spark, [source], [funnel_output, pairs_output])
     events_read, funnel, _ = side_by_side(
         spark,
-        read_table(spark, source, schemas.EVENTS).count,
+        read_table(spark, source).count,
         lambda: build_funnel(spark, source, funnel_output),
         lambda: build_product_pairs(spark, source, pairs_output),
     )
@@ -32,9 +32,11 @@ def refresh_all(spark: SparkSession, source: str, location: str, batch: str = DE
     """Refresh the sessions, funnel, product pairs and model under `location`, and report control totals.
 
     Each output is marked complete for the `batch` once it is stored, and running that batch again redoes only
-    the unmarked ones. Give each new batch its own name, such as its date; that is also the model's version.
+    the unmarked ones. Give each new batch its own name, such as its date; that is also the model's version. A
+    name that was used for another source, or for other files of this one, is refused.
     """
     read_table(spark, source, schemas.EVENTS)
+    require_same_source(spark, source, f"{location}/progress/{batch}/source")
     store = ModelStore(spark, f"{location}/models")
     has_model = store.has(DEFAULT_MODEL_NAME, batch)
     builders: dict[str, Callable[[], object]] = {

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.plans import batches
+from clickloom.ingest.store import newest_deliveries
+from clickloom.plans import batches, releases
 from clickloom.plans.scratch import scratch_path
-from clickloom.sources.shop import EVENTS
+from clickloom.sources.shop import DELIVERIES, EVENTS
+from clickloom.sources.tables import replace_table
 
 
 def analytics_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,3 +18,12 @@ def analytics_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts and control totals of everything that a full refresh stores."""
     return batches.refresh_all(spark, EVENTS.path(data_dir), scratch_path(spark, "refresh")).table
+
+
+def release_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changes in the published tables when a release of the corrected events follows one of the raw events."""
+    location, corrected = scratch_path(spark, "releases"), scratch_path(spark, "events")
+    late = newest_deliveries(DELIVERIES.read(spark, data_dir)).drop("delivery_id")
+    replace_table(EVENTS.read(spark, data_dir).distinct().join(late, "event_id", "anti").union(late), corrected)
+    releases.publish_release(spark, EVENTS.path(data_dir), location, "raw")
+    return releases.publish_release(spark, corrected, location, "corrected").table

@@ -15,6 +15,7 @@ from uuid import uuid4
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+from clickloom.plans.settings import is_local
 from clickloom.sources import files
 
 _Result = TypeVar("_Result")
@@ -26,9 +27,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master != "local" and not context.master.startswith("local["):
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="clickloom-")
+        system, location = files.resolve(spark, folder)
+        system.deleteOnExit(location)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

@@ -1,7 +1,7 @@
 """Spark settings: a session for running the jobs on their own, and defaults that last for one block."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -28,14 +28,27 @@ def open_session(name: str = "clickloom", settings: Mapping[str, str] | None = N
     return SparkSession.builder.appName(name).config(map={**RECOMMENDED, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
-def unless_configured(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply those of `defaults` that the session leaves unset, for the length of the block."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply `settings` for the length of the block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def unless_configured(spark: SparkSession, defaults: Mapping[str, str]) -> AbstractContextManager[None]:
+    """Apply those of `defaults` that the session leaves unset, for the length of the block."""
+    return configured(spark, {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None})

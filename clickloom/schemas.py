@@ -1,7 +1,10 @@
 """Schemas of the shop's input tables, and checks of a DataFrame against one."""
 
+from collections.abc import Callable
+from operator import eq
+
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, DecimalType, IntegralType, LongType, NullType, StructType
 
 
 def schema_of(*bases: StructType, **columns: str) -> StructType:
@@ -46,19 +49,34 @@ class SchemaError(ValueError):
     """A table lacks a column that a job needs, or holds it in another type."""
 
 
-def require_schema(rows: DataFrame, schema: StructType, name: str) -> DataFrame:
+def require_schema(
+    rows: DataFrame, schema: StructType, name: str, fits: Callable[[DataType, DataType], bool] = eq
+) -> DataFrame:
     """The columns of `schema` from `rows`; raises one error that lists every difference."""
     found = {field.name.lower(): field.dataType for field in rows.schema}
     problems = []
     for field in schema:
         if field.name not in found:
             problems.append(f"{field.name} is missing")
-        elif found[field.name] != field.dataType:
+        elif not fits(found[field.name], field.dataType):
             actual, wanted = found[field.name].simpleString(), field.dataType.simpleString()
             problems.append(f"{field.name} is {actual}, not {wanted}")
     if problems:
         raise SchemaError(f"Unexpected columns in {name}: {'; '.join(problems)}")
-    return rows.select(*schema.names)
+    return rows.selectExpr(*schema.names)
+
+
+def widen_to(rows: DataFrame, schema: StructType, name: str) -> DataFrame:
+    """`require_schema`, but taking and converting any type whose every value the wanted type can hold."""
+    return cast_to(require_schema(rows, schema, name, _is_lossless), schema)
+
+
+def _is_lossless(actual: DataType, wanted: DataType) -> bool:
+    if isinstance(actual, DecimalType):
+        room = DecimalType(18, 0) if wanted == LongType() else wanted
+        whole_digits = actual.precision - actual.scale
+        return isinstance(room, DecimalType) and actual.scale <= room.scale <= room.precision - whole_digits
+    return actual in (wanted, NullType()) or (isinstance(actual, IntegralType) and wanted == LongType())
 
 
 def cast_to(rows: DataFrame, schema: StructType) -> DataFrame:

@@ -24,6 +24,8 @@ from clickloom.schemas import schema_of
 DEFAULT_GAP_MINUTES = 30
 SLOT = ["user_id", "slot"]
 SESSION = ["user_id", "session_no"]
+# The event columns that sessions are made from.
+INPUT = ("user_id", "event_timestamp", "event_id", "event_type", "device", "traffic_source", "revenue")
 # Orders a user's timed events.
 EVENT_ORDER = "struct(event_timestamp, event_id)"
 # The published columns of a session, after its key.
@@ -40,10 +42,11 @@ DESCRIPTION = schema_of(
 )
 
 _LONGEST_SLOT_MINUTES = 10
+# Slot numbers are this far apart, which leaves room to cut a crowded slot into shorter ones.
+_SLOT_SPACING = 2**24
 # Events without a time come after all others.
 _UNTIMED_SLOT = 2**63 - 1
 _COUNTS = ("total_events", *STEP_COUNTS.values())
-_INPUT = ("user_id", "event_timestamp", "event_id", "event_type", "device", "traffic_source", "revenue")
 
 
 def session_id() -> Column:
@@ -55,7 +58,8 @@ def slot_of(timestamp: str, gap_minutes: int) -> Column:
     """The number of a timestamp's slot. A user's timed events in one slot always belong to the same session."""
     if gap_minutes < 0:
         raise ValueError(f"The inactivity limit must not be negative, got {gap_minutes}")
-    return F.coalesce(period_number(timestamp, min(gap_minutes + 1, _LONGEST_SLOT_MINUTES)), F.lit(_UNTIMED_SLOT))
+    period = period_number(timestamp, min(gap_minutes + 1, _LONGEST_SLOT_MINUTES))
+    return F.coalesce(period * _SLOT_SPACING, F.lit(_UNTIMED_SLOT))
 
 
 def with_slot(events: DataFrame, gap_minutes: int) -> DataFrame:
@@ -175,19 +179,20 @@ def timed_sessions(events: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES) ->
     return describe_sessions(merge_into_sessions(slots, gap_minutes), *SESSION)
 
 
-def sessionize(events: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES) -> DataFrame:
+def sessionize(events: DataFrame, gap_minutes: int = DEFAULT_GAP_MINUTES, stored: DataFrame | None = None) -> DataFrame:
     """The session table: every event of a known user is counted in exactly one row.
 
     Events without a time sort last. The first of them continues the user's last session, and each further
-    one is a session of its own, since nothing shows that it belongs with the event before.
+    one is a session of its own, since nothing shows that it belongs with the event before. `stored` are spans
+    of further timed events, which have been summarized before.
     """
-    known = events.select(*_INPUT).where("user_id IS NOT NULL")
+    known = events.select(*INPUT).where("user_id IS NOT NULL")
     swamped = crowded(known.where("event_timestamp IS NULL"), "user_id")
-    spans = _cut(known, gap_minutes) if swamped is None else _cut_around(known, swamped, gap_minutes)
+    spans = _cut(known, gap_minutes, stored) if swamped is None else _cut_around(known, swamped, gap_minutes, stored)
     return describe_sessions(spans, session_id(), "user_id")
 
 
-def _cut(events: DataFrame, gap_minutes: int) -> DataFrame:
+def _cut(events: DataFrame, gap_minutes: int, stored: DataFrame | None) -> DataFrame:
     """Sessions as spans. Each row without a time takes its place in the user's timeline as a span of its own."""
     untimed_id = F.expr("IF(event_timestamp IS NULL, event_id, NULL) AS untimed_id")
     groups = with_slot(events, gap_minutes).groupBy(*SLOT, untimed_id).agg(*_bounds(), *span_measures())
@@ -201,10 +206,12 @@ def _cut(events: DataFrame, gap_minutes: int) -> DataFrame:
         "IF(copies = 1, session_revenue, CAST(session_revenue / copies AS DECIMAL(20, 2))) AS session_revenue",
         *(f"{name} DIV copies AS {name}" for name in _COUNTS),
     )
+    if stored is not None:
+        spans = spans.unionByName(stored, allowMissingColumns=True)
     return merge_into_sessions(spans, gap_minutes, "untimed_id", "copy")
 
 
-def _cut_around(events: DataFrame, swamped: Column, gap_minutes: int) -> DataFrame:
+def _cut_around(events: DataFrame, swamped: Column, gap_minutes: int, stored: DataFrame | None) -> DataFrame:
     """`_cut` when the `swamped` users have more rows without a time than one task should order.
 
     All but the first of those rows are sessions of their own, so they only need numbering after the others.
@@ -212,7 +219,7 @@ def _cut_around(events: DataFrame, swamped: Column, gap_minutes: int) -> DataFra
     set_aside = swamped & F.col("event_timestamp").isNull()
     ranked = materialize(number_copies(events.where(set_aside), ["user_id"], ["event_id"], "place"))
     others = events.where(~set_aside).union(ranked.where("place = 1").drop("place"))
-    sessions = materialize(_cut(others, gap_minutes))
+    sessions = materialize(_cut(others, gap_minutes, stored))
     last = materialize(sessions.where(swamped).groupBy("user_id").agg(F.expr("max(session_no) AS last_no")))
     solitary = (
         ranked.where("place > 1")
@@ -223,15 +230,25 @@ def _cut_around(events: DataFrame, swamped: Column, gap_minutes: int) -> DataFra
     return sessions.unionByName(solitary)
 
 
-def slotted_once(events: DataFrame, gap_minutes: int, *columns: str) -> DataFrame:
-    """The id, user, time, `columns` and `slot` of users' timed events, once each, arranged by `within_slot`.
+def split_slots(slotted: DataFrame) -> DataFrame:
+    """The distinct rows of crowded slots, with each slot cut into shorter ones that fit a task each.
 
-    Copies are neighbours in that order, so dropping them takes no shuffle beyond the one by slot. Only a flood
-    of copies, which would swamp its slot, is collapsed beforehand.
+    The cuts follow the order of the events, also among those with the same time, and so do the new numbers.
     """
-    rows = timed_user_events(events).select("event_id", "user_id", "event_timestamp", *columns)
-    flooded = crowded(rows, "user_id", "event_timestamp")
-    if flooded is not None:
-        rows = rows.where(~flooded).union(rows.where(flooded).distinct())
-    compared = with_slot(rows, gap_minutes).withColumn("previous_id", F.lag("event_id").over(within_slot()))
+    ranged = slotted.distinct().repartitionByRange(*SLOT, "event_timestamp", "event_id")
+    return materialize(ranged.withColumn("slot", F.col("slot") + F.spark_partition_id()))
+
+
+def without_copies(slotted: DataFrame) -> DataFrame:
+    """Each event once, arranged by `within_slot`. Copies are neighbours in that order, so no other shuffle is due."""
+    compared = slotted.withColumn("previous_id", F.lag("event_id").over(within_slot()))
     return compared.where("previous_id IS DISTINCT FROM event_id").drop("previous_id")
+
+
+def slotted_once(events: DataFrame, gap_minutes: int, *columns: str) -> DataFrame:
+    """The id, user, time, `columns` and `slot` of users' timed events, `without_copies`. No slot is crowded."""
+    rows = with_slot(timed_user_events(events).select("event_id", "user_id", "event_timestamp", *columns), gap_minutes)
+    too_big = crowded(rows, *SLOT)
+    if too_big is not None:
+        rows = rows.where(~too_big).union(split_slots(rows.where(too_big)))
+    return without_copies(rows)

@@ -1,18 +1,22 @@
 """Table-to-table jobs that build and maintain the session table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickloom import schemas
-from clickloom.ingest.store import EventStore, newest_deliveries
+from clickloom.functions.events import timed_user_events
+from clickloom.ingest.store import DatedEventStore, dates_in, newest_deliveries
 from clickloom.plans.running import JobResult, reported
 from clickloom.plans.scratch import discards_scratch, materialize
+from clickloom.sessions import cutting
 from clickloom.sessions.cutting import DEFAULT_GAP_MINUTES, DESCRIPTION, sessionize
 from clickloom.sessions.labels import remap_session_ids
 from clickloom.sessions.reports import summarize_sessions
 from clickloom.sources.keyed import KeyedTable
-from clickloom.sources.tables import read_table, replace_table, require_apart
+from clickloom.sources.tables import empty_table, read_columns, read_table, replace_table, require_apart
 
 SESSIONS = schemas.schema_of(schemas.schema_of(session_id="string", user_id="long"), DESCRIPTION)
+_USER_DAY = ["user_id", "event_date"]
 
 
 @discards_scratch
@@ -21,7 +25,7 @@ def build_sessions(
 ) -> JobResult:
     """Cut an event table into sessions, replace the session table, and report on what was written."""
     require_apart(spark, [source], [output])
-    events = read_table(spark, source, schemas.EVENTS)
+    events = read_columns(spark, source, schemas.EVENTS, cutting.INPUT)
     sessions = replace_table(sessionize(events, inactivity_minutes), output)
     return reported("sessions", sessions, **summarize_sessions(sessions).first().asDict())
 
@@ -33,19 +37,37 @@ def update_sessions(
     """Bring the session table under `output` up to date with late deliveries, redoing only the users they affect.
 
     The first run stores the sessions of the distinct events of `source`. Later runs take the same source and
-    inactivity limit, and any deliveries, new or seen before.
+    inactivity limit, and any deliveries, new or seen before. Users' clock slots are stored too, so that only the
+    events of the days that changed are read again, even for a user with years of them.
     """
     require_apart(spark, [source, deliveries], [output])
-    store = EventStore(read_table(spark, source, schemas.EVENTS), f"{output}/deliveries")
+    store = DatedEventStore(spark, source, output)
+
+    def into_slots(events: DataFrame) -> DataFrame:
+        spans = cutting.summarize_slots(timed_user_events(events), inactivity_minutes, *cutting.span_measures())
+        return spans.drop("slot").withColumn("event_date", F.expr("CAST(session_start AS DATE)"))
+
+    slots = KeyedTable(spark, f"{output}/slots", into_slots(empty_table(spark, schemas.EVENTS)).schema, _USER_DAY)
     table = KeyedTable(spark, f"{output}/sessions", SESSIONS, key=["user_id"])
 
-    def build(events: DataFrame) -> DataFrame:
-        return sessionize(events.drop("product_id", "category").distinct(), inactivity_minutes)
+    def sessions_of(users: DataFrame | None) -> DataFrame:
+        parts = store.events_on({None}, slots.position), slots.read().drop("event_date")
+        untimed, spans = (rows if users is None else rows.join(users, "user_id", "semi") for rows in parts)
+        return sessionize(untimed, inactivity_minutes, spans)
 
-    since, until = store.advance(table, read_table(spark, deliveries, schemas.DELIVERIES), build)
-    users = materialize(store.changed_events(since, until).select("user_id").dropna().distinct())
-    table.upsert(build(store.events(until, among=users)), delete=users, position=until)
-    return reported("update-sessions", table.read(), event_version=until, users_redone=users.count())
+    if table.version == 0:
+        slots.overwrite(into_slots(store.events()), store.version)
+        table.overwrite(sessions_of(None), store.version)
+    users_redone = 0
+    for changed, version in store.catch_up([slots, table], read_table(spark, deliveries, schemas.DELIVERIES)):
+        if slots.position < version:
+            days = materialize(timed_user_events(changed).select(*_USER_DAY).distinct())
+            events = store.events_on(dates_in(days), version).join(days, _USER_DAY, "semi")
+            slots.upsert(into_slots(events), delete=days, position=version)
+        users = materialize(changed.select("user_id").dropna().distinct())
+        table.upsert(sessions_of(users), delete=users, position=version)
+        users_redone += users.count()
+    return reported("update-sessions", table.read(), event_version=store.version, users_redone=users_redone)
 
 
 @discards_scratch

@@ -7,7 +7,7 @@ worked out on the slot summaries, and joined back on the same key that the event
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.functions.events import timed_user_events
+from clickloom.functions.events import SEGMENT, timed_user_events
 from clickloom.operators.ordered import number_copies, with_previous
 from clickloom.operators.skew import crowded
 from clickloom.plans.scratch import materialize
@@ -60,11 +60,18 @@ def session_sequences(events: DataFrame, value: Column, gap_minutes: int = DEFAU
     `value`; `previous`, a struct of the last three (null on the session's first row); `is_last`; and the
     session's `first_touch`. They come partitioned and sorted by `cutting.within_slot`.
     """
-    valued = timed_user_events(events).withColumn("value", value)
+    columns = "event_id", "user_id", "event_timestamp", *SEGMENT, value.alias("value")
+    rows = cutting.with_slot(timed_user_events(events).select(*columns), gap_minutes)
     entry = "struct(event_timestamp, event_id, value)"
-    last_entry = F.expr(f"max(IF(value IS NOT NULL, {entry}, NULL)) AS last_entry")
+    measures = F.expr(f"max(IF(value IS NOT NULL, {entry}, NULL)) AS last_entry"), cutting.first_touch()
+    summaries = materialize(cutting.aggregate_slots(rows, *measures))
+    too_big = crowded(summaries, *SLOT, weight="total_events")
+    if too_big is not None:
+        split = cutting.split_slots(rows.where(too_big))
+        rows = rows.where(~too_big).union(split)
+        summaries = summaries.where(~too_big).union(cutting.aggregate_slots(split, *measures))
     session = Window.partitionBy(*SESSION)
-    slots = cutting.session_slots(valued, gap_minutes, last_entry, cutting.first_touch()).select(
+    slots = cutting.number_sessions(summaries, gap_minutes).select(
         *SLOT,
         "session_no",
         F.last("last_entry", ignorenulls=True).over(cutting.earlier_slots()).alias("inherited"),
@@ -72,7 +79,7 @@ def session_sequences(events: DataFrame, value: Column, gap_minutes: int = DEFAU
         F.min("first_touch").over(session).alias("first_touch"),
     )
     return (
-        cutting.slotted_once(valued.where("value IS NOT NULL"), gap_minutes, "value")
+        cutting.without_copies(rows.where("value IS NOT NULL").drop(*SEGMENT))
         .withColumn("previous", F.lag(F.expr(entry)).over(cutting.within_slot()))
         .join(slots, SLOT)
         .withColumns({"previous": F.coalesce("previous", "inherited"), "is_last": F.expr("event_id = last_event_id")})

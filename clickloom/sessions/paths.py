@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.clock import elapsed_seconds
 from clickloom.functions.events import STEPS
-from clickloom.operators.ordered import with_running_total
+from clickloom.operators.ordered import with_row_number, with_running_total
 from clickloom.plans.scratch import materialize
 from clickloom.sessions.cutting import DEFAULT_GAP_MINUTES, SESSION, within_slot
 from clickloom.sessions.labels import session_sequences
@@ -47,12 +47,17 @@ def top_paths(
 ) -> DataFrame:
     """The `count` most common routes through the funnel steps, with runs of one step reduced to one.
 
-    A session of a shared account can have millions of steps, so routes are compared by a fixed-size identity
-    that covers every step. Only routes that can make the list are then written out, in full.
+    A session of a shared account can have millions of steps, so a route is known by its `opening` piece and a short
+    name for the `remainder`, which is exact and sorts as the steps do. Only the routes that make the list are
+    written out.
     """
-    pieces = materialize(_route_pieces(events, gap_minutes, piece_steps))
-    routes = materialize(
-        _route_identities(pieces, piece_steps)
+    if piece_steps < 2:
+        raise ValueError(f"A piece must hold at least two steps, got {piece_steps}")
+    pieces = materialize(_aligned(_route_pieces(events, gap_minutes, piece_steps), piece_steps))
+    openings = pieces.where("piece = 0").selectExpr(*SESSION, "letters AS opening")
+    order = (F.desc("sessions"), "opening", F.asc_nulls_first("remainder"))
+    leaders = materialize(
+        openings.join(_remainders(pieces.where("piece > 0"), piece_steps), SESSION, "left")
         .groupBy("opening", "remainder", "user_id")
         .agg(F.expr("count(*) AS sessions"), F.expr("min(session_no) AS session_no"))
         .groupBy("opening", "remainder")
@@ -61,18 +66,16 @@ def top_paths(
             F.expr("count(*) AS users"),
             F.expr("min(struct(user_id, session_no)) AS example"),
         )
+        .orderBy(*order)
+        .limit(count)
+        .select(F.row_number().over(Window.orderBy(*order)).alias("path_rank"), "example.*", "sessions", "users")
     )
-    # Routes that tie with a leader on sessions and opening can only be ranked by their full text.
-    leaders = routes.select("sessions", "opening").orderBy(F.desc("sessions"), "opening").limit(count)
-    contenders = routes.join(leaders, ["sessions", "opening"], "semi").select("example.*", "sessions", "users")
     spelled = (
-        pieces.join(contenders, SESSION)
-        .groupBy(*SESSION, "sessions", "users")
-        .agg(_concatenated("struct(slot, piece, letters)").alias("letters"))
+        pieces.join(leaders, SESSION)
+        .groupBy("path_rank", "sessions", "users")
+        .agg(_concatenated("struct(piece, letters)").alias("letters"))
     )
-    order = (F.desc("sessions"), "letters")
-    rank = F.row_number().over(Window.orderBy(*order)).alias("path_rank")
-    return spelled.orderBy(*order).limit(count).select(rank, _written_out("letters"), "sessions", "users")
+    return spelled.select("path_rank", _written_out("letters"), "sessions", "users").orderBy("path_rank")
 
 
 def _route_pieces(events: DataFrame, gap_minutes: int, piece_steps: int) -> DataFrame:
@@ -86,26 +89,39 @@ def _route_pieces(events: DataFrame, gap_minutes: int, piece_steps: int) -> Data
     )
 
 
-def _route_identities(pieces: DataFrame, piece_steps: int) -> DataFrame:
-    """Per session, the letters of its first `piece_steps` steps and a hash of all later (place, step) pairs."""
-    placed = with_running_total(pieces, SESSION, ["slot", "piece"], "length(letters)", "steps_so_far")
-    in_opening = f"int(greatest(least({piece_steps} - before, length(letters)), 0))"
-    opening_part = "IF(in_opening > 0, struct(before, left(letters, in_opening) AS letters), NULL)"
-    later_steps = (
-        "aggregate(sequence(in_opening + 1, length(letters)), 0L,"
-        " (mixed, i) -> mixed ^ xxhash64(before + i, substr(letters, i, 1)))"
-    )
+def _aligned(pieces: DataFrame, piece_steps: int) -> DataFrame:
+    """The same routes, cut anew so that piece number `n` starts at step `n * piece_steps`."""
+    placed = with_running_total(materialize(pieces), SESSION, ["slot", "piece"], "length(letters)", "steps_so_far")
+    room, piece = f"int({piece_steps} - before % {piece_steps})", f"before DIV {piece_steps}"
+    halves = f"stack(2, {piece}, left(letters, {room}), {piece} + 1, substr(letters, {room} + 1)) AS (piece, letters)"
     return (
         placed.withColumn("before", F.expr("steps_so_far - length(letters)"))
-        .withColumn("in_opening", F.expr(in_opening))
-        .groupBy(*SESSION)
-        .agg(
-            _concatenated(opening_part).alias("opening"),
-            F.expr(f"bit_xor(IF(in_opening < length(letters), {later_steps}, 0L)) AS remainder"),
-        )
+        .selectExpr(*SESSION, "before", halves)
+        .where("letters != ''")
+        .groupBy(*SESSION, "piece")
+        .agg(_concatenated("struct(before, letters)").alias("letters"))
     )
 
 
+def _remainders(pieces: DataFrame, piece_steps: int) -> DataFrame:
+    """Fold each session's aligned pieces into one short `remainder` that compares exactly as they do.
+
+    Level by level, every piece is replaced by its rank among all distinct pieces, and the ranks form new pieces.
+    """
+    level = pieces.withColumn("piece", F.expr("piece - 1"))
+    last_piece = level.agg(F.max("piece")).first()[0]
+    while last_piece:
+        ranks = with_row_number(level.select("letters").distinct(), [], ["letters"], "rank")
+        level = materialize(
+            level.join(materialize(ranks), "letters")
+            .selectExpr(*SESSION, "piece AS place", "lpad(hex(rank), 16, '0') AS letters")
+            .groupBy(*SESSION, F.expr(f"place DIV {piece_steps} AS piece"))
+            .agg(_concatenated("struct(place, letters)").alias("letters"))
+        )
+        last_piece //= piece_steps
+    return level.selectExpr(*SESSION, "letters AS remainder")
+
+
 def _concatenated(ordered_part: str) -> Column:
     return F.expr(f"concat_ws('', sort_array(collect_list({ordered_part})).letters)")
 

@@ -61,16 +61,42 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The content of a small text file, or None if it is absent or its writing was cut short."""
+    try:
+        return read_text(spark, path) or None
+    except FileNotFoundError:
+        return None
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that is still free."""
+    (system, old), (_, new) = resolve(spark, source), resolve(spark, target)
+    system.mkdirs(new.getParent())
+    if system.exists(new) or not system.rename(old, new):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def count_matches(spark: SparkSession, folder: str, pattern: str) -> int:
+    """The number of files and folders in the folder that match a glob pattern."""
+    return len(_glob(spark, folder, pattern))
+
+
+def folders(spark: SparkSession, parent: str, pattern: str) -> list[str]:
+    """Names of the folders that match a glob pattern."""
+    return [found.getPath().getName() for found in _glob(spark, parent, pattern) if found.isDirectory()]
+
+
 def holds(spark: SparkSession, folder: str, pattern: str) -> bool:
     """Whether something in the folder matches a glob pattern."""
-    return len(_glob(spark, folder, pattern)) > 0
+    return count_matches(spark, folder, pattern) > 0
 
 
 def marked_folders(spark: SparkSession, parent: str, marker: str) -> Iterator[str]:
-    """Names of the folders in `parent` that hold the file `marker`, in descending order."""
+    """Names of the folders in `parent` that hold a file at the relative path `marker`, in descending order."""
     found = _glob(spark, parent, f"*/{marker}")
     for index in reversed(range(len(found))):
-        yield found[index].getPath().getParent().getName()
+        yield found[index].getPath().toString().split("/")[-2 - marker.count("/")]
 
 
 def _glob(spark: SparkSession, folder: str, pattern: str) -> Sequence[JavaObject]:

@@ -3,16 +3,16 @@
 Parquet has no MERGE, and late events touch nearly every partition, so rewriting partitions would rewrite
 the table. A `KeyedTable` is a folder of ordinary Spark writes instead: a snapshot, followed by sets of
 changed rows. Reading is an anti-join and a union. A write counts once Spark has put its `_SUCCESS` marker
-down, and nothing is ever modified or removed, so a stopped job leaves the previous state intact.
+down, and no data is ever modified or removed, so a stopped job leaves the previous state intact.
 
 One job writes a table at a time. Folders older than the newest snapshot only serve reads of older versions.
 """
 
 import json
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+import operator
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import reduce
-from itertools import takewhile
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -21,15 +21,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickloom.operators.joins import null_safe_join
-from clickloom.plans.scratch import materialize
 from clickloom.schemas import cast_to, schema_of
 from clickloom.sources import files
 from clickloom.sources.tables import empty_table, for_partitioned_write
 
 NO_POSITION = -1
+# A `partition_by` for tables that are looked up by user.
+BY_USER = {"user_bucket": "pmod(xxhash64(user_id), 32)"}
 
 _LAYOUT = "_layout.json"
-# Kinds of write: all rows; the rows of some keys; every change since the snapshot folded into one set.
+# Holds a recent version number, from which the newest is found without listing the table's whole history.
+_POINTER = "_recent_version"
+# Kinds of write: all rows; the rows of some keys; several sets of changes folded into one.
 _SNAPSHOT, _CHANGES, _FOLDED = "snapshot", "changes", "folded"
 # Changes are merged into a new snapshot once they reach this share of the old one's size.
 _REWRITE_SHARE = 0.2
@@ -39,6 +42,7 @@ class _Write(NamedTuple):
     version: int
     kind: str
     position: int
+    builds_on: int
     path: str
 
 
@@ -46,6 +50,9 @@ class _Write(NamedTuple):
 class KeyedTable:
     """A Parquet table in which all rows of a `key` are replaced together. A key may own many rows.
 
+    A table of `counters` has one row per key instead, to which `add_counts` adds. `partition_by` names folders to
+    split the rows into, each with a SQL expression over the key, so that a read can leave most of them alone.
+
     Each write can carry a `position`: how far the input has been consumed, such as a micro-batch number.
     It is committed with the rows, so after a restart `position` tells what must not be applied again.
     """
@@ -54,114 +61,155 @@ class KeyedTable:
     path: str
     schema: StructType
     key: Sequence[str]
-    partition_by: Sequence[str] = ()
+    partition_by: Mapping[str, str] = field(default_factory=dict)
+    counters: bool = False
     max_change_sets: int = 8
 
     @property
     def version(self) -> int:
         """The number of the newest complete write; 0 for a table that has none."""
-        return next((write.version for write in self._writes()), 0)
+        noted = files.read_note(self.spark, f"{self.path}/{_POINTER}") or ""
+        if not noted.isdigit():
+            noted = next(files.marked_folders(self.spark, self.path, "*/_SUCCESS"), "0")
+        version = int(noted)
+        while self._find(version + 1):
+            version += 1
+        return version
 
     @property
     def position(self) -> int:
         """The position recorded with the newest write."""
-        return next((write.position for write in self._writes()), NO_POSITION)
+        newest = self._find(self.version)
+        return newest.position if newest else NO_POSITION
+
+    def read(self, version: int | None = None, where: Column | None = None) -> DataFrame:
+        """The rows now, or as they were at `version`. Later writes do not alter the DataFrame.
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows now, or as they were at `version`. Later writes do not alter the DataFrame."""
+        `where` is a condition on the key and the `partition_by` names, which narrows every scan.
+        """
         snapshot, changes = self._in_force(version)
-        rows = self._scan(snapshot, self.schema) if snapshot else empty_table(self.spark, self.schema)
+        rows = self._scan(snapshot, self.schema, where) if snapshot else empty_table(self.spark, self.schema)
         if not changes:
             return rows
-        log = self._log(changes)
-        untouched = null_safe_join(rows, log.select(*self.key), self.key, "anti")
-        newest = self._newest(log) if len(changes) > 1 else log
-        return untouched.unionByName(newest.where("NOT _deleted").drop("_deleted", "_version"))
-
-    def changed_keys(self, since: int) -> DataFrame:
-        """The keys upserted or deleted after version `since`, possibly with repeats."""
-        later = takewhile(lambda write: write.version > since, self._writes())
+        log = self._log(changes, where)
+        keys = log.select(*self.key)
+        if self.counters:
+            touched = self._summed(null_safe_join(rows, keys, self.key, "semi").union(log.select(*rows.columns)))
+        else:
+            touched = self._fold(log) if len(changes) > 1 else log
+        return null_safe_join(rows, keys, self.key, "anti").union(touched.where("NOT _deleted").select(*rows.columns))
+
+    def partitions_of(self, rows: DataFrame) -> Column:
+        """A condition for `read` that names, as literals, the partitions that the keys of `rows` fall into."""
+        found = rows.selectExpr(*self.partition_by.values()).distinct().collect()
+        conditions = (among(name, {row[index] for row in found}) for index, name in enumerate(self.partition_by))
+        return reduce(operator.and_, conditions)
+
+    def changed_keys(self, since: int, until: int | None = None) -> DataFrame:
+        """The keys upserted or deleted after version `since`, up to `until` or now, possibly with repeats."""
+        later = map(self._find, range(since + 1, (self.version if until is None else until) + 1))
         changes = [write for write in later if write.kind == _CHANGES]
         return (self._log(changes) if changes else empty_table(self.spark, self.schema)).select(*self.key)
 
     def overwrite(self, rows: DataFrame, position: int = NO_POSITION) -> None:
         """Make `rows` the whole content."""
-        self._write(cast_to(rows, self.schema), _SNAPSHOT, position)
+        self._write(cast_to(rows, self.schema), _SNAPSHOT, position, 0)
 
     def upsert(self, rows: DataFrame, delete: DataFrame | None = None, position: int = NO_POSITION) -> None:
         """Drop the stored rows of every key that occurs in `rows` or `delete`, and add `rows`."""
+        if self.counters:
+            raise TypeError(f"{self.path} holds counters, which can only be added to")
         changes = cast_to(rows, self.schema).withColumn("_deleted", F.lit(False))
         if delete is not None:
             tombstones = delete.selectExpr(*self.key, "true AS _deleted")
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        self._write(changes, _CHANGES, position)
-        self._compact_if_due(position)
+        self._append(changes, position)
+
+    def add_counts(self, increments: DataFrame, position: int = NO_POSITION) -> None:
+        """Add `increments`, one row per key, without reading what is stored. Keys left at all zeros disappear."""
+        if not self.counters:
+            raise TypeError(f"{self.path} holds no counters")
+        if self.version == 0:
+            self.overwrite(increments.where(~self._all_zero()), position)
+        else:
+            self._append(cast_to(increments, self.schema).withColumn("_deleted", F.lit(False)), position)
 
-    def add_counts(self, increments: DataFrame, position: int = NO_POSITION, within: Column | None = None) -> None:
-        """Add `increments`, one row per key, to a table of counters. Keys left at all zeros disappear.
+    def _append(self, changes: DataFrame, position: int) -> None:
+        """Write a set of changes. If there are too many, fold the newest ones, as far as they are of like size.
 
-        `within` is a condition that all their keys meet, such as a range of time, to spare reading the rest.
+        A row is thus rewritten a logarithmic number of times, however long the table's history grows.
         """
-        counters = [name for name in self.schema.names if name not in self.key]
-        totals = cast_to(increments, self.schema)
-        if self.version > 0:
-            # Once their size is known, a few increments are broadcast and the stored rows need no shuffle.
-            added = materialize(totals)
-            stored = self.read() if within is None else self.read().where(within)
-            both = null_safe_join(stored, added.select(*self.key), self.key, "semi").union(added)
-            totals = both.groupBy(*self.key).agg(*(F.expr(f"sum({name}) AS {name}") for name in counters))
-        all_zero = F.expr(" AND ".join(f"{name} = 0" for name in counters))
-        self._write(cast_to(totals, self.schema).withColumn("_deleted", all_zero), _CHANGES, position)
-        self._compact_if_due(position)
-
-    def _compact_if_due(self, position: int) -> None:
-        snapshot, changes = self._in_force(None)
-        if len(changes) <= self.max_change_sets:
+        self._write(changes, _CHANGES, position, self.version)
+        snapshot, sets = self._in_force(None)
+        if len(sets) <= self.max_change_sets:
             return
-        changed_bytes = sum(files.size_in_bytes(self.spark, write.path) for write in changes)
-        if snapshot and changed_bytes < _REWRITE_SHARE * files.size_in_bytes(self.spark, snapshot.path):
-            self._write(self._newest(self._log(changes)).drop("_version"), _FOLDED, position)
-        else:
+        sizes = [files.size_in_bytes(self.spark, write.path) for write in sets]
+        if not snapshot or sum(sizes) >= _REWRITE_SHARE * files.size_in_bytes(self.spark, snapshot.path):
             self.overwrite(self.read(), position)
+        else:
+            count = next((count for count in range(2, len(sets)) if sizes[count] > sum(sizes[:count])), len(sets))
+            self._write(self._fold(self._log(sets[:count])), _FOLDED, position, sets[count - 1].builds_on)
 
-    def _write(self, rows: DataFrame, kind: str, position: int) -> None:
+    def _write(self, rows: DataFrame, kind: str, position: int, builds_on: int) -> None:
         version = self.version + 1
         if version == 1:
-            layout = {"schema": self.schema.jsonValue(), "key": self.key, "partition_by": self.partition_by}
-            files.write_text(self.spark, f"{self.path}/{_LAYOUT}", json.dumps(layout))
-        folder = f"{self.path}/{version:010d}_{kind}_{position}_{uuid4().hex}"
-        writer = for_partitioned_write(rows, self.partition_by).write.partitionBy(*self.partition_by)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
-
-    def _writes(self) -> Iterator[_Write]:
-        """Complete writes, newest first."""
-        for folder in files.marked_folders(self.spark, self.path, "_SUCCESS"):
-            version, kind, position, _ = folder.split("_")
-            yield _Write(int(version), kind, int(position), f"{self.path}/{folder}")
+            layout = {"key": self.key, "partition_by": self.partition_by, "counters": self.counters}
+            described = json.dumps({"schema": self.schema.jsonValue(), **layout})
+            files.write_text(self.spark, f"{self.path}/{_LAYOUT}", described)
+        folder = f"{self.path}/{version:010d}/{kind}_{position}_{builds_on}_{uuid4().hex}"
+        writer = for_partitioned_write(self._with_partitions(rows), list(self.partition_by)).write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.partitionBy(*self.partition_by).parquet(folder)
+        files.write_text(self.spark, f"{self.path}/{_POINTER}", str(version))
+
+    def _find(self, version: int) -> _Write | None:
+        """The write that completed a version, if any did."""
+        parent = f"{self.path}/{version:010d}"
+        for folder in files.marked_folders(self.spark, parent, "_SUCCESS"):
+            kind, position, builds_on, _ = folder.split("_")
+            return _Write(version, kind, int(position), int(builds_on), f"{parent}/{folder}")
+        return None
 
     def _in_force(self, version: int | None) -> tuple[_Write | None, list[_Write]]:
-        changes: list[_Write] = []
-        for write in self._writes():
-            if version is not None and write.version > version:
-                continue
-            if write.kind == _SNAPSHOT:
-                return write, changes
-            if not changes or changes[-1].kind != _FOLDED:
-                changes.append(write)
-        return None, changes
-
-    def _scan(self, write: _Write, schema: StructType) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(write.path)
-        return rows.selectExpr(*schema.names) if self.partition_by else rows
-
-    def _log(self, changes: Sequence[_Write]) -> DataFrame:
+        """The snapshot that a version rests on, and the sets of changes since, newest first."""
+        changes, write = [], self._find(self.version if version is None else version)
+        while write and write.kind != _SNAPSHOT:
+            changes.append(write)
+            write = self._find(write.builds_on)
+        return write, changes
+
+    def _with_partitions(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({name: F.expr(value) for name, value in self.partition_by.items()})
+
+    def _scan(self, write: _Write, schema: StructType, where: Column | None) -> DataFrame:
+        stored = self._with_partitions(empty_table(self.spark, schema)).schema if self.partition_by else schema
+        rows = self.spark.read.schema(stored).parquet(write.path)
+        return (rows if where is None else rows.where(where)).selectExpr(*schema.names)
+
+    def _log(self, changes: Sequence[_Write], where: Column | None = None) -> DataFrame:
         schema = schema_of(self.schema, _deleted="boolean")
-        sets = (self._scan(write, schema).withColumn("_version", F.lit(write.version)) for write in changes)
+        sets = (self._scan(write, schema, where).withColumn("_version", F.lit(write.version)) for write in changes)
         return reduce(DataFrame.unionByName, sets)
 
-    def _newest(self, log: DataFrame) -> DataFrame:
+    def _fold(self, log: DataFrame) -> DataFrame:
+        """One set of changes with the effect of several."""
+        if self.counters:
+            return self._summed(log)
         last_versions = log.groupBy(*self.key).agg(F.expr("max(_version) AS _version"))
-        return null_safe_join(log, last_versions, [*self.key, "_version"], "semi")
+        return null_safe_join(log, last_versions, [*self.key, "_version"], "semi").drop("_version")
+
+    def _summed(self, rows: DataFrame) -> DataFrame:
+        totals = (F.expr(f"sum({name}) AS {name}") for name in self.schema.names if name not in self.key)
+        return cast_to(rows.groupBy(*self.key).agg(*totals), self.schema).withColumn("_deleted", self._all_zero())
+
+    def _all_zero(self) -> Column:
+        return F.expr(" AND ".join(f"{name} = 0" for name in self.schema.names if name not in self.key))
+
+
+def among(column: str, values: set) -> Column:
+    """Whether a column has one of the values, null included, in a form that prunes partitions."""
+    listed = F.col(column).isin(sorted(values - {None}))
+    return listed | F.col(column).isNull() if None in values else listed
 
 
 def read_keyed(spark: SparkSession, path: str) -> DataFrame:

@@ -1,67 +1,120 @@
 """Whole tables, addressed by catalog name (`shop.events`) or by Parquet path (anything with a slash)."""
 
 from collections.abc import Iterable, Sequence
+from datetime import UTC, datetime
+from hashlib import sha256
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from clickloom.schemas import require_schema
+from clickloom.schemas import require_schema, widen_to
 from clickloom.sources import files
 
+_WRITTEN_BY_SPARK = "{_SUCCESS,_temporary,.spark-staging-*,part-[0-9]*,.*.crc}"
+
 
 def is_path(table: str) -> bool:
     """Whether `table` is a Parquet location and not a catalog name."""
     return "/" in table or table.endswith(".parquet")
 
 
+def table_exists(spark: SparkSession, table: str) -> bool:
+    """Whether there is a table of that name or at that path."""
+    return files.exists(spark, table) if is_path(table) else spark.catalog.tableExists(table)
+
+
 def read_table(spark: SparkSession, table: str, schema: StructType | None = None) -> DataFrame:
     """A table's rows. With `schema`, only its columns, after checking their names and types."""
     rows = spark.read.parquet(table) if is_path(table) else spark.table(table)
     return rows if schema is None else require_schema(rows, schema, table)
 
 
+def read_columns(spark: SparkSession, table: str, schema: StructType, columns: Sequence[str]) -> DataFrame:
+    """Some columns of a table, widened to their types in `schema`. The table may lack the others, or have more."""
+    return widen_to(read_table(spark, table), StructType([schema[name] for name in columns]), table)
+
+
 def replace_table(rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Make `rows` the table's whole content, and return the table as it was stored."""
+    """Make `rows` the table's whole content, and return the table as it was stored.
+
+    The rows are written beside the table, which readers keep until a pair of renames publishes them. A failed
+    write changes nothing. The former content is not deleted but set aside; see `set_aside`.
+    """
     spark = rows.sparkSession
-    writer = (
-        for_partitioned_write(rows, partition_by)
-        .write.format("parquet")
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(*partition_by)
-    )
-    if is_path(table):
-        _require_table_or_nothing(spark, table)
-        writer.save(table)
-        stored = spark.read.schema(rows.schema).parquet(table)
-    else:
-        writer.saveAsTable(table, **_reused_location(spark, table))
-        stored = spark.table(table)
+    folder = files.qualified(spark, table) if is_path(table) else _location(spark, table)
+    _require_table_or_nothing(spark, folder)
+    draft = _beside(folder, "draft")
+    for_partitioned_write(rows, partition_by).write.partitionBy(*partition_by).parquet(draft)
+    set_aside(spark, folder)
+    if not is_path(table):
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+    files.move(spark, draft, folder)
+    spark.catalog.refreshByPath(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    if not is_path(table):
+        stored = _register(spark, table, folder, stored.schema, partition_by)
     return stored.select(*rows.columns) if partition_by else stored
 
 
+def set_aside(spark: SparkSession, folder: str, partition: str = "") -> None:
+    """Move a table's folder, or one partition of it, to `_<name>.replaced-<time>` for retention rules to expire."""
+    part = f"/{partition}" if partition else ""
+    if files.exists(spark, folder + part):
+        files.move(spark, folder + part, _beside(files.qualified(spark, folder), "replaced") + part)
+
+
+def _beside(folder: str, state: str) -> str:
+    """A fresh path next to a folder. Its leading underscore hides it from readers of the parent."""
+    parent, _, name = folder.rpartition("/")
+    return f"{parent}/_{name}.{state}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}"
+
+
 def _require_table_or_nothing(spark: SparkSession, path: str) -> None:
-    """Overwriting empties a folder, so a mistyped output must not cost files that Spark did not write."""
-    occupied = files.is_file(spark, path) or files.holds(spark, path, "*")
-    if occupied and not files.holds(spark, path, "{_SUCCESS,_temporary,part-*,*=*}"):
+    """A mistyped output must not displace files that Spark did not write, at any level of partitions."""
+    level, foreign = "", files.is_file(spark, path)
+    while not foreign and (entries := files.count_matches(spark, path, f"{level}*")):
+        partitions = files.folders(spark, path, f"{level}*=*")
+        foreign = entries > len(partitions) + files.count_matches(spark, path, level + _WRITTEN_BY_SPARK)
+        level += "*=*/"
+    if foreign:
         raise FileExistsError(f"{path} holds something other than a table written by Spark, and is left alone")
 
 
-def _reused_location(spark: SparkSession, table: str) -> dict[str, str]:
-    """The `path` option for a table whose default folder exists without being managed by the catalog.
-
-    A run that is stopped while it writes leaves such a folder, and Spark would refuse to create the table again.
-    """
+def _location(spark: SparkSession, table: str) -> str:
+    """The folder of a catalog table, or the one that it would get."""
+    if spark.catalog.tableExists(table):
+        details = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+        if "Location" not in details:
+            raise ValueError(f"{table} is not a stored table, and cannot be replaced")
+        return details["Location"]
     database, _, name = table.replace("`", "").rpartition(".")
-    home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
-    folder = f"{home}/{name.lower()}"
-    managed = spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType == "MANAGED"
-    if managed or not home or not files.exists(spark, folder):
-        return {}
-    _require_table_or_nothing(spark, folder)
-    return {"path": folder}
+    return f"{spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri}/{name.lower()}"
+
+
+def _register(
+    spark: SparkSession, table: str, folder: str, schema: StructType, partition_by: Sequence[str]
+) -> DataFrame:
+    layout = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    spark.sql(f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet {layout} LOCATION {folder!r}")
+    if partition_by:
+        spark.catalog.recoverPartitions(table)
+    return spark.table(table)
+
+
+def require_same_source(spark: SparkSession, source: str, record: str) -> None:
+    """Note in the file `record` which table, and which files of it, a run reads. Refuse a rerun on any others."""
+    name = files.qualified(spark, source) if is_path(source) else source.lower()
+    listing = "\n".join(sorted(read_table(spark, source).inputFiles()))
+    size = files.size_in_bytes(spark, source) if is_path(source) and files.exists(spark, source) else 0
+    identity = f"{name} (files {sha256(f'{listing} {size}'.encode()).hexdigest()[:16]})"
+    noted = files.read_note(spark, record)
+    if noted is None:
+        files.write_text(spark, record, identity)
+    elif noted != identity:
+        raise ValueError(f"{record} belongs to a run on {noted}, not on {identity}; choose a new name for this run")
 
 
 def for_partitioned_write(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:

@@ -11,8 +11,8 @@ from clickloom.operators.pairs import pair_count_changes
 from clickloom.plans.running import JobResult
 from clickloom.plans.scratch import materialize
 from clickloom.schemas import EVENTS, schema_of
-from clickloom.sources.keyed import KeyedTable
-from clickloom.streaming.runner import Feed, append_batch, first_seen, read_appended, time_range
+from clickloom.sources.keyed import BY_USER, KeyedTable
+from clickloom.streaming.runner import Feed, first_seen
 
 _SEGMENT = schema_of(**dict.fromkeys(SEGMENT, "string"))
 _VISIT_COUNTS = schema_of(_SEGMENT, visits="long", **{f"{step}_visits": "long" for step in STEPS})
@@ -29,13 +29,13 @@ _WINDOWS = schema_of(
 )
 _HOURLY_USERS = schema_of(hour_start="timestamp_ntz", product_id="long", users="long")
 _TRENDING = schema_of(hour_start="timestamp_ntz", product_rank="integer", product_id="long", users="long")
-_TOUCHES = schema_of(user_id="long", product_id="long", batch_id="long")
+_TOUCHES = schema_of(user_id="long", product_id="long")
 _PAIRS = schema_of(product_a="long", product_b="long", co_occurrence_count="long")
 
 
 def funnel(spark: SparkSession, feed: Feed, output: str) -> JobResult:
     """Keep the conversion `funnel` per source and device up to date. A visit that spans batches counts once."""
-    counts = KeyedTable(spark, f"{output}/visit_counts", _VISIT_COUNTS, key=SEGMENT)
+    counts = KeyedTable(spark, f"{output}/visit_counts", _VISIT_COUNTS, key=SEGMENT, counters=True)
     rates = KeyedTable(spark, f"{output}/funnel", _FUNNEL, key=SEGMENT)
     # Every event shows that its visit exists, and perhaps that the visit reached a step.
     milestone = F.expr(f"explode(IF(event_type IN {STEPS}, array('visit', event_type), array('visit'))) AS milestone")
@@ -57,7 +57,8 @@ def revenue_windows(
     spark: SparkSession, feed: Feed, output: str, length_minutes: int = 60, step_minutes: int = 15
 ) -> JobResult:
     """Keep events, purchases and revenue per source in sliding `windows`, counting each event once."""
-    table = KeyedTable(spark, f"{output}/windows", _WINDOWS, key=["window_start", "window_end", "traffic_source"])
+    key = ["window_start", "window_end", "traffic_source"]
+    table = KeyedTable(spark, f"{output}/windows", _WINDOWS, key, counters=True)
     timed = feed.read(spark, EVENTS).where("event_timestamp IS NOT NULL")
     events = first_seen(timed.select("event_id", "event_timestamp", "traffic_source", "event_type", "revenue"))
 
@@ -75,7 +76,8 @@ def revenue_windows(
 
 def trending_products(spark: SparkSession, feed: Feed, output: str, count: int = 10) -> JobResult:
     """Keep each hour's `trending` list of the products with the most distinct users."""
-    audiences = KeyedTable(spark, f"{output}/hourly_users", _HOURLY_USERS, key=["hour_start", "product_id"])
+    key, by_date = ["hour_start", "product_id"], {"hour_date": "CAST(hour_start AS DATE)"}
+    audiences = KeyedTable(spark, f"{output}/hourly_users", _HOURLY_USERS, key, by_date, counters=True)
     lists = KeyedTable(spark, f"{output}/trending", _TRENDING, key=["hour_start"])
     touches = (
         product_events(feed.read(spark, EVENTS))
@@ -87,10 +89,10 @@ def trending_products(spark: SparkSession, feed: Feed, output: str, count: int =
         return new.groupBy(*audiences.key).agg(F.expr("count(*) AS users"))
 
     def update(gained: DataFrame, batch_id: int) -> None:
-        in_range = F.col("hour_start").between(*time_range(gained, "hour_start"))
         if batch_id > audiences.position:
-            audiences.add_counts(gained, batch_id, within=in_range)
-        changed = audiences.read().where(in_range).join(gained.select("hour_start").distinct(), "hour_start", "semi")
+            audiences.add_counts(gained, batch_id)
+        hours = gained.select("hour_start").distinct()
+        changed = audiences.read(where=audiences.partitions_of(gained)).join(hours, "hour_start", "semi")
         leaders = top_per_group(changed, ["hour_start"], [F.desc("users"), "product_id"], count, "product_rank")
         lists.upsert(leaders, position=batch_id)
 
@@ -99,15 +101,18 @@ def trending_products(spark: SparkSession, feed: Feed, output: str, count: int =
 
 def pair_counts(spark: SparkSession, feed: Feed, output: str) -> JobResult:
     """Keep the number of users who touched both of two products in `pairs`, pairing only what is new to a user."""
-    pairs = KeyedTable(spark, f"{output}/pairs", _PAIRS, key=["product_a", "product_b"])
-    history = f"{output}/touches"
+    pairs = KeyedTable(spark, f"{output}/pairs", _PAIRS, key=["product_a", "product_b"], counters=True)
+    history = KeyedTable(spark, f"{output}/touches", _TOUCHES, _TOUCHES.names, BY_USER)
     touches = product_events(feed.read(spark, EVENTS)).where("user_id IS NOT NULL").select("user_id", "product_id")
 
     def update(new: DataFrame, batch_id: int) -> None:
-        earlier = read_appended(spark, history, _TOUCHES).where(f"batch_id < {batch_id}").join(new, "user_id", "semi")
+        users = new.select("user_id").distinct()
+        stored = history.read(where=history.partitions_of(new)).join(users, "user_id", "semi")
+        # After a stop between the two writes below, the history already has this batch.
+        earlier = stored.join(new, history.key, "anti")
         members = earlier.selectExpr("user_id", "product_id", "true AS existed").union(new.selectExpr("*", "false"))
         gained = pair_count_changes(materialize(members.selectExpr("*", "true AS exists")), "user_id", "product_id")
-        append_batch(new, history, batch_id)
+        history.upsert(new, position=batch_id)
         pairs.add_counts(gained.toDF(*_PAIRS.names), batch_id)
 
     return JobResult(feed.apply_batches(first_seen(touches), output, pairs, update))

@@ -18,7 +18,7 @@ _AUDIT = schemas.schema_of(file_name="string", status="string", line_count="long
 
 def ingest_lines(spark: SparkSession, feed: Feed, output: str) -> JobResult:
     """Parse arriving JSON lines into `events` and `quarantine`, keeping an `audit` count per file and status."""
-    audit = KeyedTable(spark, f"{output}/audit", _AUDIT, key=["file_name", "status"])
+    audit = KeyedTable(spark, f"{output}/audit", _AUDIT, key=["file_name", "status"], counters=True)
 
     def store(parsed: DataFrame, batch_id: int) -> None:
         side_by_side(

@@ -8,18 +8,20 @@ grow, in RocksDB or in the output tables, and results are revised when a late ev
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from clickloom.plans.scratch import materialize, short_lived_scratch
-from clickloom.plans.settings import unless_configured
+from clickloom.plans.settings import configured, is_local, unless_configured
 from clickloom.sources import files
 from clickloom.sources.keyed import KeyedTable
 from clickloom.sources.tables import empty_table, require_apart
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _ROCKSDB = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -34,11 +36,15 @@ class Feed:
 
     Without `interval`, a job works through what has arrived and stops, to be started again on a schedule. With
     one, such as "30 seconds", it keeps running. `files_per_batch` bounds the size of a micro-batch.
+
+    `state_partitions` is fixed for good by a job's first run, so choose it for the state that will build up. Left
+    out, it is `spark.sql.shuffle.partitions`; only a local session without that setting goes by its cores.
     """
 
     source: str
     files_per_batch: int = 1000
     interval: str | None = None
+    state_partitions: int | None = None
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The arriving rows as a stream with a declared schema."""
@@ -52,9 +58,9 @@ class Feed:
         """Start a stream, or resume it from its checkpoint under `output`, and wait for it to end."""
         require_apart(spark, [self.source], [output])
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        # The number of state partitions is fixed by the first run, and the stock 200 suits hardly any cluster.
-        defaults = {**_ROCKSDB, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        with unless_configured(spark, defaults):
+        by_cores = {_PARTITIONS: str(spark.sparkContext.defaultParallelism)} if is_local(spark) else {}
+        chosen = {_PARTITIONS: str(self.state_partitions)} if self.state_partitions else {}
+        with configured(spark, chosen), unless_configured(spark, _ROCKSDB | by_cores):
             query = writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger).start()
         try:
             query.awaitTermination()
@@ -111,11 +117,12 @@ def first_seen(stream: DataFrame) -> DataFrame:
     return arrivals.agg(F.expr("min(_batch_time) = max(_batch_time) AS _is_new")).where("_is_new").drop("_is_new")
 
 
-def time_range(rows: DataFrame, column: str, margin_minutes: int = 0) -> tuple[Column, Column]:
-    """The span of a batch's times widened by a margin, as literals that let a Parquet scan skip what lies outside."""
-    margin = F.expr(f"INTERVAL {margin_minutes} MINUTES")
-    first, last = rows.selectExpr(f"string(min({column}))", f"string(max({column}))").first()
-    return F.lit(first).cast("timestamp_ntz") - margin, F.lit(last).cast("timestamp_ntz") + margin
+def dates_near(rows: DataFrame, start: str, end: str, minutes_before: int, minutes_after: int) -> set[date]:
+    """The dates that the rows' times come close to. A stray late row adds its own date, and none in between."""
+    first = f"CAST({start} - INTERVAL {minutes_before} MINUTES AS DATE) AS first"
+    last = f"CAST({end} + INTERVAL {minutes_after} MINUTES AS DATE) AS last"
+    spans = rows.selectExpr(first, last).distinct()
+    return {day for day, in spans.selectExpr("explode(sequence(first, last))").collect()}
 
 
 def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:

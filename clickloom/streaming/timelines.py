@@ -1,6 +1,6 @@
 """Streams whose results depend on the order of events: sessions and cart outcomes.
 
-Their state is their output table. Each micro-batch reads back only the rows near its own events in time, and
+Their state is their output table. Each micro-batch reads back only the dates near its own events, and
 goes through the same skew-proof operators as the batch jobs, where per-user state would put a hot user's
 whole batch into one task.
 """
@@ -14,8 +14,8 @@ from clickloom.plans.running import JobResult
 from clickloom.plans.scratch import materialize
 from clickloom.schemas import EVENTS, schema_of
 from clickloom.sessions import cutting
-from clickloom.sources.keyed import KeyedTable
-from clickloom.streaming.runner import Feed, append_batch, read_appended, time_range
+from clickloom.sources.keyed import KeyedTable, among
+from clickloom.streaming.runner import Feed, dates_near
 
 _SESSION_SPANS = schema_of(schema_of(user_id="long"), cutting.DESCRIPTION, first_event_id="string")
 _CART = ["user_id", "product_id"]
@@ -34,7 +34,9 @@ def sessions(
     spark: SparkSession, feed: Feed, output: str, inactivity_minutes: int = cutting.DEFAULT_GAP_MINUTES
 ) -> JobResult:
     """Keep the `sessions` table current, open sessions included. A late event can lengthen a session or join two."""
-    table = KeyedTable(spark, f"{output}/sessions", _SESSION_SPANS, key=["user_id", "session_start"])
+    key = ["user_id", "session_start", "session_end"]
+    by_dates = {"first_date": "CAST(session_start AS DATE)", "last_date": "CAST(session_end AS DATE)"}
+    table = KeyedTable(spark, f"{output}/sessions", _SESSION_SPANS, key, by_dates)
     first_touch = F.expr(
         "struct(false AS untimed, session_start AS event_timestamp, first_event_id AS event_id, device, traffic_source)"
     )
@@ -43,10 +45,10 @@ def sessions(
         return cutting.summarize_slots(events, inactivity_minutes, *cutting.span_measures()).drop("slot")
 
     def update(arrived: DataFrame, batch_id: int) -> None:
-        ends = arrived.selectExpr("stack(2, session_start, session_end) AS at")
-        earliest, latest = time_range(ends, "at", inactivity_minutes + 1)
-        in_range = table.read().where((F.col("session_end") >= earliest) & (F.col("session_start") <= latest))
-        reopened = materialize(in_range.join(arrived, "user_id", "semi"))
+        dates = dates_near(arrived, "session_start", "session_end", inactivity_minutes + 1, inactivity_minutes + 1)
+        listed = F.lit(sorted(dates)).cast("array<date>")
+        nearby = table.read(where=F.exists(listed, lambda day: day.between(F.col("first_date"), F.col("last_date"))))
+        reopened = materialize(nearby.join(arrived, "user_id", "semi"))
         spans = arrived.union(reopened.withColumn("first_touch", first_touch).select(*arrived.columns))
         merged = cutting.merge_into_sessions(spans, inactivity_minutes)
         rows = cutting.describe_sessions(merged, "user_id", F.expr("first_touch.event_id AS first_event_id"))
@@ -61,27 +63,30 @@ def cart_outcomes(spark: SparkSession, feed: Feed, output: str, wait_minutes: in
 
     An addition stands as abandoned until its purchase arrives, whichever of the two comes first and however late.
     """
-    table = KeyedTable(spark, f"{output}/outcomes", _OUTCOMES, key=["event_id"])
-    purchase_log = f"{output}/purchases"
+    table = KeyedTable(spark, f"{output}/outcomes", _OUTCOMES, ["event_id", "carted_at"], _by_date("carted_at"))
+    log = KeyedTable(spark, f"{output}/purchases", _PURCHASES, _PURCHASES.names, _by_date("purchased_at"))
 
     def update(events: DataFrame, batch_id: int) -> None:
-        nearby = time_range(events, "event_timestamp", wait_minutes)
-        touched = materialize(events.select(*_CART).distinct())
         added, bought = (events.where(F.col("event_type") == step) for step in ("add_to_cart", "purchase"))
-        append_batch(bought.selectExpr(*_CART, "event_timestamp AS purchased_at"), purchase_log, batch_id)
-        logged = read_appended(spark, purchase_log, _PURCHASES).where(F.col("purchased_at").between(*nearby))
-        reopened = table.read().where(F.col("carted_at").between(*nearby)).join(touched, _CART, "semi")
+        log.upsert(bought.selectExpr(*_CART, "event_timestamp AS purchased_at").distinct(), position=batch_id)
+        waiting_on = dates_near(bought, "event_timestamp", "event_timestamp", wait_minutes, 0)
+        reopened = table.read(where=among("date", waiting_on)).join(bought.select(*_CART).distinct(), _CART, "semi")
         new = added.selectExpr("event_id", *_CART, "event_timestamp AS carted_at")
-        carts = new.union(reopened.select(*new.columns)).distinct()
-        table.upsert(
-            settle_carts(carts, logged.distinct().join(touched, _CART, "semi"), wait_minutes), position=batch_id
-        )
+        carts = materialize(new.union(reopened.select(*new.columns)).distinct())
+        # Every cart that is settled anew must see all purchases of its own wait, not just those near the batch.
+        logged = log.read(where=among("date", dates_near(carts, "carted_at", "carted_at", 0, wait_minutes)))
+        purchases = logged.join(carts.select(*_CART).distinct(), _CART, "semi")
+        table.upsert(settle_carts(carts, purchases, wait_minutes), position=batch_id)
 
     trade = product_events(timed_user_events(feed.read(spark, EVENTS)), ("add_to_cart", "purchase"))
     stream = trade.select("event_id", *_CART, "event_type", "event_timestamp")
     return JobResult(feed.apply_batches(stream, output, table, update))
 
 
+def _by_date(timestamp: str) -> dict[str, str]:
+    return {"date": f"CAST({timestamp} AS DATE)"}
+
+
 def settle_carts(carts: DataFrame, purchases: DataFrame, wait_minutes: int) -> DataFrame:
     """Add the `outcome`, and the first of the user's distinct `purchases` of the product within the wait."""
     in_time = f"next.purchased_at <= carted_at + INTERVAL {wait_minutes} MINUTES"

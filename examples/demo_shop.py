@@ -2,14 +2,22 @@
 
 Every random choice is a hash of the seed and the row's number, so the data does not depend on how it is
 partitioned, and a retried task makes the same rows again.
+
+    python -m examples.demo_shop FOLDER [SCALE]
 """
 
+import sys
 from collections.abc import Mapping
 from datetime import datetime
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickloom.ingest.jobs import publish_shop
+from clickloom.plans.running import JobResult
+from clickloom.plans.settings import open_session
+from clickloom.sources.shop import EVENTS, PRODUCTS
+
 # Catalog categories, and the percentage of traffic that each device, source and event type gets.
 CATEGORIES = (
     "Electronics",
@@ -85,3 +93,19 @@ def generate_hits(bursts: DataFrame, products: int = 200, seed: int = 42) -> Dat
         "traffic_source",
         "price_factor",
     )
+
+
+def build_demo_shop(
+    spark: SparkSession, folder: str, scale: float = 1.0, until: datetime | None = None, seed: int = 42
+) -> JobResult:
+    """Replace a data folder's product and event tables with 30 days of made-up traffic.
+
+    Scale 1 has 200 products, 1,000 users and about 51,000 events, ending at `until` (by default now).
+    """
+    products, users, bursts = (max(1, int(scale * base)) for base in (200, 1000, 6000))
+    hits = generate_hits(generate_bursts(spark, until or datetime.now(), bursts, users, seed=seed), products, seed)
+    return publish_shop(hits, generate_products(spark, products, seed), EVENTS.path(folder), PRODUCTS.path(folder))
+
+
+if __name__ == "__main__":
+    print(build_demo_shop(open_session("demo shop"), sys.argv[1], *map(float, sys.argv[2:3])).report)

@@ -65,6 +65,14 @@ def read_rows(path) -> list[tuple]:
     return [tuple(record.values()) for record in pq.read_table(path).to_pylist()]
 
 
+def spoil(folder: Path, pattern: str) -> None:
+    """Deliberately corrupt the Parquet files below matching folders, so that a job which reads one fails."""
+    spoiled = list(folder.glob(f"{pattern}/*.parquet"))
+    assert spoiled
+    for file in spoiled:
+        file.write_bytes(bytes(file.stat().st_size))
+
+
 def write_shop(folder, **rows) -> str:
     for table in shop.TABLES:
         write_rows(table.path(folder), rows.get(table.name, []), table.schema)

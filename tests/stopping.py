@@ -11,6 +11,10 @@ class Stopped(Exception):
     """Stands in for the loss of the whole application."""
 
 
+def stop(*arguments):
+    raise Stopped
+
+
 @contextmanager
 def stop_after_write(folder: str, nth: int):
     """Raise `Stopped` just after the nth write to a keyed table under `folder` has been committed."""

@@ -14,6 +14,7 @@ from clickloom.ingest import duckdb_sql as ingest_sql
 from clickloom.ingest import queries as ingest
 from clickloom.models import duckdb_sql as models_sql
 from clickloom.models import queries as models
+from clickloom.plans import duckdb_sql as plans_sql
 from clickloom.plans import queries as plans
 from clickloom.sessions import duckdb_sql as sessions_sql
 from clickloom.sessions import queries as sessions
@@ -29,6 +30,7 @@ AREAS = [
     (audience, audience_sql),
     (affinity, affinity_sql),
     (models, models_sql),
+    (plans, plans_sql),
     (streaming, streaming_sql),
 ]
 # A query's SQL has its name in capitals, unless it shares the SQL of another.

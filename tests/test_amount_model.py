@@ -4,14 +4,18 @@ import math
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from fractions import Fraction
+from functools import partial
 from statistics import fmean
 
 import numpy as np
 import pytest
 
 from clickloom.models import jobs, queries, ridge
+from clickloom.models.evaluation import prediction_errors
 from clickloom.models.queries import FROZEN_ON, HELD_OUT_FROM
 from clickloom.models.store import DEFAULT_MODEL_NAME, ModelStore, UnknownModelError, VersionExistsError
+from clickloom.plans.running import side_by_side
+from clickloom.plans.scratch import materialize
 from clickloom.sources import files
 from clickloom.sources.shop import EVENTS, PRODUCTS
 from tests.comparing import assert_rows, sql_rows
@@ -60,6 +64,25 @@ def test_huge_product_ids_close_together_cost_no_precision(spark, tmp_path):
     assert_rows(queries.coefficients(spark, data_dir), terms_of(ExactRidge(purchases(data_dir))))
 
 
+@pytest.mark.parametrize("shift", [3 * 10**6, 5 * 10**12])
+def test_moving_all_product_ids_changes_no_study(spark, small_shop, tmp_path, shift):
+    rows = [(*row[:4], row[4] + shift, *row[5:]) for row in read_rows(EVENTS.path(small_shop)) if row[4] is not None]
+    moved = write_shop(tmp_path, raw_events=rows[::-1])
+
+    def check(query):
+        found, expected = (query(spark, data_dir).drop("intercept", "product_id") for data_dir in (moved, small_shop))
+        assert_rows(found, expected, tolerance=1e-8)
+
+    studies = queries.drift, queries.version_comparison, queries.alpha_search, queries.segment_models
+    side_by_side(spark, *(partial(check, query) for query in (*studies, queries.training_fit, queries.predictions)))
+
+
+def test_constant_test_revenue_over_several_partitions_has_no_r2(spark, small_shop):
+    model = ridge.fit(ridge.training_rows(EVENTS.read(spark, small_shop)))
+    rows = spark.range(0, 300, 1, 4).selectExpr("id AS product_id", "'Tea' AS category", "19.99 AS revenue")
+    assert prediction_errors(model, materialize(rows)).first().r2 is None
+
+
 def test_training_report(spark, on_every_shop):
     def check(data_dir):
         rows = purchases(data_dir)

@@ -5,6 +5,7 @@ import json
 import pytest
 
 from clickloom import cli
+from examples.demo_shop import build_demo_shop
 
 
 def run(capsys, command):
@@ -13,8 +14,7 @@ def run(capsys, command):
 
 
 def test_from_demo_data_to_tables_a_report_and_a_stream(spark, tmp_path, capsys):
-    events, products = f"{tmp_path}/shop/raw_events.parquet", f"{tmp_path}/shop/products.parquet"
-    made = run(capsys, f"demo-data --events-output {events} --products-output {products} --scale 0.1")
+    events, made = f"{tmp_path}/shop/raw_events.parquet", build_demo_shop(spark, f"{tmp_path}/shop", scale=0.1).report
     cut = run(capsys, f"sessions --source {events} --output {tmp_path}/sessions --inactivity-minutes 45")
     assert 0 < cut["converted_sessions"] < cut["total_sessions"] <= 600
     run(capsys, f"report --name ingest.event_profile --data-dir {tmp_path}/shop --output {tmp_path}/profile")

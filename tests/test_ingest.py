@@ -8,12 +8,13 @@ from decimal import Decimal
 import pytest
 
 from clickloom import schemas
-from clickloom.ingest import demo, duckdb_sql, jobs, queries
+from clickloom.ingest import duckdb_sql, jobs, queries
 from clickloom.ingest.lines import parse_lines
 from clickloom.ingest.quality import curate_events
 from clickloom.sources.shop import EVENTS, HITS, LINES, PRODUCTS
 from clickloom.sources.tables import small_table
 from clickloom.streaming.queries import line_audit
+from examples import demo_shop as demo
 from tests.comparing import assert_matches_sql, assert_rows, sql_rows
 from tests.made_up import at, read_rows, write_rows
 
@@ -186,7 +187,7 @@ def test_the_quality_report_refuses_a_table_of_another_shape(spark, small_shop,
 
 
 def test_demo_data_has_the_intended_mix_and_ignores_partitioning(spark, tmp_path):
-    report = jobs.build_demo_data(spark, f"{tmp_path}/events", f"{tmp_path}/products", RECEIVED).report
+    report = demo.build_demo_shop(spark, str(tmp_path), until=RECEIVED).report
     assert report["total_events"] == pytest.approx(51_000, rel=0.02)
     assert report["unique_products"] == 200
     shares = [

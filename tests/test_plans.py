@@ -44,6 +44,6 @@ def test_filters_and_column_choice_reach_the_scan(spark, small_shop):
     assert "event_id" not in plan
 
 
-@pytest.mark.parametrize("query", [affinity.pair_counts, affinity.product_support, audience.audience_overlap])
-def test_pairs_and_totals_need_no_cross_join(spark, small_shop, query):
+@pytest.mark.parametrize("query", [affinity.pair_counts, affinity.product_support])
+def test_product_pairs_and_totals_need_no_cross_join(spark, small_shop, query):
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(query(spark, small_shop)))

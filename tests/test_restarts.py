@@ -22,8 +22,8 @@ from clickloom.sessions import duckdb_sql as sessions_sql
 from clickloom.sessions.jobs import update_sessions
 from clickloom.sources.shop import DELIVERIES, EVENTS, HITS, PRODUCT_CHANGES, PRODUCTS
 from tests.comparing import assert_matches_sql, assert_rows, sql_rows
-from tests.made_up import at, event, read_rows, write_rows
-from tests.stopping import Stopped, stop_after_write
+from tests.made_up import at, event, read_rows, spoil, write_rows, write_shop
+from tests.stopping import Stopped, stop, stop_after_write
 
 
 def update_pairs(spark, source, deliveries, output):
@@ -35,9 +35,9 @@ def update_pairs(spark, source, deliveries, output):
     [
         (merge_deliveries, EVENTS, DELIVERIES, 1, MERGED_EVENTS),
         (apply_product_changes, PRODUCTS, PRODUCT_CHANGES, 1, CURRENT_PRODUCTS),
-        (update_sessions, EVENTS, DELIVERIES, 2, sessions_sql.UPDATED_SESSIONS),
+        (update_sessions, EVENTS, DELIVERIES, 3, sessions_sql.UPDATED_SESSIONS),
         (update_daily_funnel, EVENTS, DELIVERIES, 2, funnels_sql.UPDATED_DAILY_FUNNEL),
-        (update_pairs, EVENTS, DELIVERIES, 2, affinity_sql.UPDATED_PRODUCT_LIFT),
+        (update_pairs, EVENTS, DELIVERIES, 4, affinity_sql.UPDATED_PRODUCT_LIFT),
     ],
     ids=["events", "products", "sessions", "daily_funnel", "pairs"],
 )
@@ -74,8 +74,22 @@ def test_only_what_a_delivery_changes_is_redone_and_nothing_stale_remains(spark,
     assert_rows(daily.table.selectExpr("day(event_date)"), [(1,), (3,), (7,)])
 
 
-def stop(*arguments):
-    raise Stopped
+@pytest.mark.parametrize("job", [update_sessions, update_daily_funnel, update_pairs])
+def test_an_update_reads_only_the_dates_it_touches_and_an_empty_one_writes_nothing(spark, tmp_path, job):
+    rows = [event(f"e{day}", 1, f"2025-03-0{day}T10:00:00", "product_view", day) for day in range(1, 6)]
+    corrected = event("e2", 1, "2025-03-03T10:10:00", "product_view", 3)
+    shop = write_shop(tmp_path, raw_events=rows, late_events=[(1, at("2025-04-01"), *corrected)])
+    nothing, output = write_rows(tmp_path / "nothing.parquet", [], schemas.DELIVERIES), tmp_path / "stored"
+    job(spark, EVENTS.path(shop), nothing, str(output))
+    spoil(output, "**/events/event_date=2025-03-0[145]")
+    sql = {update_sessions: sessions_sql.UPDATED_SESSIONS, update_daily_funnel: funnels_sql.UPDATED_DAILY_FUNNEL}
+    updated = job(spark, f"{tmp_path}/gone.parquet", DELIVERIES.path(shop), str(output)).table
+    assert_matches_sql(updated, shop, sql.get(job, affinity_sql.UPDATED_PRODUCT_LIFT))
+
+    spoil(output, "**/events/event_date=*")
+    before = set(output.rglob("*"))
+    job(spark, EVENTS.path(shop), DELIVERIES.path(shop), str(output))
+    assert set(output.rglob("*")) == before
 
 
 def test_analytics_completes_both_tables_after_a_stop_between_them(spark, small_shop, tmp_path, monkeypatch):
@@ -89,7 +103,7 @@ def test_analytics_completes_both_tables_after_a_stop_between_them(spark, small_
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/pairs"), small_shop, affinity_sql.PRODUCT_LIFT)
 
 
-def test_a_restarted_refresh_redoes_only_unfinished_outputs(spark, awkward_shop, tmp_path, monkeypatch):
+def test_a_restarted_refresh_redoes_only_unfinished_outputs(spark, awkward_shop, small_shop, tmp_path, monkeypatch):
     arguments = spark, EVENTS.path(awkward_shop), str(tmp_path)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(batches, "build_funnel", stop)
@@ -102,6 +116,8 @@ def test_a_restarted_refresh_redoes_only_unfinished_outputs(spark, awkward_shop,
         UNION ALL SELECT 'product_pairs', count(*), sum(co_occurrence_count) FROM ({affinity_sql.PRODUCT_LIFT})
         UNION ALL SELECT 'model', count(DISTINCT [category]) + 2, count(*) FROM ({TRAINING_SET})"""
     assert_rows(result.table, sql_rows(awkward_shop, totals))
+    with pytest.raises(ValueError, match="new name"):
+        batches.refresh_all(spark, EVENTS.path(small_shop), str(tmp_path))
 
 
 def test_a_refresh_checks_its_source_before_writing(spark, small_shop, tmp_path):

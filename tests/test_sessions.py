@@ -3,13 +3,17 @@
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickloom.audience.users import find_robots
+from clickloom.funnels import queries as funnel_queries
+from clickloom.funnels.duckdb_sql import ORDERED_FUNNEL
 from clickloom.funnels.sessions import ordered_funnel
 from clickloom.funnels.visits import funnel
 from clickloom.operators import skew
+from clickloom.plans.settings import configured
 from clickloom.sessions import duckdb_sql, jobs, queries
-from clickloom.sessions.cutting import sessionize, summarize_slots, timed_sessions
+from clickloom.sessions.cutting import sessionize, slotted_once, summarize_slots, timed_sessions
 from clickloom.sessions.labels import label_events
 from clickloom.sessions.paths import top_paths
 from clickloom.sessions.reports import concurrency
@@ -73,14 +77,59 @@ def test_the_job_honours_the_inactivity_limit_and_reports_what_it_wrote(spark, a
         (queries.sessions, duckdb_sql.SESSIONS),
         (queries.event_labels, duckdb_sql.EVENT_LABELS),
         (queries.event_transitions, duckdb_sql.EVENT_TRANSITIONS),
+        (queries.top_paths, duckdb_sql.TOP_PATHS),
+        (funnel_queries.ordered_funnel, ORDERED_FUNNEL),
     ],
-    ids=["sessions", "labels", "transitions"],
+    ids=["sessions", "labels", "transitions", "paths", "ordered_funnel"],
 )
 def test_crowded_keys_take_another_way_to_the_same_result(spark, awkward_shop, monkeypatch, query, sql):
     monkeypatch.setattr(skew, "CROWD_ROWS", 2)
     assert_matches_sql(query(spark, awkward_shop), awkward_shop, sql)
 
 
+def test_a_burst_of_one_user_within_a_slot_is_spread_over_tasks(spark):
+    burst = spark.range(600_000).selectExpr(
+        "string(id) AS event_id",
+        "1L AS user_id",
+        "TIMESTAMP_NTZ '2025-03-01 10:00:00' + id * INTERVAL 0.001 SECONDS AS event_timestamp",
+    )
+    with configured(spark, {"spark.sql.shuffle.partitions": "16"}):
+        tasks = [size for _, size in slotted_once(burst, 30).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 600_000 and max(tasks) <= 350_000
+
+
+def test_long_routes_stay_apart_even_if_a_hash_of_their_steps_cancels(spark):
+    places = range(257, 390, 2)
+    flips = spark.sql(f"SELECT xxhash64(id, 'C') ^ xxhash64(id, 'D') FROM range({places.start}, {places.stop}, 2)")
+    # Among 65 or more 64-bit values, elimination always finds some whose exclusive or is zero.
+    basis = {}
+    for place, (flip,) in zip(places, flips.collect()):
+        flip, cancelling = flip % 2**64, {place}
+        while flip.bit_length() in basis:
+            other, its_places = basis[flip.bit_length()]
+            flip, cancelling = flip ^ other, cancelling ^ its_places
+        if flip == 0:
+            break
+        basis[flip.bit_length()] = flip, cancelling
+    routes = [
+        ["purchase" if step in changed else ("page_view", "product_view")[step % 2] for step in range(1, 391)]
+        for changed in ((), cancelling)
+    ]
+    rows = [
+        event(f"{user}-{step:03}", user, "2025-03-01T10:00:00", kind)
+        for user, route in enumerate(routes)
+        for step, kind in enumerate(route)
+    ]
+    expected = [(rank, ">".join(route), 1, 1) for rank, route in enumerate(routes, 1)]
+    assert_rows(top_paths(events_frame(spark, rows)), expected)
+
+
+def test_sessions_need_only_their_own_columns_in_any_narrower_type(spark, tmp_path):
+    rows = events_frame(spark, [event("a", 7, "2025-03-01T10:00:00")])
+    rows.selectExpr("int(user_id)", "* EXCEPT (user_id, category)").write.parquet(f"{tmp_path}/events")
+    assert jobs.build_sessions(spark, f"{tmp_path}/events", f"{tmp_path}/sessions").table.first()[:2] == ("7-1", 7)
+
+
 def test_a_negative_limit_is_refused(spark):
     with pytest.raises(ValueError, match="negative"):
         sessionize(events_frame(spark, []), -1)

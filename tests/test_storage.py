@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 
 from clickloom import schemas
 from clickloom.plans.scratch import checkpoint_dir, materialize, short_lived_scratch
+from clickloom.sources import files
 from clickloom.sources.keyed import KeyedTable, read_keyed
 from clickloom.sources.tables import read_table, replace_table, require_apart, small_table
 from tests.comparing import assert_rows
@@ -38,13 +39,36 @@ def test_a_named_table_is_completed_over_what_a_stopped_run_left(spark, counts):
         assert_rows(replace_table(counts(("a", count)), "half_written"), [("a", count)])
 
 
-def test_a_folder_of_other_files_is_not_overwritten(counts, tmp_path):
-    notes = tmp_path / "notes.txt"
-    notes.write_text("keep")
-    for path in (tmp_path, notes):
+@pytest.mark.parametrize(
+    "names", [["notes.txt"], ["notes.txt", "q=1.txt"], ["q=1.txt"], ["_SUCCESS", "day=1/part-0", "day=1/notes.txt"]]
+)
+def test_a_folder_with_any_other_file_is_not_overwritten(counts, tmp_path, names):
+    present = [tmp_path / name for name in names]
+    for file in present:
+        file.parent.mkdir(exist_ok=True)
+        file.write_text("keep")
+    for path in (tmp_path, present[-1]):
         with pytest.raises(FileExistsError):
             replace_table(counts(), str(path))
-    assert notes.exists()
+    assert all(file.exists() for file in present)
+
+
+def test_a_failed_replacement_keeps_the_old_table(spark, counts, tmp_path):
+    failing = spark.range(8).selectExpr("string(id) AS name", "IF(id = 7, raise_error('lost'), id) AS count")
+    counts(("managed", 0)).write.saveAsTable("kept_counts")
+    for table in ("kept_counts", str(tmp_path / "counts")):
+        replace_table(counts(("a", 1)), table)
+        with pytest.raises(PySparkException):
+            replace_table(failing, table)
+        assert_rows(read_table(spark, table), [("a", 1)])
+
+
+def test_only_lossless_conversions_are_made(spark):
+    wanted = schemas.schema_of(id="long", amount="decimal(10,2)")
+    assert schemas.widen_to(spark.sql("SELECT 1 AS id, 2.5 AS amount, 0 AS x"), wanted, "t").first() == (1, 2.5)
+    for columns in ("1D AS id, 2.5 AS amount", "1 AS id, 2.555 AS amount", "1 AS id, 123456789.5 AS amount"):
+        with pytest.raises(schemas.SchemaError):
+            schemas.widen_to(spark.sql(f"SELECT {columns}"), wanted, "t")
 
 
 def test_a_schema_error_lists_every_difference(counts):
@@ -84,17 +108,30 @@ def test_a_failed_write_changes_nothing(spark, counts, tmp_path):
 
 @pytest.mark.parametrize(("stored", "kind"), [(0, "snapshot"), (50_000, "folded")])
 def test_counters_survive_compaction(spark, counts, tmp_path, stored, kind):
-    table = KeyedTable(spark, str(tmp_path), COUNTS, key=["name"], max_change_sets=2)
+    table = KeyedTable(spark, str(tmp_path), COUNTS, key=["name"], counters=True, max_change_sets=2)
     table.overwrite(
         spark.range(stored).selectExpr("md5(string(id)) AS name", "-1L AS count").union(counts(("gone", 2)))
     )
     for batch in range(4):
         table.add_counts(counts(("kept", 1), *([("gone", -1)] if batch < 2 else [])), position=batch)
-    assert any(f"_{kind}_2_" in folder.name for folder in tmp_path.iterdir())
+    assert any(tmp_path.glob(f"*/{kind}_2_*"))
     assert table.position == 3
     assert_rows(table.read().groupBy("count").count(), [(4, 1), *([(-1, stored)] if stored else [])])
 
 
+def test_folding_spares_large_old_changes_and_a_lost_pointer_does_no_harm(spark, counts, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), COUNTS, key=["name"], max_change_sets=2)
+    many = spark.range(50_000).selectExpr("md5(string(id)) AS name", "0L AS count", "id")
+    table.overwrite(many)
+    table.upsert(many.where("id < 2000").selectExpr("name", "1L AS count"))
+    for count in (2, 3):
+        table.upsert(counts(("late", count)), position=count)
+    assert {Path(file).parts[-3].lstrip("0") for file in table.read().inputFiles()} == {"1", "2", "5"}
+    files.write_text(spark, f"{tmp_path}/_recent_version", "")
+    assert (table.version, table.position) == (5, 3)
+    assert_rows(table.read().groupBy("count").count(), [(0, 48_000), (1, 2000), (3, 1)])
+
+
 def test_scratch_lies_in_the_checkpoint_folder_and_a_block_removes_only_its_own(spark):
     outside = local_file(materialize(spark.range(3)))
     with short_lived_scratch(spark):

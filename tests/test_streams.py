@@ -1,5 +1,6 @@
 """Streams fed in shuffled batches, across restarts, and with a batch that is replayed after its write."""
 
+import os
 import random
 from collections import Counter
 from pathlib import Path
@@ -17,7 +18,7 @@ from clickloom.streaming import counters, duckdb_sql, events, timelines
 from clickloom.streaming.runner import Feed
 from tests.comparing import assert_matches_sql, assert_rows, sql_rows
 from tests.exact_ridge import ExactRidge, purchases
-from tests.made_up import at, event, read_rows, write_rows
+from tests.made_up import at, event, read_rows, spoil, write_rows, write_shop
 from tests.stopping import stop_after_write
 
 
@@ -48,18 +49,61 @@ class Inbox:
         return job().table
 
 
-@pytest.mark.parametrize(
+REVISING = pytest.mark.parametrize(
     ("job", "stopped_after", "sql"),
     [
         (counters.funnel, 3, FUNNEL),
         (counters.revenue_windows, 2, duckdb_sql.REVENUE_WINDOWS),
         (counters.trending_products, 3, duckdb_sql.TRENDING_PRODUCTS),
-        (counters.pair_counts, 2, PAIR_COUNTS_ACROSS_CATEGORIES),
+        (counters.pair_counts, 3, PAIR_COUNTS_ACROSS_CATEGORIES),
         (timelines.sessions, 2, duckdb_sql.SESSIONS),
-        (timelines.cart_outcomes, 2, duckdb_sql.CART_OUTCOMES),
+        (timelines.cart_outcomes, 3, duckdb_sql.CART_OUTCOMES),
     ],
     ids=["funnel", "revenue", "trending", "pairs", "sessions", "carts"],
 )
+
+
+@REVISING
+def test_narrow_batches_in_time_order_and_then_single_late_events(spark, tmp_path, job, stopped_after, sql):
+    batches = [
+        [event("a", 1, "2025-03-01T23:50:00", "add_to_cart", 5), event("b", 2, "2025-03-01T23:55:00", "purchase", 6)],
+        [event("c", 1, "2025-03-02T00:30:00", "purchase", 5), event("d", 2, "2025-03-02T00:10:00", "add_to_cart", 5)],
+        [event("e", 1, "2025-03-04T00:00:00", "product_view", 6)],
+        [event("f", 1, "2025-03-01T23:00:00", "add_to_cart", 5)],
+        [event("g", 1, "2025-03-01T23:25:00", "purchase", 5)],
+    ]
+    feed = Feed(f"{tmp_path}/inbox", files_per_batch=1, state_partitions=1)
+    for number, rows in enumerate(batches):
+        os.utime(write_rows(f"{feed.source}/{number}.parquet", rows, EVENTS.schema), (number + 1, number + 1))
+    shop = write_shop(tmp_path / "shop", raw_events=sum(batches, []))
+    assert_matches_sql(job(spark, feed, f"{tmp_path}/output").table, shop, sql)
+    assert not list(tmp_path.glob("output/checkpoint/state/0/1"))
+
+
+@pytest.mark.parametrize(
+    ("job", "untouched"),
+    [
+        (counters.revenue_windows, ["windows/*/*"]),
+        (counters.pair_counts, ["pairs/*/*", "touches/*/*/*"]),
+        (timelines.sessions, ["sessions/*/*/*/*"]),
+        (timelines.cart_outcomes, ["outcomes/*/*/*", "purchases/*/*/*"]),
+    ],
+    ids=["revenue", "pairs", "sessions", "carts"],
+)
+def test_a_batch_reads_no_history_of_other_dates_or_users(spark, tmp_path, job, untouched):
+    def deliver(user, *days):
+        steps = [("add_to_cart", 5), ("purchase", 6)]
+        rows = [event(f"{day}{step}", user, f"2025-03-{day}T10:00:00", *step) for day in days for step in steps]
+        write_rows(f"{tmp_path}/inbox/{user}.parquet", rows, EVENTS.schema)
+        job(spark, Feed(f"{tmp_path}/inbox", state_partitions=1), f"{tmp_path}/output")
+
+    deliver(1, 15)
+    for pattern in untouched:
+        spoil(tmp_path / "output", pattern)
+    deliver(2, 10, 20)
+
+
+@REVISING
 def test_a_replayed_batch_counts_nothing_twice(spark, awkward_shop, tmp_path, job, stopped_after, sql):
     inbox = Inbox(tmp_path, EVENTS, awkward_shop)
     table = inbox.run_with_replay(lambda: job(spark, inbox.feed, inbox.output), stopped_after)
