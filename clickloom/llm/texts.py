@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm.arrays import chain, mix, offsets_of, owners_of, ranges
+from clickloom.llm.tasks import unused_name
 
 WHITESPACE = b" \t\n\x0b\x0c\r"
 
@@ -26,10 +27,11 @@ def identified_texts(documents: DataFrame) -> DataFrame:
 
 def join_findings(documents: DataFrame, findings: DataFrame, name: str, how: str) -> DataFrame:
     """Join rows keyed like `identified_texts` back to their documents, as the one struct column `name`."""
-    found = F.col(name)
-    same_id = F.col("doc_id").cast("bigint").eqNullSafe(found.doc_id)
-    same_text = F.xxhash64(text_bytes("text")) == found.text_hash
-    return documents.join(findings.select(F.struct("*").alias(name)), same_id & same_text, how)
+    found, hashed = F.col(name), unused_name(documents, "text_hash")
+    # With the hash as a column of its own, a text that is not needed afterwards stays out of the shuffle.
+    keyed = documents.withColumn(hashed, F.xxhash64(text_bytes("text")))
+    same_row = F.col("doc_id").cast("bigint").eqNullSafe(found.doc_id) & (F.col(hashed) == found.text_hash)
+    return keyed.join(findings.select(F.struct("*").alias(name)), same_row, how).drop(hashed)
 
 
 def folding(separators: bytes) -> bytes:
