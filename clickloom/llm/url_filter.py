@@ -38,15 +38,14 @@ class UrlModel:
         """The probability that a URL with these hashed n-grams should be blocked."""
         # One call to the JVM, where an array literal takes one per weight. The optimizer folds it to a constant.
         weights = F.split(F.lit(",".join(map(repr, self.weights))), ",").cast("array<double>")
-        margin = F.aggregate(
-            features,
-            F.expr("struct(0D AS total, 0 AS size)"),
-            lambda so_far, bucket: F.struct(
-                (so_far.total + weights[bucket]).alias("total"), (so_far.size + 1).alias("size")
-            ),
-            lambda summed: summed.total / F.sqrt(summed.size) + self.intercept,
-        )
-        return 1 / (1 + F.exp(-margin))
+
+        def margin(url: Column) -> Column:
+            total = F.aggregate(url.features, F.lit(0.0), lambda so_far, bucket: so_far + url.weights[bucket])
+            return total / F.sqrt(F.size(url.features)) + self.intercept
+
+        # Passing both through a lambda has them evaluated once per row, and not once per n-gram.
+        bound = F.array(F.struct(features.alias("features"), weights.alias("weights")))
+        return 1 / (1 + F.exp(-F.transform(bound, margin)[0]))
 
 
 def fit_url_model(
