@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.llm.arrays import Distinct, distinct, pack, run_bounds, sort_order, unpack
+from clickloom.llm.arrays import distinct, pack, run_bounds, sort_order, unpack
 from clickloom.llm.tasks import Columns, batch_maker, map_batches, slabs, store, tuples
 
 Arrays = Sequence[np.ndarray]

@@ -83,7 +83,8 @@ def link_within(members: DataFrame, group: Sequence[str], metric: Metric, tile_r
         F.expr("min(node) FILTER (WHERE in_core) AS core_node"),
     )
     crowds = crowds.join(store(shapes), group)
-    among_core = crowds.where("in_core AND core_weight > weight").selectExpr("node", "core_node", "core_weight - weight")
+    in_company = crowds.where("in_core AND core_weight > weight")
+    among_core = in_company.selectExpr("node", "core_node", "core_weight - weight")
     tiled = crowds.where("fringe_tiles > 0").selectExpr(
         *members.columns,
         "IF(in_core, fringe_tiles, 0) + pmod(xxhash64(node), IF(in_core, core_tiles, fringe_tiles)) AS tile",

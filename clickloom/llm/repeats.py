@@ -59,7 +59,8 @@ def remove_repeats(
     holder = unused_name(documents, "repeats")
     joined = join_findings(documents, _repeated_spans(searched, min_bytes, shard_bytes, block_bytes), holder, "left")
     marked = F.struct(text_bytes("text").alias("text"), F.col(holder).spans.alias("spans"))
-    return add_columns(joined, marked, f"removed_spans {_SPANS}, kept_bytes binary, kept_text string", _cut).drop(holder)
+    added = f"removed_spans {_SPANS}, kept_bytes binary, kept_text string"
+    return add_columns(joined, marked, added, _cut).drop(holder)
 
 
 @stores_only_result

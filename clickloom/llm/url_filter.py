@@ -4,6 +4,7 @@ Features, gradients and verdicts are all SQL expressions. Filtering is a single
 without Python on the executors.
 """
 
+import math
 from collections import deque
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -17,6 +18,7 @@ from clickloom.plans.scratch import materialize, short_lived_scratch
 
 _GRAM_LENGTHS = (3, 4, 5)
 _GRADIENT_TOLERANCE = 1e-3
+_EXAMPLES_PER_TASK = 10_000
 
 
 class Rule(NamedTuple):
@@ -60,6 +62,7 @@ def fit_url_model(
     with short_lived_scratch(labelled.sparkSession):
         examples = materialize(_with_host_and_path(complete).select(_features(buckets).alias("features"), "blocked"))
         size = max(examples.count(), 1)
+        examples = examples.coalesce(math.ceil(size / _EXAMPLES_PER_TASK))
 
         def gradient(point: np.ndarray) -> np.ndarray:
             error = (_model_at(point).block_chance(F.col("features")) - F.col("blocked")).alias("error")

@@ -13,17 +13,18 @@ from clickloom.sources.tables import small_table
 
 TEXTS = "doc_id bigint, text string"
 ODD_TEXTS = [None, "", " \t\n", "a", "\x00", "ÉCOLE École école", "日本語 🙂\u00a0x\u2028y", "Same  SAME\nsame\x0bsame"]
-SPACES_AND_SIGNS = "   \n\t\x1c\x85\xa0\u1680\u2003\u2028\u202f\u205f\u3000\u200b'stré1.à"
+SPACES_AND_SIGNS = "   \n\n\n\t\x1c\x85\xa0\u1680\u2003\u2028\u202f\u205f\u3000\u200b'stré1.,Zà"
 
 
-def table(spark: SparkSession, rows: Iterable[Sequence], schema: str = TEXTS, clashing: Sequence[str] = ()) -> DataFrame:
+def table(spark: SparkSession, rows: Iterable, schema: str = TEXTS, clashing: Sequence[str] = ()) -> DataFrame:
     """The rows as a DataFrame, with an extra column for each of the `clashing` names."""
     extra = (F.lit("extra").alias(name) for name in clashing)
     return small_table(spark, rows, StructType.fromDDL(schema)).select("*", *extra)
 
 
 def stored_rows(data_dir: str, name: str, *columns: str) -> list[tuple]:
-    return [tuple(row.values()) for row in pq.read_table(f"{data_dir}/{name}.parquet", columns=list(columns)).to_pylist()]
+    stored = pq.read_table(f"{data_dir}/{name}.parquet", columns=list(columns))
+    return [tuple(row.values()) for row in stored.to_pylist()]
 
 
 def prose(seed: int, words: int, letters: str = "abcdefghiklmnoprstué") -> str:

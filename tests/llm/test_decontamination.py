@@ -42,7 +42,7 @@ def test_verbatim_edited_and_partial_copies_are_found_in_any_number_of_passes(sp
         8: " ".join(words[5:12]),
         9: " ".join(reversed(words)),
     }
-    rows = [(doc_id, f"{prose(100 + doc_id, 30)} {text} {prose(200 + doc_id, 30)}") for doc_id, text in passages.items()]
+    rows = [(key, f"{prose(100 + key, 30)} {text} {prose(200 + key, 30)}") for key, text in passages.items()]
     documents = table(spark, [*rows, (10, f"{prose(10, 200_000)} {item}")])
     benchmark = table(spark, [(1, item), (2, short), (3, long)], ITEMS)
     expected = [(1, 1, 80, 30, 70), (2, 1, 80, 30, 70), (3, 1, 41, 30, 70), (4, 1, 69, 30, 69), (5, 1, 26, 30, 43)]

@@ -42,7 +42,8 @@ def test_alphabets_at_the_edge_of_a_code_width(size):
 
 @pytest.mark.parametrize("tokenizer_name", [queries.SHARD_TOKENIZER, "word_bpe_49k.json"])
 def test_odd_rows_are_written_in_order_and_can_be_searched(spark, tmp_path, tokenizer_name):
-    texts = [*ODD_TEXTS, "a <|endoftext|> # b", prose(1, 5000), *(prose(seed, 30, SPACES_AND_SIGNS) for seed in range(40))]
+    texts = [*ODD_TEXTS, "a <|endoftext|> # b", prose(1, 5000)]
+    texts += [prose(seed, 30, SPACES_AND_SIGNS) for seed in range(40)]
     rows = [(-(2**62), "first"), *enumerate(texts), (2**62, "twice"), (2**62, "twice"), (None, "last")]
     documents, folder = table(spark, rows[::-1], clashing=["ids", "start"]), tmp_path / "token shards"
     shards = write_token_shards(documents, str(folder), queries.tokenizer_file(tokenizer_name), 2, shard_tokens=600)
