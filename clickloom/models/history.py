@@ -22,7 +22,7 @@ def purchase_histories(events: DataFrame) -> DataFrame:
     timed = materialize(each_event_once(events.where("event_timestamp IS NOT NULL"), *INPUT[1:]))
     purchases = training_rows(timed).drop("event_type")
     about_product = timed.where("event_type IN ('product_view', 'purchase')")
-    by_user = _week_before(timed, "user_id", events="count(*)", spent=f"sum({_PAID})")
+    by_user = _week_before(timed, "user_id", actions="count(*)", spent=f"sum({_PAID})")
     by_product = _week_before(
         about_product,
         "product_id",
@@ -35,7 +35,7 @@ def purchase_histories(events: DataFrame) -> DataFrame:
         .join(by_product.drop("previous_purchase_at"), ["product_id", "event_timestamp"])
         .selectExpr(
             *purchases.columns,
-            "IF(user_id IS NULL, NULL, coalesce(events, 0)) AS user_events_7d",
+            "IF(user_id IS NULL, NULL, coalesce(actions, 0)) AS user_events_7d",
             "CAST(IF(user_id IS NULL, NULL, coalesce(spent, 0)) AS DECIMAL(20, 2)) AS user_revenue_7d",
             "previous_purchase_at",
             "coalesce(views, 0) AS product_views_7d",

@@ -4,7 +4,7 @@ from datetime import date, timedelta
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +14,8 @@ from clickloom.functions.events import SEGMENT, timed_user_events
 from clickloom.plans.scratch import materialize
 from clickloom.sessions.cutting import session_id
 
+# MLlib gathers every source and device name in one process. Beyond this many they are hashed instead.
+_MAX_LEVELS = 2**18
 _HISTORY = ["earlier_sessions", "earlier_conversions"]
 # Days of history that the return model looks back over.
 _LOOKBACKS = (7, 14, 28)
@@ -46,16 +48,24 @@ def predict_conversion(sessions: DataFrame, score_from: date) -> DataFrame:
     patterns = materialize(
         rows.where("NOT to_score").groupBy(*SEGMENT, *_HISTORY, F.expr("double(converted) AS label")).count()
     )
-    size, outcomes = patterns.selectExpr("sum(count)", "count(DISTINCT label)").first()
+    width = " + ".join(f"approx_count_distinct({name})" for name in SEGMENT)
+    size, outcomes, values = patterns.selectExpr("sum(count)", "count(DISTINCT label)", width).first()
     upcoming = rows.where("to_score")
     if outcomes < 2:
         return upcoming.selectExpr("session_id", "converted", "double(NULL) AS probability")
     levels, indicators = ([f"{name}_{form}" for name in SEGMENT] for form in ("level", "indicators"))
+    if values <= _MAX_LEVELS:
+        # The encoder drops the last level, which is the indexer's extra one: unseen values give all zeros.
+        indexer = StringIndexer(inputCols=list(SEGMENT), outputCols=levels, handleInvalid="keep")
+        encoders = [indexer, OneHotEncoder(inputCols=levels, outputCols=indicators)]
+    else:
+        encoders = [
+            FeatureHasher(inputCols=[name], outputCol=output, numFeatures=_MAX_LEVELS)
+            for name, output in zip(SEGMENT, indicators)
+        ]
     model = Pipeline(
         stages=[
-            # The encoder drops the last level, which is the indexer's extra one: unseen values give all zeros.
-            StringIndexer(inputCols=list(SEGMENT), outputCols=levels, handleInvalid="keep"),
-            OneHotEncoder(inputCols=levels, outputCols=indicators),
+            *encoders,
             VectorAssembler(inputCols=indicators + _HISTORY, outputCol="features"),
             # MLlib averages the loss, so the penalty is divided by the number of sessions.
             LogisticRegression(weightCol="count", regParam=1 / size, standardization=False, maxIter=1000, tol=1e-14),

@@ -10,6 +10,7 @@ that back into the loss leaves a two-parameter problem, in which each category's
 alpha * n / (n + alpha), called its `pull` here.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -34,34 +35,57 @@ class NoTrainingRowsError(ValueError):
 
 @dataclass(frozen=True)
 class RidgeModel:
-    """A fitted model. `weights` has one `(category, weight)` row per training category."""
+    """A fitted model. `weights` has one `(category, weight)` row per training category.
 
-    intercept: float
+    The line is held by its `level` at the product id `origin`, since far from zero an intercept would cost digits.
+    """
+
+    origin: float
+    level: float
     slope: float
     weights: DataFrame
 
+    @property
+    def intercept(self) -> float:
+        """The line's value at product id 0."""
+        return self.level - self.slope * self.origin
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `known_category` and `predicted_revenue`; an unseen category weighs 0. `rows` may be a stream."""
         weighted = null_safe_join(rows, self.weights.withColumnRenamed("weight", "_weight"), ["category"], "left")
+        line = f"{self.level!r}D + {self.slope!r}D * {_from_origin(self.origin)}"
         return weighted.selectExpr(
             *rows.columns,
             "_weight IS NOT NULL AS known_category",
-            f"{self.intercept!r}D + {self.slope!r}D * product_id + coalesce(_weight, 0) AS predicted_revenue",
+            f"{line} + coalesce(_weight, 0) AS predicted_revenue",
         )
 
     def terms(self) -> DataFrame:
         """The whole model as `(term, category, weight)` rows."""
-        line = self.weights.sparkSession.range(1, numPartitions=1).selectExpr(
-            f"stack(2, 'intercept', {self.intercept!r}D, 'product_id', {self.slope!r}D) AS (term, weight)"
-        )
-        categories = self.weights.selectExpr("'category' AS term", "category", "weight")
-        return categories.unionByName(line, allowMissingColumns=True)
+        return self._with_categories(intercept=self.intercept, product_id=self.slope)
+
+    def stored_terms(self) -> DataFrame:
+        """Like `terms`, but with the origin and level in place of the intercept."""
+        return self._with_categories(origin=self.origin, level=self.level, product_id=self.slope)
 
     @classmethod
     def from_terms(cls, terms: DataFrame) -> "RidgeModel":
-        """The model that `terms` describes."""
-        line = dict(terms.where("term != 'category'").select("term", "weight").take(2))
-        return cls(line["intercept"], line["product_id"], terms.where("term = 'category'").drop("term"))
+        """The model that `terms` or `stored_terms` describe."""
+        line = dict(terms.where("term != 'category'").select("term", "weight").take(3))
+        origin, level = (line["origin"], line["level"]) if "origin" in line else (0.0, line["intercept"])
+        return cls(origin, level, line["product_id"], terms.where("term = 'category'").drop("term"))
+
+    def _with_categories(self, **line: float) -> DataFrame:
+        values = ", ".join(f"'{term}', {weight!r}D" for term, weight in line.items())
+        one_row = self.weights.sparkSession.range(1, numPartitions=1)
+        others = one_row.selectExpr(f"stack({len(line)}, {values}) AS (term, weight)")
+        categories = self.weights.selectExpr("'category' AS term", "category", "weight")
+        return categories.unionByName(others, allowMissingColumns=True)
+
+
+def _from_origin(origin: float) -> str:
+    """SQL for the product id's distance from the origin, which is exact unless it overflows."""
+    return f"coalesce(double(try_subtract(product_id, {int(origin)}L)), product_id - {origin!r}D)"
 
 
 def training_rows(events: DataFrame) -> DataFrame:
@@ -93,11 +117,11 @@ def moments(rows: DataFrame) -> list[Column]:
     Product ids are measured from an `origin`, the id nearest to zero, so that ids which are all in the trillions
     cost no precision. Finding it takes a scan of that one column.
     """
-    nearest_zero = "coalesce(min_by(product_id, abs(product_id - 0.25D)), 0)"
-    origin = rows.selectExpr(nearest_zero).first()[0]
-    x, y = f"coalesce(double(try_subtract(product_id, {origin}L)), product_id - {origin}D)", "double(revenue)"
+    nearest_zero = rows.selectExpr("coalesce(min_by(product_id, abs(double(product_id))), 0)").first()[0]
+    origin = min(float(nearest_zero), math.nextafter(2.0**63, 0))
+    x, y = _from_origin(origin), "double(revenue)"
     return [
-        F.expr(f"{origin}D AS origin"),
+        F.expr(f"{origin!r}D AS origin"),
         F.expr("count(*) AS n"),
         F.expr(f"avg({x}) AS mean_x"),
         F.expr("double(sum(revenue)) / count(*) AS mean_y"),
@@ -138,7 +162,8 @@ def solve_lines(stats: DataFrame, model_key: Sequence[str]) -> DataFrame:
         null_safe_join(pulled, centres, model_key)
         .groupBy(*model_key, "origin", "centre_x", "centre_y")
         .agg(F.expr(f"{covariation} / (max(alpha) + {variation}) AS slope"))
-        .selectExpr(*model_key, "slope", "centre_y - slope * centre_x AS level", "level - slope * origin AS intercept")
+        .withColumn("level", F.expr("centre_y - slope * centre_x"))
+        .selectExpr(*model_key, "slope", "level", "origin AS level_at", "level - slope * origin AS intercept")
     )
 
 
@@ -159,7 +184,7 @@ def fit_moments(stats: DataFrame) -> tuple[RidgeModel, DataFrame]:
     if line is None:
         raise NoTrainingRowsError
     fitted = with_weights(stats.withColumns({"level": F.lit(line.level), "slope": F.lit(line.slope)}))
-    return RidgeModel(line.intercept, line.slope, fitted.select("category", "weight")), fitted
+    return RidgeModel(line.level_at, line.level, line.slope, fitted.select("category", "weight")), fitted
 
 
 def fit(training: DataFrame, alpha: float = DEFAULT_ALPHA) -> RidgeModel:

@@ -53,7 +53,7 @@ class ModelStore:
         """Store a new version with five rows of its `inputs` as a sample, and optionally a `report` on it."""
         self.require_unused(name, version)
         attempt = f"{self._folder(name, version)}/{uuid4().hex}"
-        parts = {"terms": model.terms(), "sample": inputs.select("product_id", "category").limit(_SAMPLE_ROWS)}
+        parts = {"terms": model.stored_terms(), "sample": inputs.select("product_id", "category").limit(_SAMPLE_ROWS)}
         if report is not None:
             parts["report"] = report
         side_by_side(self._spark, *(partial(rows.write.parquet, f"{attempt}/{part}") for part, rows in parts.items()))

@@ -27,6 +27,7 @@ def plan_of(frame) -> str:
     ids=lambda value: getattr(value, "__name__", None),
 )
 def test_events_are_scanned_once_and_shuffled_no_more_than_needed(spark, small_shop, query, scans, shuffles):
+    """The plan of the result. Sessions and the ordered funnel first scan the key columns to look for crowded keys."""
     plan = plan_of(query(spark, small_shop))
     assert (plan.count("FileScan"), plan.count("Exchange ")) == (scans, shuffles)
 
