@@ -25,6 +25,7 @@ from clickloom.llm.tasks import (
     add_columns,
     map_batches,
     map_small_groups,
+    probably_among,
     store,
     stores_only_result,
     unused_name,
@@ -90,7 +91,8 @@ def _labelled(documents: DataFrame, settings: JoinSettings) -> DataFrame:
 
     neighbourhoods = connected_components(edges_of(_candidates(nodes.select("node", "tokens"), settings)))
     wanted = store(nodes.join(neighbourhoods, "node").select("id", "text_hash", "component", "node", "weight"))
-    members = texts.join(wanted, ["id", "text_hash"]).dropDuplicates(["id", "text_hash"])
+    key = ["id", "text_hash"]
+    members = probably_among(texts, wanted, "text_hash").join(wanted, key).dropDuplicates(key)
     with_sets = add_columns(members, F.col("text"), "item binary", partial(_shingle_sets, settings.shingle_words))
     links = link_within(store(with_sets.drop("text")), ["component"], _Jaccard(settings.threshold), settings.tile_rows)
     classes = connected_components(edges_of(links))
