@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm.arrays import chain, overlapping_pieces, portions, ranges
+from clickloom.llm.findings import identified_texts, join_findings, without_findings
 from clickloom.llm.tasks import Columns, map_batches, slabs, store, unused_name
-from clickloom.llm.texts import WHITESPACE, Ragged, folding, identified_texts, join_findings, text_bytes, word_hashes
+from clickloom.llm.texts import WHITESPACE, Ragged, folding, text_bytes, word_hashes
 
 # The most benchmark text that is broadcast at once, give or take an item. More takes further passes.
 BENCHMARK_BYTES = 16 << 20
@@ -97,7 +98,7 @@ def flag_contaminated(documents: DataFrame, benchmark: DataFrame, settings: Leak
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
     """The rows, with all their columns, in which `find_leaks` finds nothing."""
     leaking = store(find_leaks(documents, benchmark, settings).select("doc_id", "text_hash"))
-    return join_findings(documents, leaking, unused_name(documents, "leak"), "left_anti")
+    return without_findings(documents, leaking)
 
 
 def _words(texts: pa.Array | pa.ChunkedArray) -> Ragged:

@@ -19,18 +19,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.llm.arrays import chain, distinct, lowest_connected, mix, offsets_of, owners_of, ranges, run_bounds
+from clickloom.llm.findings import identified_texts, join_findings, sift, without_findings
 from clickloom.llm.linking import collapse_copies, edges_of, label_rows, link_within
 from clickloom.llm.tasks import (
     Columns,
     add_columns,
     map_batches,
     map_small_groups,
-    probably_among,
     store,
     stores_only_result,
     unused_name,
 )
-from clickloom.llm.texts import Ragged, identified_texts, join_findings, word_hashes
+from clickloom.llm.texts import Ragged, word_hashes
 from clickloom.operators.graph import connected_components
 
 _SAMPLES = 128
@@ -73,13 +73,14 @@ def near_duplicate_classes(documents: DataFrame, settings: JoinSettings = JoinSe
 
 def drop_near_duplicates(documents: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """The rows that `near_duplicate_classes` keeps, with all their columns. Of rows equal in id and text, one stays."""
-    holder = unused_name(documents, "kept_row")
-    kept = store(_labelled(documents, settings).where("kept").groupBy(F.expr("id AS doc_id"), "text_hash").count())
-    once, repeated = kept.where("count = 1"), kept.where("count > 1")
-    remaining = join_findings(documents, once, holder, "left_semi")
+    rows = _labelled(documents, settings).groupBy(F.expr("id AS doc_id"), "text_hash", "kept").count()
+    surplus = store(rows.where("NOT kept OR count > 1"))
+    remaining, repeated = without_findings(documents, surplus), surplus.where("kept")
     if repeated.isEmpty():
         return remaining
-    return remaining.union(join_findings(documents, repeated, holder, "inner").dropDuplicates([holder]).drop(holder))
+    holder = unused_name(documents, "kept_row")
+    copies = join_findings(sift(documents, repeated)[0], repeated, holder, "inner")
+    return remaining.union(copies.dropDuplicates([holder]).drop(holder))
 
 
 @stores_only_result
@@ -92,7 +93,7 @@ def _labelled(documents: DataFrame, settings: JoinSettings) -> DataFrame:
     neighbourhoods = connected_components(edges_of(_candidates(nodes.select("node", "tokens"), settings)))
     wanted = store(nodes.join(neighbourhoods, "node").select("id", "text_hash", "component", "node", "weight"))
     key = ["id", "text_hash"]
-    members = probably_among(texts, wanted, "text_hash").join(wanted, key).dropDuplicates(key)
+    members = sift(texts, wanted)[0].join(wanted, key).dropDuplicates(key)
     with_sets = add_columns(members, F.col("text"), "item binary", partial(_shingle_sets, settings.shingle_words))
     links = link_within(store(with_sets.drop("text")), ["component"], _Jaccard(settings.threshold), settings.tile_rows)
     classes = connected_components(edges_of(links))

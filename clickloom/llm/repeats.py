@@ -28,9 +28,10 @@ from pyspark.sql import functions as F
 
 from clickloom.llm.arrays import Distinct, chain, distinct, overlapping_pieces, ranges, run_bounds
 from clickloom.llm.blocks import BLOCK_BYTES, Arrays, Blocks
+from clickloom.llm.findings import identified_texts, join_findings
 from clickloom.llm.run_index import RunIndex
 from clickloom.llm.tasks import Columns, add_columns, batch_maker, store, stores_only_result, unused_name
-from clickloom.llm.texts import Ragged, eight_bytes, identified_texts, join_findings, text_bytes
+from clickloom.llm.texts import Ragged, eight_bytes, text_bytes
 
 SHARD_BYTES = 2 << 20
 # A long document is hosted in parts of this size, so that it never needs a large index.

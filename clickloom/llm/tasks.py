@@ -30,8 +30,6 @@ Columns = Sequence[pa.Array | np.ndarray | list]
 SLAB_BYTES = 1 << 20
 _ROW_OVERHEAD_BYTES = 16
 _OUTPUT_BATCH_ROWS = 10_000
-# A table of 2^28 bits takes 32 MB.
-_MAX_FILTER_BITS = 28
 # Rows can hold megabytes, so the Parquet writer has to check its buffers from the first row on.
 _WIDE_ROWS = {"compression": "zstd", "parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "1"}
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -99,26 +97,6 @@ def add_columns(
     return extended.withColumns({name: F.col(holder)[name] for name in added.names}).drop(holder)
 
 
-def probably_among(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
-    """The rows whose 64-bit hash `column` occurs in the stored table `wanted`, and a few others, without a shuffle.
-
-    It spares a join the shuffling of wide rows that will not match. The bit table that is broadcast has a fixed
-    greatest size; beyond some hundred million wanted rows it lets more and more others through.
-    """
-    bits = min(_MAX_FILTER_BITS, max(wanted.count(), 1).bit_length() + 6)
-    places = wanted.selectExpr(f"shiftrightunsigned({column}, {64 - bits}) AS place")
-    marked = places.groupBy(F.expr("place DIV 64")).agg(F.expr("bit_or(shiftleft(1L, int(place % 64)))")).toArrow()
-    words = np.zeros(1 << (bits - 6), np.int64)
-    words[marked.column(0).to_numpy()] = marked.column(1).to_numpy()
-    shared, flag = rows.sparkSession.sparkContext.broadcast(words), unused_name(rows, "probable")
-
-    def test(hashes: pa.Array) -> Columns:
-        place = (hashes.to_numpy().view(np.uint64) >> (64 - bits)).view(np.int64)
-        return [shared.value[place >> 6] >> (place & 63) & 1 == 1]
-
-    return add_columns(rows, F.col(column), f"{flag} boolean", test).where(flag).drop(flag)
-
-
 def map_batches(
     rows: DataFrame, schema: str, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]]
 ) -> DataFrame:

@@ -9,7 +9,8 @@ from hypothesis import strategies as st
 from clickloom.llm.arrays import distinct, lowest_connected, overlapping_pieces, pack, sort_order, unpack
 from clickloom.llm.bits import BitVector
 from clickloom.llm.blocks import Blocks
-from clickloom.llm.texts import identified_texts, word_hashes
+from clickloom.llm.findings import identified_texts
+from clickloom.llm.texts import word_hashes
 from tests.llm.corpus import linked_classes, plain_words, prose, table
 
 unhurried = settings(deadline=None, database=None)
