@@ -47,8 +47,8 @@ def encode_texts(
 ) -> DataFrame:
     """Add `token_ids`: the `text` encoded with a rank file in tiktoken's format, without special tokens.
 
-    Each match of `pattern` is encoded on its own. As in all the usual patterns, no match may run from other
-    characters on into a space. With `round_trip`, the ids are also decoded again, into the bytes `decoded`.
+    Each match of `pattern` is encoded on its own. As in all the usual patterns, no match may reach across the
+    places where `word_cache` cuts. With `round_trip`, the ids are also decoded, into the bytes `decoded`.
 
     A null or empty text has no ids. Texts and matches of any length are encoded whole, and of equally ranked merges
     the leftmost comes first. Every row is returned, so an empty table gives an empty result. Other columns are

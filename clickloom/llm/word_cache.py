@@ -1,7 +1,7 @@
 """Tokenizing each distinct word once.
 
-The split patterns of byte-level tokenizers start a new piece at every space that follows something other than white
-space. A text's ids are therefore the ids of its words, cut at those spaces, and most words have been seen before.
+The split patterns of byte-level tokenizers all start a new piece at certain places, such as the space before a word.
+A text's ids are therefore the ids of its words, cut at those places, and most words have been seen before.
 """
 
 from collections.abc import Callable, Iterable
@@ -49,13 +49,24 @@ class WordCache:
 
 
 def _word_bounds(texts: Ragged) -> np.ndarray:
-    """Where texts start and end, and the spaces that surely do not follow white space."""
+    """Where texts start and end, and three kinds of place that no piece reaches across.
+
+    They lie before a space that surely does not follow white space, between an ASCII letter and a comma or full stop,
+    and after a lone line feed between two visible ASCII characters.
+    """
     data = texts.values
-    spaces = np.flatnonzero(data == ord(" "))
-    last, before_last = data.take(spaces - 1, mode="clip"), data.take(spaces - 2, mode="clip")
+
+    def near(positions: np.ndarray, distance: int) -> np.ndarray:
+        return data.take(positions + distance, mode="clip")
+
+    spaces, breaks = np.flatnonzero(data == ord(" ")), np.flatnonzero(data == ord("\n"))
+    stops = np.flatnonzero((data == ord(",")) | (data == ord(".")))
     # Every white-space character beyond ASCII has one of these as its second to last byte.
-    maybe_wide_space = (last >= 0x80) & np.isin(before_last, [0x80, 0x81, 0x9A, 0xC2])
+    after_wide_space = (near(spaces, -1) >= 0x80) & np.isin(near(spaces, -2), [0x80, 0x81, 0x9A, 0xC2])
+    lower_cased = near(stops, -1) | 0x20
     is_bound = np.zeros(len(data) + 1, bool)
-    is_bound[spaces[(last > ord(" ")) & ~maybe_wide_space]] = True
+    is_bound[spaces[(near(spaces, -1) > ord(" ")) & ~after_wide_space]] = True
+    is_bound[stops[(lower_cased >= ord("a")) & (lower_cased <= ord("z"))]] = True
+    is_bound[breaks[np.minimum(near(breaks, -1).view(np.int8), near(breaks, 1).view(np.int8)) > ord(" ")] + 1] = True
     is_bound[texts.offsets] = True
     return np.flatnonzero(is_bound)
