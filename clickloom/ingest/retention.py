@@ -29,9 +29,10 @@ def expire_events(spark: SparkSession, events: str, totals: str, as_of: date, ke
     """
     require_apart(spark, [events], [totals])
     stored, first_kept = _read_events(spark, events), as_of - timedelta(days=keep_days)
-    dated_folders = files.folders(spark, events, f"{_DATE_FOLDER}*") if is_path(events) else []
+    dated_folders = is_path(events) and files.holds(spark, events, f"{_DATE_FOLDER}*")
     is_old = F.col("event_date") < first_kept if dated_folders else F.col("event_timestamp") < midnight(first_kept)
-    expired = materialize(_totals(stored.where(is_old), F.col("_metadata.file_name").alias("folded_from")))
+    file = F.expr("concat(_metadata.file_name, '@', unix_millis(_metadata.file_modification_time)) AS folded_from")
+    expired = materialize(_totals(stored.where(is_old), file))
     rows_expired = expired.agg(F.sum("total_events")).first()[0] or 0
 
     if not table_exists(spark, totals):
@@ -39,10 +40,10 @@ def expire_events(spark: SparkSession, events: str, totals: str, as_of: date, ke
     elif rows_expired:
         earlier = read_table(spark, totals).join(expired, ["event_date", "folded_from"], "anti")
         replace_table(expired.unionByName(earlier), totals)
-    for folder in dated_folders:
-        if folder < f"{_DATE_FOLDER}{first_kept}":
-            set_aside(spark, events, folder)
-    if rows_expired and not dated_folders:
+    if dated_folders:
+        for (day,) in expired.selectExpr("string(event_date)").distinct().collect():
+            set_aside(spark, events, _DATE_FOLDER + day)
+    elif rows_expired:
         by_date = ["event_date"] if "event_date" in stored.columns else []
         replace_table(stored.where(~is_old.eqNullSafe(True)), events, by_date)
 

@@ -121,8 +121,8 @@ def dates_near(rows: DataFrame, start: str, end: str, minutes_before: int, minut
     """The dates that the rows' times come close to. A stray late row adds its own date, and none in between."""
     first = f"CAST({start} - INTERVAL {minutes_before} MINUTES AS DATE) AS first"
     last = f"CAST({end} + INTERVAL {minutes_after} MINUTES AS DATE) AS last"
-    spans = rows.selectExpr(first, last).distinct()
-    return {day for day, in spans.selectExpr("explode(sequence(first, last))").collect()}
+    days = rows.selectExpr(first, last).distinct().selectExpr("explode(sequence(first, last)) AS day")
+    return {row.day for row in days.where("year(day) BETWEEN 1 AND 9999").collect()}
 
 
 def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
