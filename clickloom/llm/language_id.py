@@ -37,12 +37,17 @@ def fit_dictionaries(
     """
     start = f"1 + pmod(xxhash64(text), greatest(length(text) - {sample_chars}, 1))"
     usable = labelled.selectExpr("CAST(lang AS string)", "CAST(text AS string)").dropna().where(_has_letter())
-    excerpts = usable.selectExpr("lang", f"substring(text, {start}, {sample_chars}) AS excerpt").distinct()
-    sample = top_per_group(excerpts, ["lang"], [F.xxhash64("excerpt"), "excerpt"], sample_rows, "rank")
-    in_order = F.expr("sort_array(collect_list(struct(rank, CAST(excerpt AS binary) AS excerpt))).excerpt")
-    languages = sample.groupBy("lang").agg(in_order).orderBy("lang").take(max_languages + 1)
-    if len(languages) > max_languages:
+    excerpts = usable.selectExpr("lang", f"substring(text, {start}, {sample_chars}) AS excerpt")
+    sizes = excerpts.groupBy("lang").agg(F.approx_count_distinct("excerpt")).take(max_languages + 1)
+    if len(sizes) > max_languages:
         raise ValueError(f"The labels hold more than {max_languages} languages")
+    # Only hashes low enough to have a chance are ranked, so a language's task gets a few samples' worth of rows.
+    shares = (F.lit(value) for language, size in sizes for value in (language, (2 * sample_rows + 50) / size))
+    draw = F.xxhash64("excerpt")
+    likely = excerpts.where(draw / 2.0**64 + 0.5 <= F.create_map(*shares).cast("map<string, double>")[F.col("lang")])
+    sample = top_per_group(likely.distinct(), ["lang"], [draw, "excerpt"], sample_rows, "rank")
+    in_order = F.expr("sort_array(collect_list(struct(rank, CAST(excerpt AS binary) AS excerpt))).excerpt")
+    languages = sorted(sample.groupBy("lang").agg(in_order).collect())
     return _most_typical({language: [_normalised(bytes(one)) for one in found] for language, found in languages})
 
 
