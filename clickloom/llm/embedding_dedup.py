@@ -61,9 +61,9 @@ def near_duplicate_vectors(
     members = celled.selectExpr("*", "posexplode(cells) AS (way, cell)")
     found = link_within(members, ["label", "width", "way", "cell"], metric, 2 * cell_rows)
 
-    # A pair can share several cells, so links are counted in the one place where it meets just once.
+    # A pair can share several cells, so links are counted afterwards, once within their component.
     components = store(connected_components(edges_of(found)))
-    links = link_within(store(nodes.join(components, "node")), ["component"], metric, 2 * cell_rows)
+    links = link_within(store(nodes.join(components, "node")), ["component"], metric, 2 * cell_rows, found)
     labelled = label_rows(rows.drop("item"), ["label", "digest"], nodes, links, components)
     return labelled.selectExpr("id AS vec_id", "n_links", "class_id AS component_id", "kept")
 

@@ -90,12 +90,14 @@ def _labelled(documents: DataFrame, settings: JoinSettings) -> DataFrame:
     rows = store(add_columns(texts, F.col("text"), "digest binary, tokens binary", sample).drop("text"))
     nodes = collapse_copies(rows, ["digest"], ["text_hash", "tokens"])
 
-    neighbourhoods = connected_components(edges_of(_candidates(nodes.select("node", "tokens"), settings)))
+    candidates = _candidates(nodes.select("node", "tokens"), settings)
+    neighbourhoods = connected_components(edges_of(candidates))
     wanted = store(nodes.join(neighbourhoods, "node").select("id", "text_hash", "component", "node", "weight"))
     key = ["id", "text_hash"]
     members = sift(texts, wanted)[0].join(wanted, key).dropDuplicates(key)
     with_sets = add_columns(members, F.col("text"), "item binary", partial(_shingle_sets, settings.shingle_words))
-    links = link_within(store(with_sets.drop("text")), ["component"], _Jaccard(settings.threshold), settings.tile_rows)
+    metric = _Jaccard(settings.threshold)
+    links = link_within(store(with_sets.drop("text")), ["component"], metric, settings.tile_rows, candidates)
     classes = connected_components(edges_of(links))
     return label_rows(rows.drop("tokens"), ["digest"], nodes, links, classes).drop("digest")
 
@@ -161,7 +163,7 @@ class _Recall:
 
 @stores_only_result
 def _candidates(sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Edges `(node, other)` that connect the sets which some run finds to be probably similar."""
+    """Rows `(node, other)` that tie the sets which a run finds to be probably similar to one `other` of theirs."""
     recall, leaves, done, depth = _Recall(settings), [], 0, _PLANNED_DEPTH
     while runs := recall.runs_needed(depth):
         roots = F.expr(f"transform(sequence({done}L, {done + runs - 1}L), run -> struct(run AS path, 0L AS size))")

@@ -4,18 +4,28 @@ Pairs are never written out. A task compares two bounded tiles and reports one r
 has there, and one item that it is connected with.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.llm.arrays import lowest_connected
 from clickloom.llm.tasks import Columns, add_columns, map_small_groups, store
 
 _TILE_BYTES = 4 << 20
+# A fringe of so few tiles is compared with its whole group without weighing the alternative.
+_FEW_TILES = 4
+# A member carries a list of its hubs. If one would be longer than this, its group stays whole.
+_MAX_HUBS = 1024
+_ONE_STAR = ("-1L AS hub", "CAST(array() AS array<bigint>) AS earlier_hubs")
+_TILES = ("core_tiles", "fringe_tiles")
+_TILE_COUNTS = ("ceil(sum(IF(in_core, load, 0))) AS core_tiles", "ceil(sum(IF(in_core, 0, load))) AS fringe_tiles")
+# The number of tiles that a member's own tile is compared with.
+_PARTNERS = "(fringe_tiles + IF(in_core, 0, core_tiles))"
 
 
 class Metric(Protocol):
@@ -57,43 +67,73 @@ def label_rows(
     return labelled.withColumn("kept", F.expr("id <=> class_id"))
 
 
-def link_within(members: DataFrame, group: Sequence[str], metric: Metric, tile_rows: int) -> DataFrame:
+def link_within(
+    members: DataFrame, group: Sequence[str], metric: Metric, tile_rows: int, candidates: DataFrame | None = None
+) -> DataFrame:
     """Link the members `(node, weight, item)` of each group, and store the rows `(node, other, n_links)`.
 
     Summed over a node's rows of one group, `n_links` is the weight of the members that it is linked with. The edges
-    from `node` to `other` connect exactly what the links connect. A member without links has no row.
+    from `node` to `other` connect exactly what the links connect, and the two ends of a link have an `other` in
+    common. A member without links has no row.
 
     A group too large for one tile is usually a crowd of near copies. Its *core*, the members within half the
     radius of its centre, are all linked by the triangle inequality and are not compared. Only the rest, the
     *fringe*, is compared with everyone, tile by tile across the cluster.
+
+    A long chain is nearly all fringe. If the groups are the components of a search, pass its `candidates`: rows
+    `(node, other)` that put both ends of each pair that it found into the *star* around one `other`, the *hub*.
+    Where that is cheaper, the fringe is then compared within its stars and not with the whole group.
     """
     group = list(group)
-    members = members.select(*group, "node", "weight", "item")
-    load = f"greatest(length(item) / {_TILE_BYTES}, 1 / {tile_rows})"
-    large = store(members.groupBy(group).agg(F.expr(f"ceil(sum({load})) AS tiles")).where("tiles > 1"))
-    in_one_tile = {"tile": F.lit(0).cast("bigint"), "partner": F.lit(0).cast("bigint")}
+    load = F.expr(f"greatest(length(item) / {_TILE_BYTES}, 1 / {tile_rows}) AS load")
+    members = members.select(*group, "node", "weight", "item", load)
+    large = store(members.groupBy(group).agg(F.expr("ceil(sum(load)) AS tiles")).where("tiles > 1"))
+    in_one_tile = ("*", *_ONE_STAR, "0L AS tile", "0L AS partner")
     if large.isEmpty():
-        return store(_compare_tiles(members.withColumns(in_one_tile), group, metric))
+        return store(_compare_tiles(members.selectExpr(*in_one_tile), group, metric))
 
     crowds = store(_with_core(members.join(large, group), group, metric))
-    shapes = crowds.groupBy(group).agg(
-        F.expr(f"ceil(sum(IF(in_core, {load}, 0))) AS core_tiles"),
-        F.expr(f"ceil(sum(IF(in_core, 0, {load}))) AS fringe_tiles"),
-        F.expr("sum(weight) FILTER (WHERE in_core) AS core_weight"),
-        F.expr("min(node) FILTER (WHERE in_core) AS core_node"),
-    )
-    crowds = crowds.join(store(shapes), group)
-    in_company = crowds.where("in_core AND core_weight > weight")
+    core = ("sum(weight) FILTER (WHERE in_core) AS core_weight", "min(node) FILTER (WHERE in_core) AS core_node")
+    shapes = store(crowds.groupBy(group).agg(*map(F.expr, _TILE_COUNTS + core)))
+    in_company = crowds.join(shapes, group).where("in_core AND core_weight > weight")
     among_core = in_company.selectExpr("node", "core_node", "core_weight - weight")
-    tiled = crowds.where("fringe_tiles > 0").selectExpr(
+    tiled = _in_stars(crowds, shapes, group, candidates).selectExpr(
         *members.columns,
+        "hub",
+        "earlier_hubs",
         "IF(in_core, fringe_tiles, 0) + pmod(xxhash64(node), IF(in_core, core_tiles, fringe_tiles)) AS tile",
-        "explode(sequence(0L, fringe_tiles + IF(in_core, 0, core_tiles) - 1)) AS partner",
+        f"explode(sequence(0L, {_PARTNERS} - 1)) AS partner",
     )
-    small = members.join(large, group, "left_anti").withColumns(in_one_tile)
+    small = members.join(large, group, "left_anti").selectExpr(*in_one_tile)
     return store(_compare_tiles(small.unionByName(tiled), group, metric).union(among_core))
 
 
+def _in_stars(crowds: DataFrame, shapes: DataFrame, group: list[str], candidates: DataFrame | None) -> DataFrame:
+    """Each member once per star that has a fringe, with the star's `hub` and tile counts, and its `earlier_hubs`.
+
+    A group stays whole, as a single star, unless the candidates' stars take fewer copies of its items.
+    """
+    whole = crowds.join(shapes.where("fringe_tiles > 0").selectExpr(*group, *_TILES, *_ONE_STAR), group)
+    sprawling = shapes.where(f"fringe_tiles > {_FEW_TILES}")
+    if candidates is None or sprawling.isEmpty():
+        return whole
+
+    spokes = candidates.selectExpr("stack(2, node, other) AS node", "other AS hub").distinct()
+    seats = store(crowds.drop("item").join(sprawling, group, "left_semi").join(spokes, "node"))
+    stars = store(seats.groupBy("hub").agg(*map(F.expr, _TILE_COUNTS)).where("fringe_tiles > 0"))
+    seats, copies = seats.join(stars, "hub"), F.expr(f"sum(double({_PARTNERS})) AS copies")
+    by_node = seats.groupBy(*group, "node").agg(F.expr("count(*) AS hubs"), copies)
+    costs = by_node.groupBy(group).agg(F.expr("max(hubs) AS hubs"), F.expr("sum(copies) AS copies_in_stars"))
+    costs = costs.join(whole.groupBy(group).agg(copies), group)
+    split = store(costs.where(f"copies_in_stars < copies AND hubs <= {_MAX_HUBS}").select(group))
+
+    before = Window.partitionBy("node").orderBy("hub").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_hubs = F.collect_list("hub").over(before).alias("earlier_hubs")
+    seated = seats.join(split, group, "left_semi").select("node", *_TILES, "hub", earlier_hubs)
+    starred = crowds.join(split, group, "left_semi").join(seated, "node")
+    return whole.join(split, group, "left_anti").unionByName(starred)
+
+
 def _with_core(crowds: DataFrame, group: list[str], metric: Metric) -> DataFrame:
     """Add `in_core`. The centre is taken from one tile's worth of members; it affects only the cost."""
 
@@ -112,7 +152,7 @@ def _with_core(crowds: DataFrame, group: list[str], metric: Metric) -> DataFrame
 
 def _compare_tiles(tiled: DataFrame, group: list[str], metric: Metric) -> DataFrame:
     def compare(key: tuple, rows: list[tuple]) -> Iterator[tuple]:
-        tiles, nodes, weights, items = zip(*rows)
+        tiles, nodes, weights, items, earlier_hubs = zip(*rows)
         nodes, weights = np.array(nodes), np.array(weights)
         left, right = (np.flatnonzero(np.array(tiles) == tile) for tile in key[-2:])
         if len(rows) < 2 or not len(left) or not len(right):
@@ -122,16 +162,27 @@ def _compare_tiles(tiled: DataFrame, group: list[str], metric: Metric) -> DataFr
             linked = np.triu(metric.linked(left_items, left_items), 1)
         else:
             linked = metric.linked(left_items, [items[index] for index in right])
+        for met_before in _sharing_a_hub([earlier_hubs[row] for row in left], [earlier_hubs[row] for row in right]):
+            linked[met_before] = False
         in_left, in_right = np.nonzero(linked)
         one, other = left[in_left], right[in_right]
         n_links = np.bincount(one, weights[other], len(rows)) + np.bincount(other, weights[one], len(rows))
         roots, found = nodes[lowest_connected(len(rows), one, other)], n_links > 0
         yield from zip(nodes[found].tolist(), roots[found].tolist(), n_links[found].astype(np.int64).tolist())
 
-    paired = tiled.selectExpr(
-        *group, "least(tile, partner) AS low", "greatest(tile, partner) AS high", "tile", "node", "weight", "item"
-    )
-    return map_small_groups(paired, [*group, "low", "high"], "node bigint, other bigint, n_links bigint", compare)
+    key, pair = [*group, "hub", "low", "high"], ("least(tile, partner) AS low", "greatest(tile, partner) AS high")
+    paired = tiled.selectExpr(*group, "hub", *pair, "tile", "node", "weight", "item", "earlier_hubs")
+    return map_small_groups(paired, key, "node bigint, other bigint, n_links bigint", compare)
+
+
+def _sharing_a_hub(left: Sequence[list[int]], right: Sequence[list[int]]) -> Iterator[tuple]:
+    """For each hub, the block of the left-by-right matrix whose rows and columns both list it."""
+    listed_by = defaultdict(lambda: ([], []))
+    for side, lists in enumerate((left, right)):
+        for place, hubs in enumerate(lists):
+            for hub in hubs:
+                listed_by[hub][side].append(place)
+    return (np.ix_(*sides) for sides in listed_by.values())
 
 
 def edges_of(links: DataFrame) -> DataFrame:
