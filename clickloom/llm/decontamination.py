@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.llm.arrays import chain, overlapping_pieces, portions, ranges
+from clickloom.llm.arrays import chain, overlapping_pieces, portions, ranges, run_bounds
 from clickloom.llm.findings import identified_texts, join_findings, without_findings
 from clickloom.llm.tasks import Columns, map_batches, slabs, store, unused_name
 from clickloom.llm.texts import WHITESPACE, Ragged, folding, text_bytes, word_hashes
@@ -46,13 +46,15 @@ class LeakSettings:
 
     It is one if it scores as much as `sure_words` verbatim words, or reaches `similarity` times the item's best
     possible score and as much as `min_words` words. `seed_chance` is the highest probability that a seed may have of
-    standing at a given place of a text made of independently drawn words.
+    standing at a given place of a text made of independently drawn words. A task follows up about `hits_at_once`
+    pairs of a place and an item's seed at a time; this bounds its memory and does not change the result.
     """
 
     sure_words: int = 13
     similarity: float = 0.5
     min_words: int = 6
     seed_chance: float = 1e-8
+    hits_at_once: int = 1 << 19
 
 
 def find_leaks(
@@ -117,11 +119,11 @@ class _Lookup:
         self.hashes, self._shift, self._present = hashes, 64 - bits, np.zeros(1 << bits, bool)
         self._present[hashes >> self._shift] = True
 
-    def join(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The indices of every probe and stored hash that are equal."""
+    def find(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The indices of the probes that may be stored, and where and how many times each is."""
         maybe = np.flatnonzero(self._present[(probes >> self._shift).view(np.int64)])
         first, end = (np.searchsorted(self.hashes, probes[maybe], side) for side in ("left", "right"))
-        return np.repeat(maybe, end - first), ranges(first, end - first)
+        return maybe, first, end - first
 
 
 def _align_with_part(texts: DataFrame, items: pa.Table, settings: LeakSettings) -> DataFrame:
@@ -133,8 +135,8 @@ def _align_with_part(texts: DataFrame, items: pa.Table, settings: LeakSettings)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for slab in (batch[part] for batch in batches for part in slabs(batch["text"], 2 << 20)):
-            row, *alignments = shared.value.leaks_in(_words(slab["text"]))
-            yield slab["doc_id"].take(row), slab["text_hash"].take(row), *alignments
+            for row, *alignments in shared.value.leaks_in(_words(slab["text"])):
+                yield slab["doc_id"].take(row), slab["text_hash"].take(row), *alignments
 
     aligned = store(map_batches(texts, _ALIGNMENTS, search))
     shared.destroy()
@@ -171,17 +173,35 @@ class _SeededItems:
         self._lengths = excerpts.lengths
         words_left = np.repeat(excerpts.offsets[1:], self._lengths) - np.arange(len(excerpts.values))
         unseeded = np.repeat(self._lengths >= settings.min_words, self._lengths)
-        self._seeds, grams, chances = [], excerpts.values, word_chances
+        self._lookups, seeds, grams, chances = [], [], excerpts.values, word_chances
         for length in range(2, _LONGEST_SEED + 1):
             grams, chances = chain(grams[:-1], excerpts.values[length - 1 :]), chances[:-1] * word_chances[length - 1 :]
             rare = (chances <= settings.seed_chance) | (length == _LONGEST_SEED)
             starts = np.flatnonzero(rare & (unseeded & (words_left >= length))[: len(grams)])
             starts, unseeded[starts] = starts[np.argsort(grams[starts])], False
-            self._seeds.append((_Lookup(grams[starts]), starts))
+            self._lookups.append((_Lookup(grams[starts]), sum(map(len, seeds))))
+            seeds.append(starts)
+        self._seeds = np.concatenate(seeds)
 
-    def leaks_in(self, words: Ragged) -> Columns:
-        """`(row, item_id, score, similarity, first_word, end_word)` of the alignments that are leaks."""
-        row, excerpt, start, end = self._seeded_passages(words)
+    def leaks_in(self, words: Ragged) -> Iterator[Columns]:
+        """`(row, item_id, score, similarity, first_word, end_word)` of the alignments that are leaks.
+
+        Thousands of items may share a seed, so its hits are followed in portions, and an alignment can come twice.
+        """
+        grams, found = words.values, []
+        for length, (lookup, seeds_before) in enumerate(self._lookups, 2):
+            grams = chain(grams[:-1], words.values[length - 1 :])
+            position, first, hits = lookup.find(grams)
+            found.append((position, seeds_before + first, hits))
+        position, first, hits = map(np.concatenate, zip(*found))
+        in_order = np.argsort(position)
+        for part in portions(hits[in_order], self._settings.hits_at_once):
+            some = in_order[part]
+            seed = self._seeds[ranges(first[some], hits[some])]
+            yield self._leaks_around(words, np.repeat(position[some], hits[some]), seed)
+
+    def _leaks_around(self, words: Ragged, position: np.ndarray, seed: np.ndarray) -> Columns:
+        row, excerpt, start, end = self._seeded_passages(words, position, seed)
         lengths, aligned = self._lengths[excerpt], np.zeros((3, len(row)), np.int64)
         by_length = np.argsort(lengths)
         for part in portions(lengths[by_length], _ALIGNED_AT_ONCE):
@@ -196,17 +216,13 @@ class _SeededItems:
         found = (column[leak] for column in (score, similarity, start + first, start + last))
         return row[leak], self._item_ids.take(excerpt[leak]), *found
 
-    def _seeded_passages(self, words: Ragged) -> tuple[np.ndarray, ...]:
+    def _seeded_passages(self, words: Ragged, position: np.ndarray, seed: np.ndarray) -> tuple[np.ndarray, ...]:
         """`(row, excerpt, start, end)`: where seeds suggest an excerpt, with its length to spare on both sides."""
-        grams, hits = words.values, []
-        for length, (lookup, starts) in enumerate(self._seeds, 2):
-            grams = chain(grams[:-1], words.values[length - 1 :])
-            position, seed = lookup.join(grams)
-            hits.append((position, starts[seed]))
-        position, seed = map(np.concatenate, zip(*hits))
         row, excerpt = words.row_at(position), self._excerpts.row_at(seed)
         diagonal = position - words.offsets[row] - (seed - self._excerpts.offsets[excerpt])
-        row, excerpt, band = np.unique([row, excerpt, diagonal // self._lengths[excerpt]], axis=1)
+        suggested = np.array([row, excerpt, diagonal // self._lengths[excerpt]])
+        suggested = suggested[:, np.lexsort(suggested)]
+        row, excerpt, band = suggested[:, run_bounds(*suggested)[0]]
         length = self._lengths[excerpt]
         return row, excerpt, np.maximum((band - 1) * length, 0), np.minimum((band + 3) * length, words.lengths[row])
 

@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from clickloom.llm import queries
-from clickloom.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated, smith_waterman
+from clickloom.llm.decontamination import LeakSettings, drop_contaminated, find_leaks, flag_contaminated, smith_waterman
 from tests.comparing import assert_rows
 from tests.llm.corpus import ODD_TEXTS, edited, prose, stored_rows, table
 
@@ -86,3 +86,14 @@ def test_the_query_flags_just_the_documents_with_a_benchmark_passage(spark, medi
     expected = [(doc_id, bool(passages(text) & known)) for doc_id, text in documents]
     assert any(leaks for _, leaks in expected)
     assert_rows(queries.benchmark_leaks(spark, medium_shop).select("doc_id", "contaminated"), expected)
+
+
+def test_seeds_that_many_items_share_are_followed_a_few_at_a_time(spark):
+    preamble = prose(900, 20)
+    items = table(spark, [(n, f"{preamble} {prose(901 + n, 15)}") for n in range(30)], "item_id bigint, text string")
+    rows = [(n, f"{prose(1000 + n, 300)} {preamble} {prose(901 + n, 15)} {preamble}") for n in range(8)]
+    documents = table(spark, [*rows, (8, prose(1008, 300))])
+    at_once = sorted(find_leaks(documents, items).collect())
+    assert {(row.doc_id, row.item_id) for row in at_once} == {(doc, item) for doc in range(8) for item in range(30)}
+    assert all((row.similarity == 1) == (row.doc_id == row.item_id) for row in at_once)
+    assert sorted(find_leaks(documents, items, LeakSettings(hits_at_once=100)).collect()) == at_once
