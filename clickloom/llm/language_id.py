@@ -20,7 +20,11 @@ from clickloom.operators.ordered import top_per_group
 UNDETERMINED = "und"
 # Texts are compressed piece by piece. A long text would otherwise serve as its own dictionary.
 _SEGMENT_BYTES = 2048
-_LEVEL = 5
+# zstandard stores what it can hardly shrink as it is, which would make all languages tie on a short text. A tail
+# that every dictionary shrinks alike prevents that.
+_TAIL = b" " + bytes(64)
+# A quick compression settles a text that is at least this long and wins by this much. Others get a thorough one.
+_QUICK_BYTES, _QUICK_MARGIN = 256, 0.02
 # Case, digits, signs and line breaks say little about the language, and would only break up matches.
 _FOLD, _IGNORED = folding(WHITESPACE), (string.punctuation + string.digits).encode()
 
@@ -73,7 +77,8 @@ def identify_languages(documents: DataFrame, dictionaries: Mapping[str, bytes],
 
     `lang_pred` is the language under which the whole text compresses smallest, the alphabetically first if several
     tie. `score`, from 0 to 1, is its margin: the share of bytes that it saves over the runner-up, for which a
-    single language has compression without a dictionary. The text is `rejected` if that is below `min_margin`.
+    single language has compression without a dictionary. The text is `rejected` if that is below `min_margin`. Short
+    texts and close calls are compressed with a more thorough search for matches before they are judged.
 
     A text that is null or has no letter is `und` with score 0 and is rejected, as is every text when there are no
     dictionaries. Every row is judged on its own and returned, so an empty table gives an empty result. Other
@@ -99,24 +104,47 @@ class _Classifier:
         self._contents = [dictionaries[language] for language in self._languages]
 
     @cached_property
-    def _compressors(self) -> list[zstandard.ZstdCompressor]:
-        raw = [zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT) for content in self._contents]
-        for dictionary in raw:
-            dictionary.precompute_compress(level=_LEVEL)
-        rivals = raw if len(raw) > 1 else [*raw, None]
-        return [zstandard.ZstdCompressor(_LEVEL, dictionary, write_content_size=False) for dictionary in rivals]
+    def _quick(self) -> list[zstandard.ZstdCompressor]:
+        return self._compressors(level=5)
+
+    @cached_property
+    def _thorough(self) -> list[zstandard.ZstdCompressor]:
+        return self._compressors(level=9, min_match=4)
+
+    def _compressors(self, **effort: int) -> list[zstandard.ZstdCompressor]:
+        rivals = self._contents if len(self._contents) > 1 else [*self._contents, b""]
+        return [_compressor(content, **effort) for content in rivals]
 
     def __call__(self, texts: pa.Array) -> Columns:
         return list(map(list, zip(*map(self._judge, texts.to_pylist()))))
 
-    def sizes(self, text: bytes) -> list[int]:
-        segments = [text[start : start + _SEGMENT_BYTES] for start in range(0, len(text) or 1, _SEGMENT_BYTES)]
-        return [sum(map(len, map(compressor.compress, segments))) for compressor in self._compressors]
+    def sizes(self, text: bytes, thorough: bool = False) -> list[int]:
+        starts = range(0, len(text) or 1, _SEGMENT_BYTES)
+        segments = [b" " + text[start : start + _SEGMENT_BYTES] + _TAIL for start in starts]
+        compressors = self._thorough if thorough else self._quick
+        return [sum(map(len, map(compressor.compress, segments))) for compressor in compressors]
 
     def _judge(self, text: bytes) -> tuple[str, float]:
         if not text or not self._languages:
             return UNDETERMINED, 0.0
-        sizes = self.sizes(_normalised(text))
+        text = _normalised(text)
+        if len(text) >= _QUICK_BYTES:
+            language, margin = self._smallest(self.sizes(text))
+            if margin >= _QUICK_MARGIN:
+                return language, margin
+        return self._smallest(self.sizes(text, thorough=True))
+
+    def _smallest(self, sizes: list[int]) -> tuple[str, float]:
         best = int(np.argmin(sizes[: len(self._languages)]))
         smallest = sizes.pop(best)
         return self._languages[best], max(0.0, 1 - smallest / min(sizes))
+
+
+def _compressor(content: bytes, level: int, **overrides: int) -> zstandard.ZstdCompressor:
+    """A compressor for segments that may copy from `content`."""
+    parameters = zstandard.ZstdCompressionParameters.from_level(
+        level, source_size=_SEGMENT_BYTES, dict_size=len(content), write_content_size=False, **overrides
+    )
+    dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
+    dictionary.precompute_compress(compression_params=parameters)
+    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)

@@ -57,3 +57,12 @@ def test_the_query_is_accurate_on_held_out_documents(spark, medium_shop):
     assert {row.doc_id: row.held_out for row in predicted} == {n: zlib.crc32(b"%d" % n) % 4 == 2 for n in labels}
     assert np.mean([row.lang_pred == labels[row.doc_id] for row in predicted if row.held_out]) >= 0.95
     assert np.mean([row.rejected for row in predicted]) <= 0.05
+
+
+@pytest.mark.parametrize("chars", [30, 200])
+def test_short_held_out_texts_are_recognised_and_kept(spark, medium_shop, chars):
+    rows = stored_rows(medium_shop, "documents", "text", "lang")
+    dictionaries = fit_dictionaries(table(spark, rows[::2], LABELLED))
+    short = table(spark, [(text[:chars], lang) for text, lang in rows[1::2] if len(text or "") >= chars], LABELLED)
+    judged = identify_languages(short, dictionaries).collect()
+    assert np.mean([row.lang_pred == row.lang and not row.rejected for row in judged]) >= 0.95
