@@ -6,6 +6,7 @@ one before, and steps back when it is stuck. A position that proves a dead end i
 """
 
 import base64
+import gc
 from array import array
 from functools import lru_cache
 
@@ -62,7 +63,7 @@ def encode_texts(
         return [ids.to_lists(), codec.decode(ids)] if round_trip else [ids.to_lists()]
 
     schema = "token_ids array<int>, decoded binary" if round_trip else "token_ids array<int>"
-    return add_columns(documents, text_bytes("text"), schema, encode, _SLAB_BYTES)
+    return add_columns(documents, text_bytes("text"), schema, encode, _SLAB_BYTES, after_task=_drop_codec)
 
 
 def decode_ids(rows: DataFrame, ranks_path: str) -> DataFrame:
@@ -76,7 +77,7 @@ def decode_ids(rows: DataFrame, ranks_path: str) -> DataFrame:
         ids, lengths = lists.flatten().fill_null(-1), lists.value_lengths().fill_null(0)
         return [_codec(ranks.value, SPLIT_PATTERN).decode(Ragged(ids.to_numpy(), offsets_of(lengths.to_numpy())))]
 
-    return add_columns(rows, F.col("token_ids").cast("array<int>"), "decoded binary", decode)
+    return add_columns(rows, F.col("token_ids").cast("array<int>"), "decoded binary", decode, after_task=_drop_codec)
 
 
 def _shared_ranks(spark: SparkSession, path: str) -> Broadcast:
@@ -85,11 +86,17 @@ def _shared_ranks(spark: SparkSession, path: str) -> Broadcast:
 
 @lru_cache(maxsize=1)
 def _codec(rank_file: str, pattern: str) -> "Codec":
-    """One codec per worker process, so that what it has memoised serves the next task too."""
+    """One codec per task, so that what it has memoised serves the next slab too."""
     entries = (line.split() for line in rank_file.splitlines() if line)
     return Codec({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
 
 
+def _drop_codec() -> None:
+    """Free the memo tables, which would otherwise weigh on every later job that the worker runs."""
+    _codec.cache_clear()
+    gc.collect()
+
+
 class Codec:
     """Encodes and decodes with merge ranks, which are also the token ids. Bytes are handled as Latin-1 text."""
 

@@ -1,6 +1,8 @@
 """Running Arrow and NumPy code in Spark tasks with bounded memory, and storing what the tasks make."""
 
+import ctypes
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import closing
@@ -77,11 +79,17 @@ def batch_maker(spark: SparkSession, schema: str) -> Callable[[Columns], pa.Reco
 
 
 def add_columns(
-    rows: DataFrame, source: Column, schema: str, compute: Callable[[pa.Array], Columns], slab_bytes: int = SLAB_BYTES
+    rows: DataFrame,
+    source: Column,
+    schema: str,
+    compute: Callable[[pa.Array], Columns],
+    slab_bytes: int = SLAB_BYTES,
+    after_task: Callable[[], None] = lambda: None,
 ) -> DataFrame:
     """`rows` with the columns that `compute` derives from `source`, which replace any of the same name.
 
     Only `source` travels to Python. If it is binary, it must not be null and is handed over slab by slab.
+    `after_task` drops whatever `compute` keeps from one slab to the next.
     """
     as_batch, added = batch_maker(rows.sparkSession, schema), StructType.fromDDL(schema)
 
@@ -90,6 +98,8 @@ def add_columns(
         for values in batches:
             for part in slabs(values, slab_bytes) if pa.types.is_binary(values.type) else [slice(None)]:
                 yield as_batch(compute(values[part])).to_struct_array()
+        after_task()
+        _release_free_memory()
 
     holder = unused_name(rows, "computed")
     # Otherwise the optimizer would run the function a second time for a filter on its result.
@@ -102,7 +112,20 @@ def map_batches(
 ) -> DataFrame:
     """`mapInArrow` for a function that yields plain columns."""
     as_batch = batch_maker(rows.sparkSession, schema)
-    return rows.mapInArrow(wraps(work)(lambda batches: map(as_batch, work(batches))), schema)
+
+    @wraps(work)
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from map(as_batch, work(batches))
+        _release_free_memory()
+
+    return rows.mapInArrow(task, schema)
+
+
+def _release_free_memory() -> None:
+    """Give freed memory back to the system. Spark keeps idle workers, which would each stay at their peak size."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
 
 
 def tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
