@@ -98,6 +98,12 @@ def span_measures() -> list[Column]:
     return [*step_counts(), F.expr("sum(revenue) AS session_revenue"), first_touch()]
 
 
+def _without_tie_break(slots: DataFrame) -> DataFrame:
+    """Blank the event id in the `first_touch` of whole slots. No two share a time, and the id is half of their size."""
+    no_id = F.lit(None).cast(slots.schema["first_touch"].dataType["event_id"].dataType)
+    return slots.withColumn("first_touch", F.col("first_touch").withField("event_id", no_id))
+
+
 def aggregate_slots(slotted: DataFrame, *measures: Column) -> DataFrame:
     """One row per user and slot of events that have their `slot`, with its bounds, its size and `measures`."""
     return slotted.groupBy(*SLOT).agg(*_bounds(), *measures)
@@ -108,6 +114,12 @@ def summarize_slots(events: DataFrame, gap_minutes: int, *measures: Column) -> D
     return aggregate_slots(with_slot(events, gap_minutes), *measures)
 
 
+def daily_slots(events: DataFrame, gap_minutes: int) -> DataFrame:
+    """The spans of whole days of timed events. A slot that holds midnight is cut there, so each day stands alone."""
+    slot = slot_of("event_timestamp", gap_minutes) + F.dayofmonth("event_timestamp")
+    return _without_tie_break(aggregate_slots(events.withColumn("slot", slot), *span_measures()))
+
+
 def with_idle_time(spans: DataFrame, *ties: str) -> DataFrame:
     """Add `previous_end` and `idle_minutes`: the user's last activity before the span, and the pause since.
 
@@ -206,8 +218,7 @@ def _cut(events: DataFrame, gap_minutes: int, stored: DataFrame | None) -> DataF
         "IF(copies = 1, session_revenue, CAST(session_revenue / copies AS DECIMAL(20, 2))) AS session_revenue",
         *(f"{name} DIV copies AS {name}" for name in _COUNTS),
     )
-    if stored is not None:
-        spans = spans.unionByName(stored, allowMissingColumns=True)
+    spans = _without_tie_break(spans) if stored is None else spans.unionByName(stored, allowMissingColumns=True)
     return merge_into_sessions(spans, gap_minutes, "untimed_id", "copy")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from clickloom import schemas
 from clickloom.functions.events import timed_user_events
 from clickloom.ingest.store import DatedEventStore, dates_in, newest_deliveries
+from clickloom.operators.sieve import Sieve
 from clickloom.plans.running import JobResult, reported
 from clickloom.plans.scratch import discards_scratch, materialize
 from clickloom.sessions import cutting
@@ -44,7 +45,7 @@ def update_sessions(
     store = DatedEventStore(spark, source, output)
 
     def into_slots(events: DataFrame) -> DataFrame:
-        spans = cutting.summarize_slots(timed_user_events(events), inactivity_minutes, *cutting.span_measures())
+        spans = cutting.daily_slots(timed_user_events(events), inactivity_minutes)
         return spans.drop("slot").withColumn("event_date", F.expr("CAST(session_start AS DATE)"))
 
     slots = KeyedTable(spark, f"{output}/slots", into_slots(empty_table(spark, schemas.EVENTS)).schema, _USER_DAY)
@@ -62,8 +63,8 @@ def update_sessions(
     for changed, version in store.catch_up([slots, table], read_table(spark, deliveries, schemas.DELIVERIES)):
         if slots.position < version:
             days = materialize(timed_user_events(changed).select(*_USER_DAY).distinct())
-            events = store.events_on(dates_in(days), version).join(days, _USER_DAY, "semi")
-            slots.upsert(into_slots(events), delete=days, position=version)
+            events, _ = Sieve(days).split(store.events_on(dates_in(days), version))
+            slots.upsert(into_slots(events).join(days, _USER_DAY, "semi"), delete=days, position=version)
         users = materialize(changed.select("user_id").dropna().distinct())
         table.upsert(sessions_of(users), delete=users, position=version)
         users_redone += users.count()
