@@ -66,7 +66,9 @@ def update_product_pairs(spark: SparkSession, source: str, deliveries: str, stat
     if files.read_note(spark, record) != publication or not table_exists(spark, output):
         users = materialize(audiences.read())
         total_users = users.where("product_id IS NULL").selectExpr("coalesce(sum(users), 0)").first()[0]
-        replace_table(lift.highest_lift_first(lift.with_lift(counts.read(), users, total_users)), output)
+        categories = lift.CategoryNumbers(touched.read(sieve=True).select("category"))
+        scored = lift.with_lift(categories.numbered(counts.read(sieve=True)), users, total_users)
+        replace_table(categories.named(lift.highest_lift_first(scored)), output)
         files.write_text(spark, record, publication)
     return reported("update-pairs", read_table(spark, output), event_version=store.version)
 

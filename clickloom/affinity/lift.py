@@ -4,7 +4,9 @@ Lift compares how many users have both of two things with how many would if the
 common users x all users / (users of one x users of the other).
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.events import PRODUCT_STEPS, each_event_once, product_events, step_counts
@@ -28,6 +30,28 @@ _AS_PAIR = (
 )
 
 
+class CategoryNumbers:
+    """Numbers that stand in for the texts of the one-column `categories` in shuffles. Too many keep their texts."""
+
+    def __init__(self, categories: DataFrame):
+        self._names = [name for name, in categories.dropna().distinct().take(_NUMBERED_CATEGORIES + 1)]
+
+    def numbered(self, rows: DataFrame) -> DataFrame:
+        """Interactions or pairs with a number for each category."""
+        return self._convert(rows, lambda names, name: F.array_position(names, name).cast("int"))
+
+    def named(self, rows: DataFrame) -> DataFrame:
+        """`numbered` rows with their categories' texts again, in the same order."""
+        return self._convert(rows, F.element_at)
+
+    def _convert(self, rows: DataFrame, convert: Callable[[Column, Column], Column]) -> DataFrame:
+        if len(self._names) > _NUMBERED_CATEGORIES:
+            return rows
+        names = F.lit(self._names).cast("array<string>")
+        columns = (column for column in ("category", "category_a", "category_b") if column in rows.columns)
+        return rows.withColumns({column: convert(names, F.col(column)) for column in columns})
+
+
 def interactions(events: DataFrame, steps: tuple[str, ...] = PRODUCT_STEPS) -> DataFrame:
     """The distinct (user, product, category) of product events. Logged-out visitors are one null user."""
     return product_events(events, steps).select(*INTERACTION).distinct()
@@ -55,32 +79,24 @@ def _audiences(touched: DataFrame) -> DataFrame:
 def pair_counts(touched: DataFrame) -> DataFrame:
     """From materialized `interactions`, the number of known users who have both of two products."""
     known = touched.where("user_id IS NOT NULL")
-    categories = [name for name, in known.select("category").dropna().distinct().take(_NUMBERED_CATEGORIES + 1)]
-    if len(categories) > _NUMBERED_CATEGORIES:
-        return _count_pairs(known)
-    names = F.lit(categories).cast("array<string>")
-    counts = _count_pairs(known.withColumn("category", F.array_position(names, F.col("category")).cast("int")))
-    return counts.withColumns({side: F.element_at(names, F.col(side)) for side in ("category_a", "category_b")})
+    categories = CategoryNumbers(known.select("category"))
+    return categories.named(_count_pairs(categories.numbered(known)))
 
 
-def _count_pairs(known: DataFrame) -> DataFrame:
-    return (
-        pairs_within(known, ["user_id"], _VARIANT)
-        .selectExpr(*_AS_PAIR)
-        .where("product_a != product_b")
-        .groupBy(*PAIR)
-        .agg(F.expr("count(*) AS co_occurrence_count"))
-    )
+def _count_pairs(known: DataFrame, item: str = _VARIANT, columns: tuple[str, ...] = _AS_PAIR) -> DataFrame:
+    pairs = pairs_within(known, ["user_id"], item).selectExpr(*columns).where("product_a != product_b")
+    return pairs.groupBy(*pairs.columns).agg(F.expr("count(*) AS co_occurrence_count"))
 
 
 def with_lift(counts: DataFrame, audiences: DataFrame, total_users: int) -> DataFrame:
     """Add `lift`, to two decimals, to `pair_counts`, given each product's `users` and the number of all users."""
+    with_first = counts.join(audiences.toDF("product_a", "users_a"), "product_a")
+    return _scored(with_first.join(audiences.toDF("product_b", "users_b"), "product_b"), total_users)
+
+
+def _scored(counts: DataFrame, total_users: int) -> DataFrame:
     lift = rounded_ratio(["co_occurrence_count", str(total_users)], ["users_a", "users_b"], 2)
-    return (
-        counts.join(audiences.toDF("product_a", "users_a"), "product_a")
-        .join(audiences.toDF("product_b", "users_b"), "product_b")
-        .select(*PAIR, "co_occurrence_count", lift.alias("lift"))
-    )
+    return counts.select(*PAIR, "co_occurrence_count", lift.alias("lift"))
 
 
 def highest_lift_first(pairs: DataFrame) -> DataFrame:

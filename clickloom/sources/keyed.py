@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickloom.operators.joins import null_safe_join
+from clickloom.operators.sieve import Sieve
 from clickloom.schemas import cast_to, schema_of
 from clickloom.sources import files
 from clickloom.sources.tables import empty_table, for_partitioned_write
@@ -82,10 +83,11 @@ class KeyedTable:
         newest = self._find(self.version)
         return newest.position if newest else NO_POSITION
 
-    def read(self, version: int | None = None, where: Column | None = None) -> DataFrame:
+    def read(self, version: int | None = None, where: Column | None = None, sieve: bool = False) -> DataFrame:
         """The rows now, or as they were at `version`. Later writes do not alter the DataFrame.
 
-        `where` is a condition on the key and the `partition_by` names, which narrows every scan.
+        `where` is a condition on the key and the `partition_by` names, which narrows every scan. With `sieve`, the
+        rows that no change concerns skip the shuffle, which repays a further scan if the table is large.
         """
         snapshot, changes = self._in_force(version)
         rows = self._scan(snapshot, self.schema, where) if snapshot else empty_table(self.spark, self.schema)
@@ -93,11 +95,13 @@ class KeyedTable:
             return rows
         log = self._log(changes, where)
         keys = log.select(*self.key)
+        rows, clear = Sieve(keys).split(rows) if sieve else (rows, None)
         if self.counters:
             touched = self._summed(null_safe_join(rows, keys, self.key, "semi").union(log.select(*rows.columns)))
         else:
             touched = self._fold(log) if len(changes) > 1 else log
-        return null_safe_join(rows, keys, self.key, "anti").union(touched.where("NOT _deleted").select(*rows.columns))
+        merged = null_safe_join(rows, keys, self.key, "anti").union(touched.where("NOT _deleted").select(*rows.columns))
+        return clear.union(merged) if sieve else merged
 
     def partitions_of(self, rows: DataFrame) -> Column:
         """A condition for `read` that names, as literals, the partitions that the keys of `rows` fall into."""
