@@ -25,7 +25,7 @@ def build_product_pairs(spark: SparkSession, source: str, output: str) -> JobRes
     """Replace the table of product pairs with their co-occurrence count and lift, stored highest lift first."""
     require_apart(spark, [source], [output])
     events = read_columns(spark, source, schemas.EVENTS, ("event_type", *lift.INTERACTION))
-    return JobResult(replace_table(lift.highest_lift_first(lift.product_lift(events)), output))
+    return JobResult(replace_table(lift.product_lift(events, ordered=True), output))
 
 
 @discards_scratch

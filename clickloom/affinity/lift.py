@@ -104,16 +104,24 @@ def highest_lift_first(pairs: DataFrame) -> DataFrame:
     return pairs.orderBy(F.desc("lift"), "product_a", "product_b")
 
 
-def product_lift(events: DataFrame, steps: tuple[str, ...] = PRODUCT_STEPS) -> DataFrame:
-    """Every two products that some user touched, with the number of such users and their lift."""
+def product_lift(events: DataFrame, steps: tuple[str, ...] = PRODUCT_STEPS, ordered: bool = False) -> DataFrame:
+    """Every two products that some user touched, with the number of such users and their lift.
+
+    Products take their audience along into the pairing, so that the far more numerous pairs need no join. If
+    `ordered`, they come `highest_lift_first`.
+    """
     touched = materialize(interactions(events, steps))
-    parts = side_by_side(
+    known = touched.where("user_id IS NOT NULL")
+    categories, audiences, total_users = side_by_side(
         events.sparkSession,
-        lambda: pair_counts(touched),
+        lambda: CategoryNumbers(known.select("category")),
         lambda: materialize(_audiences(touched)),
         touched.select("user_id").distinct().count,
     )
-    return with_lift(*parts)
+    members = materialize(categories.numbered(known).join(audiences, "product_id"))
+    columns = (*_AS_PAIR, "a.users AS users_a", "b.users AS users_b")
+    scored = _scored(_count_pairs(members, "struct(product_id, category, users)", columns), total_users)
+    return categories.named(highest_lift_first(scored) if ordered else scored)
 
 
 def interaction_events(events: DataFrame, weight: str = "1") -> DataFrame:

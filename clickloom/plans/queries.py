@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.ingest.store import newest_deliveries
+from clickloom.ingest.store import EVENT_COMPRESSION, newest_deliveries
+from clickloom.operators.sieve import Sieve, distinct_rows
 from clickloom.plans import batches, releases
-from clickloom.plans.scratch import scratch_path
+from clickloom.plans.scratch import materialize, scratch_path
 from clickloom.sources.shop import DELIVERIES, EVENTS
 from clickloom.sources.tables import replace_table
 
@@ -23,7 +24,8 @@ def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def release_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What changes in the published tables when a release of the corrected events follows one of the raw events."""
     location, corrected = scratch_path(spark, "releases"), scratch_path(spark, "events")
-    late = newest_deliveries(DELIVERIES.read(spark, data_dir)).drop("delivery_id")
-    replace_table(EVENTS.read(spark, data_dir).distinct().join(late, "event_id", "anti").union(late), corrected)
+    late = materialize(newest_deliveries(DELIVERIES.read(spark, data_dir)).drop("delivery_id"))
+    kept = Sieve(late.select("event_id")).anti_join(distinct_rows(EVENTS.read(spark, data_dir)))
+    replace_table(kept.union(late), corrected, compression=EVENT_COMPRESSION)
     releases.publish_release(spark, EVENTS.path(data_dir), location, "raw")
     return releases.publish_release(spark, corrected, location, "corrected").table

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clickloom import schemas
 from clickloom.affinity.jobs import build_product_pairs
-from clickloom.affinity.lift import PAIR
+from clickloom.affinity.lift import PAIR, CategoryNumbers
 from clickloom.functions.events import SEGMENT
 from clickloom.funnels.jobs import build_funnel
 from clickloom.plans.running import JobResult, reported, side_by_side
@@ -71,14 +71,18 @@ def compare_releases(spark: SparkSession, location: str, old: str | None, new: s
 
 def _differences(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
     _, key = OUTPUTS[name]
-    values = F.struct(*(column for column in after.columns if column not in key))
-    old = before.select(F.struct(*key).alias("key"), values.alias("old"))
-    new = after.select(F.struct(*key).alias("key"), values.alias("new"))
-    return old.join(new, "key", "full").selectExpr(
+    if key == PAIR:
+        categories = CategoryNumbers(before.union(after).selectExpr("stack(2, category_a, category_b)"))
+        before, after = categories.numbered(before), categories.numbered(after)
+    old = before.selectExpr("*", "true AS in_old").alias("old")
+    new = after.selectExpr("*", "true AS in_new").alias("new")
+    same_key = " AND ".join(f"old.{column} <=> new.{column}" for column in key)
+    same_values = " AND ".join(f"old.{column} <=> new.{column}" for column in after.columns if column not in key)
+    return old.join(new, F.expr(same_key), "full").selectExpr(
         f"'{name}' AS output_name",
-        "count(old) AS old_rows",
-        "count(new) AS new_rows",
-        "count_if(old IS NULL) AS added_rows",
-        "count_if(new IS NULL) AS removed_rows",
-        "count_if(old != new) AS changed_rows",
+        "count(in_old) AS old_rows",
+        "count(in_new) AS new_rows",
+        "count_if(in_old IS NULL) AS added_rows",
+        "count_if(in_new IS NULL) AS removed_rows",
+        f"count_if(in_old AND in_new AND NOT ({same_values})) AS changed_rows",
     )
